@@ -1,0 +1,14 @@
+import pytest
+
+from tests.oracle import assert_same, duck
+from tripsure import jobs, reference_sql
+
+REPORTS = [
+    "contract_claim_summary",
+]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_matches_reference_sql(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    assert_same(df, duck(sf001), reference_sql(name))

@@ -1,0 +1,52 @@
+"""Global ranks without a single-partition window.
+
+A window with no partition key pulls every row into one task. Instead, rows are
+range-partitioned on the sort key, numbered inside each partition, and shifted
+by the row counts of all earlier partitions. The per-partition count table has
+one row per shuffle partition, so broadcasting it is bounded by configuration,
+not by data. The sort key must be a total order (end it with a unique id) so
+that ranks do not depend on partitioning.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _sort_names(order: list[Column | str]) -> list[Column]:
+    return [F.col(o) if isinstance(o, str) else o for o in order]
+
+
+def global_position(
+    df: DataFrame,
+    order: list[Column | str],
+    name: str = "position",
+    base: Column | int = 0,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add `name` = base + 1-based rank of each row under `order`."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = _sort_names(order)
+    ranged = df.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*sort)))
+    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    offsets = counts.withColumn(
+        "_off",
+        F.coalesce(
+            F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select("_pid", "_off")
+    base_col = base if isinstance(base, Column) else F.lit(base)
+    out = local.join(F.broadcast(offsets), "_pid").withColumn(
+        name, (base_col + F.col("_off") + F.col("_rn")).cast("long")
+    )
+    return out.drop("_pid", "_rn", "_off")
+
+
+def small_position(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
+    """Rank rows of a result bounded by a fixed dimension (a dozen regions,
+    a handful of claim types), where one task is the cheapest plan."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*_sort_names(order))).cast("long"))

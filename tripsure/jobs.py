@@ -1,0 +1,100 @@
+"""Runnable jobs: each takes a SparkSession and the folder holding the
+portfolio tables (and the request table `commands`), and returns the job's
+result DataFrame. Parameters take the defaults of a nightly run on the day
+after the extract; call the operators directly for other values.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripsure.model import EXTRACT_DAY, Context
+from tripsure.operators import reports
+from tripsure.sources.tables import load_portfolio, read_commands
+
+DEFAULT_CONTEXT = Context()
+
+
+# Reports ---------------------------------------------------------------------
+
+def contract_claim_summary(spark: SparkSession, path: str) -> DataFrame:
+    return reports.contract_claim_summary(load_portfolio(spark, path))
+
+
+def claim_success_rates(spark: SparkSession, path: str) -> DataFrame:
+    return reports.claim_success_rates(load_portfolio(spark, path))
+
+
+def active_contracts(spark: SparkSession, path: str) -> DataFrame:
+    return reports.active_contracts(load_portfolio(spark, path))
+
+
+def pending_claims(spark: SparkSession, path: str) -> DataFrame:
+    return reports.pending_claims(load_portfolio(spark, path))
+
+
+def claim_details(spark: SparkSession, path: str) -> DataFrame:
+    return reports.claim_details(load_portfolio(spark, path))
+
+
+def claim_record_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Record views of every claim that an assessment request refers to."""
+    ids = _requested_ids(spark, path, "assess", "claim_id")
+    return reports.claim_record_fields(load_portfolio(spark, path), ids)
+
+
+def upcoming_expiries(spark: SparkSession, path: str) -> DataFrame:
+    return reports.upcoming_expiries(load_portfolio(spark, path), EXTRACT_DAY, 30)
+
+
+def monthly_payout_summary(spark: SparkSession, path: str) -> DataFrame:
+    return reports.monthly_payout_summary(load_portfolio(spark, path))
+
+
+def monthly_payout_series(spark: SparkSession, path: str) -> DataFrame:
+    return reports.monthly_payout_series(load_portfolio(spark, path))
+
+
+def claim_type_stats(spark: SparkSession, path: str) -> DataFrame:
+    return reports.claim_type_stats(load_portfolio(spark, path))
+
+
+def claim_type_costs(spark: SparkSession, path: str) -> DataFrame:
+    return reports.claim_type_costs(load_portfolio(spark, path))
+
+
+def claim_type_share(spark: SparkSession, path: str) -> DataFrame:
+    return reports.claim_type_share(load_portfolio(spark, path))
+
+
+def decisions_by_type(spark: SparkSession, path: str) -> DataFrame:
+    return reports.decisions_by_type(load_portfolio(spark, path))
+
+
+def contracts_by_status(spark: SparkSession, path: str) -> DataFrame:
+    return reports.contracts_by_status(load_portfolio(spark, path))
+
+
+def profitability(spark: SparkSession, path: str) -> DataFrame:
+    return reports.profitability(load_portfolio(spark, path))
+
+
+def profitability_premium_once(spark: SparkSession, path: str) -> DataFrame:
+    return reports.profitability_premium_once(load_portfolio(spark, path))
+
+
+def portfolio_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return reports.portfolio_kpis(load_portfolio(spark, path))
+
+
+def premium_vs_payout(spark: SparkSession, path: str) -> DataFrame:
+    return reports.premium_vs_payout(load_portfolio(spark, path))
+
+
+# Helpers ---------------------------------------------------------------------
+
+def _requested_ids(spark: SparkSession, path: str, kind: str, column: str) -> DataFrame:
+    """Distinct ids that requests of one kind refer to."""
+    commands = read_commands(spark, path)
+    return commands.filter((F.col("kind") == kind) & F.col(column).isNotNull()).select(column).distinct()

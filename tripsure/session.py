@@ -1,0 +1,58 @@
+"""Spark session helpers shared by the jobs."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def get_session(app_name: str = "tripsure", master: str | None = None) -> SparkSession:
+    """Return a session configured for the engine's jobs.
+
+    Adaptive execution re-plans joins and coalesces shuffle partitions at run
+    time, and skew-join handling splits hot keys such as a group contract's
+    claims. The session time zone is UTC so request dates derive from UTC.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    builder = (
+        builder.config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
+    )
+    spark = builder.getOrCreate()
+    return spark
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder where lineage is cut, as the cluster names it.
+
+    Uses `spark.checkpoint.dir` when the cluster sets it. Only a local session
+    without that setting gets a fresh folder of its own.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if configured:
+        if current is None:
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured
+    if current:
+        return current
+    master = spark.sparkContext.master
+    if not master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    folder = tempfile.mkdtemp(prefix="tripsure-ckpt-")
+    spark.conf.set("spark.checkpoint.dir", folder)
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise `df` in the checkpoint folder, so a lost executor or a long
+    plan does not force recomputation of everything upstream."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

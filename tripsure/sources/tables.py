@@ -1,0 +1,66 @@
+"""Scans and sinks for the stored tables.
+
+Every read applies the declared schema, so a table exported with other types
+fails fast instead of flowing on with wrong ones. Writes go to a fresh folder
+per version with a completion marker written last, because Parquet tables
+cannot be updated in place and readers must never see half a version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripsure.model import COMMAND_SCHEMA, SCHEMAS, TABLE_ORDER, Portfolio
+
+MARKER = "_VERSION_COMPLETE"
+
+
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Typed scan of one stored table under `root`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def read_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Typed scan of the raw request table under `root`."""
+    return spark.read.schema(COMMAND_SCHEMA).parquet(table_path(root, "commands"))
+
+
+def load_portfolio(spark: SparkSession, root: str) -> Portfolio:
+    """All ten stored tables of the portfolio under `root`."""
+    return Portfolio(**{name: read_table(spark, root, name) for name in TABLE_ORDER})
+
+
+def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
+    """Create, append to, or replace one table; returns its path."""
+    path = table_path(root, name)
+    df.write.mode(mode).parquet(path)
+    return path
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when a version folder carries its completion marker."""
+    fs, path = _fs(spark, f"{folder.rstrip('/')}/{MARKER}")
+    return bool(fs.exists(path))
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write the completion marker of a version folder, after all its tables."""
+    fs, path = _fs(spark, f"{folder.rstrip('/')}/{MARKER}")
+    fs.create(path, True).close()
+
+
+def write_version(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
+    """Write each table under `folder`, then the completion marker."""
+    paths = {name: write_table(df, folder, name) for name, df in tables.items()}
+    mark_complete(spark, folder)
+    return paths
