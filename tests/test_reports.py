@@ -4,7 +4,10 @@ from tests.oracle import assert_same, duck
 from tripsure import jobs, reference_sql
 
 REPORTS = [
-    "contract_claim_summary",
+    "contract_claim_summary", "claim_success_rates", "active_contracts", "pending_claims", "claim_details",
+    "upcoming_expiries", "monthly_payout_summary", "monthly_payout_series", "claim_type_stats",
+    "claim_type_costs", "claim_type_share", "decisions_by_type", "contracts_by_status", "profitability",
+    "profitability_premium_once", "premium_vs_payout", "portfolio_kpis",
 ]
 
 
