@@ -1,17 +1,21 @@
+"""Every query that keeps a DuckDB statement beside its operator returns the
+same rows as that statement, on the regular and on the odd data set (nulls,
+repeated rows and repeated keys)."""
+
+import os
+
 import pytest
 
+from tests.conftest import data_root
 from tests.oracle import assert_same, duck
-from tripsure import jobs, reference_sql
+from tripsure import jobs, reference_sql, reference_sql_names
 
-REPORTS = [
-    "contract_claim_summary", "claim_success_rates", "active_contracts", "pending_claims", "claim_details",
-    "upcoming_expiries", "monthly_payout_summary", "monthly_payout_series", "claim_type_stats",
-    "claim_type_costs", "claim_type_share", "decisions_by_type", "contracts_by_status", "profitability",
-    "profitability_premium_once", "premium_vs_payout", "portfolio_kpis",
-]
+NAMES = [n for n in reference_sql_names() if hasattr(jobs, n)]
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    assert_same(df, duck(sf001), reference_sql(name))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_reference_sql(spark, name, folder):
+    path = os.path.join(data_root(), folder)
+    df = getattr(jobs, name)(spark, path)
+    assert_same(df, duck(path), reference_sql(name))

@@ -1,11 +1,16 @@
 """Global ranks without a single-partition window.
 
-A window with no partition key pulls every row into one task. Instead, rows are
-range-partitioned on the sort key, numbered inside each partition, and shifted
-by the row counts of all earlier partitions. The per-partition count table has
-one row per shuffle partition, so broadcasting it is bounded by configuration,
-not by data. The sort key must be a total order (end it with a unique id) so
-that ranks do not depend on partitioning.
+A window with no partition key pulls every row into one task. Instead, rows
+are range-partitioned and sorted on the sort key, and that arrangement is
+written once to the checkpoint folder so every later read sees the same
+partitions in the same order (range boundaries come from sampling, so two
+unpinned evaluations could disagree). Each row's rank is then its number
+inside its partition plus the row counts of all earlier partitions. The count
+table has one row per partition, so broadcasting it is bounded by
+configuration, not by data.
+
+The sort key must be a total order (end it with a unique id) for ranks to be
+reproducible. Plain column names sort ascending with nulls last.
 """
 
 from __future__ import annotations
@@ -13,9 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripsure.session import cut_lineage
+
+_LOW_BITS = 33
+
 
 def _sort_names(order: list[Column | str]) -> list[Column]:
-    return [F.col(o) if isinstance(o, str) else o for o in order]
+    return [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order]
 
 
 def global_position(
@@ -29,24 +38,29 @@ def global_position(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = _sort_names(order)
-    ranged = df.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*sort)))
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.withColumn(
-        "_off",
+    pinned = cut_lineage(df.repartitionByRange(n, *sort).sortWithinPartitions(*sort))
+    # Within pinned data, this id is (partition index << 33) + row number.
+    tagged = pinned.withColumn("_mid", F.monotonically_increasing_id()).select(
+        "*",
+        F.shiftright("_mid", _LOW_BITS).alias("_pid"),
+        (F.col("_mid").bitwiseAND((1 << _LOW_BITS) - 1) + 1).alias("_rn"),
+    )
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    offsets = counts.select(
+        "_pid",
         F.coalesce(
-            F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_pid", "_off")
+            F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+    )
     base_col = base if isinstance(base, Column) else F.lit(base)
-    out = local.join(F.broadcast(offsets), "_pid").withColumn(
+    out = tagged.join(F.broadcast(offsets), "_pid").withColumn(
         name, (base_col + F.col("_off") + F.col("_rn")).cast("long")
     )
-    return out.drop("_pid", "_rn", "_off")
+    return out.drop("_mid", "_pid", "_rn", "_off")
 
 
 def small_position(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
     """Rank rows of a result bounded by a fixed dimension (a dozen regions,
-    a handful of claim types), where one task is the cheapest plan."""
+    a handful of claim types, one row per calendar month), where one task is
+    the cheapest plan."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*_sort_names(order))).cast("long"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsure.model import EXTRACT_DAY, Context
-from tripsure.operators import reports
+from tripsure.operators import analytics, catalog, pricing, quality, reports
 from tripsure.sources.tables import load_portfolio, read_commands
 
 DEFAULT_CONTEXT = Context()
@@ -92,6 +92,123 @@ def premium_vs_payout(spark: SparkSession, path: str) -> DataFrame:
     return reports.premium_vs_payout(load_portfolio(spark, path))
 
 
+# Catalog and lookups ---------------------------------------------------------
+
+def active_plans(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.active_plans(load_portfolio(spark, path))
+
+
+def regions_by_risk(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.regions_by_risk(load_portfolio(spark, path))
+
+
+def claim_type_catalog(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.claim_type_catalog(load_portfolio(spark, path))
+
+
+def plan_price_list(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.plan_price_list(load_portfolio(spark, path))
+
+
+def audit_trail(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.audit_trail(load_portfolio(spark, path))
+
+
+def trip_contract_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """Trips that contract and trip-status requests refer to."""
+    ids = _requested_ids(spark, path, "contract", "trip_id").unionByName(
+        _requested_ids(spark, path, "trip_status", "trip_id")
+    )
+    return catalog.trip_contract_lookup(load_portfolio(spark, path), ids)
+
+
+def claim_payout_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """Claims that assessment requests refer to."""
+    return catalog.claim_payout_lookup(load_portfolio(spark, path), _requested_ids(spark, path, "assess", "claim_id"))
+
+
+# Pricing ---------------------------------------------------------------------
+
+def calculate_premiums(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.calculate_premiums(load_portfolio(spark, path))
+
+
+def premium_drift(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.premium_drift(load_portfolio(spark, path))
+
+
+# Analytics -------------------------------------------------------------------
+
+def region_loss_ratio(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.region_loss_ratio(load_portfolio(spark, path))
+
+
+def plan_loss_ratio(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.plan_loss_ratio(load_portfolio(spark, path))
+
+
+def customer_claim_history(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.customer_claim_history(load_portfolio(spark, path))
+
+
+def monthly_premium_written(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.monthly_premium_written(load_portfolio(spark, path))
+
+
+def claim_settlement_times(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.claim_settlement_times(load_portfolio(spark, path))
+
+
+def claim_quota_usage(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.claim_quota_usage(load_portfolio(spark, path), EXTRACT_DAY)
+
+
+def quota_breaches(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.quota_breaches(load_portfolio(spark, path))
+
+
+def top_claiming_contracts(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.top_claiming_contracts(load_portfolio(spark, path))
+
+
+def payouts_over_cap(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.payouts_over_cap(load_portfolio(spark, path))
+
+
+def stale_trip_statuses(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.stale_trip_statuses(load_portfolio(spark, path), EXTRACT_DAY)
+
+
+def approx_distinct_destinations_by_region(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.approx_distinct_destinations_by_region(load_portfolio(spark, path))
+
+
+def approx_distinct_claimants_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.approx_distinct_claimants_by_month(load_portfolio(spark, path))
+
+
+def approx_payout_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.approx_payout_quantiles(load_portfolio(spark, path))
+
+
+# Quality ---------------------------------------------------------------------
+
+def check_rows(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_rows(load_portfolio(spark, path))
+
+
+def check_unique(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_unique(load_portfolio(spark, path))
+
+
+def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_foreign_keys(load_portfolio(spark, path))
+
+
+def lifecycle_consistency_check(spark: SparkSession, path: str) -> DataFrame:
+    return quality.lifecycle_consistency_check(load_portfolio(spark, path))
+
+
 # Helpers ---------------------------------------------------------------------
 
 def _requested_ids(spark: SparkSession, path: str, kind: str, column: str) -> DataFrame:

@@ -1,0 +1,205 @@
+"""Table checks: the declared schema's NOT NULL, length, domain and CHECK
+rules, primary and unique keys, the eight references, and lifecycle states
+that contradict related rows.
+
+Each check is one scan per table that emits violation rows, so the cost grows
+with the table and never with the number of rules. Key groups are found by
+aggregation (min id and count per key), never by windows, so one key shared
+by a third of a table costs no more than any other.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tripsure.functions.text import code_points, key_fold
+from tripsure.model import DOMAINS, FIRST_COLUMN, FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, UNIQUE_KEYS, Portfolio
+
+TEXT_KEYS = {("regions", "region_name"), ("customers", "national_id"), ("claim_types", "type_name")}
+
+
+def _checks(table: str) -> list[tuple[str, Column]]:
+    """CHECK constraints of one table as (rule column, violated condition)."""
+    c = F.col
+    rules = {
+        "regions": [("premium_multiplier", c("premium_multiplier") <= 0)],
+        "plans": [
+            ("base_premium_per_person_per_day", c("base_premium_per_person_per_day") <= 0),
+            ("max_claims_per_year", c("max_claims_per_year") < 1),
+        ],
+        "trips": [
+            ("num_travelers", c("num_travelers") < 1),
+            ("return_date", c("return_date") <= c("departure_date")),
+        ],
+        "contracts": [("total_premium", c("total_premium") <= 0)],
+        "claim_types": [
+            ("coverage_percentage", (c("coverage_percentage") < 0) | (c("coverage_percentage") > 100)),
+            ("max_coverage_amount", c("max_coverage_amount") <= 0),
+        ],
+        "assessments": [("approved_amount", c("approved_amount") < 0)],
+        "payouts": [("amount", c("amount") <= 0)],
+    }
+    return rules.get(table, [])
+
+
+def row_rules(table: str) -> list[tuple[str, Column]]:
+    """Every row rule of a table as (rule name, violated condition), in the
+    order NOT NULL, DOMAIN, CHECK, LENGTH."""
+    out: list[tuple[str, Column]] = []
+    for col in NOT_NULL[table]:
+        out.append((f"NOT_NULL:{col}", F.col(col).isNull()))
+    for col, domain in DOMAINS.get(table, {}).items():
+        out.append((f"DOMAIN:{col}", ~F.col(col).isin(*domain)))
+    for col, cond in _checks(table):
+        out.append((f"CHECK:{col}", cond))
+    for col, limit in MAX_LENGTH.get(table, {}).items():
+        out.append((f"LENGTH:{col}", code_points(F.col(col)) > limit))
+    return out
+
+
+def _row_violations(df: DataFrame, table: str) -> DataFrame:
+    flags = [F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)) for rule, cond in row_rules(table)]
+    broken = F.array_compact(F.array(*flags))
+    return df.select(
+        F.lit(table).alias("table_name"),
+        F.col(FIRST_COLUMN[table]).cast("long").alias("row_id"),
+        F.explode(broken).alias("rule"),
+    )
+
+
+def check_rows(p: Portfolio) -> DataFrame:
+    """One row per (table, row, broken NOT NULL, LENGTH, DOMAIN or CHECK rule)."""
+    parts = [_row_violations(df, name) for name, df in p.tables().items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _key_expr(table: str, key: str) -> Column:
+    col = F.col(key)
+    return key_fold(col) if (table, key) in TEXT_KEYS else col
+
+
+def unique_keys(table: str) -> list[str]:
+    return [FIRST_COLUMN[table], *UNIQUE_KEYS.get(table, [])]
+
+
+def _key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
+    ident = FIRST_COLUMN[table]
+    rows = df.select(_key_expr(table, key).alias("_k"), F.col(ident).cast("long").alias("_id")).filter(
+        F.col("_k").isNotNull()
+    )
+    per_id = rows.groupBy("_k", "_id").agg(F.count(F.lit(1)).alias("_m"))
+    groups = (
+        per_id.groupBy("_k")
+        .agg(F.min("_id").alias("kept_id"), F.sum("_m").alias("_size"))
+        .filter(F.col("_size") > 1)
+        .drop("_size")
+    )
+    joined = per_id.join(groups, "_k")
+    copies = F.when(F.col("_id") == F.col("kept_id"), F.col("_m") - 1).otherwise(F.col("_m"))
+    return joined.filter(copies > 0).select(
+        F.lit(table).alias("table_name"),
+        F.lit(key).alias("key_name"),
+        F.col("_id").alias("row_id"),
+        "kept_id",
+        F.explode(F.array_repeat(F.lit(1), copies.cast("int"))).alias("_one"),
+    ).drop("_one")
+
+
+def check_unique(p: Portfolio) -> DataFrame:
+    """Rows breaking a primary or unique key; the smallest id in each group of
+    equal keys is kept and every other row is reported."""
+    parts = [
+        _key_violations(df, name, key) for name, df in p.tables().items() for key in unique_keys(name)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def check_foreign_keys(p: Portfolio) -> DataFrame:
+    """Rows whose non-null reference matches no parent row."""
+    parts = []
+    for child, column, parent in FOREIGN_KEYS:
+        parent_ids = p.table(parent).select(F.col(FIRST_COLUMN[parent]).alias(column))
+        orphans = p.table(child).filter(F.col(column).isNotNull()).join(parent_ids, column, "left_anti")
+        parts.append(
+            orphans.select(
+                F.lit(child).alias("table_name"),
+                F.col(FIRST_COLUMN[child]).cast("long").alias("row_id"),
+                F.lit(column).alias("fk_column"),
+                F.col(column).cast("long").alias("missing_id"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def lifecycle_consistency_check(p: Portfolio) -> DataFrame:
+    """Stored rows whose lifecycle state contradicts related rows."""
+    claims = p.claims.select("claim_id", "contract_id", "filing_date", "claim_status")
+    decided = F.col("claim_status").isin("approved", "rejected")
+    opened = F.col("claim_status").isin("pending", "under_review")
+    per_claim = p.assessments.groupBy("claim_id").agg(
+        F.count(F.lit(1)).alias("n_assessments"),
+        F.collect_set("result").alias("results"),
+        F.collect_set(F.when(F.col("result") == "approved", F.col("approved_amount"))).alias("approved_amounts"),
+    )
+    claim_view = claims.join(per_claim, "claim_id", "left")
+
+    def rule(df: DataFrame, name: str, table: str, ident: str) -> DataFrame:
+        return df.select(F.lit(name).alias("rule"), F.lit(table).alias("table_name"), F.col(ident).alias("record_id"))
+
+    no_assessment = rule(claim_view.filter(decided & F.col("n_assessments").isNull()),
+                         "CLAIM_DECIDED_NO_ASSESSMENT", "claims", "claim_id")
+    open_assessed = rule(claim_view.filter(opened & F.col("n_assessments").isNotNull()),
+                         "CLAIM_OPEN_ASSESSED", "claims", "claim_id")
+    mismatch = rule(
+        claim_view.filter(
+            decided & F.col("n_assessments").isNotNull()
+            & F.exists("results", lambda r: r != F.col("claim_status"))
+        ),
+        "RESULT_MISMATCH", "claims", "claim_id",
+    )
+    before_signing = rule(
+        claims.join(p.contracts.select("contract_id", "sign_date"), "contract_id").filter(
+            F.col("filing_date") < F.col("sign_date")
+        ),
+        "CLAIM_BEFORE_SIGNING", "claims", "claim_id",
+    )
+    paid_claims = p.payouts.select("claim_id").distinct()
+    approval_no_payout = rule(
+        p.assessments.filter((F.col("result") == "approved") & (F.col("approved_amount") > 0)).join(
+            paid_claims, "claim_id", "left_anti"
+        ),
+        "APPROVAL_WITHOUT_PAYOUT", "assessments", "assessment_id",
+    )
+    payouts = p.payouts.select("payout_id", "claim_id", "amount").join(
+        claim_view.select("claim_id", "results", "approved_amounts"), "claim_id"
+    )
+    has_approval = F.coalesce(F.array_contains("results", "approved"), F.lit(False))
+    payout_no_approval = rule(payouts.filter(~has_approval), "PAYOUT_WITHOUT_APPROVAL", "payouts", "payout_id")
+    amount_differs = rule(
+        payouts.filter(has_approval & F.exists("approved_amounts", lambda a: a != F.col("amount"))),
+        "PAYOUT_AMOUNT_DIFFERS", "payouts", "payout_id",
+    )
+    open_on_closed = rule(
+        p.contracts.filter(F.col("contract_status") == "active")
+        .join(p.trips.select("trip_id", "trip_status"), "trip_id")
+        .filter(F.col("trip_status").isin("completed", "cancelled")),
+        "CONTRACT_OPEN_ON_CLOSED_TRIP", "contracts", "contract_id",
+    )
+    parts = [no_assessment, open_assessed, mismatch, before_signing, approval_no_payout, payout_no_approval,
+             amount_differs, open_on_closed]
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def integrity_summary(rows: DataFrame, unique: DataFrame, refs: DataFrame) -> DataFrame:
+    """Violation counts per (table, kind, rule) from the three detail sets."""
+    tagged = (
+        rows.select("table_name", F.lit("row").alias("kind"), "rule")
+        .unionByName(unique.select("table_name", F.lit("unique").alias("kind"),
+                                   F.concat(F.lit("UNIQUE:"), "key_name").alias("rule")))
+        .unionByName(refs.select("table_name", F.lit("reference").alias("kind"),
+                                 F.concat(F.lit("FK:"), "fk_column").alias("rule")))
+    )
+    return tagged.groupBy("table_name", "kind", "rule").agg(F.count(F.lit(1)).alias("violations"))

@@ -112,7 +112,7 @@ def _summary_rows(p: Portfolio) -> DataFrame:
 def contract_claim_summary(p: Portfolio) -> DataFrame:
     """What each contract earned and cost: premium, claims, approvals, paid
     out and success rate, ranked by paid out (highest first)."""
-    return global_position(_summary_rows(p), [F.desc("total_paid_out"), F.asc("contract_id")])
+    return global_position(_summary_rows(p), [F.col("total_paid_out").desc_nulls_last(), F.col("contract_id").asc_nulls_last()])
 
 
 def active_contracts(p: Portfolio) -> DataFrame:
@@ -243,7 +243,7 @@ def monthly_payout_summary(p: Portfolio) -> DataFrame:
     """Per payout month: payouts, total and mean in whole VND, newest first.
     Months are few (one per calendar month), so ranking them is cheap."""
     monthly = _monthly_payouts(p.payouts).withColumn("avg_amount", mean_whole(F.col("total_amount"), F.col("num_payouts")))
-    return small_position(monthly, [F.desc("payout_year"), F.desc("payout_month")]).select(
+    return small_position(monthly, [F.col("payout_year").desc_nulls_last(), F.col("payout_month").desc_nulls_last()]).select(
         F.col("payout_year").cast("int"), F.col("payout_month").cast("int"), "num_payouts", "total_amount",
         "avg_amount", "position",
     )
@@ -287,13 +287,13 @@ def _type_rows(p: Portfolio) -> DataFrame:
 def claim_type_stats(p: Portfolio) -> DataFrame:
     """Per claim type, unused ones too: claims, approvals, rejections,
     approval rate to 1 place, paid out; most claims first."""
-    return small_position(_type_rows(p), [F.desc("total_claims"), F.asc("claim_type_id")])
+    return small_position(_type_rows(p), [F.col("total_claims").desc_nulls_last(), F.col("claim_type_id").asc_nulls_last()])
 
 
 def claim_type_costs(p: Portfolio) -> DataFrame:
     """Per claim type: claims, approvals and paid out, costliest first."""
     rows = _type_rows(p).select("claim_type_id", "type_name", "total_claims", "approved", "total_paid_out")
-    return small_position(rows, [F.desc("total_paid_out"), F.asc("claim_type_id")])
+    return small_position(rows, [F.col("total_paid_out").desc_nulls_last(), F.col("claim_type_id").asc_nulls_last()])
 
 
 def claim_type_share(p: Portfolio) -> DataFrame:
