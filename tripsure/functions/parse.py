@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 def iso_date(c: Column) -> Column:
     """yyyy-MM-dd only; impossible calendar days are null."""
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def whole_number(c: Column) -> Column:

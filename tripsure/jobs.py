@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsure.model import EXTRACT_DAY, Context
-from tripsure.operators import analytics, catalog, pricing, quality, reports
+from tripsure.operators import analytics, catalog, lifecycle, pricing, quality, reports, requests
+from tripsure.plans.lifecycle_run import run_lifecycle as _run_lifecycle
 from tripsure.sources.tables import load_portfolio, read_commands
 
 DEFAULT_CONTEXT = Context()
@@ -209,6 +210,120 @@ def lifecycle_consistency_check(spark: SparkSession, path: str) -> DataFrame:
     return quality.lifecycle_consistency_check(load_portfolio(spark, path))
 
 
+# Requests --------------------------------------------------------------------
+
+def normalize_requests(spark: SparkSession, path: str) -> DataFrame:
+    return requests.normalize_requests(read_commands(spark, path))
+
+
+def intake_requests(spark: SparkSession, path: str) -> DataFrame:
+    return requests.intake_requests(read_commands(spark, path))
+
+
+def check_intake(spark: SparkSession, path: str) -> DataFrame:
+    return requests.check_intake(read_commands(spark, path))
+
+
+def quote_premiums(spark: SparkSession, path: str) -> DataFrame:
+    bookings = requests.normalize_requests(read_commands(spark, path)).filter(
+        (F.col("kind") == "booking") & F.col("parse_error").isNull()
+    )
+    return pricing.quote_premiums(load_portfolio(spark, path), bookings)
+
+
+def assign_ids(spark: SparkSession, path: str) -> DataFrame:
+    """Customer ids for every cleanly parsed enrollment, in seq order."""
+    rows = requests.normalize_requests(read_commands(spark, path)).filter(
+        (F.col("kind") == "enroll") & F.col("parse_error").isNull()
+    )
+    p = load_portfolio(spark, path)
+    return lifecycle.with_new_ids(rows.select("seq"), "customer_id", lifecycle.max_id(p.customers, "customer_id"))
+
+
+# Lifecycle rules -------------------------------------------------------------
+
+def _usable(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    return requests.usable_requests(read_commands(spark, path), kind)
+
+
+def enroll_customers(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.enroll_customers(load_portfolio(spark, path), _usable(spark, path, "enroll")).result
+
+
+def register_trips(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.register_trips(load_portfolio(spark, path), _usable(spark, path, "trip")).result
+
+
+def issue_contracts(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.issue_contracts(load_portfolio(spark, path), _usable(spark, path, "contract")).result
+
+
+def admit_claims(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.admit_claims(load_portfolio(spark, path), _usable(spark, path, "claim"))
+
+
+def file_claims(spark: SparkSession, path: str) -> DataFrame:
+    outcome = lifecycle.file_claims(load_portfolio(spark, path), _usable(spark, path, "claim"))
+    return outcome.created
+
+
+def assess_claims(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.assess_claims(load_portfolio(spark, path), _usable(spark, path, "assess")).result
+
+
+def _settled(spark: SparkSession, path: str) -> DataFrame:
+    p = load_portfolio(spark, path)
+    outcome = lifecycle.assess_claims(p, _usable(spark, path, "assess"))
+    return lifecycle.settle_claims(outcome.created, lifecycle.max_id(p.payouts, "payout_id"))
+
+
+def settle_claims(spark: SparkSession, path: str) -> DataFrame:
+    return _settled(spark, path)
+
+
+def audit_claim_status(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.audit_claim_status(_settled(spark, path), DEFAULT_CONTEXT)
+
+
+def audit_payouts(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.audit_payouts(lifecycle.new_payouts(_settled(spark, path)), DEFAULT_CONTEXT)
+
+
+def apply_trip_status(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.apply_trip_status(load_portfolio(spark, path), _usable(spark, path, "trip_status")).result
+
+
+def audit_contract_status(spark: SparkSession, path: str) -> DataFrame:
+    changes = lifecycle.apply_trip_status(load_portfolio(spark, path), _usable(spark, path, "trip_status")).created
+    return lifecycle.audit_contract_status(changes, DEFAULT_CONTEXT)
+
+
+def book_trips(spark: SparkSession, path: str) -> DataFrame:
+    booking, _ = lifecycle.book_trips(load_portfolio(spark, path), _usable(spark, path, "booking"))
+    return booking.result
+
+
+def delete_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Deletes the trips that status requests asked to cancel, keeping
+    insured ones."""
+    ids = _usable(spark, path, "trip_status").filter(F.col("trip_status") == "cancelled").select("trip_id")
+    return lifecycle.delete_trips(load_portfolio(spark, path), ids).result
+
+
+def purge_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Purges the stored customers whose national id an enrollment request
+    names again, with everything they hold."""
+    ids = _usable(spark, path, "enroll").select("national_id")
+    counts, _ = lifecycle.purge_customers(load_portfolio(spark, path), ids)
+    return counts
+
+
+def run_lifecycle(spark: SparkSession, path: str) -> DataFrame:
+    """Every request of the stream applied in arrival order: per-request
+    outcome and the id it created."""
+    return _run_lifecycle(load_portfolio(spark, path), read_commands(spark, path), DEFAULT_CONTEXT).outcomes
+
+
 # Helpers ---------------------------------------------------------------------
 
 def _requested_ids(spark: SparkSession, path: str, kind: str, column: str) -> DataFrame:

@@ -1,0 +1,318 @@
+"""The end-to-end lifecycle job over a mixed table of requests.
+
+The result equals applying the requests one at a time in seq order, each
+seeing every earlier effect. The kinds depend on each other without a cycle,
+so the job runs fixed phases and compares seq between them:
+
+1. enrollments (customers), trips and the trip part of bookings;
+2. the trip-status timeline: which updates are accepted, each trip's status
+   just before any seq, and its final status;
+3. contracts and the contract part of bookings, each seeing its trip's
+   status as of its own seq and rows created before it;
+4. closures: a contract closes at the first move of its trip from open to
+   closed that follows its signing;
+5. claims, admitted only while their contract is active at their seq;
+6. assessments and their settlement.
+
+Each phase's decisions are cut from the lineage with `checkpoint()`, so a
+lost executor recomputes one phase and not the whole job, and the plan stays
+small. The version written by `write_lifecycle_version` holds the updated
+tables, the refused requests and the new audit rows, with its completion
+marker written last.
+"""
+
+from __future__ import annotations
+
+import dataclasses
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tripsure.model import OPEN_CLAIM_STATUSES, OPEN_TRIP_STATUSES, Context, Portfolio
+from tripsure.operators import lifecycle as L
+from tripsure.operators.requests import intake, normalize_requests
+from tripsure.session import cut_lineage
+from tripsure.sources.tables import write_version
+
+
+def _flag(c: Column) -> Column:
+    return F.coalesce(c, F.lit(False))
+
+
+@dataclasses.dataclass(frozen=True)
+class LifecycleRun:
+    """Per-request outcomes, the updated portfolio, refusals and new audit rows."""
+
+    outcomes: DataFrame
+    portfolio: Portfolio
+    rejected: DataFrame
+    audit: DataFrame
+
+
+def _known_before(created: str, inclusive: bool = False) -> Column:
+    """A row exists for a request when it is stored (no creation seq) or was
+    created by an earlier request."""
+    made = F.col(created)
+    before = made <= F.col("seq") if inclusive else made < F.col("seq")
+    return F.col("_exists") & (made.isNull() | before)
+
+
+def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -> LifecycleRun:
+    checked = cut_lineage(intake(normalize_requests(commands)))
+    usable = checked.filter(F.col("status") == "usable").drop("status", "reason")
+
+    def kind(k: str) -> DataFrame:
+        return usable.filter(F.col("kind") == k)
+
+    # Phase 1: customers and trips ------------------------------------------------
+    enrolled = L.enroll_customers(p, kind("enroll"))
+    new_customers = cut_lineage(enrolled.created)
+
+    regions = p.regions.select("region_id", "premium_multiplier", F.lit(True).alias("_region_found"))
+    trip_rows = (
+        kind("trip").drop("trip_id").withColumn("_booking", F.lit(False))
+        .unionByName(kind("booking").drop("trip_id").withColumn("_booking", F.lit(True)))
+        .join(regions, "region_id", "left")
+    )
+    trip_reason = F.when(F.col("_booking") & ~_flag(F.col("confirmed")), F.lit("NOT_CONFIRMED")).otherwise(
+        L.trip_reason(F.col("_region_found"))
+    )
+    trip_rows = trip_rows.withColumn("_trip_reason", trip_reason)
+    new_trips = cut_lineage(
+        L.with_new_ids(trip_rows.filter(F.col("_trip_reason").isNull()), "trip_id", L.max_id(p.trips, "trip_id"))
+    )
+
+    # Phase 2: trip-status timeline -----------------------------------------------
+    trips_all = p.trips.select(
+        "trip_id", "destination", "region_id", "departure_date", "return_date", "num_travelers",
+        F.col("trip_status").alias("base_status"), F.lit(None).cast("long").alias("_created"),
+    ).unionByName(
+        new_trips.select(
+            "trip_id", "destination", "region_id", "departure_date", "return_date", "num_travelers",
+            F.lit("upcoming").alias("base_status"), F.col("seq").alias("_created"),
+        )
+    ).withColumn("_exists", F.lit(True))
+    updates = kind("trip_status").select("seq", "trip_id", "trip_status").join(
+        trips_all.select("trip_id", "_created", "_exists"), "trip_id", "left"
+    )
+    updates = L.decide_trip_updates(updates.withColumn("_trip_found", _flag(_known_before("_created"))))
+    updates = cut_lineage(updates.select("seq", "trip_id", "trip_status", "reason"))
+    accepted_updates = updates.filter(F.col("reason").isNull()).select("seq", "trip_id", "trip_status")
+
+    # Phase 3: contracts and bookings' contracts ----------------------------------
+    requested = kind("contract").select("seq", "request_day", "customer_id", "trip_id", "plan_id").unionByName(
+        new_trips.filter(F.col("_booking")).select("seq", "request_day", "customer_id", "trip_id", "plan_id")
+    )
+    timeline = accepted_updates.select("trip_id", "seq", F.col("trip_status").alias("_update")).unionByName(
+        requested.select("trip_id", "seq", F.lit(None).cast("string").alias("_update"))
+    )
+    before = Window.partitionBy("trip_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    status_before = timeline.withColumn("_status_before", F.last("_update", ignorenulls=True).over(before)).filter(
+        F.col("_update").isNull()
+    ).select("seq", "_status_before")
+    customers_all = p.customers.select("customer_id", F.lit(None).cast("long").alias("_created")).unionByName(
+        new_customers.select("customer_id", F.col("seq").alias("_created"))
+    ).withColumn("_exists", F.lit(True))
+    cust = requested.select("seq", "customer_id").join(customers_all, "customer_id", "left")
+    cust = cust.groupBy("seq").agg(F.max(_flag(_known_before("_created"))).alias("_customer_found"))
+    plans = p.plans.select("plan_id", "is_active", "base_premium_per_person_per_day", F.lit(True).alias("_plan_found"))
+    insured = p.contracts.select("trip_id").distinct().withColumn("_insured", F.lit(True))
+    resolved = (
+        requested.join(trips_all.drop("destination"), "trip_id", "left")
+        .withColumn("_trip_found", _flag(_known_before("_created", inclusive=True)))
+        .join(status_before, "seq", "left")
+        .withColumn("trip_status", F.coalesce("_status_before", "base_status"))
+        .join(regions.drop("_region_found"), "region_id", "left")
+        .join(plans, "plan_id", "left")
+        .join(insured, "trip_id", "left")
+        .join(cust, "seq", "left")
+    )
+    decided_contracts = L.decide_contracts(resolved)
+    contracts_out = L.contract_outcome(decided_contracts, L.max_id(p.contracts, "contract_id"))
+    contract_results = cut_lineage(contracts_out.result)
+    new_contracts = cut_lineage(contracts_out.created)
+
+    # Phase 4: closures -----------------------------------------------------------
+    base_open = F.col("base_status").isin(*OPEN_TRIP_STATUSES)
+    stored_contracts = p.contracts.select(
+        "contract_id", "trip_id", "plan_id", F.col("contract_status").alias("_status"),
+        F.lit(None).cast("long").alias("_created"),
+    )
+    contracts_all = stored_contracts.unionByName(
+        new_contracts.select("contract_id", "trip_id", "plan_id", F.lit("active").alias("_status"),
+                             F.col("seq").alias("_created"))
+    )
+    first_open = accepted_updates.filter(F.col("trip_status").isin(*OPEN_TRIP_STATUSES)).groupBy("trip_id").agg(
+        F.min("seq").alias("_first_open")
+    )
+    trip_base = trips_all.select("trip_id", "base_status")
+    closed_updates = accepted_updates.filter(~F.col("trip_status").isin(*OPEN_TRIP_STATUSES))
+    # The first closing move after signing: for a contract signed in this run
+    # the trip was upcoming then, so it is the first closed update after it;
+    # for a stored contract it depends on the trip's stored status.
+    start = (
+        contracts_all.filter(F.col("_status") == "active")
+        .join(trip_base, "trip_id", "left")
+        .join(first_open, "trip_id", "left")
+        .select(
+            "contract_id", "trip_id",
+            F.when(F.col("_created").isNotNull(), F.col("_created"))
+            .when(_flag(base_open), F.lit(-(2**62)).cast("long"))
+            .otherwise(F.col("_first_open")).alias("_after"),
+        )
+    )
+    closings = (
+        closed_updates.join(start, "trip_id")
+        .filter(F.col("_after").isNotNull() & (F.col("seq") > F.col("_after")))
+        .groupBy("contract_id")
+        .agg(F.min("seq").alias("_close_seq"), F.min_by("trip_status", "seq").alias("_close_status"))
+        .withColumn("_closed_status", L.closed_contract_status(F.col("_close_status")))
+    )
+    contract_state = cut_lineage(
+        contracts_all.join(closings.select("contract_id", "_close_seq", "_closed_status"), "contract_id", "left")
+    )
+    contract_changes = contract_state.filter(F.col("_close_seq").isNotNull()).select(
+        F.col("_close_seq").alias("seq"), "contract_id", F.col("_status").alias("old_status"),
+        F.col("_closed_status").alias("new_status"),
+    )
+
+    # Phase 5: claims -------------------------------------------------------------
+    quota = p.plans.select("plan_id", F.col("max_claims_per_year").alias("quota"))
+    cstate = contract_state.select("contract_id", "plan_id", "_status", "_created", "_close_seq").withColumn(
+        "_exists", F.lit(True)
+    )
+    claim_rows = kind("claim").select(
+        "seq", "contract_id", "claim_type_id", F.col("request_day").alias("filing_date"), "incident_description"
+    ).join(cstate, "contract_id", "left")
+    active_now = (
+        ((F.col("_status") == "active") | F.col("_created").isNotNull())
+        & (F.col("_close_seq").isNull() | (F.col("_close_seq") > F.col("seq")))
+    )
+    types = p.claim_types.select("claim_type_id", F.lit(True).alias("_type_found")).distinct()
+    claim_rows = (
+        claim_rows.withColumn("_contract_found", _flag(_known_before("_created")))
+        .withColumn("_contract_active", _flag(active_now))
+        .join(quota, "plan_id", "left")
+        .join(types, "claim_type_id", "left")
+        .withColumn("_year", F.year("filing_date"))
+        .join(L.stored_claim_counts(p.claims), ["contract_id", "_year"], "left")
+        .drop("_year")
+    )
+    claims_out = L.claim_outcome(L.decide_claims(claim_rows), L.max_id(p.claims, "claim_id"))
+    claim_results = cut_lineage(claims_out.result)
+    new_claims = cut_lineage(claims_out.created)
+
+    # Phase 6: assessments and settlement -----------------------------------------
+    decided_before = (
+        p.assessments.select("claim_id").unionByName(p.payouts.select("claim_id")).distinct()
+        .withColumn("_has_decision", F.lit(True))
+    )
+    claims_all = (
+        p.claims.select("claim_id", F.col("claim_status").alias("old_status"), F.lit(None).cast("long").alias("_created"))
+        .join(decided_before, "claim_id", "left")
+        .unionByName(
+            new_claims.select("claim_id", F.col("claim_status").alias("old_status"), F.col("seq").alias("_created"),
+                              F.lit(None).cast("boolean").alias("_has_decision"))
+        )
+        .withColumn("_exists", F.lit(True))
+    )
+    assess_rows = kind("assess").select(
+        "seq", "claim_id", "result", "approved_amount", "assessor_note", "request_day"
+    ).join(claims_all, "claim_id", "left")
+    assess_rows = assess_rows.withColumn("_claim_found", _flag(_known_before("_created"))).withColumn(
+        "_claim_open", _flag(F.col("old_status").isin(*OPEN_CLAIM_STATUSES) & ~_flag(F.col("_has_decision")))
+    )
+    assess_out = L.assessment_outcome(L.decide_assessments(assess_rows), L.max_id(p.assessments, "assessment_id"))
+    assess_results = cut_lineage(assess_out.result)
+    new_assessments = cut_lineage(assess_out.created)
+    settled = cut_lineage(L.settle_claims(new_assessments, L.max_id(p.payouts, "payout_id")))
+    payouts = L.new_payouts(settled)
+
+    # Outcomes ----------------------------------------------------------------------
+    booking_contracts = contract_results.select(
+        "seq", F.col("contract_id").alias("_booked"), F.col("reason").alias("_contract_reason")
+    )
+    per_kind = (
+        enrolled.result.select("seq", F.col("customer_id").alias("new_id"), "reason")
+        .unionByName(
+            trip_rows.select("seq", "_booking", "_trip_reason")
+            .join(new_trips.select("seq", "trip_id"), "seq", "left")
+            .join(booking_contracts, "seq", "left")
+            .select(
+                "seq",
+                F.when(F.col("_booking"), F.col("_booked")).otherwise(F.col("trip_id")).alias("new_id"),
+                F.when(F.col("_booking"), F.coalesce("_trip_reason", "_contract_reason"))
+                .otherwise(F.col("_trip_reason")).alias("reason"),
+            )
+        )
+        .unionByName(
+            contract_results.join(kind("contract").select("seq"), "seq", "left_semi").select(
+                "seq", F.col("contract_id").alias("new_id"), "reason"
+            )
+        )
+        .unionByName(
+            claim_results.join(new_claims.select("seq", "claim_id"), "seq", "left").select(
+                "seq", F.col("claim_id").alias("new_id"), "reason"
+            )
+        )
+        .unionByName(assess_results.select("seq", F.col("assessment_id").alias("new_id"), "reason"))
+        .unionByName(updates.select("seq", F.lit(None).cast("long").alias("new_id"), "reason"))
+    )
+    outcomes = checked.select("seq", "kind", F.col("reason").alias("_intake_reason")).join(per_kind, "seq", "left")
+    reason = F.coalesce("_intake_reason", "reason")
+    outcomes = outcomes.select(
+        "seq", "kind",
+        F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+        reason.alias("reason"),
+        F.when(reason.isNull(), F.col("new_id")).alias("new_id"),
+    )
+
+    # Updated portfolio -----------------------------------------------------------
+    final_trip = accepted_updates.groupBy("trip_id").agg(F.max_by("trip_status", "seq").alias("_final"))
+    trip_cols = p.trips.columns
+    trips = (
+        p.trips.unionByName(new_trips.select(*[c if c != "trip_status" else F.lit("upcoming").alias(c) for c in trip_cols]))
+        .join(final_trip, "trip_id", "left")
+        .withColumn("trip_status", F.coalesce("_final", "trip_status"))
+        .select(*trip_cols)
+    )
+    closed = contract_state.select("contract_id", "_closed_status")
+    contracts = (
+        p.contracts.unionByName(new_contracts.select(*p.contracts.columns))
+        .join(closed, "contract_id", "left")
+        .withColumn("contract_status", F.coalesce("_closed_status", "contract_status"))
+        .select(*p.contracts.columns)
+    )
+    decided_claims = settled.select("claim_id", F.col("new_status").alias("_settled"))
+    claims = (
+        p.claims.unionByName(new_claims.select(*p.claims.columns))
+        .join(decided_claims, "claim_id", "left")
+        .withColumn("claim_status", F.coalesce("_settled", "claim_status"))
+        .select(*p.claims.columns)
+    )
+    step_contract = L.audit_contract_status(contract_changes, ctx).withColumn("_step", F.lit(1))
+    step_claim = L.audit_claim_status(settled, ctx).withColumn("_step", F.lit(2))
+    step_payout = L.audit_payouts(payouts, ctx).withColumn("_step", F.lit(3))
+    audit_new = step_contract.unionByName(step_claim).unionByName(step_payout)
+    audit_new = L.global_position(audit_new, ["seq", "_step"], name="log_id", base=L.max_id(p.audit_log, "log_id"))
+    audit_new = audit_new.select(*p.audit_log.columns)
+    portfolio = p.replace(
+        customers=p.customers.unionByName(new_customers.select(*p.customers.columns)),
+        trips=trips,
+        contracts=contracts,
+        claims=claims,
+        assessments=p.assessments.unionByName(new_assessments.select(*p.assessments.columns)),
+        payouts=p.payouts.unionByName(payouts.select(*p.payouts.columns)),
+        audit_log=p.audit_log.unionByName(audit_new),
+    )
+    rejected = outcomes.filter(F.col("outcome") == "rejected").select("seq", "kind", "reason")
+    return LifecycleRun(outcomes, portfolio, rejected, audit_new)
+
+
+def write_lifecycle_version(spark: SparkSession, run: LifecycleRun, folder: str) -> dict[str, str]:
+    """Write the updated tables, refusals and new audit rows as one version
+    under `folder`; the completion marker is written last."""
+    tables = dict(run.portfolio.tables())
+    tables["rejected_requests"] = run.rejected
+    tables["request_outcomes"] = run.outcomes
+    return write_version(spark, tables, folder)
