@@ -1,11 +1,11 @@
 """Global ranks without a single-partition window.
 
 A window with no partition key pulls every row into one task. Instead, rows
-are range-partitioned and sorted on the sort key, and that arrangement is
-written once to the checkpoint folder so every later read sees the same
-partitions in the same order (range boundaries come from sampling, so two
-unpinned evaluations could disagree). Each row's rank is then its number
-inside its partition plus the row counts of all earlier partitions. The count
+are range-partitioned and sorted on the sort key, each row is tagged with its
+partition and its place inside it, and the tagged rows are written once to
+the checkpoint folder (range boundaries come from sampling, so two unpinned
+evaluations could disagree). Each row's rank is then its place inside its
+partition plus the row counts of all earlier partitions. The count
 table has one row per partition, so broadcasting it is bounded by
 configuration, not by data.
 
@@ -38,9 +38,11 @@ def global_position(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = _sort_names(order)
-    pinned = cut_lineage(df.repartitionByRange(n, *sort).sortWithinPartitions(*sort))
-    # Within pinned data, this id is (partition index << 33) + row number.
-    tagged = pinned.withColumn("_mid", F.monotonically_increasing_id()).select(
+    # Right after the sort, this id is (partition index << 33) + row number.
+    pinned = cut_lineage(
+        df.repartitionByRange(n, *sort).sortWithinPartitions(*sort).withColumn("_mid", F.monotonically_increasing_id())
+    )
+    tagged = pinned.select(
         "*",
         F.shiftright("_mid", _LOW_BITS).alias("_pid"),
         (F.col("_mid").bitwiseAND((1 << _LOW_BITS) - 1) + 1).alias("_rn"),

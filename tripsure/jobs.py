@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsure.model import EXTRACT_DAY, Context
-from tripsure.operators import analytics, catalog, lifecycle, pricing, quality, reports, requests
+from tripsure.operators import analytics, catalog, identity, lifecycle, pricing, quality, reports, requests
 from tripsure.plans.lifecycle_run import run_lifecycle as _run_lifecycle
 from tripsure.sources.tables import load_portfolio, read_commands
 
@@ -324,6 +324,26 @@ def run_lifecycle(spark: SparkSession, path: str) -> DataFrame:
     return _run_lifecycle(load_portfolio(spark, path), read_commands(spark, path), DEFAULT_CONTEXT).outcomes
 
 
+# People ----------------------------------------------------------------------
+
+def find_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Looks up every name and national id that enrollment requests carry,
+    as an agent would before enrolling someone again."""
+    enroll = read_commands(spark, path).filter(F.col("kind") == "enroll")
+    terms = enroll.select(F.col("full_name").alias("term")).unionByName(
+        enroll.select(F.col("national_id").alias("term"))
+    )
+    return identity.find_customers(load_portfolio(spark, path), terms)
+
+
+def duplicate_customer_candidates(spark: SparkSession, path: str) -> DataFrame:
+    return identity.duplicate_customer_candidates(load_portfolio(spark, path))
+
+
+def customer_identity_clusters(spark: SparkSession, path: str) -> DataFrame:
+    return identity.customer_identity_clusters(load_portfolio(spark, path))
+
+
 # Helpers ---------------------------------------------------------------------
 
 def _requested_ids(spark: SparkSession, path: str, kind: str, column: str) -> DataFrame:

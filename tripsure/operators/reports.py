@@ -6,8 +6,9 @@ Design notes for large portfolios:
   them. Every per-contract or per-type figure is aggregated (with map-side
   partial aggregation) before it is joined to anything, so a hot contract
   costs one partial row per task instead of a hot join key.
-- Assessments and payouts are reduced to one row per claim before joining,
-  so a repeated claim id in either can never multiply a claim.
+- Assessments and payouts hold at most one row per claim (claim_id is a
+  declared unique key of both), so they join claims directly on claim_id;
+  at scale that is one co-partitioned sort-merge join per table.
 - Dimension tables (regions, plans, claim types) are tiny; Spark broadcasts
   them by its size threshold and falls back to a shuffle join beyond it.
 - Ranks over results that grow with the data use a range-partitioned global
@@ -36,16 +37,17 @@ def _sum_money(c: Column) -> Column:
 
 
 def assessment_per_claim(p: Portfolio) -> DataFrame:
-    """One row per assessed claim: whether an assessment approved it."""
-    return p.assessments.groupBy("claim_id").agg(
-        F.max(F.col("result") == "approved").alias("is_approved"),
-        F.max(F.col("result") == "rejected").alias("is_rejected"),
+    """Per assessed claim: whether its assessment approved or rejected it."""
+    return p.assessments.select(
+        "claim_id",
+        (F.col("result") == "approved").alias("is_approved"),
+        (F.col("result") == "rejected").alias("is_rejected"),
     )
 
 
 def payout_per_claim(p: Portfolio) -> DataFrame:
-    """One row per paid claim with its paid amount."""
-    return p.payouts.groupBy("claim_id").agg(F.sum("amount").alias("paid"))
+    """Per paid claim: its paid amount."""
+    return p.payouts.select("claim_id", F.col("amount").alias("paid"))
 
 
 def claim_outcomes(p: Portfolio) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +53,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the checkpoint folder, so a lost executor or a long
-    plan does not force recomputation of everything upstream."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise `df` once as a Parquet table in the checkpoint folder and
+    read it back, so a lost executor or a long plan does not force
+    recomputation of everything upstream, and later stages see real sizes.
+    (Reliable RDD checkpoints would evaluate the plan twice.)"""
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/tripsure-tables/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
