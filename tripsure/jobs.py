@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripsure.model import EXTRACT_DAY, Context
 from tripsure.operators import analytics, catalog, identity, lifecycle, pricing, quality, reports, requests
+from tripsure.plans import maintenance
 from tripsure.plans.lifecycle_run import run_lifecycle as _run_lifecycle
 from tripsure.sources.tables import load_portfolio, read_commands
 
@@ -344,6 +345,23 @@ def customer_identity_clusters(spark: SparkSession, path: str) -> DataFrame:
     return identity.customer_identity_clusters(load_portfolio(spark, path))
 
 
+# Jobs that write -------------------------------------------------------------
+
+def check_portfolio_integrity(spark: SparkSession, path: str) -> DataFrame:
+    folder = maintenance.output_folder(spark, "check_portfolio_integrity")
+    return maintenance.check_portfolio_integrity(spark, load_portfolio(spark, path), folder)
+
+
+def load_portfolio_history(spark: SparkSession, path: str) -> DataFrame:
+    folder = maintenance.output_folder(spark, "load_portfolio_history")
+    return maintenance.load_portfolio_history(spark, load_portfolio(spark, path), folder, DEFAULT_CONTEXT)
+
+
+def refresh_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    folder = maintenance.output_folder(spark, "refresh_dashboard")
+    return maintenance.refresh_dashboard(spark, load_portfolio(spark, path), folder)
+
+
 # Helpers ---------------------------------------------------------------------
 
 def _requested_ids(spark: SparkSession, path: str, kind: str, column: str) -> DataFrame:
