@@ -14,6 +14,8 @@ from tripsure.operators import analytics, catalog, identity, lifecycle, pricing,
 from tripsure.plans import maintenance
 from tripsure.plans.lifecycle_run import run_lifecycle as _run_lifecycle
 from tripsure.sources.tables import load_portfolio, read_commands
+from tripsure.streaming import jobs as streams
+from tripsure.model import COMMAND_SCHEMA, SCHEMAS
 
 DEFAULT_CONTEXT = Context()
 
@@ -362,6 +364,37 @@ def refresh_dashboard(spark: SparkSession, path: str) -> DataFrame:
     return maintenance.refresh_dashboard(spark, load_portfolio(spark, path), folder)
 
 
+# Streams ---------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    folder = maintenance.output_folder(spark, job)
+    return f"{folder}/out", f"{folder}/checkpoint"
+
+
+def stream_monthly_payouts(spark: SparkSession, path: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark, "stream_monthly_payouts")
+    payouts = streams.read_stream(spark, path, "payouts", SCHEMAS["payouts"])
+    return streams.stream_monthly_payouts(spark, payouts, out, checkpoint)
+
+
+def stream_claim_admission(spark: SparkSession, path: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark, "stream_claim_admission")
+    commands = streams.read_stream(spark, path, "commands", COMMAND_SCHEMA)
+    return streams.stream_claim_admission(spark, load_portfolio(spark, path), commands, out, checkpoint)
+
+
+def stream_trip_closures(spark: SparkSession, path: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark, "stream_trip_closures")
+    commands = streams.read_stream(spark, path, "commands", COMMAND_SCHEMA)
+    return streams.stream_trip_closures(spark, load_portfolio(spark, path), commands, out, checkpoint, DEFAULT_CONTEXT)
+
+
+def stream_lifecycle(spark: SparkSession, path: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark, "stream_lifecycle")
+    commands = streams.read_stream(spark, path, "commands", COMMAND_SCHEMA)
+    return streams.stream_lifecycle(spark, load_portfolio(spark, path), commands, out, checkpoint, DEFAULT_CONTEXT)
+
+
 # Helpers ---------------------------------------------------------------------
 
 def _requested_ids(spark: SparkSession, path: str, kind: str, column: str) -> DataFrame:

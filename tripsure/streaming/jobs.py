@@ -1,0 +1,278 @@
+"""Streaming jobs over the request stream and the payout feed.
+
+Every job reads its input with Structured Streaming and keeps its progress
+in a streaming checkpoint folder, so a stopped job resumes where it left
+off. Rule-applying jobs use `foreachBatch`: each micro-batch writes its rows
+into a folder named after its batch id and writes a completion marker last;
+a batch replayed after a restart finds its marker and changes nothing, so no
+row, id, payout or audit entry is produced twice. Redelivered copies of a
+request share its seq and are dropped against the seqs already decided.
+
+Requests are decided against the stored portfolio plus everything earlier
+batches added, and the stream delivers them in seq order, so the
+accumulated result equals the batch job over the whole table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tripsure.model import SCHEMAS, Context, Portfolio
+from tripsure.operators import lifecycle as L
+from tripsure.operators.reports import mean_whole
+from tripsure.operators.requests import intake, normalize_requests
+from tripsure.plans.lifecycle_run import run_lifecycle, write_lifecycle_version
+from tripsure.sources.tables import _fs, is_complete, mark_complete, write_table
+
+BATCH_DIGITS = 12
+
+
+def _plus(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
+    """A copy of `schema` with one more column (StructType.add mutates)."""
+    return T.StructType([*schema.fields, T.StructField(name, dtype)])
+
+
+def read_stream(spark: SparkSession, root: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A table under `root` as a file stream: a folder of Parquet files, or
+    the single file `<name>.parquet` picked out of `root`."""
+    fs, path = _fs(spark, f"{root.rstrip('/')}/{name}.parquet")
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
+
+
+def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Process everything available now, in micro-batches, then stop."""
+    query = (
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def batch_folder(out: str, batch_id: int) -> str:
+    return f"{out.rstrip('/')}/batches/{batch_id:0{BATCH_DIGITS}d}"
+
+
+def completed_batches(spark: SparkSession, out: str) -> list[str]:
+    """Folders of completed batches, oldest first."""
+    fs, root = _fs(spark, f"{out.rstrip('/')}/batches")
+    if not fs.exists(root):
+        return []
+    names = sorted(status.getPath().getName() for status in fs.listStatus(root))
+    folders = [f"{out.rstrip('/')}/batches/{n}" for n in names]
+    return [f for f in folders if is_complete(spark, f)]
+
+
+def read_batches(spark: SparkSession, out: str, table: str, schema: T.StructType) -> DataFrame:
+    """All rows a job wrote to `table`, across its completed batches."""
+    paths = [f"{f}/{table}.parquet" for f in completed_batches(spark, out)]
+    existing = [p for p in paths if _fs(spark, p)[0].exists(_fs(spark, p)[1])]
+    if not existing:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*existing)
+
+
+# Monthly payouts -------------------------------------------------------------
+
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("payout_year", T.IntegerType()),
+    T.StructField("payout_month", T.IntegerType()),
+    T.StructField("num_payouts", T.LongType()),
+    T.StructField("total_amount", T.DecimalType(20, 2)),
+])
+
+
+def stream_monthly_payouts(spark: SparkSession, payouts: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Keeps per-month payout counts and totals as Spark streaming state (no
+    watermark: a payout for an old month updates it whenever it arrives) and
+    writes the updated months of each micro-batch. Returns the current
+    summary with the mean in whole VND."""
+    monthly = payouts.groupBy(
+        F.year("payout_date").cast("int").alias("payout_year"), F.month("payout_date").cast("int").alias("payout_month")
+    ).agg(F.count(F.lit(1)).alias("num_payouts"), F.sum("amount").cast("decimal(20,2)").alias("total_amount"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        folder = batch_folder(out, batch_id)
+        if is_complete(spark, folder):
+            return
+        write_table(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), folder, "months")
+        mark_complete(spark, folder)
+
+    query = (
+        monthly.writeStream.outputMode("update").foreachBatch(handle)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    updates = read_batches(spark, out, "months", _plus(SUMMARY_SCHEMA, "batch_id", T.LongType()))
+    latest = updates.groupBy("payout_year", "payout_month").agg(F.max_by(F.struct("num_payouts", "total_amount"), "batch_id").alias("v"))
+    return latest.select(
+        "payout_year", "payout_month", F.col("v.num_payouts").alias("num_payouts"),
+        F.col("v.total_amount").alias("total_amount"),
+        mean_whole(F.col("v.total_amount"), F.col("v.num_payouts")).alias("avg_amount"),
+    )
+
+
+# Claim admission -------------------------------------------------------------
+
+DECISION_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("contract_id", T.LongType()),
+    T.StructField("filing_date", T.DateType()),
+    T.StructField("admitted", T.BooleanType()),
+    T.StructField("reason", T.StringType()),
+])
+CLAIM_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("claim_id", T.LongType()),
+    T.StructField("contract_id", T.LongType()),
+    T.StructField("claim_type_id", T.LongType()),
+    T.StructField("filing_date", T.DateType()),
+    T.StructField("incident_description", T.StringType()),
+    T.StructField("claim_status", T.StringType()),
+])
+
+
+def _new_usable(spark: SparkSession, batch: DataFrame, kind: str | None, seen: DataFrame) -> DataFrame:
+    rows = intake(normalize_requests(batch))
+    if kind is not None:
+        rows = rows.filter(F.col("kind") == kind)
+    return rows.join(seen.select("seq"), "seq", "left_anti")
+
+
+def stream_claim_admission(spark: SparkSession, p: Portfolio, commands: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Admits or refuses claim requests as they arrive. Quotas count the
+    stored claims plus every claim admitted by earlier batches; admitted
+    claims are appended once per seq with ids continuing the stored ones."""
+    stored_max = L.max_id(p.claims, "claim_id")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        folder = batch_folder(out, batch_id)
+        if is_complete(spark, folder):
+            return
+        decided_before = read_batches(spark, out, "decisions", DECISION_SCHEMA)
+        admitted_before = read_batches(spark, out, "claims", CLAIM_SCHEMA)
+        rows = _new_usable(spark, batch, "claim", decided_before).filter(F.col("status") == "usable")
+        grown = p.replace(claims=p.claims.unionByName(admitted_before.select(*p.claims.columns)))
+        after = max(stored_max, L.max_id(admitted_before, "claim_id"))
+        outcome = L.claim_outcome(L.decide_claims(L.resolve_claims(grown, rows)), after)
+        write_table(outcome.result, folder, "decisions")
+        write_table(outcome.created, folder, "claims")
+        mark_complete(spark, folder)
+
+    run_until_caught_up(commands, handle, checkpoint)
+    return read_batches(spark, out, "decisions", DECISION_SCHEMA)
+
+
+# Trip closures ---------------------------------------------------------------
+
+CHANGE_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("trip_id", T.LongType()),
+    T.StructField("trip_status", T.StringType()),
+])
+AUDIT_SCHEMA = SCHEMAS["audit_log"]
+
+
+def stream_trip_closures(spark: SparkSession, p: Portfolio, commands: DataFrame, out: str, checkpoint: str,
+                         ctx: Context = Context()) -> DataFrame:
+    """Applies trip-status updates as they arrive: each batch starts from
+    the statuses left by earlier batches, closes active contracts on a trip's
+    first move from open to closed, and writes the accepted updates and the
+    contract audit rows once. Returns one row per updated trip with its
+    stored and final trip and contract statuses."""
+
+    def current(p: Portfolio) -> Portfolio:
+        updates = read_batches(spark, out, "updates", CHANGE_SCHEMA)
+        final = updates.groupBy("trip_id").agg(F.max_by("trip_status", "seq").alias("_final"))
+        trips = p.trips.join(final, "trip_id", "left").withColumn(
+            "trip_status", F.coalesce("_final", "trip_status")).drop("_final")
+        audit = read_batches(spark, out, "audit", _plus(AUDIT_SCHEMA, "seq", T.LongType()))
+        closed = audit.select(F.col("record_id").alias("contract_id"), F.col("new_status").alias("_closed"))
+        contracts = p.contracts.join(closed, "contract_id", "left").withColumn(
+            "contract_status", F.coalesce("_closed", "contract_status")).drop("_closed")
+        return p.replace(trips=trips.select(*p.trips.columns), contracts=contracts.select(*p.contracts.columns))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        folder = batch_folder(out, batch_id)
+        if is_complete(spark, folder):
+            return
+        seen = read_batches(spark, out, "seen", T.StructType([T.StructField("seq", T.LongType())]))
+        rows = _new_usable(spark, batch, "trip_status", seen).filter(F.col("status") == "usable")
+        now = current(p)
+        outcome = L.apply_trip_status(now, rows)
+        trips = now.trips.select("trip_id", F.lit(True).alias("_trip_found"))
+        decided = L.decide_trip_updates(rows.select("seq", "trip_id", "trip_status").join(trips, "trip_id", "left"))
+        write_table(rows.select("seq"), folder, "seen")
+        write_table(decided.filter(F.col("reason").isNull()).select("seq", "trip_id", "trip_status"), folder, "updates")
+        audit = L.audit_contract_status(outcome.created, ctx).withColumn("log_id", F.lit(None).cast("long"))
+        write_table(audit.select(*AUDIT_SCHEMA.fieldNames(), "seq"), folder, "audit")
+        mark_complete(spark, folder)
+
+    run_until_caught_up(commands, handle, checkpoint)
+    updates = read_batches(spark, out, "updates", CHANGE_SCHEMA)
+    final = updates.groupBy("trip_id").agg(F.max_by("trip_status", "seq").alias("new_trip_status"))
+    audit = read_batches(spark, out, "audit", _plus(AUDIT_SCHEMA, "seq", T.LongType()))
+    closed = audit.select(F.col("record_id").alias("contract_id"), F.col("new_status").alias("_closed"))
+    return (
+        final.join(p.trips.select("trip_id", F.col("trip_status").alias("old_trip_status")), "trip_id", "left")
+        .join(p.contracts.select("trip_id", "contract_id", F.col("contract_status").alias("old_contract_status")),
+              "trip_id", "left")
+        .join(closed, "contract_id", "left")
+        .select(
+            "trip_id", "old_trip_status", "new_trip_status", "contract_id", "old_contract_status",
+            F.coalesce("_closed", "old_contract_status").alias("new_contract_status"),
+        )
+    )
+
+
+# Whole lifecycle -------------------------------------------------------------
+
+OUTCOME_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("new_id", T.LongType()),
+])
+
+
+def latest_portfolio(spark: SparkSession, p: Portfolio, out: str) -> Portfolio:
+    """The portfolio version written by the last completed batch, else the
+    stored one."""
+    done = completed_batches(spark, out)
+    if not done:
+        return p
+    folder = done[-1]
+    return Portfolio(**{name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet") for name in SCHEMAS})
+
+
+def stream_lifecycle(spark: SparkSession, p: Portfolio, commands: DataFrame, out: str, checkpoint: str,
+                     ctx: Context = Context()) -> DataFrame:
+    """Applies the whole request stream: each micro-batch runs the lifecycle
+    rules on its new requests against the portfolio version left by the
+    previous batch and writes the next version (tables, refusals, outcomes
+    and audit rows) with its marker last. Returns the accumulated
+    per-request outcomes."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        folder = batch_folder(out, batch_id)
+        if is_complete(spark, folder):
+            return
+        seen = read_batches(spark, out, "request_outcomes", OUTCOME_SCHEMA)
+        fresh = batch.join(seen.select("seq"), "seq", "left_anti")
+        run = run_lifecycle(latest_portfolio(spark, p, out), fresh, ctx)
+        write_lifecycle_version(spark, run, folder)
+
+    run_until_caught_up(commands, handle, checkpoint)
+    return read_batches(spark, out, "request_outcomes", OUTCOME_SCHEMA)
+
