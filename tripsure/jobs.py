@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsure.model import EXTRACT_DAY, Context
-from tripsure.operators import analytics, catalog, identity, lifecycle, pricing, quality, reports, requests
+from tripsure.operators import analytics, approval_model, catalog, identity, lifecycle, pricing, quality, reports, requests
 from tripsure.plans import maintenance
 from tripsure.plans.lifecycle_run import run_lifecycle as _run_lifecycle
 from tripsure.sources.tables import load_portfolio, read_commands
@@ -395,6 +395,14 @@ def stream_lifecycle(spark: SparkSession, path: str) -> DataFrame:
     return streams.stream_lifecycle(spark, load_portfolio(spark, path), commands, out, checkpoint, DEFAULT_CONTEXT)
 
 
+# Models ----------------------------------------------------------------------
+
+def claim_approval_model(spark: SparkSession, path: str) -> DataFrame:
+    """Trains on every assessed claim and scores the open queue."""
+    p = load_portfolio(spark, path)
+    return approval_model.score_queue(p, approval_model.train_approval_model(p))
+
+
 # Helpers ---------------------------------------------------------------------
 
 def _requested_ids(spark: SparkSession, path: str, kind: str, column: str) -> DataFrame:
