@@ -66,3 +66,28 @@ def small_position(df: DataFrame, order: list[Column | str], name: str = "positi
     a handful of claim types, one row per calendar month), where one task is
     the cheapest plan."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*_sort_names(order))).cast("long"))
+
+
+# Consecutive values of a long key per block; one row of the prefix table per
+# non-empty block, so it stays small while each block's window stays bounded.
+BLOCK_BITS = 20
+
+
+def rank_by_long(df: DataFrame, key: str, name: str, base: Column | int = 0) -> DataFrame:
+    """Add `name` = base + 1-based rank of each row by a unique, non-null
+    long `key`, without sampling or writing: rows are numbered inside blocks
+    of 2^20 consecutive key values and shifted by the row counts of all
+    lower blocks."""
+    blocked = df.withColumn("_block", F.shiftright(F.col(key), BLOCK_BITS))
+    numbered = blocked.withColumn("_rn", F.row_number().over(Window.partitionBy("_block").orderBy(key)))
+    # Counted from the numbered rows, so both branches share one shuffle.
+    counts = numbered.groupBy("_block").agg(F.max("_rn").alias("_cnt"))
+    offsets = counts.select(
+        "_block",
+        F.coalesce(
+            F.sum("_cnt").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+    )
+    base_col = base if isinstance(base, Column) else F.lit(base)
+    out = numbered.join(offsets, "_block").withColumn(name, (base_col + F.col("_off") + F.col("_rn")).cast("long"))
+    return out.drop("_block", "_rn", "_off")

@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 # Unicode white space: ASCII controls \t\n\v\f\r and \x1c-\x1f, NEL, and the
 # space, line and paragraph separators (Z categories).
 _WS = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]"
+# The same characters listed out, for trimming without a regular expression.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space; inner text is untouched."""
-    return F.regexp_replace(c, rf"^{_WS}+|{_WS}+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column) -> Column:

@@ -8,7 +8,9 @@ every rule is split in two steps:
 1. resolve: look up what each request refers to (plain joins against the
    stored portfolio, or against a state that also holds rows created earlier
    in the same batch, see `tripsure.plans.lifecycle_run`);
-2. decide: apply the reason chain. Order-independent checks come first;
+2. decide: apply the reason chain (the decision frame is written once to
+   the checkpoint folder, since the per-request rows, the new rows and
+   their ids all read it). Order-independent checks come first;
    then, per key, the earliest request that passes every check wins, found
    with a `min(seq)` aggregate. A rejected request never takes a slot, a
    trip or a claim.
@@ -19,20 +21,22 @@ first per (key, salt) and then over the at most k x salts survivors, so one
 group contract with a third of all requests is spread over many tasks.
 
 New ids continue after the largest stored id, in seq order, through a
-distributed global rank.
+distributed rank over blocks of consecutive seqs.
 """
 
 from __future__ import annotations
 
 import dataclasses
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripsure.functions.ranking import global_position
+from tripsure.functions.ranking import global_position, rank_by_long
 from tripsure.functions.text import code_points, key_fold, strip_ws
-from tripsure.model import OPEN_CLAIM_STATUSES, OPEN_TRIP_STATUSES, RESULTS, TRIP_STATUSES, Context, Portfolio
+from tripsure.model import FIRST_COLUMN, OPEN_CLAIM_STATUSES, OPEN_TRIP_STATUSES, RESULTS, TRIP_STATUSES, Context, Portfolio
 from tripsure.operators.pricing import exact_premium, premium_columns
+from tripsure.session import cut_lineage
 
 SALTS = 32
 
@@ -51,9 +55,19 @@ def max_id(df: DataFrame, column: str) -> int:
     return int(value or 0)
 
 
+def max_ids(p: Portfolio) -> dict[str, int]:
+    """Largest stored id of every table, in one job."""
+    parts = [
+        p.table(name).agg(F.max(FIRST_COLUMN[name]).cast("long").alias("top")).select(F.lit(name).alias("t"), "top")
+        for name in FIRST_COLUMN
+    ]
+    rows = reduce(DataFrame.unionByName, parts).collect()
+    return {r.t: int(r.top or 0) for r in rows}
+
+
 def with_new_ids(accepted: DataFrame, id_col: str, after: int) -> DataFrame:
     """Number accepted rows after `after`, increasing with seq."""
-    return global_position(accepted, ["seq"], name=id_col, base=after)
+    return rank_by_long(accepted, "seq", id_col, base=after)
 
 
 def _flag(c: Column) -> Column:
@@ -82,7 +96,7 @@ def kth_valid_seq(rows: DataFrame, key: list[str], k: str, name: str) -> DataFra
 
 # Customers -------------------------------------------------------------------
 
-def enroll_customers(p: Portfolio, requests: DataFrame) -> Outcome:
+def enroll_customers(p: Portfolio, requests: DataFrame, after: int | None = None) -> Outcome:
     """Adds customers; a national id equal (ignoring case, accents and
     trailing blanks) to a stored one or an earlier accepted one is refused."""
     too_long = (
@@ -102,8 +116,9 @@ def enroll_customers(p: Portfolio, requests: DataFrame) -> Outcome:
         F.when(F.col("_long"), F.lit("TOO_LONG"))
         .when(_flag(F.col("_stored")) | (F.col("_first") < F.col("seq")), F.lit("DUPLICATE_NATIONAL_ID"))
     )
-    decided = rows.withColumn("reason", reason)
-    accepted = with_new_ids(decided.filter(F.col("reason").isNull()), "customer_id", max_id(p.customers, "customer_id"))
+    decided = cut_lineage(rows.withColumn("reason", reason))
+    after = max_id(p.customers, "customer_id") if after is None else after
+    accepted = with_new_ids(decided.filter(F.col("reason").isNull()), "customer_id", after)
     result = decided.join(accepted.select("seq", "customer_id"), "seq", "left").select(
         "seq", "customer_id", _outcome(F.col("reason")).alias("outcome"), "reason"
     )
@@ -133,7 +148,9 @@ def _with_region(p: Portfolio, rows: DataFrame) -> DataFrame:
 def register_trips(p: Portfolio, requests: DataFrame) -> Outcome:
     """Adds trips as upcoming after checking length, region, travelers and
     dates; past departures are allowed."""
-    decided = _with_region(p, requests.drop("trip_id")).withColumn("reason", trip_reason(F.col("_region_found")))
+    decided = cut_lineage(
+        _with_region(p, requests.drop("trip_id")).withColumn("reason", trip_reason(F.col("_region_found")))
+    )
     accepted = with_new_ids(decided.filter(F.col("reason").isNull()), "trip_id", max_id(p.trips, "trip_id"))
     result = decided.join(accepted.select("seq", "trip_id"), "seq", "left").select(
         "seq", "trip_id", _outcome(F.col("reason")).alias("outcome"), "reason"
@@ -205,6 +222,7 @@ def resolve_contracts(p: Portfolio, requests: DataFrame) -> DataFrame:
 
 
 def contract_outcome(decided: DataFrame, after: int) -> Outcome:
+    decided = cut_lineage(decided)
     accepted = with_new_ids(decided.filter(F.col("reason").isNull()), "contract_id", after)
     result = decided.join(accepted.select("seq", "contract_id"), "seq", "left").select(
         "seq",
@@ -296,6 +314,7 @@ def admit_claims(p: Portfolio, requests: DataFrame) -> DataFrame:
 
 
 def claim_outcome(decided: DataFrame, after: int) -> Outcome:
+    decided = cut_lineage(decided)
     admitted = with_new_ids(decided.filter(F.col("reason").isNull()), "claim_id", after)
     created = admitted.select(
         "seq", "claim_id", "contract_id", "claim_type_id", "filing_date", "incident_description",
@@ -359,6 +378,7 @@ def resolve_assessments(p: Portfolio, requests: DataFrame) -> DataFrame:
 
 
 def assessment_outcome(decided: DataFrame, after: int) -> Outcome:
+    decided = cut_lineage(decided)
     accepted = with_new_ids(decided.filter(F.col("reason").isNull()), "assessment_id", after)
     result = decided.join(accepted.select("seq", "assessment_id"), "seq", "left").select(
         "seq", "claim_id", "assessment_id", "result", "approved_amount",

@@ -64,9 +64,11 @@ def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -
     def kind(k: str) -> DataFrame:
         return usable.filter(F.col("kind") == k)
 
+    top = L.max_ids(p)
+
     # Phase 1: customers and trips ------------------------------------------------
-    enrolled = L.enroll_customers(p, kind("enroll"))
-    new_customers = cut_lineage(enrolled.created)
+    enrolled = L.enroll_customers(p, kind("enroll"), top["customers"])
+    new_customers = enrolled.created
 
     regions = p.regions.select("region_id", "premium_multiplier", F.lit(True).alias("_region_found"))
     trip_rows = (
@@ -78,9 +80,7 @@ def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -
         L.trip_reason(F.col("_region_found"))
     )
     trip_rows = trip_rows.withColumn("_trip_reason", trip_reason)
-    new_trips = cut_lineage(
-        L.with_new_ids(trip_rows.filter(F.col("_trip_reason").isNull()), "trip_id", L.max_id(p.trips, "trip_id"))
-    )
+    new_trips = L.with_new_ids(trip_rows.filter(F.col("_trip_reason").isNull()), "trip_id", top["trips"])
 
     # Phase 2: trip-status timeline -----------------------------------------------
     trips_all = p.trips.select(
@@ -128,9 +128,9 @@ def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -
         .join(cust, "seq", "left")
     )
     decided_contracts = L.decide_contracts(resolved)
-    contracts_out = L.contract_outcome(decided_contracts, L.max_id(p.contracts, "contract_id"))
-    contract_results = cut_lineage(contracts_out.result)
-    new_contracts = cut_lineage(contracts_out.created)
+    contracts_out = L.contract_outcome(decided_contracts, top["contracts"])
+    contract_results = contracts_out.result
+    new_contracts = contracts_out.created
 
     # Phase 4: closures -----------------------------------------------------------
     base_open = F.col("base_status").isin(*OPEN_TRIP_STATUSES)
@@ -198,9 +198,9 @@ def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -
         .join(L.stored_claim_counts(p.claims), ["contract_id", "_year"], "left")
         .drop("_year")
     )
-    claims_out = L.claim_outcome(L.decide_claims(claim_rows), L.max_id(p.claims, "claim_id"))
-    claim_results = cut_lineage(claims_out.result)
-    new_claims = cut_lineage(claims_out.created)
+    claims_out = L.claim_outcome(L.decide_claims(claim_rows), top["claims"])
+    claim_results = claims_out.result
+    new_claims = claims_out.created
 
     # Phase 6: assessments and settlement -----------------------------------------
     decided_before = (
@@ -222,10 +222,10 @@ def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -
     assess_rows = assess_rows.withColumn("_claim_found", _flag(_known_before("_created"))).withColumn(
         "_claim_open", _flag(F.col("old_status").isin(*OPEN_CLAIM_STATUSES) & ~_flag(F.col("_has_decision")))
     )
-    assess_out = L.assessment_outcome(L.decide_assessments(assess_rows), L.max_id(p.assessments, "assessment_id"))
-    assess_results = cut_lineage(assess_out.result)
-    new_assessments = cut_lineage(assess_out.created)
-    settled = cut_lineage(L.settle_claims(new_assessments, L.max_id(p.payouts, "payout_id")))
+    assess_out = L.assessment_outcome(L.decide_assessments(assess_rows), top["assessments"])
+    assess_results = assess_out.result
+    new_assessments = assess_out.created
+    settled = cut_lineage(L.settle_claims(new_assessments, top["payouts"]))
     payouts = L.new_payouts(settled)
 
     # Outcomes ----------------------------------------------------------------------
@@ -294,7 +294,7 @@ def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -
     step_claim = L.audit_claim_status(settled, ctx).withColumn("_step", F.lit(2))
     step_payout = L.audit_payouts(payouts, ctx).withColumn("_step", F.lit(3))
     audit_new = step_contract.unionByName(step_claim).unionByName(step_payout)
-    audit_new = L.global_position(audit_new, ["seq", "_step"], name="log_id", base=L.max_id(p.audit_log, "log_id"))
+    audit_new = L.global_position(audit_new, ["seq", "_step"], name="log_id", base=top["audit_log"])
     audit_new = audit_new.select(*p.audit_log.columns)
     portfolio = p.replace(
         customers=p.customers.unionByName(new_customers.select(*p.customers.columns)),
