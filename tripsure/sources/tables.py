@@ -64,3 +64,32 @@ def write_version(spark: SparkSession, tables: dict[str, DataFrame], folder: str
     paths = {name: write_table(df, folder, name) for name, df in tables.items()}
     mark_complete(spark, folder)
     return paths
+
+
+def read_table_jdbc(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None,
+                    partitions: int = 8, quote: str = '"') -> DataFrame:
+    """Typed read of one table from a live database, split into `partitions`
+    parallel range reads on the table's id column (bounds come from one
+    small MIN/MAX query), then cast to the declared schema. `quote` is the
+    database's identifier quote (a backtick for MySQL)."""
+    schema = SCHEMAS[name]
+    ident = schema.fields[0].name
+    props = dict(properties or {})
+    column = f"{quote}{ident}{quote}"
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {name}) b",
+                             properties=props).first()
+    if bounds is None or bounds[0] is None:
+        raw = spark.read.jdbc(url, name, properties=props)
+    else:
+        raw = spark.read.jdbc(
+            url, name, column=ident, lowerBound=int(bounds[0]), upperBound=int(bounds[1]) + 1,
+            numPartitions=partitions, properties=props,
+        )
+    by_lower = {c.lower(): c for c in raw.columns}
+    return raw.select(*[raw[by_lower[f.name.lower()]].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def write_table_jdbc(df: DataFrame, url: str, name: str, mode: str = "append",
+                     properties: dict[str, str] | None = None) -> None:
+    """Create, append to, or replace one table in a live database."""
+    df.write.jdbc(url, name, mode=mode, properties=dict(properties or {}))
