@@ -85,7 +85,25 @@ def unique_keys(table: str) -> list[str]:
     return [FIRST_COLUMN[table], *UNIQUE_KEYS.get(table, [])]
 
 
+def _id_violations(df: DataFrame, table: str) -> DataFrame:
+    """Repeated first-column values: every copy beyond one is reported, with
+    the value itself as the kept row (one aggregate, no join)."""
+    ident = FIRST_COLUMN[table]
+    counts = df.groupBy(F.col(ident).cast("long").alias("_id")).agg(F.count(F.lit(1)).alias("_m")).filter(
+        F.col("_id").isNotNull() & (F.col("_m") > 1)
+    )
+    return counts.select(
+        F.lit(table).alias("table_name"),
+        F.lit(ident).alias("key_name"),
+        F.col("_id").alias("row_id"),
+        F.col("_id").alias("kept_id"),
+        F.explode(F.array_repeat(F.lit(1), (F.col("_m") - 1).cast("int"))).alias("_one"),
+    ).drop("_one")
+
+
 def _key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
+    if key == FIRST_COLUMN[table]:
+        return _id_violations(df, table)
     ident = FIRST_COLUMN[table]
     rows = df.select(_key_expr(table, key).alias("_k"), F.col(ident).cast("long").alias("_id")).filter(
         F.col("_k").isNotNull()
