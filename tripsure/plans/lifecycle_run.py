@@ -25,9 +25,10 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripsure.functions.scan import carry_forward
 from tripsure.model import OPEN_CLAIM_STATUSES, OPEN_TRIP_STATUSES, Context, Portfolio
 from tripsure.operators import lifecycle as L
 from tripsure.operators.requests import intake, normalize_requests
@@ -106,8 +107,7 @@ def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -
     timeline = accepted_updates.select("trip_id", "seq", F.col("trip_status").alias("_update")).unionByName(
         requested.select("trip_id", "seq", F.lit(None).cast("string").alias("_update"))
     )
-    before = Window.partitionBy("trip_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    status_before = timeline.withColumn("_status_before", F.last("_update", ignorenulls=True).over(before)).filter(
+    status_before = carry_forward(timeline, "trip_id", "seq", "_update", "_status_before").filter(
         F.col("_update").isNull()
     ).select("seq", "_status_before")
     customers_all = p.customers.select("customer_id", F.lit(None).cast("long").alias("_created")).unionByName(
