@@ -76,7 +76,7 @@ def check_rows(p: Portfolio) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _key_expr(table: str, key: str) -> Column:
+def key_expr(table: str, key: str) -> Column:
     col = F.col(key)
     return key_fold(col) if (table, key) in TEXT_KEYS else col
 
@@ -105,7 +105,7 @@ def _key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
     if key == FIRST_COLUMN[table]:
         return _id_violations(df, table)
     ident = FIRST_COLUMN[table]
-    rows = df.select(_key_expr(table, key).alias("_k"), F.col(ident).cast("long").alias("_id")).filter(
+    rows = df.select(key_expr(table, key).alias("_k"), F.col(ident).cast("long").alias("_id")).filter(
         F.col("_k").isNotNull()
     )
     per_id = rows.groupBy("_k", "_id").agg(F.count(F.lit(1)).alias("_m"))

@@ -75,7 +75,7 @@ def _dedupe(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     kept = winners.select("_win.*")
     losers = tagged.join(winners, ident).filter(F.col("_row") != F.col("_win")).select(*cols)
     for key in UNIQUE_KEYS.get(table, []):
-        k = quality._key_expr(table, key)
+        k = quality.key_expr(table, key)
         keyed = kept.withColumn("_k", k)
         heads = keyed.filter(F.col("_k").isNotNull()).groupBy("_k").agg(F.min(ident).alias("_head"))
         marked = keyed.join(heads, "_k", "left")
