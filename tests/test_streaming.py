@@ -88,3 +88,21 @@ def test_stream_lifecycle_equals_batch(spark, path):
                               lambda src, out, ck: S.stream_lifecycle(spark, p, src, out, ck))
     want = run_lifecycle(p, read_commands(spark, path)).outcomes
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_stream_lifecycle_tables_equal_batch(spark, path):
+    p = load_portfolio(spark, path)
+    stage = _staged(spark, path, "commands", COMMAND_SCHEMA, "seq")
+    work = {}
+
+    def start(src, out, ck):
+        work["out"] = out
+        return S.stream_lifecycle(spark, p, src, out, ck)
+
+    _stream_in_two_runs(spark, stage, "commands", COMMAND_SCHEMA, start)
+    streamed = S.latest_portfolio(spark, p, work["out"])
+    batch = run_lifecycle(p, read_commands(spark, path)).portfolio
+    for name in ("customers", "trips", "contracts", "claims", "assessments", "payouts"):
+        assert rows_of_spark(streamed.table(name)) == rows_of_spark(batch.table(name)), name
+    log = ["table_name", "action", "record_id", "old_status", "new_status", "note"]
+    assert rows_of_spark(streamed.audit_log.select(*log)) == rows_of_spark(batch.audit_log.select(*log))

@@ -24,12 +24,13 @@ marker written last.
 from __future__ import annotations
 
 import dataclasses
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsure.functions.scan import carry_forward
-from tripsure.model import OPEN_CLAIM_STATUSES, OPEN_TRIP_STATUSES, Context, Portfolio
+from tripsure.model import FIRST_COLUMN, OPEN_CLAIM_STATUSES, OPEN_TRIP_STATUSES, Context, Portfolio
 from tripsure.operators import lifecycle as L
 from tripsure.operators.requests import intake, normalize_requests
 from tripsure.session import cut_lineage
@@ -48,6 +49,7 @@ class LifecycleRun:
     portfolio: Portfolio
     rejected: DataFrame
     audit: DataFrame
+    changes: dict[str, DataFrame] = dataclasses.field(default_factory=dict)
 
 
 def _known_before(created: str, inclusive: bool = False) -> Column:
@@ -306,7 +308,38 @@ def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -
         audit_log=p.audit_log.unionByName(audit_new),
     )
     rejected = outcomes.filter(F.col("outcome") == "rejected").select("seq", "kind", "reason")
-    return LifecycleRun(outcomes, portfolio, rejected, audit_new)
+
+    def touched(table: DataFrame, key: str, *ids: DataFrame) -> DataFrame:
+        keys = reduce(DataFrame.unionByName, [i.select(F.col(i.columns[0]).alias(key)) for i in ids]).distinct()
+        return table.join(keys, key, "left_semi")
+
+    changes = {
+        "customers": new_customers.select(*p.customers.columns),
+        "trips": touched(trips, "trip_id", final_trip.select("trip_id"), new_trips.select("trip_id")),
+        "contracts": touched(contracts, "contract_id", closed.select("contract_id"),
+                             new_contracts.select("contract_id")),
+        "claims": touched(claims, "claim_id", decided_claims.select("claim_id"), new_claims.select("claim_id")),
+        "assessments": new_assessments.select(*p.assessments.columns),
+        "payouts": payouts.select(*p.payouts.columns),
+        "audit_log": audit_new,
+    }
+    return LifecycleRun(outcomes, portfolio, rejected, audit_new, changes)
+
+
+def overlay(p: Portfolio, changes: dict[str, DataFrame]) -> Portfolio:
+    """The portfolio with changed rows replaced and new rows added; each
+    change frame carries a `version` column and the highest version of an
+    id wins."""
+    tables = {}
+    for name, base in p.tables().items():
+        delta = changes.get(name)
+        if delta is None:
+            tables[name] = base
+            continue
+        ident = FIRST_COLUMN[name]
+        latest = delta.groupBy(ident).agg(F.max_by(F.struct(*base.columns), "version").alias("_row")).select("_row.*")
+        tables[name] = base.join(latest.select(ident), ident, "left_anti").unionByName(latest.select(*base.columns))
+    return Portfolio(**tables)
 
 
 def write_lifecycle_version(spark: SparkSession, run: LifecycleRun, folder: str) -> dict[str, str]:

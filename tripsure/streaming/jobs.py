@@ -25,7 +25,7 @@ from tripsure.model import SCHEMAS, Context, Portfolio
 from tripsure.operators import lifecycle as L
 from tripsure.operators.reports import mean_whole
 from tripsure.operators.requests import intake, normalize_requests
-from tripsure.plans.lifecycle_run import run_lifecycle, write_lifecycle_version
+from tripsure.plans.lifecycle_run import overlay, run_lifecycle
 from tripsure.sources.tables import _fs, is_complete, mark_complete, write_table
 
 BATCH_DIGITS = 12
@@ -246,23 +246,31 @@ OUTCOME_SCHEMA = T.StructType([
 ])
 
 
+CHANGED_TABLES = ("customers", "trips", "contracts", "claims", "assessments", "payouts", "audit_log")
+
+
 def latest_portfolio(spark: SparkSession, p: Portfolio, out: str) -> Portfolio:
-    """The portfolio version written by the last completed batch, else the
-    stored one."""
+    """The stored portfolio with the changes of every completed batch laid
+    over it (a later batch wins for the same id)."""
     done = completed_batches(spark, out)
     if not done:
         return p
-    folder = done[-1]
-    return Portfolio(**{name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet") for name in SCHEMAS})
+    changes = {}
+    for name in CHANGED_TABLES:
+        schema = SCHEMAS[name]
+        paths = [f"{folder}/changes_{name}.parquet" for folder in done]
+        changes[name] = spark.read.schema(_plus(schema, "version", T.LongType())).parquet(*paths)
+    return overlay(p, changes)
 
 
 def stream_lifecycle(spark: SparkSession, p: Portfolio, commands: DataFrame, out: str, checkpoint: str,
                      ctx: Context = Context()) -> DataFrame:
     """Applies the whole request stream: each micro-batch runs the lifecycle
-    rules on its new requests against the portfolio version left by the
-    previous batch and writes the next version (tables, refusals, outcomes
-    and audit rows) with its marker last. Returns the accumulated
-    per-request outcomes."""
+    rules on its new requests against the stored portfolio overlaid with
+    earlier batches' changes, and writes only its own changes (new and
+    updated rows per table, with the batch id as version), its refusals,
+    outcomes and audit rows, with its marker last. Returns the accumulated
+    per-request outcomes; `latest_portfolio` gives the current tables."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = batch_folder(out, batch_id)
@@ -271,8 +279,11 @@ def stream_lifecycle(spark: SparkSession, p: Portfolio, commands: DataFrame, out
         seen = read_batches(spark, out, "request_outcomes", OUTCOME_SCHEMA)
         fresh = batch.join(seen.select("seq"), "seq", "left_anti")
         run = run_lifecycle(latest_portfolio(spark, p, out), fresh, ctx)
-        write_lifecycle_version(spark, run, folder)
+        for name, rows in run.changes.items():
+            write_table(rows.withColumn("version", F.lit(batch_id).cast("long")), folder, f"changes_{name}")
+        write_table(run.outcomes, folder, "request_outcomes")
+        write_table(run.rejected, folder, "rejected_requests")
+        mark_complete(spark, folder)
 
     run_until_caught_up(commands, handle, checkpoint)
     return read_batches(spark, out, "request_outcomes", OUTCOME_SCHEMA)
-
