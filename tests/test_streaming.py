@@ -106,3 +106,20 @@ def test_stream_lifecycle_tables_equal_batch(spark, path):
         assert rows_of_spark(streamed.table(name)) == rows_of_spark(batch.table(name)), name
     log = ["table_name", "action", "record_id", "old_status", "new_status", "note"]
     assert rows_of_spark(streamed.audit_log.select(*log)) == rows_of_spark(batch.audit_log.select(*log))
+
+
+def test_stream_claim_admission_out_of_order_split(spark, path):
+    """Files arrive newest first: later requests are decided again when an
+    older one shows up, and the result still equals the batch rule."""
+    p = load_portfolio(spark, path)
+    stage = _staged(spark, path, "commands", COMMAND_SCHEMA, "seq")
+    work = tempfile.mkdtemp(prefix="stream-run-")
+    source = f"{work}/source"
+    os.makedirs(source)
+    for part in sorted(os.listdir(stage), reverse=True):
+        os.symlink(f"{stage}/{part}", f"{source}/{part}")
+        got = S.stream_claim_admission(
+            spark, p, spark.readStream.schema(COMMAND_SCHEMA).parquet(f"{source}/*"), f"{work}/out", f"{work}/ck"
+        )
+    want = L.admit_claims(p, usable_requests(read_commands(spark, path), "claim"))
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)

@@ -8,9 +8,12 @@ a batch replayed after a restart finds its marker and changes nothing, so no
 row, id, payout or audit entry is produced twice. Redelivered copies of a
 request share its seq and are dropped against the seqs already decided.
 
-Requests are decided against the stored portfolio plus everything earlier
-batches added, and the stream delivers them in seq order, so the
-accumulated result equals the batch job over the whole table.
+Claim admission and trip closures equal their batch rules however the
+stream is split, even when older requests arrive after newer ones (claim
+admission then decides the later requests again). The whole-lifecycle
+stream decides each batch against the portfolio left by earlier batches,
+which equals the batch job when requests arrive in seq order, the stream's
+arrival order.
 """
 
 from __future__ import annotations
@@ -124,21 +127,19 @@ def stream_monthly_payouts(spark: SparkSession, payouts: DataFrame, out: str, ch
 
 # Claim admission -------------------------------------------------------------
 
-DECISION_SCHEMA = T.StructType([
+REQUEST_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("contract_id", T.LongType()),
+    T.StructField("claim_type_id", T.LongType()),
+    T.StructField("request_day", T.DateType()),
+    T.StructField("incident_description", T.StringType()),
+])
+DECISION_SCHEMA = T.StructType([
+    *REQUEST_SCHEMA.fields,
     T.StructField("filing_date", T.DateType()),
     T.StructField("admitted", T.BooleanType()),
     T.StructField("reason", T.StringType()),
-])
-CLAIM_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("claim_id", T.LongType()),
-    T.StructField("contract_id", T.LongType()),
-    T.StructField("claim_type_id", T.LongType()),
-    T.StructField("filing_date", T.DateType()),
-    T.StructField("incident_description", T.StringType()),
-    T.StructField("claim_status", T.StringType()),
+    T.StructField("version", T.LongType()),
 ])
 
 
@@ -149,28 +150,58 @@ def _new_usable(spark: SparkSession, batch: DataFrame, kind: str | None, seen: D
     return rows.join(seen.select("seq"), "seq", "left_anti")
 
 
+def current_decisions(spark: SparkSession, out: str) -> DataFrame:
+    """The latest decision of every claim request decided so far."""
+    log = read_batches(spark, out, "decisions", DECISION_SCHEMA)
+    latest = log.groupBy("seq").agg(F.max_by(F.struct(*DECISION_SCHEMA.fieldNames()), "version").alias("_d"))
+    return latest.select("_d.*")
+
+
+def admitted_claims(spark: SparkSession, p: Portfolio, out: str) -> DataFrame:
+    """Claims admitted so far, with ids continuing the stored ones in seq
+    order."""
+    admitted = current_decisions(spark, out).filter(F.col("admitted"))
+    numbered = L.with_new_ids(admitted, "claim_id", L.max_id(p.claims, "claim_id"))
+    return numbered.select(
+        "seq", "claim_id", "contract_id", "claim_type_id", "filing_date", "incident_description",
+        F.lit("under_review").alias("claim_status"),
+    )
+
+
 def stream_claim_admission(spark: SparkSession, p: Portfolio, commands: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Admits or refuses claim requests as they arrive. Quotas count the
-    stored claims plus every claim admitted by earlier batches; admitted
-    claims are appended once per seq with ids continuing the stored ones."""
-    stored_max = L.max_id(p.claims, "claim_id")
+    stored claims plus every claim admitted for an earlier seq. When a batch
+    brings a request older than ones already decided, the requests after it
+    are decided again, so the result equals the batch rule however the
+    stream is split; in arrival order only the new requests are decided."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = batch_folder(out, batch_id)
         if is_complete(spark, folder):
             return
-        decided_before = read_batches(spark, out, "decisions", DECISION_SCHEMA)
-        admitted_before = read_batches(spark, out, "claims", CLAIM_SCHEMA)
-        rows = _new_usable(spark, batch, "claim", decided_before).filter(F.col("status") == "usable")
-        grown = p.replace(claims=p.claims.unionByName(admitted_before.select(*p.claims.columns)))
-        after = max(stored_max, L.max_id(admitted_before, "claim_id"))
-        outcome = L.claim_outcome(L.decide_claims(L.resolve_claims(grown, rows)), after)
-        write_table(outcome.result, folder, "decisions")
-        write_table(outcome.created, folder, "claims")
+        decided = current_decisions(spark, out)
+        fresh = _new_usable(spark, batch, "claim", decided).filter(F.col("status") == "usable").select(
+            *REQUEST_SCHEMA.fieldNames()
+        )
+        earliest = fresh.agg(F.min("seq")).first()[0]
+        if earliest is not None:
+            again = decided.filter(F.col("seq") > earliest).select(*REQUEST_SCHEMA.fieldNames())
+            before = decided.filter((F.col("seq") < earliest) & F.col("admitted"))
+            grown = p.replace(claims=p.claims.unionByName(
+                before.select(F.lit(None).cast("long").alias("claim_id"), "contract_id", "claim_type_id",
+                              "filing_date", "incident_description", F.lit("under_review").alias("claim_status"))
+            ))
+            rows = L.decide_claims(L.resolve_claims(grown, fresh.unionByName(again)))
+            write_table(
+                rows.select("seq", "contract_id", "claim_type_id", F.col("filing_date").alias("request_day"),
+                            "incident_description", "filing_date", F.col("reason").isNull().alias("admitted"),
+                            "reason", F.lit(batch_id).cast("long").alias("version")),
+                folder, "decisions",
+            )
         mark_complete(spark, folder)
 
     run_until_caught_up(commands, handle, checkpoint)
-    return read_batches(spark, out, "decisions", DECISION_SCHEMA)
+    return current_decisions(spark, out).select("seq", "contract_id", "filing_date", "admitted", "reason")
 
 
 # Trip closures ---------------------------------------------------------------
@@ -219,20 +250,11 @@ def stream_trip_closures(spark: SparkSession, p: Portfolio, commands: DataFrame,
         mark_complete(spark, folder)
 
     run_until_caught_up(commands, handle, checkpoint)
-    updates = read_batches(spark, out, "updates", CHANGE_SCHEMA)
-    final = updates.groupBy("trip_id").agg(F.max_by("trip_status", "seq").alias("new_trip_status"))
-    audit = read_batches(spark, out, "audit", _plus(AUDIT_SCHEMA, "seq", T.LongType()))
-    closed = audit.select(F.col("record_id").alias("contract_id"), F.col("new_status").alias("_closed"))
-    return (
-        final.join(p.trips.select("trip_id", F.col("trip_status").alias("old_trip_status")), "trip_id", "left")
-        .join(p.contracts.select("trip_id", "contract_id", F.col("contract_status").alias("old_contract_status")),
-              "trip_id", "left")
-        .join(closed, "contract_id", "left")
-        .select(
-            "trip_id", "old_trip_status", "new_trip_status", "contract_id", "old_contract_status",
-            F.coalesce("_closed", "old_contract_status").alias("new_contract_status"),
-        )
-    )
+    # Whether an update is accepted does not depend on other updates, and
+    # closures follow from all accepted updates in seq order, so the result
+    # is the batch rule over everything accepted so far.
+    accepted = read_batches(spark, out, "updates", CHANGE_SCHEMA)
+    return L.apply_trip_status(p, accepted).result
 
 
 # Whole lifecycle -------------------------------------------------------------
