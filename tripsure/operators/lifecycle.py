@@ -38,7 +38,7 @@ from tripsure.model import FIRST_COLUMN, OPEN_CLAIM_STATUSES, OPEN_TRIP_STATUSES
 from tripsure.operators.pricing import exact_premium, premium_columns
 from tripsure.session import cut_lineage
 
-SALTS = 32
+SALTS = 256
 
 
 @dataclasses.dataclass(frozen=True)
