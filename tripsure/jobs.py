@@ -194,6 +194,14 @@ def approx_payout_quantiles(spark: SparkSession, path: str) -> DataFrame:
     return analytics.approx_payout_quantiles(load_portfolio(spark, path))
 
 
+def claim_backlog_by_age(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.claim_backlog_by_age(load_portfolio(spark, path), EXTRACT_DAY)
+
+
+def contract_returns_by_week(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.contract_returns_by_week(load_portfolio(spark, path), EXTRACT_DAY)
+
+
 # Quality ---------------------------------------------------------------------
 
 def check_rows(spark: SparkSession, path: str) -> DataFrame:

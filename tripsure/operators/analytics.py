@@ -293,3 +293,40 @@ def approx_payout_quantiles(p: Portfolio) -> DataFrame:
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
     )
 
+
+
+# Operational planning ----------------------------------------------------------
+
+AGE_BANDS = [(0, 7, "0-7"), (8, 30, "8-30"), (31, 90, "31-90")]
+OLDEST_BAND = "91+"
+
+
+def claim_backlog_by_age(p: Portfolio, as_of: dt.date) -> DataFrame:
+    """Open claims per claim type and age band (days since filing on
+    `as_of`: 0-7, 8-30, 31-90, 91+; claims filed after `as_of` count as 0-7),
+    with the oldest filing date in each cell, for staffing the assessment
+    queue. Only bands holding claims appear."""
+    age = F.greatest(F.datediff(F.lit(as_of), F.col("filing_date")), F.lit(0))
+    band = F.lit(OLDEST_BAND)
+    for lo, hi, label in reversed(AGE_BANDS):
+        band = F.when(age.between(lo, hi), F.lit(label)).otherwise(band)
+    open_claims = p.claims.filter(F.col("claim_status").isin("pending", "under_review"))
+    return open_claims.groupBy("claim_type_id", band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("open_claims"), F.min("filing_date").alias("oldest_filing_date")
+    )
+
+
+def contract_returns_by_week(p: Portfolio, as_of: dt.date, weeks: int = 13) -> DataFrame:
+    """Active contracts whose trip returns in each of the next `weeks` weeks
+    (week 1 starts on `as_of`), with their premium: the expiry report rolled
+    up for planning renewals and closures."""
+    day = F.lit(as_of)
+    rows = p.contracts.filter(F.col("contract_status") == "active").join(
+        p.trips.select("trip_id", "return_date"), "trip_id"
+    ).filter(F.col("return_date").between(day, F.date_add(day, 7 * weeks - 1)))
+    week = (F.floor(F.datediff("return_date", day) / 7) + 1).cast("int")
+    return rows.groupBy(week.alias("week")).agg(
+        F.min(F.date_add(day, (week - 1) * 7)).alias("week_start"),
+        F.count(F.lit(1)).alias("contracts"),
+        F.sum("total_premium").cast("decimal(20,2)").alias("premium"),
+    )

@@ -21,7 +21,7 @@ from tripsure.model import DOMAINS, FIRST_COLUMN, FOREIGN_KEYS, MAX_LENGTH, NOT_
 TEXT_KEYS = {("regions", "region_name"), ("customers", "national_id"), ("claim_types", "type_name")}
 
 
-def _checks(table: str) -> list[tuple[str, Column]]:
+def _check_constraints(table: str) -> list[tuple[str, Column]]:
     """CHECK constraints of one table as (rule column, violated condition)."""
     c = F.col
     rules = {
@@ -53,7 +53,7 @@ def row_rules(table: str) -> list[tuple[str, Column]]:
         out.append((f"NOT_NULL:{col}", F.col(col).isNull()))
     for col, domain in DOMAINS.get(table, {}).items():
         out.append((f"DOMAIN:{col}", ~F.col(col).isin(*domain)))
-    for col, cond in _checks(table):
+    for col, cond in _check_constraints(table):
         out.append((f"CHECK:{col}", cond))
     for col, limit in MAX_LENGTH.get(table, {}).items():
         out.append((f"LENGTH:{col}", code_points(F.col(col)) > limit))
