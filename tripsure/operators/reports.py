@@ -301,6 +301,7 @@ def claim_type_costs(p: Portfolio) -> DataFrame:
 def claim_type_share(p: Portfolio) -> DataFrame:
     """Each claimed type's share of all claims, to 2 places."""
     rows = _type_rows(p).filter(F.col("total_claims") > 0)
+    # One row per claim type, so a window over all rows is tiny.
     grand = F.sum("total_claims").over(Window.partitionBy())
     return rows.select(
         "claim_type_id",

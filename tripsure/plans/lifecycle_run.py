@@ -296,7 +296,11 @@ def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -
     step_claim = L.audit_claim_status(settled, ctx).withColumn("_step", F.lit(2))
     step_payout = L.audit_payouts(payouts, ctx).withColumn("_step", F.lit(3))
     audit_new = step_contract.unionByName(step_claim).unionByName(step_payout)
-    audit_new = L.global_position(audit_new, ["seq", "_step"], name="log_id", base=top["audit_log"])
+    # One request yields at most one row per step, so seq * 4 + step is a
+    # unique long in log order.
+    audit_new = L.rank_by_long(
+        audit_new.withColumn("_order", F.col("seq") * 4 + F.col("_step")), "_order", "log_id", base=top["audit_log"]
+    )
     audit_new = audit_new.select(*p.audit_log.columns)
     portfolio = p.replace(
         customers=p.customers.unionByName(new_customers.select(*p.customers.columns)),

@@ -117,7 +117,7 @@ def load_portfolio_history(spark: SparkSession, p: Portfolio, folder: str, ctx:
     write_table(reduce(DataFrame.unionByName, quarantine), folder, "quarantine")
     payouts = loaded["payouts"].withColumn("seq", F.col("payout_id"))
     audit = L.audit_payouts(payouts, ctx)
-    audit = L.global_position(audit, ["seq"], name="log_id").select(*p.audit_log.columns)
+    audit = L.rank_by_long(audit, "seq", "log_id").select(*p.audit_log.columns)
     write_table(audit, folder, "audit_log")
     mark_complete(spark, folder)
     q = spark.read.parquet(f"{folder}/quarantine.parquet").groupBy("table_name").agg(
