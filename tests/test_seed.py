@@ -191,3 +191,86 @@ def test_audit_walk_through(spark):
         (2, "Claims", "UPDATE", 5, "under_review", "approved", None, "auditor"),
         (3, "Payouts", "INSERT", 5, None, "created", "ClaimID=5 Amount=3200000.00", "auditor"),
     ]
+
+
+def _run(spark, p, requests):
+    run = run_lifecycle(p, _commands(spark, requests), Context(as_of=TODAY))
+    return {r.seq: (r.outcome, r.reason) for r in run.outcomes.collect()}
+
+
+def test_contract_reasons(spark, p):
+    tomorrow = (TODAY + dt.timedelta(days=1)).isoformat()
+    got = _run(spark, p, [
+        {"kind": "trip", "destination": "Da Lat", "region_id": 1, "departure_date": TODAY.isoformat(),
+         "return_date": "2026-05-05", "num_travelers": "1"},
+        {"kind": "trip", "destination": "Da Lat", "region_id": 1, "departure_date": tomorrow,
+         "return_date": "2026-05-05", "num_travelers": "1"},
+        {"kind": "contract", "customer_id": 1, "trip_id": 9, "plan_id": 1},
+        {"kind": "contract", "customer_id": 99, "trip_id": 10, "plan_id": 1},
+        {"kind": "contract", "customer_id": 1, "trip_id": 10, "plan_id": 1},
+        {"kind": "contract", "customer_id": 2, "trip_id": 10, "plan_id": 1},
+        {"kind": "contract", "customer_id": 1, "trip_id": 999, "plan_id": 5},
+        {"kind": "contract", "customer_id": 1, "trip_id": 999, "plan_id": 77},
+    ])
+    assert got[3] == ("rejected", "DEPARTURE_NOT_FUTURE")
+    assert got[4] == ("rejected", "CUSTOMER_NOT_FOUND")
+    assert got[5] == ("accepted", None)
+    assert got[6] == ("rejected", "TRIP_ALREADY_INSURED")
+    assert got[7] == ("rejected", "PLAN_INACTIVE")
+    assert got[8] == ("rejected", "PLAN_NOT_FOUND")
+
+
+def test_quota_counts_rejected_claims_per_calendar_year(spark, p):
+    got = _run(spark, p, [
+        {"kind": "claim", "contract_id": 7, "claim_type_id": 1, "request_date": d(2026, 12, 31)},
+        {"kind": "claim", "contract_id": 7, "claim_type_id": 1, "request_date": d(2026, 12, 31)},
+        {"kind": "claim", "contract_id": 7, "claim_type_id": 1, "request_date": d(2026, 12, 31)},
+        {"kind": "claim", "contract_id": 7, "claim_type_id": 1, "request_date": d(2026, 12, 31)},
+        {"kind": "claim", "contract_id": 7, "claim_type_id": 1, "request_date": d(2027, 1, 1)},
+        {"kind": "claim", "contract_id": 99, "claim_type_id": 1},
+    ])
+    assert [got[i][0] for i in range(1, 5)] == ["accepted", "accepted", "accepted", "rejected"]
+    assert got[4][1] == "ANNUAL_LIMIT_REACHED" and got[5] == ("accepted", None)
+    assert got[6] == ("rejected", "CONTRACT_NOT_FOUND")
+
+
+def test_assessment_sequence_and_uncapped_payout(spark, p):
+    run = run_lifecycle(p, _commands(spark, [
+        {"kind": "assess", "claim_id": 5, "result": "approved", "approved_amount": "0", "assessor_note": "x"},
+        {"kind": "assess", "claim_id": 5, "result": "approved", "approved_amount": "99000000", "assessor_note": "x"},
+        {"kind": "assess", "claim_id": 5, "result": "rejected", "approved_amount": "5", "assessor_note": "x"},
+        {"kind": "assess", "claim_id": 1, "result": "approved", "approved_amount": "5", "assessor_note": "x"},
+        {"kind": "assess", "claim_id": 404, "result": "approved", "approved_amount": "5", "assessor_note": "x"},
+        {"kind": "assess", "claim_id": 5, "result": "approve", "approved_amount": "5", "assessor_note": "x"},
+    ]), Context(as_of=TODAY))
+    got = {r.seq: (r.outcome, r.reason) for r in run.outcomes.collect()}
+    assert got == {1: ("rejected", "PAYOUT_NOT_POSITIVE"), 2: ("accepted", None), 3: ("rejected", "ALREADY_ASSESSED"),
+                   4: ("rejected", "ALREADY_ASSESSED"), 5: ("rejected", "CLAIM_NOT_FOUND"),
+                   6: ("rejected", "INVALID_RESULT")}
+    paid = run.portfolio.payouts.filter(F.col("claim_id") == 5).first()
+    assert paid.amount == D("99000000.00") and paid.payment_method == "bank_transfer"
+
+
+def test_rates_use_assessments_and_empty_portfolio(spark, p):
+    relabelled = p.replace(claims=p.claims.withColumn(
+        "claim_status", F.when(F.col("claim_id") == 5, "approved").otherwise(F.col("claim_status"))))
+    rates = {r.contract_id: (r.total_claims, r.approved_claims) for r in reports.claim_success_rates(relabelled).collect()}
+    assert rates[4] == (1, 0)
+    empty = Portfolio(**{n: df.limit(0) for n, df in p.tables().items()})
+    over = reports.profitability(empty).first()
+    assert (over.total_premium, over.total_payouts, over.net) == (None, D("0.00"), None)
+    k = reports.portfolio_kpis(empty).first()
+    assert (k.active_contracts, k.pending_claims, k.premium_collected, k.total_paid_out) == (0, 0, D("0.00"), D("0.00"))
+
+
+def test_search_ignores_case_and_accents(spark, p):
+    from tripsure.operators.identity import find_customers
+
+    terms = spark.createDataFrame([("nguyen",), ("NGUYỄN",), ("%",), ("000000001",), ("00" + "1000000001",)], "term string")
+    got = {}
+    for r in find_customers(p, terms).collect():
+        got.setdefault(r.term, set()).add(r.customer_id)
+    assert got["nguyen"] == {1} and got["NGUYỄN"] == {1}
+    assert got["%"] == {1, 2, 3, 4, 5}
+    assert "000000001" not in got
+    assert got["001000000001"] == {1}
