@@ -22,22 +22,27 @@ DEFAULT_CONTEXT = Context()
 # Reports ---------------------------------------------------------------------
 
 def contract_claim_summary(spark: SparkSession, path: str) -> DataFrame:
+    """What each contract earned and cost, highest payout first."""
     return reports.contract_claim_summary(load_portfolio(spark, path))
 
 
 def claim_success_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Share of each contract's claims approved by their assessment."""
     return reports.claim_success_rates(load_portfolio(spark, path))
 
 
 def active_contracts(spark: SparkSession, path: str) -> DataFrame:
+    """Contracts in force with customer, trip, region and plan details."""
     return reports.active_contracts(load_portfolio(spark, path))
 
 
 def pending_claims(spark: SparkSession, path: str) -> DataFrame:
+    """The assessment queue, oldest claim first."""
     return reports.pending_claims(load_portfolio(spark, path))
 
 
 def claim_details(spark: SparkSession, path: str) -> DataFrame:
+    """Full record of every claim with its assessment and payout."""
     return reports.claim_details(load_portfolio(spark, path))
 
 
@@ -48,72 +53,89 @@ def claim_record_fields(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upcoming_expiries(spark: SparkSession, path: str) -> DataFrame:
+    """Active contracts returning within 30 days of the run day."""
     return reports.upcoming_expiries(load_portfolio(spark, path), EXTRACT_DAY, 30)
 
 
 def monthly_payout_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Payouts per month: count, total and mean, newest first."""
     return reports.monthly_payout_summary(load_portfolio(spark, path))
 
 
 def monthly_payout_series(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly payout totals and means labelled YYYY-MM for charts."""
     return reports.monthly_payout_series(load_portfolio(spark, path))
 
 
 def claim_type_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Claims, decisions, approval rate and paid out per claim type."""
     return reports.claim_type_stats(load_portfolio(spark, path))
 
 
 def claim_type_costs(spark: SparkSession, path: str) -> DataFrame:
+    """Claim types ranked by what they paid out."""
     return reports.claim_type_costs(load_portfolio(spark, path))
 
 
 def claim_type_share(spark: SparkSession, path: str) -> DataFrame:
+    """Each claimed type's share of all claims."""
     return reports.claim_type_share(load_portfolio(spark, path))
 
 
 def decisions_by_type(spark: SparkSession, path: str) -> DataFrame:
+    """Approved and rejected counts per claim type."""
     return reports.decisions_by_type(load_portfolio(spark, path))
 
 
 def contracts_by_status(spark: SparkSession, path: str) -> DataFrame:
+    """Contract count per status."""
     return reports.contracts_by_status(load_portfolio(spark, path))
 
 
 def profitability(spark: SparkSession, path: str) -> DataFrame:
+    """Premium, payouts and net as the original report counts them."""
     return reports.profitability(load_portfolio(spark, path))
 
 
 def profitability_premium_once(spark: SparkSession, path: str) -> DataFrame:
+    """Premium counted once per contract against all payouts."""
     return reports.profitability_premium_once(load_portfolio(spark, path))
 
 
 def portfolio_kpis(spark: SparkSession, path: str) -> DataFrame:
+    """The dashboard's four headline numbers."""
     return reports.portfolio_kpis(load_portfolio(spark, path))
 
 
 def premium_vs_payout(spark: SparkSession, path: str) -> DataFrame:
+    """Premium against paid out per contract, with display text."""
     return reports.premium_vs_payout(load_portfolio(spark, path))
 
 
 # Catalog and lookups ---------------------------------------------------------
 
 def active_plans(spark: SparkSession, path: str) -> DataFrame:
+    """Plans on sale."""
     return catalog.active_plans(load_portfolio(spark, path))
 
 
 def regions_by_risk(spark: SparkSession, path: str) -> DataFrame:
+    """Regions from lowest to highest multiplier."""
     return catalog.regions_by_risk(load_portfolio(spark, path))
 
 
 def claim_type_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Claim types with their coverage terms."""
     return catalog.claim_type_catalog(load_portfolio(spark, path))
 
 
 def plan_price_list(spark: SparkSession, path: str) -> DataFrame:
+    """Every plan's daily rate as whole-VND text."""
     return catalog.plan_price_list(load_portfolio(spark, path))
 
 
 def audit_trail(spark: SparkSession, path: str) -> DataFrame:
+    """The audit log in log order."""
     return catalog.audit_trail(load_portfolio(spark, path))
 
 
@@ -133,108 +155,133 @@ def claim_payout_lookup(spark: SparkSession, path: str) -> DataFrame:
 # Pricing ---------------------------------------------------------------------
 
 def calculate_premiums(spark: SparkSession, path: str) -> DataFrame:
+    """Today's price of every stored contract's plan and trip."""
     return pricing.calculate_premiums(load_portfolio(spark, path))
 
 
 def premium_drift(spark: SparkSession, path: str) -> DataFrame:
+    """Contracts whose frozen premium differs from today's price."""
     return pricing.premium_drift(load_portfolio(spark, path))
 
 
 # Analytics -------------------------------------------------------------------
 
 def region_loss_ratio(spark: SparkSession, path: str) -> DataFrame:
+    """Premium, payouts and loss ratio per destination region."""
     return analytics.region_loss_ratio(load_portfolio(spark, path))
 
 
 def plan_loss_ratio(spark: SparkSession, path: str) -> DataFrame:
+    """Premium, payouts and loss ratio per plan."""
     return analytics.plan_loss_ratio(load_portfolio(spark, path))
 
 
 def customer_claim_history(spark: SparkSession, path: str) -> DataFrame:
+    """Contracts, premium, claims and money received per customer."""
     return analytics.customer_claim_history(load_portfolio(spark, path))
 
 
 def monthly_premium_written(spark: SparkSession, path: str) -> DataFrame:
+    """Contracts and premium per signing month, with later cancellations."""
     return analytics.monthly_premium_written(load_portfolio(spark, path))
 
 
 def claim_settlement_times(spark: SparkSession, path: str) -> DataFrame:
+    """Exact median and mean days to decision and payout per claim type."""
     return analytics.claim_settlement_times(load_portfolio(spark, path))
 
 
 def claim_quota_usage(spark: SparkSession, path: str) -> DataFrame:
+    """Yearly claim slots used and left for active contracts."""
     return analytics.claim_quota_usage(load_portfolio(spark, path), EXTRACT_DAY)
 
 
 def quota_breaches(spark: SparkSession, path: str) -> DataFrame:
+    """Contract-years whose stored claims exceed the plan's quota."""
     return analytics.quota_breaches(load_portfolio(spark, path))
 
 
 def top_claiming_contracts(spark: SparkSession, path: str) -> DataFrame:
+    """The 100 contracts with the most claims."""
     return analytics.top_claiming_contracts(load_portfolio(spark, path))
 
 
 def payouts_over_cap(spark: SparkSession, path: str) -> DataFrame:
+    """Payouts above their claim type's cap."""
     return analytics.payouts_over_cap(load_portfolio(spark, path))
 
 
 def stale_trip_statuses(spark: SparkSession, path: str) -> DataFrame:
+    """Trips whose status contradicts their dates on the run day."""
     return analytics.stale_trip_statuses(load_portfolio(spark, path), EXTRACT_DAY)
 
 
 def approx_distinct_destinations_by_region(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated distinct destinations per region."""
     return analytics.approx_distinct_destinations_by_region(load_portfolio(spark, path))
 
 
 def approx_distinct_claimants_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated distinct claimants per filing month."""
     return analytics.approx_distinct_claimants_by_month(load_portfolio(spark, path))
 
 
 def approx_payout_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated payout quantiles per claim type."""
     return analytics.approx_payout_quantiles(load_portfolio(spark, path))
 
 
 def claim_backlog_by_age(spark: SparkSession, path: str) -> DataFrame:
+    """Open claims per type and age band on the run day."""
     return analytics.claim_backlog_by_age(load_portfolio(spark, path), EXTRACT_DAY)
 
 
 def contract_returns_by_week(spark: SparkSession, path: str) -> DataFrame:
+    """Active contracts returning per week over the next quarter."""
     return analytics.contract_returns_by_week(load_portfolio(spark, path), EXTRACT_DAY)
 
 
 # Quality ---------------------------------------------------------------------
 
 def check_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Stored rows breaking a NOT NULL, length, domain or CHECK rule."""
     return quality.check_rows(load_portfolio(spark, path))
 
 
 def check_unique(spark: SparkSession, path: str) -> DataFrame:
+    """Stored rows breaking a primary or unique key."""
     return quality.check_unique(load_portfolio(spark, path))
 
 
 def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Stored rows whose reference has no parent."""
     return quality.check_foreign_keys(load_portfolio(spark, path))
 
 
 def lifecycle_consistency_check(spark: SparkSession, path: str) -> DataFrame:
+    """Stored rows whose state contradicts related rows."""
     return quality.lifecycle_consistency_check(load_portfolio(spark, path))
 
 
 # Requests --------------------------------------------------------------------
 
 def normalize_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Typed, trimmed request values with the first unparseable field."""
     return requests.normalize_requests(read_commands(spark, path))
 
 
 def intake_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Usable or rejected status of every distinct request."""
     return requests.intake_requests(read_commands(spark, path))
 
 
 def check_intake(spark: SparkSession, path: str) -> DataFrame:
+    """The web forms' extra rules applied to parsed requests."""
     return requests.check_intake(read_commands(spark, path))
 
 
 def quote_premiums(spark: SparkSession, path: str) -> DataFrame:
+    """Duration and premium quotes for booking requests."""
     bookings = requests.normalize_requests(read_commands(spark, path)).filter(
         (F.col("kind") == "booking") & F.col("parse_error").isNull()
     )
@@ -257,27 +304,33 @@ def _usable(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def enroll_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Enrollment decisions against stored national ids."""
     return lifecycle.enroll_customers(load_portfolio(spark, path), _usable(spark, path, "enroll")).result
 
 
 def register_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Trip registration decisions."""
     return lifecycle.register_trips(load_portfolio(spark, path), _usable(spark, path, "trip")).result
 
 
 def issue_contracts(spark: SparkSession, path: str) -> DataFrame:
+    """Contract issuance decisions, one contract per trip."""
     return lifecycle.issue_contracts(load_portfolio(spark, path), _usable(spark, path, "contract")).result
 
 
 def admit_claims(spark: SparkSession, path: str) -> DataFrame:
+    """Claim admission decisions against status and yearly quota."""
     return lifecycle.admit_claims(load_portfolio(spark, path), _usable(spark, path, "claim"))
 
 
 def file_claims(spark: SparkSession, path: str) -> DataFrame:
+    """The claims that admitted requests create."""
     outcome = lifecycle.file_claims(load_portfolio(spark, path), _usable(spark, path, "claim"))
     return outcome.created
 
 
 def assess_claims(spark: SparkSession, path: str) -> DataFrame:
+    """Assessment decisions, one final decision per open claim."""
     return lifecycle.assess_claims(load_portfolio(spark, path), _usable(spark, path, "assess")).result
 
 
@@ -288,27 +341,33 @@ def _settled(spark: SparkSession, path: str) -> DataFrame:
 
 
 def settle_claims(spark: SparkSession, path: str) -> DataFrame:
+    """Claim status changes and payouts of accepted assessments."""
     return _settled(spark, path)
 
 
 def audit_claim_status(spark: SparkSession, path: str) -> DataFrame:
+    """Audit rows for claim status changes."""
     return lifecycle.audit_claim_status(_settled(spark, path), DEFAULT_CONTEXT)
 
 
 def audit_payouts(spark: SparkSession, path: str) -> DataFrame:
+    """Audit rows for new payouts."""
     return lifecycle.audit_payouts(lifecycle.new_payouts(_settled(spark, path)), DEFAULT_CONTEXT)
 
 
 def apply_trip_status(spark: SparkSession, path: str) -> DataFrame:
+    """Trip status updates and the contract closures they cause."""
     return lifecycle.apply_trip_status(load_portfolio(spark, path), _usable(spark, path, "trip_status")).result
 
 
 def audit_contract_status(spark: SparkSession, path: str) -> DataFrame:
+    """Audit rows for contract closures."""
     changes = lifecycle.apply_trip_status(load_portfolio(spark, path), _usable(spark, path, "trip_status")).created
     return lifecycle.audit_contract_status(changes, DEFAULT_CONTEXT)
 
 
 def book_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Bookings: trip, quote and contract in one request."""
     booking, _ = lifecycle.book_trips(load_portfolio(spark, path), _usable(spark, path, "booking"))
     return booking.result
 
@@ -347,26 +406,31 @@ def find_customers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def duplicate_customer_candidates(spark: SparkSession, path: str) -> DataFrame:
+    """Pairs of customers that look like one person enrolled twice."""
     return identity.duplicate_customer_candidates(load_portfolio(spark, path))
 
 
 def customer_identity_clusters(spark: SparkSession, path: str) -> DataFrame:
+    """Customers grouped into likely identities."""
     return identity.customer_identity_clusters(load_portfolio(spark, path))
 
 
 # Jobs that write -------------------------------------------------------------
 
 def check_portfolio_integrity(spark: SparkSession, path: str) -> DataFrame:
+    """Writes every violation and returns counts per table and rule."""
     folder = maintenance.output_folder(spark, "check_portfolio_integrity")
     return maintenance.check_portfolio_integrity(spark, load_portfolio(spark, path), folder)
 
 
 def load_portfolio_history(spark: SparkSession, path: str) -> DataFrame:
+    """Loads exported history with quarantine and payout audit rows."""
     folder = maintenance.output_folder(spark, "load_portfolio_history")
     return maintenance.load_portfolio_history(spark, load_portfolio(spark, path), folder, DEFAULT_CONTEXT)
 
 
 def refresh_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    """Writes every dashboard dataset from one snapshot."""
     folder = maintenance.output_folder(spark, "refresh_dashboard")
     return maintenance.refresh_dashboard(spark, load_portfolio(spark, path), folder)
 
@@ -379,24 +443,28 @@ def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def stream_monthly_payouts(spark: SparkSession, path: str) -> DataFrame:
+    """The monthly payout summary kept current from the payout feed."""
     out, checkpoint = _stream_folders(spark, "stream_monthly_payouts")
     payouts = streams.read_stream(spark, path, "payouts", SCHEMAS["payouts"])
     return streams.stream_monthly_payouts(spark, payouts, out, checkpoint)
 
 
 def stream_claim_admission(spark: SparkSession, path: str) -> DataFrame:
+    """Claim admission applied to the request stream."""
     out, checkpoint = _stream_folders(spark, "stream_claim_admission")
     commands = streams.read_stream(spark, path, "commands", COMMAND_SCHEMA)
     return streams.stream_claim_admission(spark, load_portfolio(spark, path), commands, out, checkpoint)
 
 
 def stream_trip_closures(spark: SparkSession, path: str) -> DataFrame:
+    """Trip status updates applied to the request stream."""
     out, checkpoint = _stream_folders(spark, "stream_trip_closures")
     commands = streams.read_stream(spark, path, "commands", COMMAND_SCHEMA)
     return streams.stream_trip_closures(spark, load_portfolio(spark, path), commands, out, checkpoint, DEFAULT_CONTEXT)
 
 
 def stream_lifecycle(spark: SparkSession, path: str) -> DataFrame:
+    """Every lifecycle rule applied to the request stream."""
     out, checkpoint = _stream_folders(spark, "stream_lifecycle")
     commands = streams.read_stream(spark, path, "commands", COMMAND_SCHEMA)
     return streams.stream_lifecycle(spark, load_portfolio(spark, path), commands, out, checkpoint, DEFAULT_CONTEXT)
