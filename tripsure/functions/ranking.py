@@ -38,10 +38,18 @@ def global_position(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = _sort_names(order)
+    # Range partitioning samples its input before shuffling it, which would
+    # evaluate the input twice; a persisted copy serves both passes. Ranks do
+    # not depend on it: if a cached block is lost and recomputed, its rows
+    # still land in the ranges fixed by the sample, and the tags are taken
+    # after sorting each range.
+    staged = df.persist()
     # Right after the sort, this id is (partition index << 33) + row number.
     pinned = cut_lineage(
-        df.repartitionByRange(n, *sort).sortWithinPartitions(*sort).withColumn("_mid", F.monotonically_increasing_id())
+        staged.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+        .withColumn("_mid", F.monotonically_increasing_id())
     )
+    staged.unpersist()
     tagged = pinned.select(
         "*",
         F.shiftright("_mid", _LOW_BITS).alias("_pid"),
