@@ -1,6 +1,7 @@
 """The approval model learns a rule it can see: on a small portfolio built
-here, where one claim type is always approved and another always rejected,
-it ranks held-out claims almost perfectly, and it scores only open claims."""
+here (made up for the test), where one claim type is always approved and
+another always rejected, it ranks held-out claims almost perfectly, and it
+scores only open claims."""
 
 import datetime as dt
 from decimal import Decimal
