@@ -93,7 +93,7 @@ def contracts_by_status(spark: SparkSession, path: str) -> DataFrame:
 
 
 def profitability(spark: SparkSession, path: str) -> DataFrame:
-    """Premium, payouts and net as the original report counts them."""
+    """Premium, payouts and net with each premium counted once per claim."""
     return reports.profitability(load_portfolio(spark, path))
 
 

@@ -323,8 +323,8 @@ def contracts_by_status(p: Portfolio) -> DataFrame:
 
 
 def profitability(p: Portfolio) -> DataFrame:
-    """Premium, payouts and net as the original report computes them: each
-    contract's premium counted once per claim.
+    """Premium, payouts and net as the established profitability check
+    counts them: each contract's premium once per claim.
 
     The per-claim repetition is computed as premium x claims per contract,
     so no contract-claim row pairs are ever materialised."""
