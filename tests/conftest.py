@@ -11,10 +11,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="tripsure-test-ckpt-")
+    ckpt = tempfile.mkdtemp(prefix="travel_cover-test-ckpt-")
     session = (
         SparkSession.builder.master("local[4]")
-        .appName("tripsure-tests")
+        .appName("travel_cover-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")

@@ -6,8 +6,8 @@ scores only open claims."""
 import datetime as dt
 from decimal import Decimal
 
-from tripsure.model import SCHEMAS, Portfolio
-from tripsure.operators import approval_model as M
+from travel_cover.model import SCHEMAS, Portfolio
+from travel_cover.operators import approval_model as M
 
 
 def _portfolio(spark):

@@ -7,7 +7,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import duck
-from tripsure import jobs
+from travel_cover import jobs
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_root
-from tripsure import jobs
+from travel_cover import jobs
 
 
 def _fold(name: str) -> str:

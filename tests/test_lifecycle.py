@@ -10,11 +10,11 @@ import pytest
 
 from tests.conftest import data_root
 from tests.serial_model import run_serial
-from tripsure.model import TABLE_ORDER
-from tripsure.operators import lifecycle as L
-from tripsure.operators.requests import usable_requests
-from tripsure.plans.lifecycle_run import run_lifecycle
-from tripsure.sources.tables import load_portfolio, read_commands
+from travel_cover.model import TABLE_ORDER
+from travel_cover.operators import lifecycle as L
+from travel_cover.operators.requests import usable_requests
+from travel_cover.plans.lifecycle_run import run_lifecycle
+from travel_cover.sources.tables import load_portfolio, read_commands
 
 FOLDERS = ["sf0.001", "odd"]
 

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tripsure.functions.ranking import global_position, rank_by_long
+from travel_cover.functions.ranking import global_position, rank_by_long
 
 
 def _rows(spark):

@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
-from tripsure import jobs, reference_sql, reference_sql_names
+from travel_cover import jobs, reference_sql, reference_sql_names
 
 NAMES = [n for n in reference_sql_names() if hasattr(jobs, n)]
 

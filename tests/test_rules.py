@@ -7,12 +7,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tripsure.functions.money import half_up_ratio, rounded_price_text, whole_vnd_text
-from tripsure.model import COMMAND_SCHEMA, SCHEMAS, Portfolio
-from tripsure.operators import lifecycle as L
-from tripsure.operators import quality
-from tripsure.operators.pricing import exact_premium, premium_columns
-from tripsure.operators.requests import check_intake, intake_requests, normalize_requests
+from travel_cover.functions.money import half_up_ratio, rounded_price_text, whole_vnd_text
+from travel_cover.model import COMMAND_SCHEMA, SCHEMAS, Portfolio
+from travel_cover.operators import lifecycle as L
+from travel_cover.operators import quality
+from travel_cover.operators.pricing import exact_premium, premium_columns
+from travel_cover.operators.requests import check_intake, intake_requests, normalize_requests
 
 
 def _one(spark, column):
@@ -129,7 +129,7 @@ def test_claim_quota_ignores_invalid_requests(spark):
         {"kind": "claim", "contract_id": 1, "claim_type_id": 9, "request_date": day},
         {"kind": "claim", "contract_id": 1, "claim_type_id": 1, "request_date": dt.date(2027, 1, 1)},
     ])
-    from tripsure.operators.requests import usable_requests
+    from travel_cover.operators.requests import usable_requests
 
     got = {r.seq: r.reason for r in L.admit_claims(p, usable_requests(cmds, "claim")).collect()}
     assert got == {1: "CLAIM_TYPE_NOT_FOUND", 2: None, 3: "ANNUAL_LIMIT_REACHED", 4: None}
@@ -147,7 +147,7 @@ def test_trip_closure_follows_first_closing_update(spark, statuses, expected):
         contracts=[(1, 1, 1, 1, day, Decimal("10.00"), "active")],
     )
     cmds = _commands(spark, [{"kind": "trip_status", "trip_id": 1, "trip_status": s} for s in statuses])
-    from tripsure.operators.requests import usable_requests
+    from travel_cover.operators.requests import usable_requests
 
     row = L.apply_trip_status(p, usable_requests(cmds, "trip_status")).result.first()
     assert (row.new_trip_status, row.new_contract_status) == expected

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tripsure.functions.scan import carry_forward
+from travel_cover.functions.scan import carry_forward
 
 
 def test_carry_forward_matches_window(spark):

@@ -7,9 +7,9 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from tripsure.model import COMMAND_SCHEMA, SCHEMAS, Context, Portfolio
-from tripsure.operators import analytics, catalog, pricing, reports
-from tripsure.plans.lifecycle_run import run_lifecycle
+from travel_cover.model import COMMAND_SCHEMA, SCHEMAS, Context, Portfolio
+from travel_cover.operators import analytics, catalog, pricing, reports
+from travel_cover.plans.lifecycle_run import run_lifecycle
 
 TODAY = dt.date(2026, 5, 1)
 d = dt.date
@@ -264,7 +264,7 @@ def test_rates_use_assessments_and_empty_portfolio(spark, p):
 
 
 def test_search_ignores_case_and_accents(spark, p):
-    from tripsure.operators.identity import find_customers
+    from travel_cover.operators.identity import find_customers
 
     terms = spark.createDataFrame([("nguyen",), ("NGUYỄN",), ("%",), ("000000001",), ("00" + "1000000001",)], "term string")
     got = {}

@@ -7,8 +7,8 @@ import uuid
 
 from tests.conftest import data_root
 from tests.oracle import rows_of_spark
-from tripsure.model import TABLE_ORDER
-from tripsure.sources.tables import (
+from travel_cover.model import TABLE_ORDER
+from travel_cover.sources.tables import (
     is_complete, load_portfolio, read_table, read_table_jdbc, write_table_jdbc, write_version,
 )
 
@@ -40,8 +40,8 @@ def test_versioned_write_has_marker(spark):
 def test_sql_access_matches_operators(spark):
     from decimal import Decimal
 
-    from tripsure.operators import pricing, reports
-    from tripsure.plans.sql_access import register_sql
+    from travel_cover.operators import pricing, reports
+    from travel_cover.plans.sql_access import register_sql
 
     path = os.path.join(data_root(), "sf0.001")
     p = load_portfolio(spark, path)

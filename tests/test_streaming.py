@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.oracle import rows_of_spark
-from tripsure.model import COMMAND_SCHEMA, SCHEMAS
-from tripsure.operators import lifecycle as L
-from tripsure.operators import reports
-from tripsure.operators.requests import usable_requests
-from tripsure.plans.lifecycle_run import run_lifecycle
-from tripsure.sources.tables import load_portfolio, read_commands, read_table
-from tripsure.streaming import jobs as S
+from travel_cover.model import COMMAND_SCHEMA, SCHEMAS
+from travel_cover.operators import lifecycle as L
+from travel_cover.operators import reports
+from travel_cover.operators.requests import usable_requests
+from travel_cover.plans.lifecycle_run import run_lifecycle
+from travel_cover.sources.tables import load_portfolio, read_commands, read_table
+from travel_cover.streaming import jobs as S
 
 PARTS = 4
 

@@ -1,11 +1,11 @@
-"""tripsure: a Spark-native travel-insurance data engine.
+"""travel_cover: a Spark-native travel-insurance data engine.
 
 Validates and loads a travel insurer's tables, prices trips in exact decimals,
 applies the contract, claim, assessment, payout and closure rules to whole
 tables or streams of requests, and builds the portfolio reports.
 """
 
-from tripsure.model import Context, Portfolio
+from travel_cover.model import Context, Portfolio
 
 __all__ = ["Context", "Portfolio"]
 
@@ -15,7 +15,7 @@ def reference_sql(name: str) -> str | None:
     kept beside its operator (a `<name>.sql` file), else None."""
     from importlib import resources
 
-    for package in ("tripsure.operators", "tripsure.plans", "tripsure.streaming"):
+    for package in ("travel_cover.operators", "travel_cover.plans", "travel_cover.streaming"):
         candidate = resources.files(package).joinpath(f"{name}.sql")
         if candidate.is_file():
             return candidate.read_text(encoding="utf-8")
@@ -27,7 +27,7 @@ def reference_sql_names() -> list[str]:
     from importlib import resources
 
     names = []
-    for package in ("tripsure.operators", "tripsure.plans", "tripsure.streaming"):
+    for package in ("travel_cover.operators", "travel_cover.plans", "travel_cover.streaming"):
         for entry in resources.files(package).iterdir():
             if entry.name.endswith(".sql"):
                 names.append(entry.name[: -len(".sql")])

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripsure.session import cut_lineage
+from travel_cover.session import cut_lineage
 
 _LOW_BITS = 33
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripsure.session import cut_lineage
+from travel_cover.session import cut_lineage
 
 
 def carry_forward(df: DataFrame, key: str, order: str, value: str, name: str,

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripsure.model import COMMAND_SCHEMA, EXTRACT_DAY, SCHEMAS, Context
-from tripsure.operators import analytics, approval_model, catalog, identity, lifecycle, pricing, quality, reports, requests
-from tripsure.plans import maintenance
-from tripsure.plans.lifecycle_run import run_lifecycle as _run_lifecycle
-from tripsure.sources.tables import load_portfolio, read_commands
-from tripsure.streaming import jobs as streams
+from travel_cover.model import COMMAND_SCHEMA, EXTRACT_DAY, SCHEMAS, Context
+from travel_cover.operators import analytics, approval_model, catalog, identity, lifecycle, pricing, quality, reports, requests
+from travel_cover.plans import maintenance
+from travel_cover.plans.lifecycle_run import run_lifecycle as _run_lifecycle
+from travel_cover.sources.tables import load_portfolio, read_commands
+from travel_cover.streaming import jobs as streams
 
 DEFAULT_CONTEXT = Context()
 

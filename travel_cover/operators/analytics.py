@@ -15,10 +15,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripsure.functions.money import cents, half_up_ratio
-from tripsure.functions.text import fold
-from tripsure.model import Portfolio
-from tripsure.operators.reports import contract_claim_totals, mean_whole, payout_per_claim
+from travel_cover.functions.money import cents, half_up_ratio
+from travel_cover.functions.text import fold
+from travel_cover.model import Portfolio
+from travel_cover.operators.reports import contract_claim_totals, mean_whole, payout_per_claim
 
 
 def _zero_money() -> Column:

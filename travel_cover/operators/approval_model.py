@@ -26,7 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripsure.model import OPEN_CLAIM_STATUSES, Portfolio
+from travel_cover.model import OPEN_CLAIM_STATUSES, Portfolio
 
 CATEGORICAL = ["claim_type_id", "plan_id", "region_id"]
 NUMERIC = [

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripsure.functions.money import rounded_price_text
-from tripsure.functions.ranking import global_position, small_position
-from tripsure.model import Portfolio
+from travel_cover.functions.money import rounded_price_text
+from travel_cover.functions.ranking import global_position, small_position
+from travel_cover.model import Portfolio
 
 
 def active_plans(p: Portfolio) -> DataFrame:

@@ -7,7 +7,7 @@ every rule is split in two steps:
 
 1. resolve: look up what each request refers to (plain joins against the
    stored portfolio, or against a state that also holds rows created earlier
-   in the same batch, see `tripsure.plans.lifecycle_run`);
+   in the same batch, see `travel_cover.plans.lifecycle_run`);
 2. decide: apply the reason chain (the decision frame is written once to
    the checkpoint folder, since the per-request rows, the new rows and
    their ids all read it). Order-independent checks come first;
@@ -32,11 +32,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripsure.functions.ranking import global_position, rank_by_long
-from tripsure.functions.text import code_points, key_fold, strip_ws
-from tripsure.model import FIRST_COLUMN, OPEN_CLAIM_STATUSES, OPEN_TRIP_STATUSES, RESULTS, TRIP_STATUSES, Context, Portfolio
-from tripsure.operators.pricing import exact_premium, premium_columns
-from tripsure.session import cut_lineage
+from travel_cover.functions.ranking import global_position, rank_by_long
+from travel_cover.functions.text import code_points, key_fold, strip_ws
+from travel_cover.model import FIRST_COLUMN, OPEN_CLAIM_STATUSES, OPEN_TRIP_STATUSES, RESULTS, TRIP_STATUSES, Context, Portfolio
+from travel_cover.operators.pricing import exact_premium, premium_columns
+from travel_cover.session import cut_lineage
 
 SALTS = 256
 

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripsure.model import Portfolio
+from travel_cover.model import Portfolio
 
 MAX_MONEY = Decimal("99999999.99")
 

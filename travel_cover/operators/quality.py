@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripsure.functions.text import code_points, key_fold
-from tripsure.model import DOMAINS, FIRST_COLUMN, FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, UNIQUE_KEYS, Portfolio
+from travel_cover.functions.text import code_points, key_fold
+from travel_cover.model import DOMAINS, FIRST_COLUMN, FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, UNIQUE_KEYS, Portfolio
 
 TEXT_KEYS = {("regions", "region_name"), ("customers", "national_id"), ("claim_types", "type_name")}
 

@@ -22,9 +22,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripsure.functions.money import cents, half_up_ratio, whole_vnd_text
-from tripsure.functions.ranking import global_position, small_position
-from tripsure.model import OPEN_CLAIM_STATUSES, Portfolio
+from travel_cover.functions.money import cents, half_up_ratio, whole_vnd_text
+from travel_cover.functions.ranking import global_position, small_position
+from travel_cover.model import OPEN_CLAIM_STATUSES, Portfolio
 
 
 

@@ -19,9 +19,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripsure.functions.parse import iso_date, plain_amount, whole_number
-from tripsure.functions.text import is_blank, strip_ws
-from tripsure.model import COMMAND_SCHEMA, REQUEST_KINDS, REQUIRED_FIELDS
+from travel_cover.functions.parse import iso_date, plain_amount, whole_number
+from travel_cover.functions.text import is_blank, strip_ws
+from travel_cover.model import COMMAND_SCHEMA, REQUEST_KINDS, REQUIRED_FIELDS
 
 TEXT_COLUMNS = [f.name for f in COMMAND_SCHEMA.fields if f.dataType.typeName() == "string"]
 NULL_WHEN_EMPTY = ("email", "address", "incident_description", "assessor_note")

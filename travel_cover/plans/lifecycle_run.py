@@ -29,12 +29,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripsure.functions.scan import carry_forward
-from tripsure.model import FIRST_COLUMN, OPEN_CLAIM_STATUSES, OPEN_TRIP_STATUSES, Context, Portfolio
-from tripsure.operators import lifecycle as L
-from tripsure.operators.requests import intake, normalize_requests
-from tripsure.session import cut_lineage
-from tripsure.sources.tables import write_version
+from travel_cover.functions.scan import carry_forward
+from travel_cover.model import FIRST_COLUMN, OPEN_CLAIM_STATUSES, OPEN_TRIP_STATUSES, Context, Portfolio
+from travel_cover.operators import lifecycle as L
+from travel_cover.operators.requests import intake, normalize_requests
+from travel_cover.session import cut_lineage
+from travel_cover.sources.tables import write_version
 
 
 def _flag(c: Column) -> Column:

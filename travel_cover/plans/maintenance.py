@@ -14,19 +14,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripsure.model import FIRST_COLUMN, FOREIGN_KEYS, TABLE_ORDER, UNIQUE_KEYS, Context, Portfolio
-from tripsure.operators import lifecycle as L
-from tripsure.operators import quality, reports
-from tripsure.session import checkpoint_dir
-from tripsure.sources.tables import mark_complete, write_table
+from travel_cover.model import FIRST_COLUMN, FOREIGN_KEYS, TABLE_ORDER, UNIQUE_KEYS, Context, Portfolio
+from travel_cover.operators import lifecycle as L
+from travel_cover.operators import quality, reports
+from travel_cover.session import checkpoint_dir
+from travel_cover.sources.tables import mark_complete, write_table
 
-OUTPUT_SETTING = "tripsure.output.dir"
+OUTPUT_SETTING = "travel_cover.output.dir"
 
 
 def output_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job`, under the session's
-    `tripsure.output.dir`, else under the checkpoint folder."""
-    root = spark.conf.get(OUTPUT_SETTING, None) or f"{checkpoint_dir(spark).rstrip('/')}/tripsure-output"
+    `travel_cover.output.dir`, else under the checkpoint folder."""
+    root = spark.conf.get(OUTPUT_SETTING, None) or f"{checkpoint_dir(spark).rstrip('/')}/travel_cover-output"
     return f"{root.rstrip('/')}/{job}/{uuid.uuid4().hex}"
 
 

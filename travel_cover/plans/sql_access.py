@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tripsure.model import Portfolio
-from tripsure.operators import reports
+from travel_cover.model import Portfolio
+from travel_cover.operators import reports
 
 VIEWS = {
     "v_active_contracts": reports.active_contracts,

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def get_session(app_name: str = "tripsure", master: str | None = None) -> SparkSession:
+def get_session(app_name: str = "travel_cover", master: str | None = None) -> SparkSession:
     """Return a session configured for the engine's jobs.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
@@ -46,7 +46,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="tripsure-ckpt-")
+    folder = tempfile.mkdtemp(prefix="travel_cover-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
@@ -58,6 +58,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recomputation of everything upstream, and later stages see real sizes.
     (Reliable RDD checkpoints would evaluate the plan twice.)"""
     spark = df.sparkSession
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/tripsure-tables/{uuid.uuid4().hex}"
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/travel_cover-tables/{uuid.uuid4().hex}"
     df.write.parquet(folder)
     return spark.read.parquet(folder)

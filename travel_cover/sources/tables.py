@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripsure.model import COMMAND_SCHEMA, SCHEMAS, TABLE_ORDER, Portfolio
+from travel_cover.model import COMMAND_SCHEMA, SCHEMAS, TABLE_ORDER, Portfolio
 
 MARKER = "_VERSION_COMPLETE"
 

@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripsure.model import SCHEMAS, Context, Portfolio
-from tripsure.operators import lifecycle as L
-from tripsure.operators.reports import mean_whole
-from tripsure.operators.requests import intake, normalize_requests
-from tripsure.plans.lifecycle_run import overlay, run_lifecycle
-from tripsure.sources.tables import _fs, is_complete, mark_complete, write_table
+from travel_cover.model import SCHEMAS, Context, Portfolio
+from travel_cover.operators import lifecycle as L
+from travel_cover.operators.reports import mean_whole
+from travel_cover.operators.requests import intake, normalize_requests
+from travel_cover.plans.lifecycle_run import overlay, run_lifecycle
+from travel_cover.sources.tables import _fs, is_complete, mark_complete, write_table
 
 BATCH_DIGITS = 12
 
