@@ -1,12 +1,18 @@
-"""Spark session helpers shared by the jobs."""
+"""Spark session helpers shared by the jobs: the session, the shared folder
+for intermediate tables, and writing, reading and dropping such tables."""
 
 from __future__ import annotations
 
+import atexit
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Intermediate tables this process wrote and has not dropped yet.
+_written: dict[str, SparkSession] = {}
+
 
 def get_session(app_name: str = "travel_cover", master: str | None = None) -> SparkSession:
     """Return a session configured for the engine's jobs.
@@ -25,16 +31,13 @@ def get_session(app_name: str = "travel_cover", master: str | None = None) -> Sp
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
-    spark = builder.getOrCreate()
-    return spark
+    return builder.getOrCreate()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder where lineage is cut, as the cluster names it.
-
-    Uses `spark.checkpoint.dir` when the cluster sets it. Only a local session
-    without that setting gets a fresh folder of its own.
-    """
+    """The shared folder for intermediate tables, as `spark.checkpoint.dir`
+    names it. Only a session whose executors live in its own process may go
+    without the setting; it then gets a fresh folder."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     if configured:
@@ -43,8 +46,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if current:
         return current
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="travel_cover-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
@@ -52,12 +54,45 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` once as a Parquet table in the checkpoint folder and
-    read it back, so a lost executor or a long plan does not force
-    recomputation of everything upstream, and later stages see real sizes.
-    (Reliable RDD checkpoints would evaluate the plan twice.)"""
-    spark = df.sparkSession
+def intermediate_folder(spark: SparkSession) -> str:
+    """A new folder name in the shared folder, deleted with what is written
+    there when the process ends, or earlier by `drop_intermediate`."""
     folder = f"{checkpoint_dir(spark).rstrip('/')}/travel_cover-tables/{uuid.uuid4().hex}"
+    _written[folder] = spark
+    return folder
+
+
+def write_intermediate(df: DataFrame) -> tuple[DataFrame, str]:
+    """Write `df` once as a Parquet table in the shared folder; return the
+    table read back and its folder, for `drop_intermediate`."""
+    spark = df.sparkSession
+    folder = intermediate_folder(spark)
     df.write.parquet(folder)
-    return spark.read.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder), folder
+
+
+def drop_intermediate(*folders: str) -> None:
+    """Delete intermediate tables that this process wrote and nothing reads
+    any more; any other folder is refused."""
+    for folder in folders:
+        spark = _written.pop(folder)
+        jvm = spark.sparkContext._jvm or SparkSession.builder.getOrCreate().sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise `df` once as a Parquet table in the shared folder and read
+    it back, so a lost executor or a long plan does not force recomputation
+    of everything upstream, and later stages see real sizes. The table is
+    dropped when the process ends."""
+    return write_intermediate(df)[0]
+
+
+@atexit.register
+def _drop_rest() -> None:
+    for folder in list(_written):
+        try:
+            drop_intermediate(folder)
+        except Exception:  # the session has already gone; its folder is the cluster's to expire
+            return
