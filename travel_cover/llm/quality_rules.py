@@ -24,7 +24,7 @@ WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 
-RULES = ["symbols", "capitals", "stops", "repeated_lines", "repeated_words", "variety", "word_length"]
+RULES = ["symbols", "letters", "stops", "repeated_lines", "repeated_words", "variety", "word_length"]
 ROUNDS, SETTLED = 50, 1e-5
 #: Where the estimation starts: a rule seldom calls good text bad, and each
 #: knows only one or two of the many kinds of bad text.
@@ -100,7 +100,7 @@ def measures(text: Column) -> Column:
         as_long(_repeated_words(w), "n_repeat_words"),
         as_long(F.size(li), "n_lines"),
         as_long(F.size(F.array_distinct(w)), "n_distinct_words"),
-        as_long(F.char_length(text) - F.char_length(F.regexp_replace(text, "[A-Z]+", "")), "n_capitals"),
+        as_long(F.char_length(F.regexp_replace(text, "[^\\p{L}]+", "")), "n_letters"),
         as_long(_count(text, ".!?"), "n_stops"),
     )))
 
@@ -115,7 +115,7 @@ def votes(m: Column) -> dict[str, Column]:
     words = F.greatest(m["n_words"], F.lit(1))
     return {
         "symbols": rule(m["n_symbols"] / words, 0.05, 0.3),
-        "capitals": rule(m["n_capitals"] / F.greatest(m["word_chars"], F.lit(1)), 0.1, 0.4),
+        "letters": rule(1 - m["n_letters"] / F.greatest(m["word_chars"], F.lit(1)), 0.08, 0.12),
         "stops": rule(m["n_stops"] / words, 0.34, 0.7),
         "repeated_lines": rule(m["n_dup_lines"] / F.greatest(m["n_lines"], F.lit(1)), 0.1, 0.34),
         "repeated_words": rule(m["n_repeat_words"] / words, 0.05, 0.2),
