@@ -63,3 +63,11 @@ def test_identity_clusters_match_union_find(spark, folder):
     want = _brute_clusters(customers)
     got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in jobs.customer_identity_clusters(spark, path).collect()}
     assert got == want
+
+
+def test_long_chains_are_one_component(spark):
+    from travel_cover.functions.components import connected_components
+
+    links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (5, 5)], "a long, b long")
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    assert got == {i: 0 for i in range(301)} | {900: 900, 901: 900}

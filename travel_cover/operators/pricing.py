@@ -27,7 +27,7 @@ def exact_premium(rate: Column, travelers: Column, days: Column, multiplier: Col
 def premium_columns(rounded: Column) -> tuple[Column, Column]:
     """(premium within decimal(10,2) or null, out_of_range flag)."""
     over = F.coalesce(rounded > F.lit(MAX_MONEY), F.lit(False))
-    premium = F.when(~over, rounded.cast("decimal(10,2)"))
+    premium = F.when(~over, rounded.try_cast("decimal(10,2)"))
     return premium, over
 
 

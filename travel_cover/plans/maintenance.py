@@ -18,6 +18,7 @@ from travel_cover.model import FIRST_COLUMN, FOREIGN_KEYS, TABLE_ORDER, UNIQUE_K
 from travel_cover.operators import lifecycle as L
 from travel_cover.operators import quality, reports
 from travel_cover.session import checkpoint_dir
+from travel_cover.session import cut_lineage
 from travel_cover.sources.tables import mark_complete, write_table
 
 OUTPUT_SETTING = "travel_cover.output.dir"
@@ -67,12 +68,15 @@ def _row_reason(table: str) -> Column:
 
 def _dedupe(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """(kept rows, losing rows) under the table's keys: the row with the
-    smallest first column wins every group of equal keys."""
+    smallest first column wins every group of equal keys, and one of several
+    identical copies."""
     ident = FIRST_COLUMN[table]
     cols = df.columns
-    tagged = df.withColumn("_row", F.struct(*cols))
+    # Written once, so that both uses see the same copy numbers.
+    numbered = cut_lineage(df.withColumn("_copy", F.monotonically_increasing_id()))
+    tagged = numbered.withColumn("_row", F.struct(*cols, "_copy"))
     winners = tagged.groupBy(ident).agg(F.min("_row").alias("_win"))
-    kept = winners.select("_win.*")
+    kept = winners.select("_win.*").drop("_copy")
     losers = tagged.join(winners, ident).filter(F.col("_row") != F.col("_win")).select(*cols)
     for key in UNIQUE_KEYS.get(table, []):
         k = quality.key_expr(table, key)
