@@ -35,10 +35,10 @@ from travel_cover.session import cut_lineage, drop_intermediate, write_intermedi
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 #: Prefix entries from which a shingle counts as frequent.
-FREQUENT = 32
-#: Frequent shingles sent to every task: fewer than 2^18 in each count, since
-#: the threshold rises to this fraction of all prefix entries (2 MB).
-FREQUENT_BITS = 18
+FREQUENT = 4
+#: Frequent shingles sent to every task: fewer than 2^20 in each count, since
+#: the threshold rises to this fraction of all prefix entries (8 MB).
+FREQUENT_BITS = 20
 #: Members of an index entry that all others are first compared with.
 PIVOTS = 8
 #: Shingles in a block of sets that are compared together.
@@ -102,7 +102,7 @@ def _prefixes(size: int, percent: int, frequent: np.ndarray, alone: bool) -> Cal
                 if len(s) < 3 or (key := _key(s)) in done:  # smaller sets link with equal ones only
                     continue
                 done.add(key)
-                late = np.isin(s, frequent, assume_unique=True) if len(frequent) else np.zeros(len(s), bool)
+                late = frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
                 rare, late = s[~late], s[late]
                 prefix = len(s) + 1 - -(-percent * len(s) // 100)
                 entries = [rare[:prefix]]
@@ -141,7 +141,7 @@ def _frequent_shingles(texts: DataFrame, entries: int, size: int, percent: int)
     """Shingles held by many prefixes, counted over all texts; the second
     count finds those that only move into prefixes once others have left."""
     least = max(FREQUENT, entries >> FREQUENT_BITS)
-    found = np.empty(0, np.uint64)
+    found = np.zeros(1, np.uint64)
     for _ in range(2):
         rows = (
             texts.mapInArrow(_prefixes(size, percent, found, True), "token long, set_key long, n long")
