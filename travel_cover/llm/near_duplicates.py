@@ -11,11 +11,16 @@ any common order, so only a prefix of each set is indexed:
 3. A prefix that still reaches frequent shingles is extended, and these are
    indexed in pairs: with m classes of frequent shingles and m + 1 shared ones,
    two of one class are shared.
-4. Every index entry first compares its members with a few of them only, the
-   pivots. Groups of copies fall into one component this way.
-5. What remains are entries whose members lie in different components. Their
-   sets are put in blocks of bounded size and compared block against block.
-6. Candidates are verified on whole sets, and links followed to components.
+4. Candidates are first compared by parity sketches, a few bits a shingle.
+   Sketches never differ in more bits than the sets differ in shingles, so no
+   similar pair is lost, and few whole sets need to be moved.
+5. Every index entry first compares its members with a few of them only, the
+   pivots, and each set is verified against the closest of these. Groups of
+   copies fall into one component this way.
+6. What remains are entries whose members lie in different components. Their
+   sets are put in blocks of bounded size and compared block against block, by
+   sketches and then, where these leave a doubt, as a whole.
+7. Links are followed to components.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from travel_cover.functions.components import connected_components
-from travel_cover.llm.shingles import mix, shingle_sets
+from travel_cover.llm.shingles import differing_bits, mix, parity_sketch, shingle_sets
 from travel_cover.session import cut_lineage, drop_intermediate, write_intermediate
 
 SHINGLE_WORDS = 5
@@ -50,7 +55,7 @@ Batches = Iterator[pa.RecordBatch]
 def _key(shingles: np.ndarray) -> int:
     """A fingerprint of a whole set; among a billion different sets, 0.03
     pairs are expected to share one."""
-    return int(mix(np.array([mix(shingles + np.uint64(len(shingles))).sum()])).view(np.int64)[0])
+    return int(mix(np.array([shingles.sum() + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
 def _pairs_of_frequent(late: np.ndarray, n: int, spare: int) -> list[np.ndarray]:
@@ -90,9 +95,9 @@ def _describe(size: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def _prefixes(size: int, percent: int, frequent: np.ndarray, alone: bool) -> Callable[[Batches], Batches]:
+def _prefixes(size: int, percent: int, frequent: np.ndarray | None) -> Callable[[Batches], Batches]:
     """Index entries (token, set_key, n) of every set; a task names the
-    entries of equal sets once. `alone`: frequent shingles as they are."""
+    entries of equal sets once. Without `frequent`, all shingles are rare."""
 
     def run(batches: Batches) -> Batches:
         done: set[int] = set()
@@ -102,13 +107,15 @@ def _prefixes(size: int, percent: int, frequent: np.ndarray, alone: bool) -> Cal
                 if len(s) < 3 or (key := _key(s)) in done:  # smaller sets link with equal ones only
                     continue
                 done.add(key)
-                late = frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
-                rare, late = s[~late], s[late]
                 prefix = len(s) + 1 - -(-percent * len(s) // 100)
+                rare = late = s
+                if frequent is not None:
+                    half = (s >> np.uint64(32)).astype(np.uint32)
+                    is_late = frequent[np.minimum(np.searchsorted(frequent, half), len(frequent) - 1)] == half
+                    rare, late = s[~is_late], s[is_late]
                 entries = [rare[:prefix]]
                 if len(rare) < prefix:
-                    spare = prefix - 1 - len(rare)
-                    entries += [late[: spare + 1]] if alone else _pairs_of_frequent(late, len(s), spare)
+                    entries += _pairs_of_frequent(late, len(s), prefix - 1 - len(rare))
                 tokens += entries
                 keys.append(key)
                 sizes.append(len(s))
@@ -137,18 +144,136 @@ def _whole_sets(size: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def _sketches(size: int) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            sets = list(shingle_sets(batch.column("text"), size))
+            yield pa.RecordBatch.from_pydict({
+                "set_key": pa.array([_key(s) for s in sets], pa.int64()),
+                "sketch": pa.array([parity_sketch(s).tobytes() for s in sets], pa.binary()),
+            })
+
+    return run
+
+
+def _near_pivots(percent: int) -> Callable[[Batches], Batches]:
+    """Of pairs with sizes n, m and sketches x, y those that may be similar,
+    with the number of bits in which they differ."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            n, m = batch.column("n").to_numpy(), batch.column("m").to_numpy()
+            apart = np.array([
+                differing_bits(*(np.frombuffer(sketch.as_py(), np.uint64)[None, :] for sketch in pair))[0, 0]
+                for pair in zip(batch.column("x"), batch.column("y"))
+            ], np.int64)
+            keep = pa.array(apart * (100 + percent) <= (n + m) * (100 - percent))
+            yield pa.RecordBatch.from_pydict({
+                "a": batch.column("a"), "b": batch.column("b"), "apart": pa.array(apart),
+            }).filter(keep)
+
+    return run
+
+
+def _candidates(
+    left: list[np.ndarray], n: np.ndarray, right: list[np.ndarray], m: np.ndarray, percent: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions (i, j) of sketches in `left` and `right`, of sets with sizes n
+    and m, that may belong to similar sets."""
+    widths, others = np.array([len(x) for x in left]), np.array([len(y) for y in right])
+    for other in np.unique(others):
+        js = np.flatnonzero(others == other)
+        y = np.stack([right[j] for j in js])
+        for width in np.unique(widths[(widths <= 2 * other) & (2 * widths >= other)]):
+            rows = np.flatnonzero(widths == width)
+            step = max(1, (1 << 18) // y.size)
+            for low in range(0, len(rows), step):
+                part = rows[low : low + step]
+                apart = differing_bits(np.stack([left[i] for i in part]), y)
+                a, b = n[part][:, None], m[js][None, :]
+                i, j = np.nonzero(
+                    (apart * (100 + percent) <= (a + b) * (100 - percent))
+                    & (np.minimum(a, b) * 100 >= np.maximum(a, b) * percent)
+                )
+                yield part[i], js[j]
+
+
+def _doubtful(percent: int) -> Callable[[Batches], Batches]:
+    """For pairs of blocks the sets in them that may be similar to a set of
+    another component in the other block; none: the pair is left out."""
+
+    def fields(sets: pa.StructArray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+        sketches = [np.frombuffer(x, np.uint64) for x in sets.field("sketch").to_pylist()]
+        return sketches, *(sets.field(name).to_numpy() for name in ("n", "component", "set_key"))
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for pair in range(len(batch)):
+                x, n, c, keys = fields(batch.column("sets")[pair].values)
+                y, m, d, keys_2 = fields(batch.column("sets_2")[pair].values)
+                found = [np.empty(0, np.int64)]
+                for i, j in _candidates(x, n, y, m, percent):
+                    apart = c[i] != d[j]
+                    found += [np.unique(keys[i[apart]]), np.unique(keys_2[j[apart]])]
+                doubtful = np.unique(np.concatenate(found))
+                if len(doubtful):
+                    yield pa.RecordBatch.from_pydict({
+                        "block": batch.column("block").slice(pair, 1),
+                        "block_2": batch.column("block_2").slice(pair, 1),
+                        "keys": pa.array([doubtful], pa.list_(pa.int64())),
+                    })
+
+    return run
+
+
+def _links_of_blocks(percent: int) -> Callable[[Batches], Batches]:
+    """Links between components that similar sets of two blocks connect; sets
+    whose components are already connected are not compared again."""
+
+    def fields(sets: pa.StructArray) -> tuple[list[np.ndarray], np.ndarray, list[int]]:
+        shingles = [np.asarray(s.values).view(np.uint64) for s in sets.field("shingles")]
+        return shingles, np.array([len(s) for s in shingles]), sets.field("component").to_pylist()
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for pair in range(len(batch)):
+                x, n, c = fields(batch.column("sets")[pair].values)
+                y, m, d = fields(batch.column("sets_2")[pair].values)
+                parent = {component: component for component in (*c, *d)}
+
+                def top(component: int) -> int:
+                    while parent[component] != component:
+                        parent[component] = component = parent[parent[component]]
+                    return component
+
+                links = []
+                for rows, columns in _candidates(
+                    [parity_sketch(s) for s in x], n, [parity_sketch(s) for s in y], m, percent
+                ):
+                    for i, j in zip(rows.tolist(), columns.tolist()):
+                        a, b = top(c[i]), top(d[j])
+                        if a != b:
+                            shared = len(np.intersect1d(x[i], y[j], assume_unique=True))
+                            if shared * (100 + percent) >= (n[i] + m[j]) * percent:
+                                parent[a] = b
+                                links.append((c[i], d[j]))
+                if links:
+                    a, b = zip(*links)
+                    yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
 def _frequent_shingles(texts: DataFrame, entries: int, size: int, percent: int) -> np.ndarray:
-    """Shingles held by many prefixes, counted over all texts; the second
-    count finds those that only move into prefixes once others have left."""
+    """The upper halves of shingles held by many prefixes, counted over all
+    texts. Shingles that share an upper half are late in the order together."""
     least = max(FREQUENT, entries >> FREQUENT_BITS)
-    found = np.zeros(1, np.uint64)
-    for _ in range(2):
-        rows = (
-            texts.mapInArrow(_prefixes(size, percent, found, True), "token long, set_key long, n long")
-            .groupBy("token").count().filter(F.col("count") > least).select("token").toArrow()
-        )
-        found = np.union1d(found, rows["token"].to_numpy().view(np.uint64))
-    return found
+    rows = (
+        texts.mapInArrow(_prefixes(size, percent, None), "token long, set_key long, n long")
+        .groupBy(F.shiftright("token", 32).cast("int").alias("half")).count()
+        .filter(F.col("count") > least).select("half").toArrow()
+    )
+    return np.sort(np.append(rows["half"].to_numpy().view(np.uint32), np.uint32(0)))
 
 
 def _similar(x: Column, y: Column, percent: int) -> Column:
@@ -161,25 +286,53 @@ def _similar(x: Column, y: Column, percent: int) -> Column:
     ).otherwise(False)
 
 
-def _with_pivots(index: DataFrame, pivots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the members of index entries and their pivots."""
+def _sets_of(texts: DataFrame, described: DataFrame, keys: DataFrame, run: Callable, schema: str) -> DataFrame:
+    """What `run` makes of one text for each of the sets `keys`."""
+    holders = described.filter("doc_id IS NOT NULL").join(keys, "set_key", "left_semi")
+    holders = holders.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    return texts.join(holders, "doc_id", "left_semi").mapInArrow(run, schema).dropDuplicates(["set_key"])
+
+
+def _with_pivots(index: DataFrame, pivots: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Each set `a` with the closest pivot `b` of its index entries, if one
+    may be similar."""
     pairs = index.join(pivots, "token").select(
-        F.col("set_key").alias("a"), F.explode(F.array_distinct("pivots")).alias("b")
-    ).filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        F.col("set_key").alias("a"), "n", F.explode("pivots").alias("pivot")
+    ).select("a", "n", F.col("pivot.set_key").alias("b"), F.col("pivot.n").alias("m")).filter(
+        (F.col("a") != F.col("b")) & (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
+    ).distinct()
+    left = sketches.select(F.col("set_key").alias("a"), F.col("sketch").alias("x"))
+    right = sketches.select(F.col("set_key").alias("b"), F.col("sketch").alias("y"))
+    near = pairs.join(left, "a").join(right, "b").select("a", "b", "n", "m", "x", "y")
+    near = near.mapInArrow(_near_pivots(percent), "a long, b long, apart long")
+    return near.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    ).distinct()
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(left, "a").join(right, "b").filter(_similar(F.col("x"), F.col("y"), percent)).select("a", "b")
 
 
+def _pairs_of_blocks(pairs: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
+    blocks = members.groupBy("block").agg(F.collect_list(F.struct(*columns)).alias("sets"))
+    return pairs.join(blocks, "block").join(
+        blocks.select(F.col("block").alias("block_2"), F.col("sets").alias("sets_2")), "block_2"
+    ).select("block", "block_2", "sets", "sets_2")
+
+
 def _between_components(
-    index: DataFrame, pivots: DataFrame, near: DataFrame, sets: DataFrame, percent: int
+    index: DataFrame, pivots: DataFrame, near: DataFrame, sketches: DataFrame,
+    whole_sets: Callable[[DataFrame], DataFrame], percent: int,
 ) -> DataFrame:
     """Links (a, b) between sets that share an index entry but lie in
     different components of `near`."""
     placed = index.join(near, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     mixed = placed.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d")).filter("c != d")
     entries = cut_lineage(placed.join(mixed.select("token"), "token").join(
-        pivots.select("token", F.col("pivots")[0].alias("pivot")), "token"
+        pivots.select("token", F.col("pivots")[0]["set_key"].alias("pivot")), "token"
     ))
     # Sets that are much alike mostly share their foremost pivot, and so a block.
     members = entries.groupBy("set_key", "component").agg(
@@ -187,26 +340,22 @@ def _between_components(
     )
     volume = members.groupBy("pivot").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
     members = cut_lineage(members.join(volume, "pivot").select(
-        "set_key", "component", F.xxhash64("pivot", F.pmod(F.xxhash64("set_key"), "parts")).alias("block")
+        "set_key", "component", "n", F.xxhash64("pivot", F.pmod(F.xxhash64("set_key"), "parts")).alias("block")
     ))
-    blocks = cut_lineage(
-        members.join(sets, "set_key").groupBy("block")
-        .agg(F.collect_list(F.struct("set_key", "component", "shingles")).alias("sets"))
-    )
     meeting = entries.select("token", "set_key", "component").join(members.select("set_key", "block"), "set_key")
     meeting = meeting.groupBy("token", "block").agg(F.min("component").alias("c"), F.max("component").alias("d"))
     other = meeting.select("token", F.col("block").alias("block_2"), F.col("c").alias("c_2"), F.col("d").alias("d_2"))
     pairs = meeting.join(other, "token").filter(
         "block <= block_2 AND NOT (c = d AND c_2 = d_2 AND c = c_2)"
     ).select("block", "block_2").distinct()
-    compared = pairs.join(blocks, "block").join(
-        blocks.select(F.col("block").alias("block_2"), F.col("sets").alias("sets_2")), "block_2"
+
+    compared = _pairs_of_blocks(pairs, members.join(sketches, "set_key"), "set_key", "component", "n", "sketch")
+    doubtful = cut_lineage(compared.mapInArrow(_doubtful(percent), "block long, block_2 long, keys array<long>"))
+    sets = whole_sets(doubtful.select(F.explode("keys").alias("set_key")).distinct())
+    compared = _pairs_of_blocks(
+        doubtful.select("block", "block_2"), members.join(sets, "set_key"), "component", "shingles"
     )
-    found = F.flatten(F.transform("sets", lambda x: F.transform(
-        F.filter("sets_2", lambda y: (x["component"] != y["component"]) & _similar(x["shingles"], y["shingles"], percent)),
-        lambda y: F.struct(x["component"].alias("a"), y["component"].alias("b")),
-    )))
-    return compared.select(F.explode(F.array_distinct(found)).alias("link")).select("link.a", "link.b")
+    return compared.mapInArrow(_links_of_blocks(percent), "a long, b long")
 
 
 def near_duplicate_groups(
@@ -230,27 +379,32 @@ def near_duplicate_groups(
     # Only shingles that different sets share lead anywhere.
     same = Window.partitionBy("token")
     index, index_folder = write_intermediate(
-        texts.mapInArrow(_prefixes(shingle_words, percent, frequent, False), "token long, set_key long, n long")
+        texts.mapInArrow(_prefixes(shingle_words, percent, frequent), "token long, set_key long, n long")
         .withColumns({"low": F.min("set_key").over(same), "high": F.max("set_key").over(same)})
         .filter("low != high").drop("low", "high").distinct()
     )
-    holders = described.filter("doc_id IS NOT NULL").join(index.select("set_key").distinct(), "set_key", "left_semi")
-    holders = holders.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    sets, sets_folder = write_intermediate(
-        texts.join(holders, "doc_id", "left_semi")
-        .mapInArrow(_whole_sets(shingle_words), "set_key long, shingles array<long>").dropDuplicates(["set_key"])
-    )
+    sketches, sketch_folder = write_intermediate(_sets_of(
+        texts, described, index.select("set_key").distinct(), _sketches(shingle_words), "set_key long, sketch binary"
+    ))
+
+    def whole_sets(keys: DataFrame) -> DataFrame:
+        return cut_lineage(
+            _sets_of(texts, described, keys, _whole_sets(shingle_words), "set_key long, shingles array<long>")
+        )
 
     # The smallest under a few shuffled orders: entries of one group of copies
     # mostly choose the same members.
-    pivots = cut_lineage(index.groupBy("token").agg(
-        F.array(*[F.min_by("set_key", F.xxhash64("set_key", F.lit(i))) for i in range(PIVOTS)]).alias("pivots")
-    ))
-    links = cut_lineage(_with_pivots(index, pivots, sets, percent))
+    member = F.struct("set_key", "n")
+    pivots = cut_lineage(index.groupBy("token").agg(F.array_distinct(
+        F.array(*[F.min_by(member, F.xxhash64("set_key", F.lit(i))) for i in range(PIVOTS)])
+    ).alias("pivots")))
+    pairs = cut_lineage(_with_pivots(index, pivots, sketches, percent))
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    links = cut_lineage(_verified(pairs, whole_sets(paired), percent))
     near = connected_components(links).withColumnRenamed("node", "set_key")
-    more = _between_components(index, pivots, near, sets, percent)
+    more = _between_components(index, pivots, near, sketches, whole_sets, percent)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_key")
-    drop_intermediate(index_folder, sets_folder)
+    drop_intermediate(index_folder, sketch_folder)
 
     placed_docs = described.join(groups, "set_key", "left").withColumn("group", F.coalesce("component", "set_key"))
     smallest = placed_docs.filter("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("first_id"))

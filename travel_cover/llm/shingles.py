@@ -105,8 +105,31 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for j in range(span):
         out = (out * _U(_FACTOR)) ^ words[j : len(words) - span + 1 + j]
         out ^= out >> _U(29)
-    return np.unique(mix(out))
+    out = np.sort(mix(out))
+    fresh = np.ones(len(out), bool)
+    np.not_equal(out[1:], out[:-1], out=fresh[1:])
+    return out[fresh]
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     return (shingles(words, size) for words in word_hashes(texts))
+
+
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of two to four times as many classes as there are
+    shingles: whether the class holds an odd number of them."""
+    classes = 64 << max(0, (len(shingles) * 2 - 1) // 64).bit_length()
+    odd = np.bincount((shingles & _U(classes - 1)).astype(np.int64), minlength=classes) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def differing_bits(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """In how many bits each sketch (row) of `x` differs from each of `y`;
+    never more than the number of shingles that only one of the sets has.
+    Folding halves onto each other brings longer sketches to the shorter length."""
+    while x.shape[1] != y.shape[1]:
+        if x.shape[1] > y.shape[1]:
+            x = x[:, : x.shape[1] // 2] ^ x[:, x.shape[1] // 2 :]
+        else:
+            y = y[:, : y.shape[1] // 2] ^ y[:, y.shape[1] // 2 :]
+    return np.bitwise_count(x[:, None, :] ^ y[None, :, :]).sum(axis=2, dtype=np.int64)
