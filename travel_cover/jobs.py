@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travel_cover.model import COMMAND_SCHEMA, EXTRACT_DAY, SCHEMAS, Context
-from travel_cover.operators import analytics, approval_model, catalog, identity, lifecycle, pricing, quality, reports, requests
+from travel_cover.operators import analytics, approval_model, catalog, history, identity, lifecycle, pricing, quality, reports, requests
 from travel_cover.plans import maintenance
 from travel_cover.plans.lifecycle_run import run_lifecycle as _run_lifecycle
 from travel_cover.sources.tables import load_portfolio, read_commands
@@ -211,6 +211,31 @@ def payouts_over_cap(spark: SparkSession, path: str) -> DataFrame:
     return analytics.payouts_over_cap(load_portfolio(spark, path))
 
 
+def earned_premium_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """Premium earned in each month of cover, and the contracts that earned it."""
+    return history.earned_premium_by_month(load_portfolio(spark, path))
+
+
+def month_end_statuses(spark: SparkSession, path: str) -> DataFrame:
+    """Contracts and claims in each status at every past month end."""
+    return history.month_end_statuses(load_portfolio(spark, path))
+
+
+def peak_travelers_abroad(spark: SparkSession, path: str) -> DataFrame:
+    """The most insured travelers in each region on one day, and when."""
+    return history.peak_travelers_abroad(load_portfolio(spark, path))
+
+
+def ultimate_claim_costs(spark: SparkSession, path: str) -> DataFrame:
+    """What each filing month's claims will cost once all are paid."""
+    return history.ultimate_claim_costs(load_portfolio(spark, path))
+
+
+def reconcile_audit_log(spark: SparkSession, path: str) -> DataFrame:
+    """Where the audit log and the stored rows contradict each other."""
+    return history.reconcile_audit_log(load_portfolio(spark, path))
+
+
 def stale_trip_statuses(spark: SparkSession, path: str) -> DataFrame:
     """Trips whose status contradicts their dates on the run day."""
     return analytics.stale_trip_statuses(load_portfolio(spark, path), EXTRACT_DAY)
