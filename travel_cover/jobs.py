@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from travel_cover.model import COMMAND_SCHEMA, EXTRACT_DAY, SCHEMAS, Context
 from travel_cover.operators import analytics, approval_model, catalog, history, identity, lifecycle, pricing, quality, reports, requests
-from travel_cover.plans import maintenance
-from travel_cover.plans.lifecycle_run import run_lifecycle as _run_lifecycle
+from travel_cover.plans import lifecycle_run, maintenance, request_jobs
+from travel_cover.plans.maintenance import output_folder
 from travel_cover.sources.tables import load_portfolio, read_commands
 from travel_cover.streaming import jobs as streams
 
@@ -296,8 +296,9 @@ def normalize_requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def intake_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Usable or rejected status of every distinct request."""
-    return requests.intake_requests(read_commands(spark, path))
+    """Stores usable and rejected requests apart; returns the status of every
+    distinct request."""
+    return request_jobs.intake_requests(read_commands(spark, path), output_folder(spark, "intake_requests"))
 
 
 def check_intake(spark: SparkSession, path: str) -> DataFrame:
@@ -319,7 +320,7 @@ def assign_ids(spark: SparkSession, path: str) -> DataFrame:
         (F.col("kind") == "enroll") & F.col("parse_error").isNull()
     )
     p = load_portfolio(spark, path)
-    return lifecycle.with_new_ids(rows.select("seq"), "customer_id", lifecycle.max_id(p.customers, "customer_id"))
+    return lifecycle.with_new_ids(rows.select("seq"), "customer_id", lifecycle.highest_id(p, "customers"))
 
 
 # Lifecycle rules -------------------------------------------------------------
@@ -329,18 +330,24 @@ def _usable(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def enroll_customers(spark: SparkSession, path: str) -> DataFrame:
-    """Enrollment decisions against stored national ids."""
-    return lifecycle.enroll_customers(load_portfolio(spark, path), _usable(spark, path, "enroll")).result
+    """Enrolls customers whose national id is not taken."""
+    return request_jobs.enroll_customers(
+        load_portfolio(spark, path), _usable(spark, path, "enroll"), output_folder(spark, "enroll_customers")
+    )
 
 
 def register_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Trip registration decisions."""
-    return lifecycle.register_trips(load_portfolio(spark, path), _usable(spark, path, "trip")).result
+    """Registers trips as upcoming."""
+    return request_jobs.register_trips(
+        load_portfolio(spark, path), _usable(spark, path, "trip"), output_folder(spark, "register_trips")
+    )
 
 
 def issue_contracts(spark: SparkSession, path: str) -> DataFrame:
-    """Contract issuance decisions, one contract per trip."""
-    return lifecycle.issue_contracts(load_portfolio(spark, path), _usable(spark, path, "contract")).result
+    """Prices trips and issues contracts, one per trip."""
+    return request_jobs.issue_contracts(
+        load_portfolio(spark, path), _usable(spark, path, "contract"), output_folder(spark, "issue_contracts")
+    )
 
 
 def admit_claims(spark: SparkSession, path: str) -> DataFrame:
@@ -349,25 +356,34 @@ def admit_claims(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_claims(spark: SparkSession, path: str) -> DataFrame:
-    """The claims that admitted requests create."""
-    outcome = lifecycle.file_claims(load_portfolio(spark, path), _usable(spark, path, "claim"))
-    return outcome.created
+    """Stores the claims that admitted requests create."""
+    return request_jobs.file_claims(
+        load_portfolio(spark, path), _usable(spark, path, "claim"), output_folder(spark, "file_claims")
+    )
+
+
+def _assess_and_settle(spark: SparkSession, path: str, job: str) -> tuple[DataFrame, DataFrame]:
+    return request_jobs.assess_and_settle(
+        load_portfolio(spark, path), _usable(spark, path, "assess"), output_folder(spark, job), DEFAULT_CONTEXT
+    )
 
 
 def assess_claims(spark: SparkSession, path: str) -> DataFrame:
-    """Assessment decisions, one final decision per open claim."""
-    return lifecycle.assess_claims(load_portfolio(spark, path), _usable(spark, path, "assess")).result
+    """Assesses open claims, one final decision each, and settles them;
+    returns the decisions."""
+    return _assess_and_settle(spark, path, "assess_claims")[0]
+
+
+def settle_claims(spark: SparkSession, path: str) -> DataFrame:
+    """The same job as `assess_claims`; returns the claim status changes and
+    payouts of accepted assessments."""
+    return _assess_and_settle(spark, path, "settle_claims")[1]
 
 
 def _settled(spark: SparkSession, path: str) -> DataFrame:
     p = load_portfolio(spark, path)
     outcome = lifecycle.assess_claims(p, _usable(spark, path, "assess"))
-    return lifecycle.settle_claims(outcome.created, lifecycle.max_id(p.payouts, "payout_id"))
-
-
-def settle_claims(spark: SparkSession, path: str) -> DataFrame:
-    """Claim status changes and payouts of accepted assessments."""
-    return _settled(spark, path)
+    return lifecycle.settle_claims(outcome.created, lifecycle.highest_id(p, "payouts"))
 
 
 def audit_claim_status(spark: SparkSession, path: str) -> DataFrame:
@@ -381,8 +397,11 @@ def audit_payouts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def apply_trip_status(spark: SparkSession, path: str) -> DataFrame:
-    """Trip status updates and the contract closures they cause."""
-    return lifecycle.apply_trip_status(load_portfolio(spark, path), _usable(spark, path, "trip_status")).result
+    """Updates trip statuses and closes the contracts of ended trips."""
+    return request_jobs.apply_trip_status(
+        load_portfolio(spark, path), _usable(spark, path, "trip_status"),
+        output_folder(spark, "apply_trip_status"), DEFAULT_CONTEXT,
+    )
 
 
 def audit_contract_status(spark: SparkSession, path: str) -> DataFrame:
@@ -393,29 +412,31 @@ def audit_contract_status(spark: SparkSession, path: str) -> DataFrame:
 
 def book_trips(spark: SparkSession, path: str) -> DataFrame:
     """Bookings: trip, quote and contract in one request."""
-    booking, _ = lifecycle.book_trips(load_portfolio(spark, path), _usable(spark, path, "booking"))
-    return booking.result
+    return request_jobs.book_trips(
+        load_portfolio(spark, path), _usable(spark, path, "booking"), output_folder(spark, "book_trips")
+    )
 
 
 def delete_trips(spark: SparkSession, path: str) -> DataFrame:
     """Deletes the trips that status requests asked to cancel, keeping
     insured ones."""
     ids = _usable(spark, path, "trip_status").filter(F.col("trip_status") == "cancelled").select("trip_id")
-    return lifecycle.delete_trips(load_portfolio(spark, path), ids).result
+    return request_jobs.delete_trips(load_portfolio(spark, path), ids, output_folder(spark, "delete_trips"))
 
 
 def purge_customers(spark: SparkSession, path: str) -> DataFrame:
     """Purges the stored customers whose national id an enrollment request
     names again, with everything they hold."""
     ids = _usable(spark, path, "enroll").select("national_id")
-    counts, _ = lifecycle.purge_customers(load_portfolio(spark, path), ids)
-    return counts
+    return request_jobs.purge_customers(load_portfolio(spark, path), ids, output_folder(spark, "purge_customers"))
 
 
 def run_lifecycle(spark: SparkSession, path: str) -> DataFrame:
-    """Every request of the stream applied in arrival order: per-request
-    outcome and the id it created."""
-    return _run_lifecycle(load_portfolio(spark, path), read_commands(spark, path), DEFAULT_CONTEXT).outcomes
+    """Applies every request of the stream in arrival order and writes the
+    next version of the portfolio; returns per-request outcomes and the ids
+    they created."""
+    run = lifecycle_run.run_lifecycle(load_portfolio(spark, path), read_commands(spark, path), DEFAULT_CONTEXT)
+    return lifecycle_run.write_lifecycle_version(run, output_folder(spark, "run_lifecycle"))
 
 
 # People ----------------------------------------------------------------------
@@ -444,26 +465,26 @@ def customer_identity_clusters(spark: SparkSession, path: str) -> DataFrame:
 
 def check_portfolio_integrity(spark: SparkSession, path: str) -> DataFrame:
     """Writes every violation and returns counts per table and rule."""
-    folder = maintenance.output_folder(spark, "check_portfolio_integrity")
+    folder = output_folder(spark, "check_portfolio_integrity")
     return maintenance.check_portfolio_integrity(spark, load_portfolio(spark, path), folder)
 
 
 def load_portfolio_history(spark: SparkSession, path: str) -> DataFrame:
     """Loads exported history with quarantine and payout audit rows."""
-    folder = maintenance.output_folder(spark, "load_portfolio_history")
+    folder = output_folder(spark, "load_portfolio_history")
     return maintenance.load_portfolio_history(spark, load_portfolio(spark, path), folder, DEFAULT_CONTEXT)
 
 
 def refresh_dashboard(spark: SparkSession, path: str) -> DataFrame:
     """Writes every dashboard dataset from one snapshot."""
-    folder = maintenance.output_folder(spark, "refresh_dashboard")
+    folder = output_folder(spark, "refresh_dashboard")
     return maintenance.refresh_dashboard(spark, load_portfolio(spark, path), folder)
 
 
 # Streams ---------------------------------------------------------------------
 
 def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
-    folder = maintenance.output_folder(spark, job)
+    folder = output_folder(spark, job)
     return f"{folder}/out", f"{folder}/checkpoint"
 
 

@@ -253,7 +253,11 @@ class Context:
 
 @dataclasses.dataclass(frozen=True)
 class Portfolio:
-    """The ten stored tables of one portfolio version, as DataFrames."""
+    """The ten stored tables of one portfolio version, as DataFrames.
+
+    `highest_ids` (table_name, highest_id) keeps ids that were issued to rows
+    removed since, so that they are not issued again.
+    """
 
     regions: DataFrame
     plans: DataFrame
@@ -265,6 +269,7 @@ class Portfolio:
     assessments: DataFrame
     payouts: DataFrame
     audit_log: DataFrame
+    highest_ids: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

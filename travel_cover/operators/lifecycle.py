@@ -20,7 +20,7 @@ contract-year, with k the slots left. It is found in two window passes,
 first per (key, salt) and then over the at most k x salts survivors, so one
 group contract with a third of all requests is spread over many tasks.
 
-New ids continue after the largest stored id, in seq order, through a
+New ids continue after the highest id ever issued, in seq order, through a
 distributed rank over blocks of consecutive seqs.
 """
 
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from travel_cover.functions.ranking import global_position, rank_by_long
 from travel_cover.functions.text import code_points, key_fold, strip_ws
-from travel_cover.model import FIRST_COLUMN, OPEN_CLAIM_STATUSES, OPEN_TRIP_STATUSES, RESULTS, TRIP_STATUSES, Context, Portfolio
+from travel_cover.model import FIRST_COLUMN, OPEN_CLAIM_STATUSES, OPEN_TRIP_STATUSES, RESULTS, SCHEMAS, TRIP_STATUSES, Context, Portfolio
 from travel_cover.operators.pricing import exact_premium, premium_columns
 from travel_cover.session import cut_lineage
 
@@ -49,20 +49,39 @@ class Outcome:
     created: DataFrame | None = None
 
 
-def max_id(df: DataFrame, column: str) -> int:
-    """Largest stored id of a table (0 when empty)."""
-    value = df.agg(F.max(column)).first()[0]
-    return int(value or 0)
-
-
-def max_ids(p: Portfolio) -> dict[str, int]:
-    """Largest stored id of every table, in one job."""
+def highest_ids(p: Portfolio, *names: str) -> dict[str, int]:
+    """The highest id each of the tables `names` (all, if none is given) has
+    issued, removed rows included, in one job; 0 for an empty table."""
     parts = [
-        p.table(name).agg(F.max(FIRST_COLUMN[name]).cast("long").alias("top")).select(F.lit(name).alias("t"), "top")
-        for name in FIRST_COLUMN
+        p.table(name).agg(F.max(FIRST_COLUMN[name]).cast("long").alias("highest_id"))
+        .select(F.lit(name).alias("table_name"), "highest_id")
+        for name in names or FIRST_COLUMN
     ]
-    rows = reduce(DataFrame.unionByName, parts).collect()
-    return {r.t: int(r.top or 0) for r in rows}
+    if p.highest_ids is not None:
+        parts.append(p.highest_ids.select("table_name", "highest_id"))
+    top = {name: 0 for name in names or FIRST_COLUMN}
+    for row in reduce(DataFrame.unionByName, parts).collect():
+        if row.table_name in top:
+            top[row.table_name] = max(top[row.table_name], row.highest_id or 0)
+    return top
+
+
+def highest_id(p: Portfolio, name: str) -> int:
+    return highest_ids(p, name)[name]
+
+
+def keep_highest_ids(before: Portfolio, after: Portfolio) -> Portfolio:
+    """`after`, which lost rows of `before`, with the ids issued so far."""
+    spark = before.customers.sparkSession
+    kept = spark.createDataFrame(list(highest_ids(before).items()), "table_name string, highest_id long")
+    return after.replace(highest_ids=kept)
+
+
+def named(table: DataFrame, requests: DataFrame, *key: str) -> DataFrame:
+    """The rows of a stored table whose key some request names. Every rule
+    reduces history this way before it joins or groups it, so a small batch
+    of requests shuffles a small part of it."""
+    return table.join(requests.select(*key), list(key), "left_semi")
 
 
 def with_new_ids(accepted: DataFrame, id_col: str, after: int) -> DataFrame:
@@ -108,7 +127,8 @@ def enroll_customers(p: Portfolio, requests: DataFrame, after: int | None = None
     rows = requests.drop("customer_id").withColumn("_k", key_fold(F.col("national_id"))).withColumn(
         "_long", _flag(too_long)
     )
-    stored = p.customers.select(key_fold(F.col("national_id")).alias("_k")).distinct().withColumn("_stored", F.lit(True))
+    stored = named(p.customers.select(key_fold(F.col("national_id")).alias("_k")), rows, "_k")
+    stored = stored.distinct().withColumn("_stored", F.lit(True))
     rows = rows.join(stored, "_k", "left")
     first = first_valid_seq(rows, ["_k"], ~F.col("_long") & F.col("_stored").isNull(), "_first")
     rows = rows.join(first, "_k", "left")
@@ -117,7 +137,7 @@ def enroll_customers(p: Portfolio, requests: DataFrame, after: int | None = None
         .when(_flag(F.col("_stored")) | (F.col("_first") < F.col("seq")), F.lit("DUPLICATE_NATIONAL_ID"))
     )
     decided = cut_lineage(rows.withColumn("reason", reason))
-    after = max_id(p.customers, "customer_id") if after is None else after
+    after = highest_id(p, "customers") if after is None else after
     accepted = with_new_ids(decided.filter(F.col("reason").isNull()), "customer_id", after)
     result = decided.join(accepted.select("seq", "customer_id"), "seq", "left").select(
         "seq", "customer_id", _outcome(F.col("reason")).alias("outcome"), "reason"
@@ -151,7 +171,7 @@ def register_trips(p: Portfolio, requests: DataFrame) -> Outcome:
     decided = cut_lineage(
         _with_region(p, requests.drop("trip_id")).withColumn("reason", trip_reason(F.col("_region_found")))
     )
-    accepted = with_new_ids(decided.filter(F.col("reason").isNull()), "trip_id", max_id(p.trips, "trip_id"))
+    accepted = with_new_ids(decided.filter(F.col("reason").isNull()), "trip_id", highest_id(p, "trips"))
     result = decided.join(accepted.select("seq", "trip_id"), "seq", "left").select(
         "seq", "trip_id", _outcome(F.col("reason")).alias("outcome"), "reason"
     )
@@ -205,12 +225,14 @@ def resolve_contracts(p: Portfolio, requests: DataFrame) -> DataFrame:
     """Contract requests with the stored plan, trip, region, existing
     contract and customer they refer to."""
     plans = p.plans.select("plan_id", "is_active", "base_premium_per_person_per_day", F.lit(True).alias("_plan_found"))
-    trips = p.trips.select(
+    trips = named(p.trips, requests, "trip_id").select(
         "trip_id", "trip_status", "departure_date", "return_date", "num_travelers", "region_id",
         F.lit(True).alias("_trip_found"),
     )
-    insured = p.contracts.select("trip_id").distinct().withColumn("_insured", F.lit(True))
-    customers = p.customers.select("customer_id", F.lit(True).alias("_customer_found")).distinct()
+    insured = named(p.contracts.select("trip_id"), requests, "trip_id").distinct().withColumn("_insured", F.lit(True))
+    customers = named(p.customers.select("customer_id"), requests, "customer_id").distinct().withColumn(
+        "_customer_found", F.lit(True)
+    )
     rows = (
         requests.select("seq", "request_day", "customer_id", "trip_id", "plan_id")
         .join(plans, "plan_id", "left")
@@ -243,7 +265,7 @@ def issue_contracts(p: Portfolio, requests: DataFrame) -> Outcome:
     """Checks eligibility, prices the trip, and issues an active contract
     signed on the request day; one contract per trip."""
     decided = decide_contracts(resolve_contracts(p, requests))
-    return contract_outcome(decided, max_id(p.contracts, "contract_id"))
+    return contract_outcome(decided, highest_id(p, "contracts"))
 
 
 # Claims ----------------------------------------------------------------------
@@ -276,17 +298,19 @@ def decide_claims(resolved: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).drop("_pre", "_left", "_cut", "filing_year")
 
 
-def stored_claim_counts(claims: DataFrame) -> DataFrame:
-    """Stored claims of every status per contract and calendar year."""
-    return claims.groupBy("contract_id", F.year("filing_date").alias("_year")).agg(
-        F.count(F.lit(1)).alias("stored_count")
-    )
+def with_stored_claims(requests: DataFrame, claims: DataFrame) -> DataFrame:
+    """Claim requests with the number of claims of every status stored for
+    their contract and calendar year."""
+    rows = requests.withColumn("_year", F.year("filing_date"))
+    filed = named(claims.select("contract_id", F.year("filing_date").alias("_year")), rows, "contract_id", "_year")
+    counts = filed.groupBy("contract_id", "_year").agg(F.count(F.lit(1)).alias("stored_count"))
+    return rows.join(counts, ["contract_id", "_year"], "left").drop("_year")
 
 
 def resolve_claims(p: Portfolio, requests: DataFrame) -> DataFrame:
     """Claim requests with their stored contract, quota, type and the
     contract-year's stored claim count."""
-    contracts = p.contracts.select(
+    contracts = named(p.contracts, requests, "contract_id").select(
         "contract_id", "plan_id", (F.col("contract_status") == "active").alias("_contract_active"),
         F.lit(True).alias("_contract_found"),
     )
@@ -298,11 +322,8 @@ def resolve_claims(p: Portfolio, requests: DataFrame) -> DataFrame:
         .join(contracts, "contract_id", "left")
         .join(plans, "plan_id", "left")
         .join(types, "claim_type_id", "left")
-        .withColumn("_year", F.year("filing_date"))
-        .join(stored_claim_counts(p.claims), ["contract_id", "_year"], "left")
-        .drop("_year")
     )
-    return rows
+    return with_stored_claims(rows, p.claims)
 
 
 def admit_claims(p: Portfolio, requests: DataFrame) -> DataFrame:
@@ -328,7 +349,7 @@ def claim_outcome(decided: DataFrame, after: int) -> Outcome:
 
 def file_claims(p: Portfolio, requests: DataFrame) -> Outcome:
     """Stores admitted claims as under review, filed on the request day."""
-    return claim_outcome(decide_claims(resolve_claims(p, requests)), max_id(p.claims, "claim_id"))
+    return claim_outcome(decide_claims(resolve_claims(p, requests)), highest_id(p, "claims"))
 
 
 # Assessments and settlement --------------------------------------------------
@@ -360,18 +381,20 @@ def decide_assessments(resolved: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).drop("_pre", "_bad", "_zero", "_winner")
 
 
+def decided_claims(p: Portfolio, requests: DataFrame) -> DataFrame:
+    """Claims named by requests that have a stored assessment or payout."""
+    decisions = p.assessments.select("claim_id").unionByName(p.payouts.select("claim_id"))
+    return named(decisions, requests, "claim_id").distinct().withColumn("_has_decision", F.lit(True))
+
+
 def resolve_assessments(p: Portfolio, requests: DataFrame) -> DataFrame:
     """Assessment requests with their stored claim: found, still open (open
     status and no stored assessment or payout), and its status."""
-    decided_before = (
-        p.assessments.select("claim_id").unionByName(p.payouts.select("claim_id")).distinct()
-        .withColumn("_has_decision", F.lit(True))
-    )
-    claims = p.claims.select("claim_id", F.col("claim_status").alias("old_status"), F.lit(True).alias("_claim_found"))
+    claims = named(p.claims, requests, "claim_id").select("claim_id", F.col("claim_status").alias("old_status"), F.lit(True).alias("_claim_found"))
     rows = (
         requests.select("seq", "claim_id", "result", "approved_amount", "assessor_note", "request_day")
         .join(claims, "claim_id", "left")
-        .join(decided_before, "claim_id", "left")
+        .join(decided_claims(p, requests), "claim_id", "left")
     )
     is_open = F.col("old_status").isin(*OPEN_CLAIM_STATUSES) & ~_flag(F.col("_has_decision"))
     return rows.withColumn("_claim_open", is_open).drop("_has_decision")
@@ -394,7 +417,7 @@ def assessment_outcome(decided: DataFrame, after: int) -> Outcome:
 def assess_claims(p: Portfolio, requests: DataFrame) -> Outcome:
     """Records one final decision per open claim, dated the request day."""
     decided = decide_assessments(resolve_assessments(p, requests))
-    return assessment_outcome(decided, max_id(p.assessments, "assessment_id"))
+    return assessment_outcome(decided, highest_id(p, "assessments"))
 
 
 def settle_claims(new_assessments: DataFrame, payouts_after: int) -> DataFrame:
@@ -477,13 +500,16 @@ def apply_trip_status(p: Portfolio, requests: DataFrame) -> Outcome:
     completed or cancelled expires or cancels its active contract. The
     created frame holds the contract status changes (with the seq of the
     closing update) for the audit log."""
-    trips = p.trips.select("trip_id", F.col("trip_status").alias("old_trip_status"), F.lit(True).alias("_trip_found"))
+    stored = named(p.trips, requests, "trip_id")
+    trips = stored.select("trip_id", F.lit(True).alias("_trip_found"))
     resolved = requests.select("seq", "trip_id", "trip_status").join(trips, "trip_id", "left")
     decided = decide_trip_updates(resolved)
     accepted = decided.filter(F.col("reason").isNull()).select("seq", "trip_id", "trip_status")
-    base = p.trips.select("trip_id", F.col("trip_status").alias("base_status"))
+    base = stored.select("trip_id", F.col("trip_status").alias("base_status"))
     closings = first_closings(accepted, base)
-    contracts = p.contracts.select("trip_id", "contract_id", F.col("contract_status").alias("old_contract_status"))
+    contracts = named(p.contracts, requests, "trip_id").select(
+        "trip_id", "contract_id", F.col("contract_status").alias("old_contract_status")
+    )
     rows = closings.join(base, "trip_id", "left").join(contracts, "trip_id", "left")
     closes = F.col("closing_seq").isNotNull() & (F.col("old_contract_status") == "active")
     new_status = F.when(_flag(closes), closed_contract_status(F.col("closing_status"))).otherwise(
@@ -507,7 +533,7 @@ def apply_trip_status(p: Portfolio, requests: DataFrame) -> Outcome:
 
 def trip_update_rejections(p: Portfolio, requests: DataFrame) -> DataFrame:
     """Refused trip-status updates with their reason."""
-    trips = p.trips.select("trip_id", F.lit(True).alias("_trip_found"))
+    trips = named(p.trips, requests, "trip_id").select("trip_id", F.lit(True).alias("_trip_found"))
     decided = decide_trip_updates(requests.select("seq", "trip_id", "trip_status").join(trips, "trip_id", "left"))
     return decided.filter(F.col("reason").isNotNull()).select("seq", "trip_id", "trip_status", "reason")
 
@@ -551,6 +577,16 @@ def audit_payouts(payouts: DataFrame, ctx: Context) -> DataFrame:
                   F.lit("created"), note)
 
 
+def numbered_audit(*steps: DataFrame, after: int) -> DataFrame:
+    """Audit rows of several steps as rows of the audit log: ids continue
+    after `after`, ordered by seq, then step."""
+    # One request yields at most one row per step, so seq * 4 + step is a
+    # unique long in log order.
+    rows = [rows.withColumn("_order", F.col("seq") * 4 + step) for step, rows in enumerate(steps)]
+    numbered = rank_by_long(reduce(DataFrame.unionByName, rows), "_order", "log_id", base=after)
+    return numbered.select(*SCHEMAS["audit_log"].fieldNames())
+
+
 # Bookings --------------------------------------------------------------------
 
 def book_trips(p: Portfolio, requests: DataFrame) -> tuple[Outcome, Outcome]:
@@ -562,9 +598,11 @@ def book_trips(p: Portfolio, requests: DataFrame) -> tuple[Outcome, Outcome]:
         "_trip_reason",
         F.when(~_flag(F.col("confirmed")), F.lit("NOT_CONFIRMED")).otherwise(trip_reason(F.col("_region_found"))),
     )
-    trips = with_new_ids(rows.filter(F.col("_trip_reason").isNull()), "trip_id", max_id(p.trips, "trip_id"))
+    trips = with_new_ids(rows.filter(F.col("_trip_reason").isNull()), "trip_id", highest_id(p, "trips"))
     plans = p.plans.select("plan_id", "is_active", "base_premium_per_person_per_day", F.lit(True).alias("_plan_found"))
-    customers = p.customers.select("customer_id", F.lit(True).alias("_customer_found")).distinct()
+    customers = named(p.customers.select("customer_id"), requests, "customer_id").distinct().withColumn(
+        "_customer_found", F.lit(True)
+    )
     resolved = (
         trips.select(
             "seq", "request_day", "customer_id", "trip_id", "plan_id", "departure_date", "return_date",
@@ -574,7 +612,7 @@ def book_trips(p: Portfolio, requests: DataFrame) -> tuple[Outcome, Outcome]:
         .join(plans, "plan_id", "left")
         .join(customers, "customer_id", "left")
     )
-    contracts = contract_outcome(decide_contracts(resolved), max_id(p.contracts, "contract_id"))
+    contracts = contract_outcome(decide_contracts(resolved), highest_id(p, "contracts"))
     decided = rows.select("seq", "_trip_reason").join(trips.select("seq", "trip_id"), "seq", "left").join(
         contracts.result.select("seq", "contract_id", "total_premium", F.col("reason").alias("_contract_reason")),
         "seq", "left",
@@ -597,8 +635,8 @@ def delete_trips(p: Portfolio, trip_ids: DataFrame, enforce_keys: bool = True) -
     reported; otherwise its contract keeps pointing at the deleted id. The
     created frame is the reduced trips table."""
     ids = trip_ids.select("trip_id").filter(F.col("trip_id").isNotNull()).distinct()
-    found = p.trips.select("trip_id", F.lit(True).alias("_found")).distinct()
-    insured = p.contracts.select("trip_id").distinct().withColumn("_insured", F.lit(True))
+    found = named(p.trips.select("trip_id"), ids, "trip_id").distinct().withColumn("_found", F.lit(True))
+    insured = named(p.contracts.select("trip_id"), ids, "trip_id").distinct().withColumn("_insured", F.lit(True))
     rows = ids.join(found, "trip_id", "left").join(insured, "trip_id", "left")
     reason = F.when(~_flag(F.col("_found")), F.lit("TRIP_NOT_FOUND")).when(
         F.lit(enforce_keys) & _flag(F.col("_insured")), F.lit("TRIP_INSURED")
@@ -611,8 +649,8 @@ def delete_trips(p: Portfolio, trip_ids: DataFrame, enforce_keys: bool = True) -
 def purge_customers(p: Portfolio, national_ids: DataFrame) -> tuple[DataFrame, Portfolio]:
     """Removes the customers with the given national ids (compared after
     stripping surrounding white space) with their contracts, claims,
-    assessments and payouts; trips and audit rows stay. Returns per-table
-    counts and the reduced portfolio."""
+    assessments and payouts; trips and audit rows stay, and ids of removed
+    rows stay taken. Returns per-table counts and the reduced portfolio."""
     ids = (
         national_ids.select(strip_ws(F.col("national_id")).alias("_nid"))
         .filter(F.col("_nid").isNotNull())
@@ -643,4 +681,4 @@ def purge_customers(p: Portfolio, national_ids: DataFrame) -> tuple[DataFrame, P
             (F.col("rows_before") - F.col("rows_removed")).alias("rows_after"),
         )
         counts = part if counts is None else counts.unionByName(part)
-    return counts, reduced
+    return counts, keep_highest_ids(p, reduced)

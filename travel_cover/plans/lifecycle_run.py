@@ -14,7 +14,8 @@ so the job runs fixed phases and compares seq between them:
 5. claims, admitted only while their contract is active at their seq;
 6. assessments and their settlement.
 
-Each phase's decisions are cut from the lineage with `checkpoint()`, so a
+Stored tables are reduced to the rows that requests name before anything
+joins them. Each phase's decisions are written as an intermediate table, so a
 lost executor recomputes one phase and not the whole job, and the plan stays
 small. The version written by `write_lifecycle_version` holds the updated
 tables, the refused requests and the new audit rows, with its completion
@@ -26,7 +27,7 @@ from __future__ import annotations
 import dataclasses
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from travel_cover.functions.scan import carry_forward
@@ -34,7 +35,7 @@ from travel_cover.model import FIRST_COLUMN, OPEN_CLAIM_STATUSES, OPEN_TRIP_STAT
 from travel_cover.operators import lifecycle as L
 from travel_cover.operators.requests import intake, normalize_requests
 from travel_cover.session import cut_lineage
-from travel_cover.sources.tables import write_version
+from travel_cover.sources.tables import HIGHEST_IDS, write_and_read, write_version
 
 
 def _flag(c: Column) -> Column:
@@ -67,7 +68,7 @@ def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -
     def kind(k: str) -> DataFrame:
         return usable.filter(F.col("kind") == k)
 
-    top = L.max_ids(p)
+    top = L.highest_ids(p)
 
     # Phase 1: customers and trips ------------------------------------------------
     enrolled = L.enroll_customers(p, kind("enroll"), top["customers"])
@@ -83,10 +84,13 @@ def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -
         L.trip_reason(F.col("_region_found"))
     )
     trip_rows = trip_rows.withColumn("_trip_reason", trip_reason)
-    new_trips = L.with_new_ids(trip_rows.filter(F.col("_trip_reason").isNull()), "trip_id", top["trips"])
+    new_trips = cut_lineage(
+        L.with_new_ids(trip_rows.filter(F.col("_trip_reason").isNull()), "trip_id", top["trips"])
+    )
 
     # Phase 2: trip-status timeline -----------------------------------------------
-    trips_all = p.trips.select(
+    of_trips = usable.filter(F.col("kind").isin("contract", "trip_status"))
+    trips_all = L.named(p.trips, of_trips, "trip_id").select(
         "trip_id", "destination", "region_id", "departure_date", "return_date", "num_travelers",
         F.col("trip_status").alias("base_status"), F.lit(None).cast("long").alias("_created"),
     ).unionByName(
@@ -112,13 +116,13 @@ def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -
     status_before = carry_forward(timeline, "trip_id", "seq", "_update", "_status_before").filter(
         F.col("_update").isNull()
     ).select("seq", "_status_before")
-    customers_all = p.customers.select("customer_id", F.lit(None).cast("long").alias("_created")).unionByName(
+    customers_all = L.named(p.customers, requested, "customer_id").select("customer_id", F.lit(None).cast("long").alias("_created")).unionByName(
         new_customers.select("customer_id", F.col("seq").alias("_created"))
     ).withColumn("_exists", F.lit(True))
     cust = requested.select("seq", "customer_id").join(customers_all, "customer_id", "left")
     cust = cust.groupBy("seq").agg(F.max(_flag(_known_before("_created"))).alias("_customer_found"))
     plans = p.plans.select("plan_id", "is_active", "base_premium_per_person_per_day", F.lit(True).alias("_plan_found"))
-    insured = p.contracts.select("trip_id").distinct().withColumn("_insured", F.lit(True))
+    insured = L.named(p.contracts.select("trip_id"), requested, "trip_id").distinct().withColumn("_insured", F.lit(True))
     resolved = (
         requested.join(trips_all.drop("destination"), "trip_id", "left")
         .withColumn("_trip_found", _flag(_known_before("_created", inclusive=True)))
@@ -136,7 +140,12 @@ def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -
 
     # Phase 4: closures -----------------------------------------------------------
     base_open = F.col("base_status").isin(*OPEN_TRIP_STATUSES)
-    stored_contracts = p.contracts.select(
+    # Of the stored contracts only those whose trip moves or that a claim names matter.
+    moved = accepted_updates.select("trip_id").distinct().withColumn("_moved", F.lit(True))
+    claimed = kind("claim").select("contract_id").distinct().withColumn("_claimed", F.lit(True))
+    stored_contracts = p.contracts.join(moved, "trip_id", "left").join(claimed, "contract_id", "left").filter(
+        "_moved OR _claimed"
+    ).select(
         "contract_id", "trip_id", "plan_id", F.col("contract_status").alias("_status"),
         F.lit(None).cast("long").alias("_created"),
     )
@@ -196,22 +205,15 @@ def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -
         .withColumn("_contract_active", _flag(active_now))
         .join(quota, "plan_id", "left")
         .join(types, "claim_type_id", "left")
-        .withColumn("_year", F.year("filing_date"))
-        .join(L.stored_claim_counts(p.claims), ["contract_id", "_year"], "left")
-        .drop("_year")
     )
-    claims_out = L.claim_outcome(L.decide_claims(claim_rows), top["claims"])
+    claims_out = L.claim_outcome(L.decide_claims(L.with_stored_claims(claim_rows, p.claims)), top["claims"])
     claim_results = claims_out.result
     new_claims = claims_out.created
 
     # Phase 6: assessments and settlement -----------------------------------------
-    decided_before = (
-        p.assessments.select("claim_id").unionByName(p.payouts.select("claim_id")).distinct()
-        .withColumn("_has_decision", F.lit(True))
-    )
     claims_all = (
-        p.claims.select("claim_id", F.col("claim_status").alias("old_status"), F.lit(None).cast("long").alias("_created"))
-        .join(decided_before, "claim_id", "left")
+        L.named(p.claims, kind("assess"), "claim_id").select("claim_id", F.col("claim_status").alias("old_status"), F.lit(None).cast("long").alias("_created"))
+        .join(L.decided_claims(p, kind("assess")), "claim_id", "left")
         .unionByName(
             new_claims.select("claim_id", F.col("claim_status").alias("old_status"), F.col("seq").alias("_created"),
                               F.lit(None).cast("boolean").alias("_has_decision"))
@@ -278,7 +280,7 @@ def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -
         .withColumn("trip_status", F.coalesce("_final", "trip_status"))
         .select(*trip_cols)
     )
-    closed = contract_state.select("contract_id", "_closed_status")
+    closed = contract_state.filter(F.col("_close_seq").isNotNull()).select("contract_id", "_closed_status").distinct()
     contracts = (
         p.contracts.unionByName(new_contracts.select(*p.contracts.columns))
         .join(closed, "contract_id", "left")
@@ -292,16 +294,10 @@ def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -
         .withColumn("claim_status", F.coalesce("_settled", "claim_status"))
         .select(*p.claims.columns)
     )
-    step_contract = L.audit_contract_status(contract_changes, ctx).withColumn("_step", F.lit(1))
-    step_claim = L.audit_claim_status(settled, ctx).withColumn("_step", F.lit(2))
-    step_payout = L.audit_payouts(payouts, ctx).withColumn("_step", F.lit(3))
-    audit_new = step_contract.unionByName(step_claim).unionByName(step_payout)
-    # One request yields at most one row per step, so seq * 4 + step is a
-    # unique long in log order.
-    audit_new = L.rank_by_long(
-        audit_new.withColumn("_order", F.col("seq") * 4 + F.col("_step")), "_order", "log_id", base=top["audit_log"]
+    audit_new = L.numbered_audit(
+        L.audit_contract_status(contract_changes, ctx), L.audit_claim_status(settled, ctx),
+        L.audit_payouts(payouts, ctx), after=top["audit_log"],
     )
-    audit_new = audit_new.select(*p.audit_log.columns)
     portfolio = p.replace(
         customers=p.customers.unionByName(new_customers.select(*p.customers.columns)),
         trips=trips,
@@ -343,13 +339,18 @@ def overlay(p: Portfolio, changes: dict[str, DataFrame]) -> Portfolio:
         ident = FIRST_COLUMN[name]
         latest = delta.groupBy(ident).agg(F.max_by(F.struct(*base.columns), "version").alias("_row")).select("_row.*")
         tables[name] = base.join(latest.select(ident), ident, "left_anti").unionByName(latest.select(*base.columns))
-    return Portfolio(**tables)
+    return p.replace(**tables)
 
 
-def write_lifecycle_version(spark: SparkSession, run: LifecycleRun, folder: str) -> dict[str, str]:
-    """Write the updated tables, refusals and new audit rows as one version
-    under `folder`; the completion marker is written last."""
-    tables = dict(run.portfolio.tables())
-    tables["rejected_requests"] = run.rejected
-    tables["request_outcomes"] = run.outcomes
-    return write_version(spark, tables, folder)
+def write_lifecycle_version(run: LifecycleRun, folder: str) -> DataFrame:
+    """Write the updated tables, which `load_portfolio` reads, with the
+    outcomes and refusals as one version under `folder`, the completion
+    marker last. Returns the outcomes as written."""
+    outcomes = write_and_read(run.outcomes, folder, "request_outcomes")
+    tables = run.portfolio.tables() | {
+        "rejected_requests": outcomes.filter(F.col("outcome") == "rejected").select("seq", "kind", "reason")
+    }
+    if run.portfolio.highest_ids is not None:
+        tables[HIGHEST_IDS] = run.portfolio.highest_ids
+    write_version(outcomes.sparkSession, tables, folder)
+    return outcomes

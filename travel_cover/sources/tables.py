@@ -13,15 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from travel_cover.model import COMMAND_SCHEMA, SCHEMAS, TABLE_ORDER, Portfolio
 
 MARKER = "_VERSION_COMPLETE"
+HIGHEST_IDS = "highest_ids"
+HIGHEST_IDS_SCHEMA = "table_name string, highest_id long"
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Typed scan of one stored table under `root`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, stored_as: str | None = None) -> DataFrame:
+    """Typed scan of one stored table under `root`, or of rows of it that are
+    stored under another name."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, stored_as or name))
+
+
+def exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether a table of this name is stored under `root`."""
+    fs, path = _fs(spark, table_path(root, name))
+    return bool(fs.exists(path))
 
 
 def read_commands(spark: SparkSession, root: str) -> DataFrame:
@@ -30,8 +39,12 @@ def read_commands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_portfolio(spark: SparkSession, root: str) -> Portfolio:
-    """All ten stored tables of the portfolio under `root`."""
-    return Portfolio(**{name: read_table(spark, root, name) for name in TABLE_ORDER})
+    """All ten stored tables of the portfolio under `root`, with the highest
+    ids ever issued where a job that removes rows has kept them."""
+    kept = None
+    if exists(spark, root, HIGHEST_IDS):
+        kept = spark.read.schema(HIGHEST_IDS_SCHEMA).parquet(table_path(root, HIGHEST_IDS))
+    return Portfolio(**{name: read_table(spark, root, name) for name in TABLE_ORDER}, highest_ids=kept)
 
 
 def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
@@ -41,6 +54,11 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") ->
     return path
 
 
+def write_and_read(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write one table and return it as written, so nothing computes it again."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, root, name))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -161,7 +161,7 @@ def admitted_claims(spark: SparkSession, p: Portfolio, out: str) -> DataFrame:
     """Claims admitted so far, with ids continuing the stored ones in seq
     order."""
     admitted = current_decisions(spark, out).filter(F.col("admitted"))
-    numbered = L.with_new_ids(admitted, "claim_id", L.max_id(p.claims, "claim_id"))
+    numbered = L.with_new_ids(admitted, "claim_id", L.highest_id(p, "claims"))
     return numbered.select(
         "seq", "claim_id", "contract_id", "claim_type_id", "filing_date", "incident_description",
         F.lit("under_review").alias("claim_status"),
