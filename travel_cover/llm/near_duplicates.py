@@ -351,7 +351,7 @@ def _between_components(
 
     compared = _pairs_of_blocks(pairs, members.join(sketches, "set_key"), "set_key", "component", "n", "sketch")
     doubtful = cut_lineage(compared.mapInArrow(_doubtful(percent), "block long, block_2 long, keys array<long>"))
-    sets = whole_sets(doubtful.select(F.explode("keys").alias("set_key")).distinct())
+    sets = cut_lineage(whole_sets(doubtful.select(F.explode("keys").alias("set_key")).distinct()))
     compared = _pairs_of_blocks(
         doubtful.select("block", "block_2"), members.join(sets, "set_key"), "component", "shingles"
     )
@@ -388,9 +388,7 @@ def near_duplicate_groups(
     ))
 
     def whole_sets(keys: DataFrame) -> DataFrame:
-        return cut_lineage(
-            _sets_of(texts, described, keys, _whole_sets(shingle_words), "set_key long, shingles array<long>")
-        )
+        return _sets_of(texts, described, keys, _whole_sets(shingle_words), "set_key long, shingles array<long>")
 
     # The smallest under a few shuffled orders: entries of one group of copies
     # mostly choose the same members.
@@ -400,7 +398,9 @@ def near_duplicate_groups(
     ).alias("pivots")))
     pairs = cut_lineage(_with_pivots(index, pivots, sketches, percent))
     paired = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    links = cut_lineage(_verified(pairs, whole_sets(paired), percent))
+    sets, set_folder = write_intermediate(whole_sets(paired))
+    links = cut_lineage(_verified(pairs, sets, percent))
+    drop_intermediate(set_folder)
     near = connected_components(links).withColumnRenamed("node", "set_key")
     more = _between_components(index, pivots, near, sketches, whole_sets, percent)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_key")
