@@ -90,7 +90,8 @@ def test_byte_bpe_round_trip(spark, texts, monkeypatch):
 def test_packing_keeps_every_token_once(spark, texts):
     reader = Tokenizer.from_file(path("byte_bpe_50k.json"))
     reader.encode_special_tokens = True
-    rows = packing.pack_documents(table(spark, texts), path("byte_bpe_50k.tiktoken"), length=64).collect()
+    pieces = packing.pack_documents(table(spark, texts), path("byte_bpe_50k.tiktoken"), length=64)
+    rows = pieces.collect()
     ends = Counter()
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert ends[r.sequence_id] == r.offset and r.length > 0
@@ -100,8 +101,10 @@ def test_packing_keeps_every_token_once(spark, texts):
         ids = np.array(reader.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
         mine = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
         assert [r.start for r in mine] == [0, *np.cumsum([r.length for r in mine])[:-1]]
-        assert all(r.doc_tokens == len(ids) and zlib.crc32(ids[r.start : r.start + r.length].tobytes()) == r.ids_crc32 for r in mine)
-        assert sum(r.length for r in mine) == len(ids)
+        assert all(r.doc_tokens == len(ids) and r.length == len(r.ids) for r in mine)
+        assert [x for r in mine for x in r.ids] == ids.tolist()
+    digests = {(r.doc_id, r.start): r.ids_crc32 for r in packing.piece_digests(pieces).collect()}
+    assert digests == {(r.doc_id, r.start): zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in rows}
     assert packing.pack_documents(table(spark, texts).limit(0), path("byte_bpe_50k.tiktoken")).count() == 0
 
 

@@ -63,8 +63,9 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents cut and packed into training sequences."""
-    return packing.pack_documents(table(spark, folder, "documents"), rank_file(TEXT_RANKS))
+    """All documents cut and packed into training sequences, with a digest of
+    each piece's tokens."""
+    return packing.piece_digests(packing.pack_documents(table(spark, folder, "documents"), rank_file(TEXT_RANKS)))
 
 
 def toxicity_grammar(spark: SparkSession, folder: str, docs: DataFrame) -> toxicity.Grammar:

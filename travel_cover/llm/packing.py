@@ -36,7 +36,7 @@ STEP = 32
 #: Tokens over which cuts are chosen at a time.
 STREAM = 1 << 19
 
-SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+SCHEMA = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
 
 @lru_cache(maxsize=4)
@@ -114,7 +114,7 @@ class _Stream:
         while ends:
             doc_id, start, total, ids = rest.popleft()
             n = min(len(ids), ends[0] - place)
-            yield doc_id, start, n, zlib.crc32(ids[:n].tobytes()), total, self.sequence, place - begin
+            yield doc_id, start, n, ids[:n].view(np.int32), total, self.sequence, place - begin
             place += n
             if n < len(ids):
                 rest.appendleft((doc_id, start + n, total, ids[n:]))
@@ -129,9 +129,8 @@ def pack_documents(docs: DataFrame, rank_file: str, length: int = LENGTH) -> Dat
     sequences of at most `length` tokens.
 
     Returns a row per piece: doc_id, start (tokens of the document before it),
-    length, ids_crc32 (of its ids as little-endian unsigned 32-bit integers),
-    doc_tokens, sequence_id and offset (its place there). Every token lies in
-    exactly one piece. A null or empty text gives its end token alone,
+    length, ids (its tokens), doc_tokens, sequence_id and offset (its place
+    there). Every token lies in exactly one piece. A null or empty text gives its end token alone,
     repeated rows are packed once each, and other columns are ignored.
     Documents keep the order in which a task reads them; sequence ids are
     unique and ascend with it.
@@ -156,4 +155,20 @@ def pack_documents(docs: DataFrame, rank_file: str, length: int = LENGTH) -> Dat
 def _batch(rows: Iterator[tuple]) -> pa.RecordBatch:
     names = [field.split()[0] for field in SCHEMA.split(", ")]
     columns = list(zip(*rows)) or [()] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+    kinds = [pa.list_(pa.int32()) if name == "ids" else pa.int64() for name in names]
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names)
+
+
+def piece_digests(pieces: DataFrame) -> DataFrame:
+    """`pieces` with ids_crc32 in place of ids: the CRC-32 of a piece's ids as
+    little-endian unsigned 32-bit integers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = [zlib.crc32(ids.values.to_numpy().astype("<i4", copy=False)) for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_pydict({
+                "ids_crc32" if name == "ids" else name: pa.array(digests, pa.int64()) if name == "ids" else column
+                for name, column in zip(batch.schema.names, batch.columns)
+            })
+
+    return pieces.mapInArrow(run, SCHEMA.replace("ids array<int>", "ids_crc32 long"))
