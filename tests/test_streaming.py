@@ -66,10 +66,19 @@ def test_stream_monthly_payouts_equals_batch(spark, path):
 def test_stream_claim_admission_equals_batch(spark, path):
     p = load_portfolio(spark, path)
     stage = _staged(spark, path, "commands", COMMAND_SCHEMA, "seq")
-    got = _stream_in_two_runs(spark, stage, "commands", COMMAND_SCHEMA,
-                              lambda src, out, ck: S.stream_claim_admission(spark, p, src, out, ck))
-    want = L.admit_claims(p, usable_requests(read_commands(spark, path), "claim"))
+    work = {}
+
+    def start(src, out, ck):
+        work["out"] = out
+        return S.stream_claim_admission(spark, p, src, out, ck)
+
+    got = _stream_in_two_runs(spark, stage, "commands", COMMAND_SCHEMA, start)
+    requests = usable_requests(read_commands(spark, path), "claim")
+    want = L.admit_claims(p, requests)
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+    claims = L.file_claims(p, requests).created
+    written = S.read_batches(spark, work["out"], "changes_claims", claims.schema)
+    assert rows_of_spark(written.select(*claims.columns)) == rows_of_spark(claims)  # each once
 
 
 def test_stream_trip_closures_equals_batch(spark, path):
@@ -121,5 +130,10 @@ def test_stream_claim_admission_out_of_order_split(spark, path):
         got = S.stream_claim_admission(
             spark, p, spark.readStream.schema(COMMAND_SCHEMA).parquet(f"{source}/*"), f"{work}/out", f"{work}/ck"
         )
-    want = L.admit_claims(p, usable_requests(read_commands(spark, path), "claim"))
+    requests = usable_requests(read_commands(spark, path), "claim")
+    want = L.admit_claims(p, requests)
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+    claims = L.file_claims(p, requests).created
+    assert rows_of_spark(S.admitted_claims(spark, f"{work}/out").select(*claims.columns)) == rows_of_spark(claims)
+    stored = S.latest_portfolio(spark, p, f"{work}/out").claims
+    assert rows_of_spark(stored) == rows_of_spark(p.claims.unionByName(claims.drop("seq")))

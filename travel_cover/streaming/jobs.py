@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from travel_cover.model import SCHEMAS, Context, Portfolio
+from travel_cover.model import FIRST_COLUMN, SCHEMAS, Context, Portfolio
 from travel_cover.operators import lifecycle as L
 from travel_cover.operators.reports import mean_whole
 from travel_cover.operators.requests import intake, normalize_requests
 from travel_cover.plans.lifecycle_run import overlay, run_lifecycle
-from travel_cover.sources.tables import _fs, is_complete, mark_complete, write_table
+from travel_cover.sources.tables import _fs, exists, is_complete, mark_complete, write_and_read, write_table
 
 BATCH_DIGITS = 12
 
@@ -39,6 +39,12 @@ def _plus(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(name, dtype)])
 
 
+def _numbered_changes(name: str) -> T.StructType:
+    """Rows of a stored table with the seq that caused them and the batch that
+    wrote them."""
+    return _plus(_plus(SCHEMAS[name], "seq", T.LongType()), "version", T.LongType())
+
+
 def read_stream(spark: SparkSession, root: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """A table under `root` as a file stream: a folder of Parquet files, or
     the single file `<name>.parquet` picked out of `root`."""
@@ -85,6 +91,11 @@ def read_batches(spark: SparkSession, out: str, table: str, schema: T.StructType
     return spark.read.schema(schema).parquet(*existing)
 
 
+def _latest(log: DataFrame, key: str) -> DataFrame:
+    """The row of the highest version for every `key`."""
+    return log.groupBy(key).agg(F.max_by(F.struct(*log.columns), "version").alias("_row")).select("_row.*")
+
+
 # Monthly payouts -------------------------------------------------------------
 
 SUMMARY_SCHEMA = T.StructType([
@@ -152,20 +163,13 @@ def _new_usable(spark: SparkSession, batch: DataFrame, kind: str | None, seen: D
 
 def current_decisions(spark: SparkSession, out: str) -> DataFrame:
     """The latest decision of every claim request decided so far."""
-    log = read_batches(spark, out, "decisions", DECISION_SCHEMA)
-    latest = log.groupBy("seq").agg(F.max_by(F.struct(*DECISION_SCHEMA.fieldNames()), "version").alias("_d"))
-    return latest.select("_d.*")
-
-
-def admitted_claims(spark: SparkSession, p: Portfolio, out: str) -> DataFrame:
-    """Claims admitted so far, with ids continuing the stored ones in seq
-    order."""
-    admitted = current_decisions(spark, out).filter(F.col("admitted"))
-    numbered = L.with_new_ids(admitted, "claim_id", L.highest_id(p, "claims"))
-    return numbered.select(
-        "seq", "claim_id", "contract_id", "claim_type_id", "filing_date", "incident_description",
-        F.lit("under_review").alias("claim_status"),
-    )
+    return _latest(read_batches(spark, out, "decisions", DECISION_SCHEMA), "seq")
+
+
+def admitted_claims(spark: SparkSession, out: str) -> DataFrame:
+    """The stored claims of all requests admitted so far, with their seq."""
+    log = read_batches(spark, out, "changes_claims", _numbered_changes("claims"))
+    return _latest(log, "seq").filter(F.col("claim_id").isNotNull()).drop("version")
 
 
 def stream_claim_admission(spark: SparkSession, p: Portfolio, commands: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -173,7 +177,13 @@ def stream_claim_admission(spark: SparkSession, p: Portfolio, commands: DataFram
     stored claims plus every claim admitted for an earlier seq. When a batch
     brings a request older than ones already decided, the requests after it
     are decided again, so the result equals the batch rule however the
-    stream is split; in arrival order only the new requests are decided."""
+    stream is split; in arrival order only the new requests are decided.
+
+    Each batch also appends the claims it admits, with ids that continue the
+    stored ones in seq order. A late request may move later claims to other
+    ids or take their place: these are written again, without a claim_id if
+    no longer admitted, and `admitted_claims` reads the last row of each seq."""
+    issued = L.highest_id(p, "claims")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = batch_folder(out, batch_id)
@@ -192,12 +202,19 @@ def stream_claim_admission(spark: SparkSession, p: Portfolio, commands: DataFram
                               "filing_date", "incident_description", F.lit("under_review").alias("claim_status"))
             ))
             rows = L.decide_claims(L.resolve_claims(grown, fresh.unionByName(again)))
-            write_table(
+            decisions = write_and_read(
                 rows.select("seq", "contract_id", "claim_type_id", F.col("filing_date").alias("request_day"),
                             "incident_description", "filing_date", F.col("reason").isNull().alias("admitted"),
                             "reason", F.lit(batch_id).cast("long").alias("version")),
                 folder, "decisions",
             )
+            stored = admitted_claims(spark, out).select("seq", "claim_id")
+            admitted = L.with_new_ids(decisions.filter("admitted"), "claim_id", issued + before.count())
+            withdrawn = decisions.filter("NOT admitted").join(stored, "seq", "left_semi")
+            claims = admitted.join(stored, ["seq", "claim_id"], "left_anti").unionByName(
+                withdrawn.withColumn("claim_id", F.lit(None).cast("long"))
+            ).withColumn("claim_status", F.lit("under_review"))
+            write_table(claims.select(*_numbered_changes("claims").fieldNames()), folder, "changes_claims")
         mark_complete(spark, folder)
 
     run_until_caught_up(commands, handle, checkpoint)
@@ -272,16 +289,15 @@ CHANGED_TABLES = ("customers", "trips", "contracts", "claims", "assessments", "p
 
 
 def latest_portfolio(spark: SparkSession, p: Portfolio, out: str) -> Portfolio:
-    """The stored portfolio with the changes of every completed batch laid
-    over it (a later batch wins for the same id)."""
+    """The stored portfolio with the changes of every completed batch of a
+    stream laid over it (a later batch wins for the same id)."""
     done = completed_batches(spark, out)
-    if not done:
-        return p
     changes = {}
     for name in CHANGED_TABLES:
-        schema = SCHEMAS[name]
-        paths = [f"{folder}/changes_{name}.parquet" for folder in done]
-        changes[name] = spark.read.schema(_plus(schema, "version", T.LongType())).parquet(*paths)
+        schema = _plus(SCHEMAS[name], "version", T.LongType())
+        paths = [f"{folder}/changes_{name}.parquet" for folder in done if exists(spark, folder, f"changes_{name}")]
+        if paths:
+            changes[name] = spark.read.schema(schema).parquet(*paths).filter(F.col(FIRST_COLUMN[name]).isNotNull())
     return overlay(p, changes)
 
 
