@@ -67,6 +67,15 @@ def test_nearest_neighbours_equal_brute_force(spark, monkeypatch):
     assert vector_search.nearest_neighbours(table.limit(0)).count() == 0
 
 
+def test_repeated_vectors_take_one_place(spark):
+    vectors = np.random.default_rng(2).standard_normal((60, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    other = spark.createDataFrame([(7, [1e9] * 8), (7, [float("nan")] * 8)], table.schema)  # the smaller vector of an id counts
+    once = sorted(map(tuple, vector_search.nearest_neighbours(table).collect()))
+    assert len(once) == 3 * 20
+    assert sorted(map(tuple, vector_search.nearest_neighbours(table.union(table).union(other)).collect())) == once
+
+
 def test_listed_and_mined_address_rules(spark):
     listed = {
         "http://x.example.net/en/1": ("x.example.net", "/en/1", "example.net/en/", "allow"),

@@ -100,13 +100,15 @@ def nearest_neighbours(table: DataFrame, query_every: int = 20, k: int = NEIGHBO
     precision on the original vectors; ties go to the smaller vec_id. Vectors
     that are null, all zero, or hold null or non-finite components take no
     part, nor do rows without an id. Vectors of different lengths are not
-    compared. Rows repeated under one vec_id count once.
+    compared. Rows repeated under one vec_id count once, with the smallest of
+    their vectors in the order of arrays.
     """
     valid = table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).filter(
         F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0)
-    ).withColumn("d", F.size("embedding"))
+    )
+    valid = cut_lineage(valid.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("d", F.size("embedding")))
     schema = "d int, block long, ids binary, vectors binary"
     vectors = _blocks(valid, BLOCK).mapInArrow(_pack, schema)
     queries = cut_lineage(_blocks(valid.filter(F.col("vec_id") % query_every == 0), QUERY_BLOCK).mapInArrow(_pack, schema))
@@ -125,7 +127,7 @@ def nearest_neighbours(table: DataFrame, query_every: int = 20, k: int = NEIGHBO
                 yield pa.RecordBatch.from_arrays([np.concatenate(x) for x in zip(*found)], ["query_id", "vec_id", "score"])
 
     met = vectors.join(queries, "d").select("d", "ids", "vectors", "query_ids", "queries")
-    best = met.mapInArrow(run, "query_id long, vec_id long, score double").distinct()
+    best = met.mapInArrow(run, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
