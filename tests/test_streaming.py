@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.oracle import rows_of_spark
-from travel_cover.model import COMMAND_SCHEMA, SCHEMAS
+from travel_cover.model import COMMAND_SCHEMA, SCHEMAS, Context
 from travel_cover.operators import lifecycle as L
 from travel_cover.operators import reports
 from travel_cover.operators.requests import usable_requests
@@ -137,3 +137,34 @@ def test_stream_claim_admission_out_of_order_split(spark, path):
     assert rows_of_spark(S.admitted_claims(spark, f"{work}/out").select(*claims.columns)) == rows_of_spark(claims)
     stored = S.latest_portfolio(spark, p, f"{work}/out").claims
     assert rows_of_spark(stored) == rows_of_spark(p.claims.unionByName(claims.drop("seq")))
+
+
+def test_stream_trip_closures_stores_what_an_older_update_changes(spark, path):
+    """A completion closes two contracts; a cancellation of one of their trips
+    with a smaller seq arrives later. The updates are made up for the test."""
+    p = load_portfolio(spark, path)
+    like = read_commands(spark, path).filter("kind = 'trip_status'").limit(1)
+    open_trips = p.trips.filter(F.col("trip_status").isin("upcoming", "ongoing"))
+    active = p.contracts.filter("contract_status = 'active'").join(open_trips, "trip_id", "left_semi")
+    one, two = active.orderBy("contract_id").limit(2).collect()
+    work = tempfile.mkdtemp(prefix="stream-run-")
+    source, out = f"{work}/source", f"{work}/out"
+    for batch in ([(10, one.trip_id, "completed"), (11, two.trip_id, "completed")], [(5, one.trip_id, "cancelled")]):
+        updates = spark.createDataFrame(batch, S.CHANGE_SCHEMA)
+        rows = like.drop("seq", "trip_id", "trip_status").crossJoin(updates).select(*COMMAND_SCHEMA.fieldNames())
+        rows.coalesce(1).write.mode("append").parquet(source)
+        S.stream_trip_closures(spark, p, spark.readStream.schema(COMMAND_SCHEMA).parquet(source), out, f"{work}/ck")
+    requests = usable_requests(spark.read.schema(COMMAND_SCHEMA).parquet(source), "trip_status")
+    want = L.audit_contract_status(L.apply_trip_status(p, requests).created, Context())
+    audit = S.closure_audit(spark, out)
+    assert rows_of_spark(audit.select(*want.columns)) == rows_of_spark(want)
+    top = L.highest_id(p, "audit_log")
+    assert {r.record_id: (r.log_id, r.seq, r.new_status) for r in audit.collect()} == {
+        one.contract_id: (top + 1, 5, "cancelled"), two.contract_id: (top + 2, 11, "expired")
+    }
+    now = S.latest_portfolio(spark, p, out)
+    changed = now.contracts.exceptAll(p.contracts).select("contract_id", "contract_status").collect()
+    assert {tuple(r) for r in changed} == {(one.contract_id, "cancelled"), (two.contract_id, "expired")}
+    changed = now.trips.exceptAll(p.trips).select("trip_id", "trip_status").collect()
+    assert {tuple(r) for r in changed} == {(one.trip_id, "completed"), (two.trip_id, "completed")}
+    assert now.audit_log.count() == p.audit_log.count() + 2

@@ -29,6 +29,7 @@ from travel_cover.operators import lifecycle as L
 from travel_cover.operators.reports import mean_whole
 from travel_cover.operators.requests import intake, normalize_requests
 from travel_cover.plans.lifecycle_run import overlay, run_lifecycle
+from travel_cover.session import cut_lineage
 from travel_cover.sources.tables import _fs, exists, is_complete, mark_complete, write_and_read, write_table
 
 BATCH_DIGITS = 12
@@ -228,42 +229,59 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("trip_id", T.LongType()),
     T.StructField("trip_status", T.StringType()),
 ])
-AUDIT_SCHEMA = SCHEMAS["audit_log"]
+
+
+def closure_audit(spark: SparkSession, out: str) -> DataFrame:
+    """The audit row of every contract closed so far, with the seq of the
+    closing update."""
+    log = read_batches(spark, out, "changes_audit_log", _numbered_changes("audit_log"))
+    return _latest(log, "record_id").drop("version")
 
 
 def stream_trip_closures(spark: SparkSession, p: Portfolio, commands: DataFrame, out: str, checkpoint: str,
                          ctx: Context = Context()) -> DataFrame:
-    """Applies trip-status updates as they arrive: each batch starts from
-    the statuses left by earlier batches, closes active contracts on a trip's
-    first move from open to closed, and writes the accepted updates and the
-    contract audit rows once. Returns one row per updated trip with its
-    stored and final trip and contract statuses."""
-
-    def current(p: Portfolio) -> Portfolio:
-        updates = read_batches(spark, out, "updates", CHANGE_SCHEMA)
-        final = updates.groupBy("trip_id").agg(F.max_by("trip_status", "seq").alias("_final"))
-        trips = p.trips.join(final, "trip_id", "left").withColumn(
-            "trip_status", F.coalesce("_final", "trip_status")).drop("_final")
-        audit = read_batches(spark, out, "audit", _plus(AUDIT_SCHEMA, "seq", T.LongType()))
-        closed = audit.select(F.col("record_id").alias("contract_id"), F.col("new_status").alias("_closed"))
-        contracts = p.contracts.join(closed, "contract_id", "left").withColumn(
-            "contract_status", F.coalesce("_closed", "contract_status")).drop("_closed")
-        return p.replace(trips=trips.select(*p.trips.columns), contracts=contracts.select(*p.contracts.columns))
+    """Applies trip-status updates as they arrive, closing active contracts on
+    a trip's first move from open to closed. Each batch applies all accepted
+    updates of the trips it names in seq order and writes these trips, their
+    closed contracts and the audit rows that are new. An older update arriving
+    late may change how a contract closed; its audit row is then written again
+    under the same log_id, and `closure_audit` reads the last one. Returns one
+    row per updated trip with its stored and final trip and contract statuses;
+    `latest_portfolio` gives the current tables."""
+    logged = L.highest_id(p, "audit_log")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = batch_folder(out, batch_id)
         if is_complete(spark, folder):
             return
+
+        def write_changes(name: str, rows: DataFrame, *more: str) -> None:
+            version = F.lit(batch_id).cast("long").alias("version")
+            write_table(rows.select(*SCHEMAS[name].fieldNames(), *more, version), folder, f"changes_{name}")
+
         seen = read_batches(spark, out, "seen", T.StructType([T.StructField("seq", T.LongType())]))
         rows = _new_usable(spark, batch, "trip_status", seen).filter(F.col("status") == "usable")
-        now = current(p)
-        outcome = L.apply_trip_status(now, rows)
-        trips = now.trips.select("trip_id", F.lit(True).alias("_trip_found"))
+        trips = L.named(p.trips, rows, "trip_id").select("trip_id", F.lit(True).alias("_trip_found"))
         decided = L.decide_trip_updates(rows.select("seq", "trip_id", "trip_status").join(trips, "trip_id", "left"))
         write_table(rows.select("seq"), folder, "seen")
-        write_table(decided.filter(F.col("reason").isNull()).select("seq", "trip_id", "trip_status"), folder, "updates")
-        audit = L.audit_contract_status(outcome.created, ctx).withColumn("log_id", F.lit(None).cast("long"))
-        write_table(audit.select(*AUDIT_SCHEMA.fieldNames(), "seq"), folder, "audit")
+        accepted = write_and_read(
+            decided.filter(F.col("reason").isNull()).select("seq", "trip_id", "trip_status"), folder, "updates"
+        )
+        earlier = L.named(read_batches(spark, out, "updates", CHANGE_SCHEMA), accepted, "trip_id")
+        outcome = L.apply_trip_status(p, accepted.unionByName(earlier))
+        statuses = outcome.result.select("trip_id", F.col("new_trip_status").alias("trip_status")).distinct()
+        write_changes("trips", p.trips.drop("trip_status").join(statuses, "trip_id"))
+        closed = cut_lineage(outcome.created)
+        statuses = closed.select("contract_id", F.col("new_status").alias("contract_status")).distinct()
+        write_changes("contracts", p.contracts.drop("contract_status").join(statuses, "contract_id"))
+
+        stored = closure_audit(spark, out)
+        after = stored.agg(F.max("log_id")).first()[0] or logged
+        before = stored.select("record_id", "log_id", F.struct("seq", "new_status").alias("_before"))
+        audit = L.audit_contract_status(closed, ctx).join(before, "record_id", "left")
+        replaced = audit.filter(F.col("_before") != F.struct("seq", "new_status"))
+        added = L.with_new_ids(audit.filter(F.col("log_id").isNull()).drop("log_id"), "log_id", after)
+        write_changes("audit_log", added.unionByName(replaced), "seq")
         mark_complete(spark, folder)
 
     run_until_caught_up(commands, handle, checkpoint)
