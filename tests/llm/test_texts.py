@@ -73,6 +73,17 @@ def test_near_duplicates_of_repeated_and_empty_tables(spark, texts):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = (" ".join(prose(s, 40)) for s in (1, 2, 3))
+    rows = [(5, one), (5, one), (3, two), (4, two), (4, three), (2, one + " more"), (7, ""), (7, ""), (None, one), (None, one)]
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in rows], SCHEMA).repartition(3)
+    got = near_duplicates.drop_near_duplicates(docs)
+    assert got.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter(
+        [(2, one + " more"), (3, two), (4, three), (7, ""), (7, ""), (None, one), (None, one)]
+    )
+
+
 def test_byte_bpe_round_trip(spark, texts, monkeypatch):
     monkeypatch.setattr(byte_bpe, "PIECE_CHARS", 50)
     ranks = path("byte_bpe_multi_50k.tiktoken")

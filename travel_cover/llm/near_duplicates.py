@@ -415,7 +415,17 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """`docs` with one document of each near-duplicate group, that with the
-    smallest doc_id; documents without words or without an id all stay."""
-    dropped = near_duplicate_groups(docs).filter("component_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """`docs` with one row of each near-duplicate group, one with the smallest
+    doc_id; documents without words or without an id all stay.
+
+    Rows are judged one by one: of copies under one doc_id a single row stays,
+    and different texts under one doc_id do not share their fate.
+    """
+    # Written once, so that every later read finds the same number on a row.
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    named = rows.filter("doc_id IS NOT NULL")
+    groups = near_duplicate_groups(named.select(F.col("_row").alias("doc_id"), "text"))
+    first = groups.select(F.col("doc_id").alias("_row"), "component_id").join(
+        named.select("_row", F.col("doc_id").cast("long")), "_row"
+    ).groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    return named.join(first, "_row", "left_semi").unionByName(rows.filter("doc_id IS NULL")).drop("_row")
