@@ -13,7 +13,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from travel_cover.llm import byte_bpe, near_duplicates, packing, quality_rules, sharding, toxicity
+from pyspark.sql import functions as F
+
+from travel_cover.llm import byte_bpe, minhash, near_duplicates, packing, quality_rules, set_links, sharding, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, n_words string"  # the last clashes with a result column
@@ -61,8 +63,8 @@ def brute_groups(texts, percent=75):
 @pytest.mark.parametrize("frequent", [32, 2])
 def test_near_duplicate_groups(spark, texts, monkeypatch, frequent):
     monkeypatch.setattr(near_duplicates, "FREQUENT", frequent)  # 2: most shingles are indexed in pairs
-    monkeypatch.setattr(near_duplicates, "PIVOTS", 1)
-    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 300)
+    monkeypatch.setattr(set_links, "PIVOTS", 1)
+    monkeypatch.setattr(set_links, "BLOCK_SHINGLES", 300)
     got = near_duplicates.near_duplicate_groups(table(spark, texts)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_groups(texts)
 
@@ -212,3 +214,29 @@ def test_shards_keep_their_limit(spark):
         parents[s[:-1]] += n
     assert all(parents[s[:-1]] > 3000 or len(s) == 0 or any(t != s and t.startswith(s[:-1]) and len(t) > len(s) for t in names) for s in names)
     assert sharding.assign_shards(docs.limit(0)).count() == 0
+
+
+def test_near_duplicates_of_half_similar_and_tiny_texts(spark):
+    words = prose(4, 400)
+    pieces = [words[i : i + 30] for i in range(0, 300, 10)]  # neighbours share two thirds of their words
+    tiny = ["a b c d e", "a b c d e f", "a b c d e f g", "b c d e f", "x y", "x y z"]
+    texts = [" ".join(p) for p in pieces] + tiny
+    got = near_duplicates.near_duplicate_groups(table(spark, texts), similar_percent=50).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_groups(texts, 50)
+
+
+def test_min_max_duplicates(spark, texts, monkeypatch):
+    monkeypatch.setattr(set_links, "PIVOTS", 1)
+    monkeypatch.setattr(set_links, "BLOCK_SHINGLES", 300)
+    monkeypatch.setattr(minhash, "PIECE", 50)
+    long = prose(11, 300)
+    steps = [long[: 300 - i] for i in range(0, 120, 6)]  # a chain of texts, each similar to the next ones only
+    texts = [*texts, *(" ".join(s) for s in steps)]
+    docs = table(spark, texts)
+    got = minhash.min_max_duplicates(docs.unionByName(docs.limit(2).withColumn("doc_id", F.lit(None).cast("long"))))
+    got = [tuple(r) for r in got.collect()]
+    want = brute_groups(texts, 85)
+    assert {r[0]: r[1:3] for r in got if r[0] is not None} == want
+    assert all(kept == (doc_id is None or doc_id == component) for doc_id, _, component, kept in got)
+    assert len(got) == len(texts) + 2
+    assert minhash.min_max_duplicates(docs.limit(0)).count() == 0

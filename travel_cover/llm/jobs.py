@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travel_cover.llm import (
-    byte_bpe, near_duplicates, packing, quality_rules, sharding, token_totals, toxicity, url_rules, vector_search,
+    byte_bpe, minhash, near_duplicates, packing, quality_rules, sharding, token_totals, toxicity, url_rules, vector_search,
     web_archive,
 )
 from travel_cover.session import intermediate_folder
@@ -85,6 +85,11 @@ def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
 
 
+def copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents stay when near copies go, by min-max hashing."""
+    return minhash.min_max_duplicates(table(spark, folder, "documents"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every web page written to an archive package and read back."""
     return web_archive.archive_round_trip(table(spark, folder, "pages"))

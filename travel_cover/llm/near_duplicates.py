@@ -5,22 +5,17 @@ Two texts that share enough shingles must share some of their first ones under
 any common order, so only a prefix of each set is indexed:
 
 1. Equal sets are one set from here on, whatever the number of copies.
-2. Shingles frequent among prefixes (boilerplate, quoted passages, large groups
-   of copies) move to the end of the order, so that prefixes fill with rare
-   ones, which are indexed alone.
-3. A prefix that still reaches frequent shingles is extended, and these are
+2. Most texts share at most a passage with others. A prefix extended by half
+   must share a number of its shingles, not just one; sets that fail this have
+   no similar partner and leave here.
+3. Shingles still frequent among prefixes (boilerplate, quoted passages, large
+   groups of copies) move to the end of the order, so that prefixes fill with
+   rare ones, which are indexed alone.
+4. A prefix that still reaches frequent shingles is extended, and these are
    indexed in pairs: with m classes of frequent shingles and m + 1 shared ones,
    two of one class are shared.
-4. Candidates are first compared by parity sketches, a few bits a shingle.
-   Sketches never differ in more bits than the sets differ in shingles, so no
-   similar pair is lost, and few whole sets need to be moved.
-5. Every index entry first compares its members with a few of them only, the
-   pivots, and each set is verified against the closest of these. Groups of
-   copies fall into one component this way.
-6. What remains are entries whose members lie in different components. Their
-   sets are put in blocks of bounded size and compared block against block, by
-   sketches and then, where these leave a doubt, as a whole.
-7. Links are followed to components.
+5. Sets that meet in the index are verified and their links followed to
+   components, see `set_links`.
 """
 
 from __future__ import annotations
@@ -30,11 +25,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from travel_cover.functions.components import connected_components
-from travel_cover.llm.shingles import differing_bits, mix, parity_sketch, shingle_sets
+from travel_cover.llm.set_links import describe_sets, groups_of_documents, linked_sets, sets_of, shared_tokens
+from travel_cover.llm.shingles import mix, set_key, shingle_sets, smallest_alike
 from travel_cover.session import cut_lineage, drop_intermediate, write_intermediate
 
 SHINGLE_WORDS = 5
@@ -44,70 +39,79 @@ FREQUENT = 4
 #: Frequent shingles sent to every task: fewer than 2^20 in each count, since
 #: the threshold rises to this fraction of all prefix entries (8 MB).
 FREQUENT_BITS = 20
-#: Members of an index entry that all others are first compared with.
-PIVOTS = 8
-#: Shingles in a block of sets that are compared together.
-BLOCK_SHINGLES = 1 << 14
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _key(shingles: np.ndarray) -> int:
-    """A fingerprint of a whole set; among a billion different sets, 0.03
-    pairs are expected to share one."""
-    return int(mix(np.array([shingles.sum() + np.uint64(len(shingles))])).view(np.int64)[0])
+def _missing(n: int, percent: int) -> int:
+    """How many of n shingles a similar set may lack."""
+    return n - -(-percent * n // 100)
 
 
-def _pairs_of_frequent(late: np.ndarray, n: int, spare: int) -> list[np.ndarray]:
+def _extra(n: int, percent: int) -> int:
+    """Shingles that a set of n indexes beyond its prefix to rule out partners."""
+    return _missing(n, percent) // 2 + 1
+
+
+def _pairs_of_frequent(late: np.ndarray, n: int, spare: int, percent: int) -> list[np.ndarray]:
     """Index entries for the frequent shingles `late` of a set of n, of which
     `spare` may be missing in a similar set.
 
-    Sizes fall into bands a third apart. Similar sets lie in the same band or
-    in neighbouring ones, so each set is entered for its own and the next; the
-    band fixes the number of classes, less than the shingles they share.
+    Sizes fall into bands as wide as similar sets may differ, so these lie in
+    the same band or in neighbouring ones and each set is entered for its own
+    and the next. The band fixes the number of classes, less than the shingles
+    that similar sets share. Sets so small that they may share a single shingle
+    enter each one as well.
     """
-    out = []
-    own = int(math.log(n) / math.log(4 / 3))
+    out = [late[: spare + 1]] if n * percent <= 100 else []
+    step = 100 / percent
+    own = int(math.log(n) / math.log(step) + 1e-9) if percent < 100 else 0
     for band in (own, own + 1):
-        classes = max(1, int(0.3 * (4 / 3) ** (band - 1)))
+        classes = max(1, int(0.3 * step ** (band - 1)))
         used = late[: spare + classes + 1]
         kind = mix(used + np.uint64(band)) % np.uint64(classes)
         order = np.lexsort((used, kind))
         used, kind = used[order], kind[order]
-        for step in range(1, len(used)):
-            same = kind[step:] == kind[:-step]
+        for apart in range(1, len(used)):
+            same = kind[apart:] == kind[:-apart]
             if not same.any():
                 break
-            out.append(mix(used[:-step][same] * np.uint64(3) + mix(used[step:][same] + np.uint64(band))))
+            out.append(mix(used[:-apart][same] * np.uint64(3) + mix(used[apart:][same] + np.uint64(band))))
     return out
 
 
-def _describe(size: int) -> Callable[[Batches], Batches]:
+def _extended_prefixes(size: int, percent: int) -> Callable[[Batches], Batches]:
+    """(token, set_key) of every set's extended prefix; a task names equal sets once."""
+
     def run(batches: Batches) -> Batches:
+        done: set[int] = set()
         for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), size))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"),
-                "set_key": pa.array([_key(s) if len(s) else None for s in sets], pa.int64()),
-                "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-            })
+            tokens, keys = [], []
+            for s in shingle_sets(batch.column("text"), size):
+                if len(s) < smallest_alike(percent) or (key := set_key(s)) in done:
+                    continue
+                done.add(key)
+                tokens.append(s[: _missing(len(s), percent) + _extra(len(s), percent)])
+                keys.append(key)
+            if keys:
+                yield pa.RecordBatch.from_pydict({
+                    "token": np.concatenate(tokens).view(np.int64),
+                    "set_key": np.repeat(np.array(keys, np.int64), [len(t) for t in tokens]),
+                })
 
     return run
 
 
-def _prefixes(size: int, percent: int, frequent: np.ndarray | None) -> Callable[[Batches], Batches]:
-    """Index entries (token, set_key, n) of every set; a task names the
-    entries of equal sets once. Without `frequent`, all shingles are rare."""
+def _entries(percent: int, frequent: np.ndarray | None) -> Callable[[Batches], Batches]:
+    """Index entries (token, set_key, n) of every set. Without `frequent`, all
+    shingles are rare."""
 
     def run(batches: Batches) -> Batches:
-        done: set[int] = set()
         for batch in batches:
-            tokens, keys, sizes, lengths = [], [], [], []
-            for s in shingle_sets(batch.column("text"), size):
-                if len(s) < 3 or (key := _key(s)) in done:  # smaller sets link with equal ones only
-                    continue
-                done.add(key)
-                prefix = len(s) + 1 - -(-percent * len(s) // 100)
+            tokens, sizes, lengths = [], [], []
+            for value in batch.column("shingles"):
+                s = np.asarray(value.values).view(np.uint64)
+                prefix = _missing(len(s), percent) + 1
                 rare = late = s
                 if frequent is not None:
                     half = (s >> np.uint64(32)).astype(np.uint32)
@@ -115,247 +119,41 @@ def _prefixes(size: int, percent: int, frequent: np.ndarray | None) -> Callable[
                     rare, late = s[~is_late], s[is_late]
                 entries = [rare[:prefix]]
                 if len(rare) < prefix:
-                    entries += _pairs_of_frequent(late, len(s), prefix - 1 - len(rare))
+                    entries += _pairs_of_frequent(late, len(s), prefix - 1 - len(rare), percent)
                 tokens += entries
-                keys.append(key)
                 sizes.append(len(s))
                 lengths.append(sum(map(len, entries)))
-            if keys:
+            if sizes:
                 yield pa.RecordBatch.from_pydict({
                     "token": np.concatenate(tokens).view(np.int64),
-                    "set_key": np.repeat(np.array(keys, np.int64), lengths),
+                    "set_key": np.repeat(batch.column("set_key").to_numpy(), lengths),
                     "n": np.repeat(np.array(sizes, np.int64), lengths),
                 })
 
     return run
 
 
-def _whole_sets(size: int) -> Callable[[Batches], Batches]:
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), size))
-            for low in range(0, len(sets), 500):
-                part = sets[low : low + 500]
-                yield pa.RecordBatch.from_pydict({
-                    "set_key": pa.array([_key(s) for s in part], pa.int64()),
-                    "shingles": pa.array([s.view(np.int64) for s in part], pa.list_(pa.int64())),
-                })
-
-    return run
-
-
-def _sketches(size: int) -> Callable[[Batches], Batches]:
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), size))
-            yield pa.RecordBatch.from_pydict({
-                "set_key": pa.array([_key(s) for s in sets], pa.int64()),
-                "sketch": pa.array([parity_sketch(s).tobytes() for s in sets], pa.binary()),
-            })
-
-    return run
-
-
-def _near_pivots(percent: int) -> Callable[[Batches], Batches]:
-    """Of pairs with sizes n, m and sketches x, y those that may be similar,
-    with the number of bits in which they differ."""
-
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            n, m = batch.column("n").to_numpy(), batch.column("m").to_numpy()
-            apart = np.array([
-                differing_bits(*(np.frombuffer(sketch.as_py(), np.uint64)[None, :] for sketch in pair))[0, 0]
-                for pair in zip(batch.column("x"), batch.column("y"))
-            ], np.int64)
-            keep = pa.array(apart * (100 + percent) <= (n + m) * (100 - percent))
-            yield pa.RecordBatch.from_pydict({
-                "a": batch.column("a"), "b": batch.column("b"), "apart": pa.array(apart),
-            }).filter(keep)
-
-    return run
-
-
-def _candidates(
-    left: list[np.ndarray], n: np.ndarray, right: list[np.ndarray], m: np.ndarray, percent: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions (i, j) of sketches in `left` and `right`, of sets with sizes n
-    and m, that may belong to similar sets."""
-    widths, others = np.array([len(x) for x in left]), np.array([len(y) for y in right])
-    for other in np.unique(others):
-        js = np.flatnonzero(others == other)
-        y = np.stack([right[j] for j in js])
-        for width in np.unique(widths[(widths <= 2 * other) & (2 * widths >= other)]):
-            rows = np.flatnonzero(widths == width)
-            step = max(1, (1 << 18) // y.size)
-            for low in range(0, len(rows), step):
-                part = rows[low : low + step]
-                apart = differing_bits(np.stack([left[i] for i in part]), y)
-                a, b = n[part][:, None], m[js][None, :]
-                i, j = np.nonzero(
-                    (apart * (100 + percent) <= (a + b) * (100 - percent))
-                    & (np.minimum(a, b) * 100 >= np.maximum(a, b) * percent)
-                )
-                yield part[i], js[j]
-
-
-def _doubtful(percent: int) -> Callable[[Batches], Batches]:
-    """For pairs of blocks the sets in them that may be similar to a set of
-    another component in the other block; none: the pair is left out."""
-
-    def fields(sets: pa.StructArray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-        sketches = [np.frombuffer(x, np.uint64) for x in sets.field("sketch").to_pylist()]
-        return sketches, *(sets.field(name).to_numpy() for name in ("n", "component", "set_key"))
-
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            for pair in range(len(batch)):
-                x, n, c, keys = fields(batch.column("sets")[pair].values)
-                y, m, d, keys_2 = fields(batch.column("sets_2")[pair].values)
-                found = [np.empty(0, np.int64)]
-                for i, j in _candidates(x, n, y, m, percent):
-                    apart = c[i] != d[j]
-                    found += [np.unique(keys[i[apart]]), np.unique(keys_2[j[apart]])]
-                doubtful = np.unique(np.concatenate(found))
-                if len(doubtful):
-                    yield pa.RecordBatch.from_pydict({
-                        "block": batch.column("block").slice(pair, 1),
-                        "block_2": batch.column("block_2").slice(pair, 1),
-                        "keys": pa.array([doubtful], pa.list_(pa.int64())),
-                    })
-
-    return run
-
-
-def _links_of_blocks(percent: int) -> Callable[[Batches], Batches]:
-    """Links between components that similar sets of two blocks connect; sets
-    whose components are already connected are not compared again."""
-
-    def fields(sets: pa.StructArray) -> tuple[list[np.ndarray], np.ndarray, list[int]]:
-        shingles = [np.asarray(s.values).view(np.uint64) for s in sets.field("shingles")]
-        return shingles, np.array([len(s) for s in shingles]), sets.field("component").to_pylist()
-
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            for pair in range(len(batch)):
-                x, n, c = fields(batch.column("sets")[pair].values)
-                y, m, d = fields(batch.column("sets_2")[pair].values)
-                parent = {component: component for component in (*c, *d)}
-
-                def top(component: int) -> int:
-                    while parent[component] != component:
-                        parent[component] = component = parent[parent[component]]
-                    return component
-
-                links = []
-                for rows, columns in _candidates(
-                    [parity_sketch(s) for s in x], n, [parity_sketch(s) for s in y], m, percent
-                ):
-                    for i, j in zip(rows.tolist(), columns.tolist()):
-                        a, b = top(c[i]), top(d[j])
-                        if a != b:
-                            shared = len(np.intersect1d(x[i], y[j], assume_unique=True))
-                            if shared * (100 + percent) >= (n[i] + m[j]) * percent:
-                                parent[a] = b
-                                links.append((c[i], d[j]))
-                if links:
-                    a, b = zip(*links)
-                    yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return run
-
-
-def _frequent_shingles(texts: DataFrame, entries: int, size: int, percent: int) -> np.ndarray:
+def _frequent_shingles(sets: DataFrame, percent: int) -> np.ndarray:
     """The upper halves of shingles held by many prefixes, counted over all
-    texts. Shingles that share an upper half are late in the order together."""
+    sets. Shingles that share an upper half are late in the order together."""
+    entries = sets.agg(F.sum(F.ceil(F.size("shingles") * (100 - percent) / 100) + 1)).first()[0] or 0
     least = max(FREQUENT, entries >> FREQUENT_BITS)
     rows = (
-        texts.mapInArrow(_prefixes(size, percent, None), "token long, set_key long, n long")
+        sets.mapInArrow(_entries(percent, None), "token long, set_key long, n long")
         .groupBy(F.shiftright("token", 32).cast("int").alias("half")).count()
         .filter(F.col("count") > least).select("half").toArrow()
     )
     return np.sort(np.append(rows["half"].to_numpy().view(np.uint32), np.uint32(0)))
 
 
-def _similar(x: Column, y: Column, percent: int) -> Column:
-    """Whether two shingle arrays are similar enough; sizes are compared
-    first."""
-    shared = F.size(F.array_intersect(x, y))
-    return F.when(
-        F.least(F.size(x), F.size(y)) * 100 >= F.greatest(F.size(x), F.size(y)) * percent,
-        shared * (100 + percent) >= (F.size(x) + F.size(y)) * percent,
-    ).otherwise(False)
-
-
-def _sets_of(texts: DataFrame, described: DataFrame, keys: DataFrame, run: Callable, schema: str) -> DataFrame:
-    """What `run` makes of one text for each of the sets `keys`."""
-    holders = described.filter("doc_id IS NOT NULL").join(keys, "set_key", "left_semi")
-    holders = holders.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    return texts.join(holders, "doc_id", "left_semi").mapInArrow(run, schema).dropDuplicates(["set_key"])
-
-
-def _with_pivots(index: DataFrame, pivots: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Each set `a` with the closest pivot `b` of its index entries, if one
-    may be similar."""
-    pairs = index.join(pivots, "token").select(
-        F.col("set_key").alias("a"), "n", F.explode("pivots").alias("pivot")
-    ).select("a", "n", F.col("pivot.set_key").alias("b"), F.col("pivot.n").alias("m")).filter(
-        (F.col("a") != F.col("b")) & (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
-    ).distinct()
-    left = sketches.select(F.col("set_key").alias("a"), F.col("sketch").alias("x"))
-    right = sketches.select(F.col("set_key").alias("b"), F.col("sketch").alias("y"))
-    near = pairs.join(left, "a").join(right, "b").select("a", "b", "n", "m", "x", "y")
-    near = near.mapInArrow(_near_pivots(percent), "a long, b long, apart long")
-    return near.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    ).distinct()
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").filter(_similar(F.col("x"), F.col("y"), percent)).select("a", "b")
-
-
-def _pairs_of_blocks(pairs: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
-    blocks = members.groupBy("block").agg(F.collect_list(F.struct(*columns)).alias("sets"))
-    return pairs.join(blocks, "block").join(
-        blocks.select(F.col("block").alias("block_2"), F.col("sets").alias("sets_2")), "block_2"
-    ).select("block", "block_2", "sets", "sets_2")
-
-
-def _between_components(
-    index: DataFrame, pivots: DataFrame, near: DataFrame, sketches: DataFrame,
-    whole_sets: Callable[[DataFrame], DataFrame], percent: int,
-) -> DataFrame:
-    """Links (a, b) between sets that share an index entry but lie in
-    different components of `near`."""
-    placed = index.join(near, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    mixed = placed.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d")).filter("c != d")
-    entries = cut_lineage(placed.join(mixed.select("token"), "token").join(
-        pivots.select("token", F.col("pivots")[0]["set_key"].alias("pivot")), "token"
-    ))
-    # Sets that are much alike mostly share their foremost pivot, and so a block.
-    members = entries.groupBy("set_key", "component").agg(
-        F.min_by("pivot", F.xxhash64("pivot", F.lit(0))).alias("pivot"), F.first("n").alias("n")
-    )
-    volume = members.groupBy("pivot").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
-    members = cut_lineage(members.join(volume, "pivot").select(
-        "set_key", "component", "n", F.xxhash64("pivot", F.pmod(F.xxhash64("set_key"), "parts")).alias("block")
-    ))
-    meeting = entries.select("token", "set_key", "component").join(members.select("set_key", "block"), "set_key")
-    meeting = meeting.groupBy("token", "block").agg(F.min("component").alias("c"), F.max("component").alias("d"))
-    other = meeting.select("token", F.col("block").alias("block_2"), F.col("c").alias("c_2"), F.col("d").alias("d_2"))
-    pairs = meeting.join(other, "token").filter(
-        "block <= block_2 AND NOT (c = d AND c_2 = d_2 AND c = c_2)"
-    ).select("block", "block_2").distinct()
-
-    compared = _pairs_of_blocks(pairs, members.join(sketches, "set_key"), "set_key", "component", "n", "sketch")
-    doubtful = cut_lineage(compared.mapInArrow(_doubtful(percent), "block long, block_2 long, keys array<long>"))
-    sets = cut_lineage(whole_sets(doubtful.select(F.explode("keys").alias("set_key")).distinct()))
-    compared = _pairs_of_blocks(
-        doubtful.select("block", "block_2"), members.join(sets, "set_key"), "component", "shingles"
-    )
-    return compared.mapInArrow(_links_of_blocks(percent), "a long, b long")
+def _with_possible_partner(texts: DataFrame, described: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The keys of sets whose extended prefix shares enough shingles with
+    others. A smaller partner has a shorter extension, which sets the number."""
+    shared = shared_tokens(texts.mapInArrow(_extended_prefixes(shingle_words, percent), "token long, set_key long"))
+    smaller = F.ceil(F.col("n") * percent / 100)
+    least = F.floor((smaller - F.ceil(smaller * percent / 100)) / 2) + 1
+    sizes = described.groupBy("set_key").agg(F.first("n_shingles").alias("n"))
+    return shared.groupBy("set_key").count().join(sizes, "set_key").filter(F.col("count") >= least).select("set_key")
 
 
 def near_duplicate_groups(
@@ -364,54 +162,26 @@ def near_duplicate_groups(
     """(doc_id, n_shingles, component_id) for every row of `docs`.
 
     `component_id` is the smallest doc_id reachable through pairs of documents
-    whose shingle sets have a Jaccard similarity of at least `similar_percent`.
-    A document without words (null, empty or blank text) has no shingles and
-    is alone; rows without a doc_id have no component. Repeated rows are
-    answered once each. Other columns are ignored.
+    whose shingle sets have a Jaccard similarity of at least `similar_percent`
+    (50 to 100). A document without words (null, empty or blank text) has no
+    shingles and is alone; rows without a doc_id have no component. Repeated
+    rows are answered once each. Other columns are ignored.
     """
-    percent = similar_percent
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    described = cut_lineage(texts.mapInArrow(_describe(shingle_words), "doc_id long, set_key long, n_shingles long"))
-    texts = texts.filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    entries = described.agg(F.sum(F.ceil(F.col("n_shingles") * (100 - percent) / 100) + 1)).first()[0] or 0
-    frequent = _frequent_shingles(texts, entries, shingle_words, percent)
-
-    # Only shingles that different sets share lead anywhere.
-    same = Window.partitionBy("token")
-    index, index_folder = write_intermediate(
-        texts.mapInArrow(_prefixes(shingle_words, percent, frequent), "token long, set_key long, n long")
-        .withColumns({"low": F.min("set_key").over(same), "high": F.max("set_key").over(same)})
-        .filter("low != high").drop("low", "high").distinct()
+    if not 50 <= similar_percent <= 100:
+        raise ValueError("similar_percent must lie between 50 and 100")
+    described = cut_lineage(describe_sets(docs, shingle_words))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter(
+        "doc_id IS NOT NULL AND text IS NOT NULL"
     )
-    sketches, sketch_folder = write_intermediate(_sets_of(
-        texts, described, index.select("set_key").distinct(), _sketches(shingle_words), "set_key long, sketch binary"
-    ))
-
-    def whole_sets(keys: DataFrame) -> DataFrame:
-        return _sets_of(texts, described, keys, _whole_sets(shingle_words), "set_key long, shingles array<long>")
-
-    # The smallest under a few shuffled orders: entries of one group of copies
-    # mostly choose the same members.
-    member = F.struct("set_key", "n")
-    pivots = cut_lineage(index.groupBy("token").agg(F.array_distinct(
-        F.array(*[F.min_by(member, F.xxhash64("set_key", F.lit(i))) for i in range(PIVOTS)])
-    ).alias("pivots")))
-    pairs = cut_lineage(_with_pivots(index, pivots, sketches, percent))
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    sets, set_folder = write_intermediate(whole_sets(paired))
-    links = cut_lineage(_verified(pairs, sets, percent))
-    drop_intermediate(set_folder)
-    near = connected_components(links).withColumnRenamed("node", "set_key")
-    more = _between_components(index, pivots, near, sketches, whole_sets, percent)
-    groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_key")
-    drop_intermediate(index_folder, sketch_folder)
-
-    placed_docs = described.join(groups, "set_key", "left").withColumn("group", F.coalesce("component", "set_key"))
-    smallest = placed_docs.filter("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("first_id"))
-    return placed_docs.join(smallest, "group", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")).alias("component_id"),
+    keys, key_folder = write_intermediate(_with_possible_partner(texts, described, shingle_words, similar_percent))
+    sets, set_folder = write_intermediate(sets_of(texts, described, keys, shingle_words))
+    frequent = _frequent_shingles(sets, similar_percent)
+    index, index_folder = write_intermediate(
+        shared_tokens(sets.mapInArrow(_entries(similar_percent, frequent), "token long, set_key long, n long")).distinct()
     )
+    components = linked_sets(index, sets, similar_percent)
+    drop_intermediate(key_folder, set_folder, index_folder)
+    return groups_of_documents(described, components)
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -421,11 +191,14 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Rows are judged one by one: of copies under one doc_id a single row stays,
     and different texts under one doc_id do not share their fate.
     """
+    number = "row"
+    while number in (c.lower() for c in docs.columns):
+        number += "_"
     # Written once, so that every later read finds the same number on a row.
-    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    rows = cut_lineage(docs.withColumn(number, F.monotonically_increasing_id()))
     named = rows.filter("doc_id IS NOT NULL")
-    groups = near_duplicate_groups(named.select(F.col("_row").alias("doc_id"), "text"))
-    first = groups.select(F.col("doc_id").alias("_row"), "component_id").join(
-        named.select("_row", F.col("doc_id").cast("long")), "_row"
-    ).groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
-    return named.join(first, "_row", "left_semi").unionByName(rows.filter("doc_id IS NULL")).drop("_row")
+    groups = near_duplicate_groups(named.select(F.col(number).alias("doc_id"), "text"))
+    first = groups.select(F.col("doc_id").alias(number), "component_id").join(
+        named.select(number, F.col("doc_id").cast("long")), number
+    ).groupBy("component_id").agg(F.min(F.struct("doc_id", number)).alias("first")).select(f"first.{number}")
+    return named.join(first, number, "left_semi").unionByName(rows.filter("doc_id IS NULL")).drop(number)

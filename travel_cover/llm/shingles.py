@@ -115,6 +115,17 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     return (shingles(words, size) for words in word_hashes(texts))
 
 
+def set_key(shingles: np.ndarray) -> int:
+    """A fingerprint of a whole set; among a billion different sets, 0.03
+    pairs are expected to share one."""
+    return int(mix(np.array([shingles.sum() + np.uint64(len(shingles))])).view(np.int64)[0])
+
+
+def smallest_alike(percent: int) -> int:
+    """The size from which two different sets can be similar."""
+    return -(-percent // (100 - percent)) if percent < 100 else 1 << 62
+
+
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     """One bit for each of two to four times as many classes as there are
     shingles: whether the class holds an odd number of them."""
