@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travel_cover.llm import (
-    byte_bpe, minhash, near_duplicates, packing, quality_rules, sharding, token_totals, toxicity, url_rules, vector_search,
-    web_archive,
+    byte_bpe, minhash, near_duplicates, packing, quality_rules, sharding, source_divergence, token_totals, toxicity,
+    url_rules, vector_search, web_archive,
 )
 from travel_cover.session import intermediate_folder
 
@@ -108,3 +108,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document."""
     return sharding.assign_shards(table(spark, folder, "documents"))
+
+
+def divergence_of_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary lies from the others of its language."""
+    return source_divergence.source_divergence(table(spark, folder, "documents"))
