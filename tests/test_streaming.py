@@ -18,15 +18,18 @@ from travel_cover.operators.requests import usable_requests
 from travel_cover.plans.lifecycle_run import run_lifecycle
 from travel_cover.sources.tables import load_portfolio, read_commands, read_table
 from travel_cover.streaming import jobs as S
+from travel_cover.streaming import lifecycle_stream
+from travel_cover.streaming.batches import last_batch
 
 PARTS = 4
 
 
 def _split(df, folder, name, order):
     """Writes `df` as PARTS files in `order`, each part a separate file."""
-    ranked = df.withColumn("_part", F.ntile(PARTS).over(Window.orderBy(order)))
+    ranked = df.withColumn("_order", F.expr(order)).withColumn("_part", F.ntile(PARTS).over(Window.orderBy("_order"))).persist()
     for i in range(1, PARTS + 1):
-        ranked.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{folder}/{name}-{i}")
+        ranked.filter(F.col("_part") == i).drop("_part", "_order").coalesce(1).write.parquet(f"{folder}/{name}-{i}")
+    ranked.unpersist()
 
 
 def _staged(spark, path, name, schema, order):
@@ -90,31 +93,27 @@ def test_stream_trip_closures_equals_batch(spark, path):
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
 
 
-def test_stream_lifecycle_equals_batch(spark, path):
+@pytest.mark.parametrize("order, most", [("seq", 1), ("rand(7)", 8), ("-seq", 2)])
+def test_stream_lifecycle_equals_batch(spark, path, monkeypatch, order, most):
+    """Requests in order, shuffled (copies of one in several batches) and newest first."""
+    monkeypatch.setattr(lifecycle_stream, "MOST_STRETCHES", most)
     p = load_portfolio(spark, path)
-    stage = _staged(spark, path, "commands", COMMAND_SCHEMA, "seq")
-    got = _stream_in_two_runs(spark, stage, "commands", COMMAND_SCHEMA,
-                              lambda src, out, ck: S.stream_lifecycle(spark, p, src, out, ck))
-    want = run_lifecycle(p, read_commands(spark, path)).outcomes
-    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
-
-
-def test_stream_lifecycle_tables_equal_batch(spark, path):
-    p = load_portfolio(spark, path)
-    stage = _staged(spark, path, "commands", COMMAND_SCHEMA, "seq")
+    stage = _staged(spark, path, "commands", COMMAND_SCHEMA, order)
     work = {}
 
     def start(src, out, ck):
         work["out"] = out
-        return S.stream_lifecycle(spark, p, src, out, ck)
-
-    _stream_in_two_runs(spark, stage, "commands", COMMAND_SCHEMA, start)
-    streamed = S.latest_portfolio(spark, p, work["out"])
-    batch = run_lifecycle(p, read_commands(spark, path)).portfolio
-    for name in ("customers", "trips", "contracts", "claims", "assessments", "payouts"):
-        assert rows_of_spark(streamed.table(name)) == rows_of_spark(batch.table(name)), name
-    log = ["table_name", "action", "record_id", "old_status", "new_status", "note"]
-    assert rows_of_spark(streamed.audit_log.select(*log)) == rows_of_spark(batch.audit_log.select(*log))
+        return lifecycle_stream.stream_lifecycle(spark, p, src, out, ck)
+
+    got = _stream_in_two_runs(spark, stage, "commands", COMMAND_SCHEMA, start)
+    want = run_lifecycle(p, read_commands(spark, path))
+    assert rows_of_spark(got.select(*want.outcomes.columns)) == rows_of_spark(want.outcomes)
+    streamed = lifecycle_stream.current_portfolio(spark, p, work["out"])
+    for name in lifecycle_stream.CHANGED_TABLES:
+        assert rows_of_spark(streamed.table(name)) == rows_of_spark(want.portfolio.table(name)), name
+    last = last_batch(spark, work["out"])
+    assert last == PARTS - 1
+    assert len(lifecycle_stream.stretches_after(spark, work["out"], last)) <= most
 
 
 def test_stream_claim_admission_out_of_order_split(spark, path):

@@ -15,6 +15,8 @@ from travel_cover.plans import lifecycle_run, maintenance, request_jobs
 from travel_cover.plans.maintenance import output_folder
 from travel_cover.sources.tables import load_portfolio, read_commands
 from travel_cover.streaming import jobs as streams
+from travel_cover.streaming import lifecycle_stream
+from travel_cover.streaming.batches import read_stream
 
 DEFAULT_CONTEXT = Context()
 
@@ -491,29 +493,29 @@ def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
 def stream_monthly_payouts(spark: SparkSession, path: str) -> DataFrame:
     """The monthly payout summary kept current from the payout feed."""
     out, checkpoint = _stream_folders(spark, "stream_monthly_payouts")
-    payouts = streams.read_stream(spark, path, "payouts", SCHEMAS["payouts"])
+    payouts = read_stream(spark, path, "payouts", SCHEMAS["payouts"])
     return streams.stream_monthly_payouts(spark, payouts, out, checkpoint)
 
 
 def stream_claim_admission(spark: SparkSession, path: str) -> DataFrame:
     """Claim admission applied to the request stream."""
     out, checkpoint = _stream_folders(spark, "stream_claim_admission")
-    commands = streams.read_stream(spark, path, "commands", COMMAND_SCHEMA)
+    commands = read_stream(spark, path, "commands", COMMAND_SCHEMA)
     return streams.stream_claim_admission(spark, load_portfolio(spark, path), commands, out, checkpoint)
 
 
 def stream_trip_closures(spark: SparkSession, path: str) -> DataFrame:
     """Trip status updates applied to the request stream."""
     out, checkpoint = _stream_folders(spark, "stream_trip_closures")
-    commands = streams.read_stream(spark, path, "commands", COMMAND_SCHEMA)
+    commands = read_stream(spark, path, "commands", COMMAND_SCHEMA)
     return streams.stream_trip_closures(spark, load_portfolio(spark, path), commands, out, checkpoint, DEFAULT_CONTEXT)
 
 
 def stream_lifecycle(spark: SparkSession, path: str) -> DataFrame:
     """Every lifecycle rule applied to the request stream."""
     out, checkpoint = _stream_folders(spark, "stream_lifecycle")
-    commands = streams.read_stream(spark, path, "commands", COMMAND_SCHEMA)
-    return streams.stream_lifecycle(spark, load_portfolio(spark, path), commands, out, checkpoint, DEFAULT_CONTEXT)
+    commands = read_stream(spark, path, "commands", COMMAND_SCHEMA)
+    return lifecycle_stream.stream_lifecycle(spark, load_portfolio(spark, path), commands, out, checkpoint, DEFAULT_CONTEXT)
 
 
 # Models ----------------------------------------------------------------------

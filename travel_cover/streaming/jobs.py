@@ -10,16 +10,12 @@ request share its seq and are dropped against the seqs already decided.
 
 Claim admission and trip closures equal their batch rules however the
 stream is split, even when older requests arrive after newer ones (claim
-admission then decides the later requests again). The whole-lifecycle
-stream decides each batch against the portfolio left by earlier batches,
-which equals the batch job when requests arrive in seq order, the stream's
-arrival order.
+admission then decides the later requests again). The stream of all kinds of
+requests is in `lifecycle_stream`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,11 +24,11 @@ from travel_cover.model import FIRST_COLUMN, SCHEMAS, Context, Portfolio
 from travel_cover.operators import lifecycle as L
 from travel_cover.operators.reports import mean_whole
 from travel_cover.operators.requests import intake, normalize_requests
-from travel_cover.plans.lifecycle_run import overlay, run_lifecycle
+from travel_cover.plans.lifecycle_run import overlay
 from travel_cover.session import cut_lineage
 from travel_cover.sources.tables import _fs, exists, is_complete, mark_complete, write_and_read, write_table
-
-BATCH_DIGITS = 12
+from travel_cover.streaming.batches import batch_folder, run_until_caught_up
+from travel_cover.streaming.lifecycle_stream import CHANGED_TABLES
 
 
 def _plus(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
@@ -46,33 +42,6 @@ def _numbered_changes(name: str) -> T.StructType:
     return _plus(_plus(SCHEMAS[name], "seq", T.LongType()), "version", T.LongType())
 
 
-def read_stream(spark: SparkSession, root: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A table under `root` as a file stream: a folder of Parquet files, or
-    the single file `<name>.parquet` picked out of `root`."""
-    fs, path = _fs(spark, f"{root.rstrip('/')}/{name}.parquet")
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
-        return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
-
-
-def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now, in micro-batches, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def batch_folder(out: str, batch_id: int) -> str:
-    return f"{out.rstrip('/')}/batches/{batch_id:0{BATCH_DIGITS}d}"
-
-
 def completed_batches(spark: SparkSession, out: str) -> list[str]:
     """Folders of completed batches, oldest first."""
     fs, root = _fs(spark, f"{out.rstrip('/')}/batches")
@@ -292,20 +261,6 @@ def stream_trip_closures(spark: SparkSession, p: Portfolio, commands: DataFrame,
     return L.apply_trip_status(p, accepted).result
 
 
-# Whole lifecycle -------------------------------------------------------------
-
-OUTCOME_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("new_id", T.LongType()),
-])
-
-
-CHANGED_TABLES = ("customers", "trips", "contracts", "claims", "assessments", "payouts", "audit_log")
-
-
 def latest_portfolio(spark: SparkSession, p: Portfolio, out: str) -> Portfolio:
     """The stored portfolio with the changes of every completed batch of a
     stream laid over it (a later batch wins for the same id)."""
@@ -317,29 +272,3 @@ def latest_portfolio(spark: SparkSession, p: Portfolio, out: str) -> Portfolio:
         if paths:
             changes[name] = spark.read.schema(schema).parquet(*paths).filter(F.col(FIRST_COLUMN[name]).isNotNull())
     return overlay(p, changes)
-
-
-def stream_lifecycle(spark: SparkSession, p: Portfolio, commands: DataFrame, out: str, checkpoint: str,
-                     ctx: Context = Context()) -> DataFrame:
-    """Applies the whole request stream: each micro-batch runs the lifecycle
-    rules on its new requests against the stored portfolio overlaid with
-    earlier batches' changes, and writes only its own changes (new and
-    updated rows per table, with the batch id as version), its refusals,
-    outcomes and audit rows, with its marker last. Returns the accumulated
-    per-request outcomes; `latest_portfolio` gives the current tables."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        folder = batch_folder(out, batch_id)
-        if is_complete(spark, folder):
-            return
-        seen = read_batches(spark, out, "request_outcomes", OUTCOME_SCHEMA)
-        fresh = batch.join(seen.select("seq"), "seq", "left_anti")
-        run = run_lifecycle(latest_portfolio(spark, p, out), fresh, ctx)
-        for name, rows in run.changes.items():
-            write_table(rows.withColumn("version", F.lit(batch_id).cast("long")), folder, f"changes_{name}")
-        write_table(run.outcomes, folder, "request_outcomes")
-        write_table(run.rejected, folder, "rejected_requests")
-        mark_complete(spark, folder)
-
-    run_until_caught_up(commands, handle, checkpoint)
-    return read_batches(spark, out, "request_outcomes", OUTCOME_SCHEMA)
