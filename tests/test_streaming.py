@@ -18,7 +18,7 @@ from travel_cover.operators.requests import usable_requests
 from travel_cover.plans.lifecycle_run import run_lifecycle
 from travel_cover.sources.tables import load_portfolio, read_commands, read_table
 from travel_cover.streaming import jobs as S
-from travel_cover.streaming import lifecycle_stream
+from travel_cover.streaming import claim_admission, lifecycle_stream
 from travel_cover.streaming.batches import last_batch
 
 PARTS = 4
@@ -66,22 +66,31 @@ def test_stream_monthly_payouts_equals_batch(spark, path):
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
 
 
-def test_stream_claim_admission_equals_batch(spark, path):
+@pytest.mark.parametrize("order", ["seq", "rand(3)", "-seq"])
+def test_stream_claim_admission_equals_batch(spark, path, order):
+    """Requests in order, shuffled (copies of one in several batches) and newest first."""
     p = load_portfolio(spark, path)
-    stage = _staged(spark, path, "commands", COMMAND_SCHEMA, "seq")
-    work = {}
+    stage = _staged(spark, path, "commands", COMMAND_SCHEMA, order)
+    seen = []
 
     def start(src, out, ck):
-        work["out"] = out
-        return S.stream_claim_admission(spark, p, src, out, ck)
+        got = claim_admission.stream_claim_admission(spark, p, src, out, ck)
+        seen.append({r.seq: r.claim_id for r in claim_admission.admitted_claims(spark, out).collect()})
+        seen.append(out)
+        return got
 
     got = _stream_in_two_runs(spark, stage, "commands", COMMAND_SCHEMA, start)
     requests = usable_requests(read_commands(spark, path), "claim")
     want = L.admit_claims(p, requests)
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
     claims = L.file_claims(p, requests).created
-    written = S.read_batches(spark, work["out"], "changes_claims", claims.schema)
-    assert rows_of_spark(written.select(*claims.columns)) == rows_of_spark(claims)  # each once
+    stored = claim_admission.admitted_claims(spark, seen[1])
+    assert rows_of_spark(stored.drop("claim_id").select(*claims.drop("claim_id").columns)) == rows_of_spark(claims.drop("claim_id"))
+    half, _, whole, _ = seen
+    assert all(whole[seq] == claim for seq, claim in half.items() if seq in whole)  # an id stays with its claim
+    assert len(set(whole.values())) == len(whole) and min(whole.values()) > L.highest_id(p, "claims")
+    if order == "seq":
+        assert rows_of_spark(stored.select(*claims.columns)) == rows_of_spark(claims)
 
 
 def test_stream_trip_closures_equals_batch(spark, path):
@@ -116,28 +125,6 @@ def test_stream_lifecycle_equals_batch(spark, path, monkeypatch, order, most):
     assert len(lifecycle_stream.stretches_after(spark, work["out"], last)) <= most
 
 
-def test_stream_claim_admission_out_of_order_split(spark, path):
-    """Files arrive newest first: later requests are decided again when an
-    older one shows up, and the result still equals the batch rule."""
-    p = load_portfolio(spark, path)
-    stage = _staged(spark, path, "commands", COMMAND_SCHEMA, "seq")
-    work = tempfile.mkdtemp(prefix="stream-run-")
-    source = f"{work}/source"
-    os.makedirs(source)
-    for part in sorted(os.listdir(stage), reverse=True):
-        os.symlink(f"{stage}/{part}", f"{source}/{part}")
-        got = S.stream_claim_admission(
-            spark, p, spark.readStream.schema(COMMAND_SCHEMA).parquet(f"{source}/*"), f"{work}/out", f"{work}/ck"
-        )
-    requests = usable_requests(read_commands(spark, path), "claim")
-    want = L.admit_claims(p, requests)
-    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
-    claims = L.file_claims(p, requests).created
-    assert rows_of_spark(S.admitted_claims(spark, f"{work}/out").select(*claims.columns)) == rows_of_spark(claims)
-    stored = S.latest_portfolio(spark, p, f"{work}/out").claims
-    assert rows_of_spark(stored) == rows_of_spark(p.claims.unionByName(claims.drop("seq")))
-
-
 def test_stream_trip_closures_stores_what_an_older_update_changes(spark, path):
     """A completion closes two contracts; a cancellation of one of their trips
     with a smaller seq arrives later. The updates are made up for the test."""

@@ -15,7 +15,7 @@ from travel_cover.plans import lifecycle_run, maintenance, request_jobs
 from travel_cover.plans.maintenance import output_folder
 from travel_cover.sources.tables import load_portfolio, read_commands
 from travel_cover.streaming import jobs as streams
-from travel_cover.streaming import lifecycle_stream
+from travel_cover.streaming import claim_admission, lifecycle_stream
 from travel_cover.streaming.batches import read_stream
 
 DEFAULT_CONTEXT = Context()
@@ -501,7 +501,7 @@ def stream_claim_admission(spark: SparkSession, path: str) -> DataFrame:
     """Claim admission applied to the request stream."""
     out, checkpoint = _stream_folders(spark, "stream_claim_admission")
     commands = read_stream(spark, path, "commands", COMMAND_SCHEMA)
-    return streams.stream_claim_admission(spark, load_portfolio(spark, path), commands, out, checkpoint)
+    return claim_admission.stream_claim_admission(spark, load_portfolio(spark, path), commands, out, checkpoint)
 
 
 def stream_trip_closures(spark: SparkSession, path: str) -> DataFrame:

@@ -59,6 +59,15 @@ def write_and_read(df: DataFrame, root: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(write_table(df, root, name))
 
 
+def write_long(spark: SparkSession, root: str, name: str, value: int) -> None:
+    """Keep one number beside the tables under `root`."""
+    write_table(spark.createDataFrame([(value,)], "value long").coalesce(1), root, name)
+
+
+def read_long(spark: SparkSession, root: str, name: str) -> int:
+    return spark.read.schema("value long").parquet(table_path(root, name)).first()[0]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -24,10 +24,12 @@ def read_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
 
 
-def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_until_caught_up(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append"
+) -> None:
     """Process everything available now, in micro-batches, then stop."""
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.outputMode(mode).foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

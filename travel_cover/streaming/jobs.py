@@ -8,10 +8,9 @@ a batch replayed after a restart finds its marker and changes nothing, so no
 row, id, payout or audit entry is produced twice. Redelivered copies of a
 request share its seq and are dropped against the seqs already decided.
 
-Claim admission and trip closures equal their batch rules however the
-stream is split, even when older requests arrive after newer ones (claim
-admission then decides the later requests again). The stream of all kinds of
-requests is in `lifecycle_stream`.
+Trip closures equal their batch rule however the stream is split, even when
+older requests arrive after newer ones. Claim admission is in `claim_admission`,
+the stream of all kinds of requests in `lifecycle_stream`.
 """
 
 from __future__ import annotations
@@ -106,21 +105,12 @@ def stream_monthly_payouts(spark: SparkSession, payouts: DataFrame, out: str, ch
     )
 
 
-# Claim admission -------------------------------------------------------------
+# Trip closures ---------------------------------------------------------------
 
-REQUEST_SCHEMA = T.StructType([
+CHANGE_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
-    T.StructField("contract_id", T.LongType()),
-    T.StructField("claim_type_id", T.LongType()),
-    T.StructField("request_day", T.DateType()),
-    T.StructField("incident_description", T.StringType()),
-])
-DECISION_SCHEMA = T.StructType([
-    *REQUEST_SCHEMA.fields,
-    T.StructField("filing_date", T.DateType()),
-    T.StructField("admitted", T.BooleanType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("version", T.LongType()),
+    T.StructField("trip_id", T.LongType()),
+    T.StructField("trip_status", T.StringType()),
 ])
 
 
@@ -131,75 +121,6 @@ def _new_usable(spark: SparkSession, batch: DataFrame, kind: str | None, seen: D
     return rows.join(seen.select("seq"), "seq", "left_anti")
 
 
-def current_decisions(spark: SparkSession, out: str) -> DataFrame:
-    """The latest decision of every claim request decided so far."""
-    return _latest(read_batches(spark, out, "decisions", DECISION_SCHEMA), "seq")
-
-
-def admitted_claims(spark: SparkSession, out: str) -> DataFrame:
-    """The stored claims of all requests admitted so far, with their seq."""
-    log = read_batches(spark, out, "changes_claims", _numbered_changes("claims"))
-    return _latest(log, "seq").filter(F.col("claim_id").isNotNull()).drop("version")
-
-
-def stream_claim_admission(spark: SparkSession, p: Portfolio, commands: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Admits or refuses claim requests as they arrive. Quotas count the
-    stored claims plus every claim admitted for an earlier seq. When a batch
-    brings a request older than ones already decided, the requests after it
-    are decided again, so the result equals the batch rule however the
-    stream is split; in arrival order only the new requests are decided.
-
-    Each batch also appends the claims it admits, with ids that continue the
-    stored ones in seq order. A late request may move later claims to other
-    ids or take their place: these are written again, without a claim_id if
-    no longer admitted, and `admitted_claims` reads the last row of each seq."""
-    issued = L.highest_id(p, "claims")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        folder = batch_folder(out, batch_id)
-        if is_complete(spark, folder):
-            return
-        decided = current_decisions(spark, out)
-        fresh = _new_usable(spark, batch, "claim", decided).filter(F.col("status") == "usable").select(
-            *REQUEST_SCHEMA.fieldNames()
-        )
-        earliest = fresh.agg(F.min("seq")).first()[0]
-        if earliest is not None:
-            again = decided.filter(F.col("seq") > earliest).select(*REQUEST_SCHEMA.fieldNames())
-            before = decided.filter((F.col("seq") < earliest) & F.col("admitted"))
-            grown = p.replace(claims=p.claims.unionByName(
-                before.select(F.lit(None).cast("long").alias("claim_id"), "contract_id", "claim_type_id",
-                              "filing_date", "incident_description", F.lit("under_review").alias("claim_status"))
-            ))
-            rows = L.decide_claims(L.resolve_claims(grown, fresh.unionByName(again)))
-            decisions = write_and_read(
-                rows.select("seq", "contract_id", "claim_type_id", F.col("filing_date").alias("request_day"),
-                            "incident_description", "filing_date", F.col("reason").isNull().alias("admitted"),
-                            "reason", F.lit(batch_id).cast("long").alias("version")),
-                folder, "decisions",
-            )
-            stored = admitted_claims(spark, out).select("seq", "claim_id")
-            admitted = L.with_new_ids(decisions.filter("admitted"), "claim_id", issued + before.count())
-            withdrawn = decisions.filter("NOT admitted").join(stored, "seq", "left_semi")
-            claims = admitted.join(stored, ["seq", "claim_id"], "left_anti").unionByName(
-                withdrawn.withColumn("claim_id", F.lit(None).cast("long"))
-            ).withColumn("claim_status", F.lit("under_review"))
-            write_table(claims.select(*_numbered_changes("claims").fieldNames()), folder, "changes_claims")
-        mark_complete(spark, folder)
-
-    run_until_caught_up(commands, handle, checkpoint)
-    return current_decisions(spark, out).select("seq", "contract_id", "filing_date", "admitted", "reason")
-
-
-# Trip closures ---------------------------------------------------------------
-
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("trip_id", T.LongType()),
-    T.StructField("trip_status", T.StringType()),
-])
-
-
 def closure_audit(spark: SparkSession, out: str) -> DataFrame:
     """The audit row of every contract closed so far, with the seq of the
     closing update."""
