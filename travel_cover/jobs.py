@@ -6,13 +6,16 @@ after the extract; call the operators directly for other values.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travel_cover.model import COMMAND_SCHEMA, EXTRACT_DAY, SCHEMAS, Context
 from travel_cover.operators import analytics, approval_model, catalog, history, identity, lifecycle, pricing, quality, reports, requests
-from travel_cover.plans import lifecycle_run, maintenance, request_jobs
+from travel_cover.plans import corrections, lifecycle_run, maintenance, request_jobs
 from travel_cover.plans.maintenance import output_folder
+from travel_cover.session import cut_lineage
 from travel_cover.sources.tables import load_portfolio, read_commands
 from travel_cover.streaming import jobs as streams
 from travel_cover.streaming import claim_admission, lifecycle_stream
@@ -233,6 +236,17 @@ def ultimate_claim_costs(spark: SparkSession, path: str) -> DataFrame:
     return history.ultimate_claim_costs(load_portfolio(spark, path))
 
 
+def claims_on_closed_contracts(spark: SparkSession, path: str) -> DataFrame:
+    """Claims filed after their contract had closed, and what was paid on them."""
+    return history.claims_on_closed_contracts(load_portfolio(spark, path))
+
+
+def restore_past_portfolio(spark: SparkSession, path: str) -> DataFrame:
+    """Stores the portfolio as it stood at the end of last year."""
+    folder = output_folder(spark, "restore_past_portfolio")
+    return corrections.restore_past_portfolio(load_portfolio(spark, path), dt.date(2025, 12, 31), folder)
+
+
 def reconcile_audit_log(spark: SparkSession, path: str) -> DataFrame:
     """Where the audit log and the stored rows contradict each other."""
     return history.reconcile_audit_log(load_portfolio(spark, path))
@@ -328,7 +342,8 @@ def assign_ids(spark: SparkSession, path: str) -> DataFrame:
 # Lifecycle rules -------------------------------------------------------------
 
 def _usable(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    return requests.usable_requests(read_commands(spark, path), kind)
+    # Stored once: every lookup of a rule reads them again.
+    return cut_lineage(requests.usable_requests(read_commands(spark, path), kind))
 
 
 def enroll_customers(spark: SparkSession, path: str) -> DataFrame:
@@ -441,6 +456,13 @@ def run_lifecycle(spark: SparkSession, path: str) -> DataFrame:
     return lifecycle_run.write_lifecycle_version(run, output_folder(spark, "run_lifecycle"))
 
 
+def replay_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Clears out customers whom requests enroll again, applies every request,
+    and reports what changed in each table."""
+    folder = output_folder(spark, "replay_requests")
+    return corrections.replay_requests(load_portfolio(spark, path), read_commands(spark, path), folder, DEFAULT_CONTEXT)
+
+
 # People ----------------------------------------------------------------------
 
 def find_customers(spark: SparkSession, path: str) -> DataFrame:
@@ -458,6 +480,12 @@ def duplicate_customer_candidates(spark: SparkSession, path: str) -> DataFrame:
     return identity.duplicate_customer_candidates(load_portfolio(spark, path))
 
 
+def merge_duplicate_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Merges customers enrolled twice and moves their contracts."""
+    folder = output_folder(spark, "merge_duplicate_customers")
+    return corrections.merge_duplicate_customers(load_portfolio(spark, path), folder)
+
+
 def customer_identity_clusters(spark: SparkSession, path: str) -> DataFrame:
     """Customers grouped into likely identities."""
     return identity.customer_identity_clusters(load_portfolio(spark, path))

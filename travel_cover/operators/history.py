@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from travel_cover.functions.money import cents, half_up_ratio
 from travel_cover.model import Portfolio
 
+FIRST_LOGGED_DAY = dt.date(2025, 6, 1)
 FIRST_LOGGED_MONTH_END = dt.date(2025, 6, 30)
 LAST_MONTH_END = dt.date(2026, 4, 30)
 
@@ -183,3 +184,55 @@ def reconcile_audit_log(p: Portfolio) -> DataFrame:
     return stored.join(logged, key, "full").select(
         F.explode(broken).alias("rule"), *key, F.coalesce("log_rows", F.lit(0)).cast("long").alias("log_rows")
     ).distinct()
+
+
+#: Tables whose status changes are logged: their name in the log, id, date from
+#: which a record exists, and status column.
+LOGGED_STATUSES = {
+    "contracts": ("Contracts", "contract_id", "sign_date", "contract_status"),
+    "claims": ("Claims", "claim_id", "filing_date", "claim_status"),
+}
+
+
+def _status_changes(audit_log: DataFrame, table: str) -> DataFrame:
+    return audit_log.filter(
+        (F.col("table_name") == table) & F.expr("action = 'UPDATE' AND old_status IS NOT NULL")
+    ).select("record_id", "log_id", "old_status", F.to_date("changed_at").alias("changed_on"))
+
+
+def status_on(audit_log: DataFrame, table: str, day: dt.date) -> DataFrame:
+    """(record_id, status) at the end of `day` for records whose status changed
+    later; all others still have the stored one."""
+    later = _status_changes(audit_log, table).filter(F.col("changed_on") > F.lit(day))
+    return later.groupBy("record_id").agg(F.min_by("old_status", "log_id").alias("status"))
+
+
+def status_intervals(audit_log: DataFrame, table: str) -> DataFrame:
+    """(record_id, status, since, until): the status at the end of each day from
+    `since` (null: from the start) to the day before `until`, one row at most
+    for a record and day. On days after the last `until` the stored status
+    holds. Changes count in the order of the log, also where their stamps
+    disagree with it."""
+    earlier = Window.partitionBy("record_id").orderBy("log_id").rowsBetween(Window.unboundedPreceding, -1)
+    return _status_changes(audit_log, table).withColumn("since", F.max("changed_on").over(earlier)).filter(
+        "since IS NULL OR since < changed_on"
+    ).select("record_id", F.col("old_status").alias("status"), "since", F.col("changed_on").alias("until"))
+
+
+def claims_on_closed_contracts(p: Portfolio, first_day: dt.date = FIRST_LOGGED_DAY) -> DataFrame:
+    """Claims filed from `first_day` on whose contract was no longer active at the
+    end of the day before, with its status then and what was paid on them."""
+    contracts = p.contracts.select("contract_id", "sign_date", "contract_status")
+    claims = p.claims.filter(F.col("filing_date") >= F.lit(first_day)).select("claim_id", "contract_id", "filing_date")
+    claims = claims.join(contracts, "contract_id").filter("filing_date > sign_date")
+    then = status_intervals(p.audit_log, "Contracts").withColumnRenamed("record_id", "contract_id").alias("then")
+    late = claims.alias("c").join(then, F.expr(
+        "c.contract_id = then.contract_id AND (since IS NULL OR since < filing_date) AND until >= filing_date"
+    ), "left").select(
+        "claim_id", "c.contract_id", "filing_date", F.coalesce("then.status", "contract_status").alias("contract_status")
+    ).filter("contract_status != 'active'")
+    paid = p.payouts.join(late.select("claim_id"), "claim_id", "left_semi").groupBy("claim_id").agg(F.sum("amount").alias("paid"))
+    return late.join(paid, "claim_id", "left").select(
+        "claim_id", "contract_id", "filing_date", "contract_status",
+        F.coalesce("paid", F.lit(0)).cast("decimal(20,2)").alias("paid_out"),
+    )

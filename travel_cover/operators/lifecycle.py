@@ -515,7 +515,7 @@ def apply_trip_status(p: Portfolio, requests: DataFrame) -> Outcome:
     new_status = F.when(_flag(closes), closed_contract_status(F.col("closing_status"))).otherwise(
         F.col("old_contract_status")
     )
-    result = rows.select(
+    result = cut_lineage(rows.select(
         "trip_id",
         F.col("base_status").alias("old_trip_status"),
         "new_trip_status",
@@ -523,7 +523,7 @@ def apply_trip_status(p: Portfolio, requests: DataFrame) -> Outcome:
         "old_contract_status",
         new_status.alias("new_contract_status"),
         F.col("closing_seq"),
-    )
+    ))
     changes = result.filter(F.col("new_contract_status") != F.col("old_contract_status")).select(
         F.col("closing_seq").alias("seq"), "contract_id", F.col("old_contract_status").alias("old_status"),
         F.col("new_contract_status").alias("new_status"),

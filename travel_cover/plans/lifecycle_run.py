@@ -35,7 +35,7 @@ from travel_cover.model import FIRST_COLUMN, OPEN_CLAIM_STATUSES, OPEN_TRIP_STAT
 from travel_cover.operators import lifecycle as L
 from travel_cover.operators.requests import intake, normalize_requests
 from travel_cover.session import cut_lineage
-from travel_cover.sources.tables import HIGHEST_IDS, write_and_read, write_version
+from travel_cover.sources.tables import HIGHEST_IDS, load_portfolio, mark_complete, write_and_read, write_table
 
 
 def _flag(c: Column) -> Column:
@@ -350,7 +350,11 @@ def write_lifecycle_version(run: LifecycleRun, folder: str) -> DataFrame:
     tables = run.portfolio.tables() | {
         "rejected_requests": outcomes.filter(F.col("outcome") == "rejected").select("seq", "kind", "reason")
     }
+    spark = outcomes.sparkSession
+    for name, rows in tables.items():
+        write_table(rows, folder, name)
     if run.portfolio.highest_ids is not None:
-        tables[HIGHEST_IDS] = run.portfolio.highest_ids
-    write_version(outcomes.sparkSession, tables, folder)
+        stored = load_portfolio(spark, folder).replace(highest_ids=run.portfolio.highest_ids)
+        write_table(L.keep_highest_ids(stored, stored).highest_ids, folder, HIGHEST_IDS)
+    mark_complete(spark, folder)
     return outcomes
