@@ -8,7 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_root
+from tests.test_seed import seed
 from travel_cover import jobs
+from travel_cover.model import SCHEMAS
+from travel_cover.operators import identity
 
 
 def _fold(name: str) -> str:
@@ -71,3 +74,20 @@ def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
     assert got == {i: 0 for i in range(301)} | {900: 900, 901: 900}
+
+
+def test_terms_are_looked_up_by_their_rarest_piece(spark):
+    """Names are made up for the test; all but one share most of their letters."""
+    names = [f"Nguyen Van {chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)] + ["Nguyen Zoë", "X", None, "50%_a\\b"]
+    rows = [(i, n, None, str(i), "0", None, None) for i, n in enumerate(names)]
+    p = seed(spark).replace(customers=spark.createDataFrame(rows, SCHEMAS["customers"]))
+    terms = ["nguyen zoe", "NGUYEN%zo", "x", "van b", "", "%", "_", "__", "a\\b", "nguyen%nobody", "zo_", "7", None]
+    got = {}
+    for r in identity.find_customers(p, spark.createDataFrame([(t,) for t in terms], "term string")).collect():
+        got.setdefault(r.term, set()).add(r.customer_id)
+
+    def matches(term, i, name):
+        pattern = "".join(".*" if c == "%" else "." if c == "_" else re.escape(c) for c in _fold(term))
+        return term == str(i) or name is not None and re.search(f"^.*{pattern}.*$", _fold(name)) is not None
+
+    assert got == {t: ids for t in terms if t is not None and (ids := {i for i, n in enumerate(names) if matches(t, i, n)})}
