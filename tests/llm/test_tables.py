@@ -107,6 +107,15 @@ def test_token_totals_follow_changes_once(spark, tmp_path):
     assert read() == {("b", "en", "t1"): (1, 11), (None, "de", "t1"): (1, 8), ("a", "en", "t2"): (1, 12)}
 
 
+def test_interrupted_commit_of_token_totals(spark, tmp_path):
+    """A commit that broke off while it wrote its last file is made up for by the next try."""
+    store = token_totals.TokenTotals(spark, str(tmp_path / "store"))
+    changes = spark.createDataFrame([(1, "a", "en", "t1", 10)], token_totals.CHANGE)
+    (tmp_path / "store/commits/broken/_temporary/0").mkdir(parents=True)
+    assert store.commit("one", changes) and not store.commit("one", changes)
+    assert [tuple(r) for r in store.totals().collect()] == [("a", "en", "t1", 1, 10)]
+
+
 def test_token_counts(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = spark.createDataFrame([(1, "hello hello", "a", "en"), (2, None, "a", "en")], "doc_id long, text string, source string, lang string")

@@ -100,6 +100,37 @@ def test_byte_bpe_round_trip(spark, texts, monkeypatch):
         assert got[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_long_white_space_is_one_match(spark, monkeypatch):
+    encoding = byte_bpe.load_encoding(path("byte_bpe_multi_50k.tiktoken"))
+    texts = ["a" + blanks * 40 + tail for blanks in (" ", "\n ", "\u2003\t") for tail in ("", "b c", "!", "\x1c \x1c")]
+    monkeypatch.setattr(byte_bpe, "LONG_BLANKS", 30)
+    for text in [*texts, texts[1] + texts[5], " " * 50]:
+        assert byte_bpe.encode(text, encoding).tolist() == encoding.encode_ordinary(text)
+    monkeypatch.undo()
+    ids = byte_bpe.encode("a" + " " * 3_000_000 + "b", encoding)
+    assert b"".join(byte_bpe.decode(ids, encoding)) == b"a" + b" " * 3_000_000 + b"b"
+    assert ids[-1] == encoding.encode_ordinary(" b")[0]
+
+
+def test_clauses_are_read_whole():
+    """Insults and reports of any distance in a clause without punctuation."""
+    grammar = toxicity.Grammar(("grumbo",), dict(toxicity.PRIOR), 0.01)
+    tags, triggers = grammar.tagger(), grammar.triggers()
+    for words in (0, 3, 70, 78, 79, 80, 81, 90, 400):
+        gap = " ".join(["word"] * words)
+        found = lambda text: dict(toxicity.statements(text, grammar, tags, triggers))
+        assert found(f"grumbo {gap} grumbolian") == {"i": 2}
+        assert found(f"she said {gap} grumbo") == {"r": 1}
+        assert found(f"she said. {gap} grumbo {gap}") == {"i": 1}
+
+
+def test_good_texts_keep_all_columns(spark):
+    docs = table(spark, [" ".join(prose(s, 60)) for s in range(30)]).withColumn("Measured", F.lit("mine")).withColumn("row", F.lit(1))
+    kept = quality_rules.keep_good(docs)
+    assert kept.columns == docs.columns and {r.Measured for r in kept.collect()} <= {"mine"}
+    assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
+
+
 def test_packing_keeps_every_token_once(spark, texts):
     reader = Tokenizer.from_file(path("byte_bpe_50k.json"))
     reader.encode_special_tokens = True

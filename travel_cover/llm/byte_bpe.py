@@ -26,6 +26,11 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_CHARS = 1 << 16
 _SAFE = re.compile(r"(?<=\w)[ \n]")
+#: White space from this length on is found here, as the library's pattern gives
+#: up on a run of a million.
+LONG_BLANKS = 1 << 16
+#: White space as the split pattern's \s has it.
+_BLANKS = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 @lru_cache(maxsize=4)
@@ -48,9 +53,22 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[low:]
 
 
+def encode_parts(text: str, encoding: tiktoken.Encoding) -> Iterator[list[int]]:
+    """The ids of a whole text, in parts."""
+    low = 0
+    if len(text) > LONG_BLANKS:
+        for run in re.finditer(f"{_BLANKS}{{{LONG_BLANKS},}}", text):
+            # One match of the pattern; the last blank belongs to what follows.
+            end = run.end() - (run.end() < len(text))
+            yield from map(encoding.encode_ordinary, pieces(text[low : run.start()]))
+            yield encoding._encode_single_piece(text[run.start() : end])
+            low = end
+    yield from map(encoding.encode_ordinary, pieces(text[low:]))
+
+
 def encode(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
     """The ids of a whole text as little-endian unsigned 32-bit integers."""
-    return np.concatenate([np.array(encoding.encode_ordinary(part), "<u4") for part in pieces(text)])
+    return np.concatenate([np.array(part, "<u4") for part in encode_parts(text, encoding)])
 
 
 def decode(ids: np.ndarray, encoding: tiktoken.Encoding) -> Iterator[bytes]:

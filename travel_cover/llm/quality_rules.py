@@ -32,7 +32,6 @@ ON_GOOD, ON_BAD = 0.995, 0.2
 #: How much that start keeps weighing, as a share of all documents. Without it
 #: a kind of bad text that one rule alone sees could be explained either way.
 START_WEIGHT = 0.1
-_COLUMN = "_quality_of_text"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -195,8 +194,11 @@ def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that `judge_quality` keeps, with all their columns.
     The measured texts are written once: measures inside a filter would be
     computed anew for every use."""
-    judged = cut_lineage(docs.withColumn(_COLUMN, measures(F.col("text"))))
-    rules = votes(F.col(_COLUMN))
-    passed = judged.filter(~_base_failed(lambda name: F.col(_COLUMN)[name]))
+    measured = "measured"
+    while measured in (c.lower() for c in docs.columns):
+        measured += "_"
+    judged = cut_lineage(docs.withColumn(measured, measures(F.col("text"))))
+    rules = votes(F.col(measured))
+    passed = judged.filter(~_base_failed(lambda name: F.col(measured)[name]))
     model = fit_rules(passed.select(*[v.alias(k) for k, v in rules.items()]))
-    return passed.filter(_probability(lambda name: rules[name], model) >= 0.5).drop(_COLUMN)
+    return passed.filter(_probability(lambda name: rules[name], model) >= 0.5).drop(measured)

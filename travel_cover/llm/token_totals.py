@@ -7,7 +7,7 @@ the sum of all amounts, so nothing is counted twice or read again.
 
     changes/<attempt>   the batch's documents, for later batches to look up
     amounts/<attempt>   its signed amounts, one row per group
-    commits/<batch>     which attempt counts, written last and only once
+    commits/<attempt>   that the attempt counts for its batch, written last
 
 A batch that runs again after its commit changes nothing, and what a failed
 attempt left behind is never read.
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from travel_cover.llm.byte_bpe import load_encoding, pieces, shared_file
+from travel_cover.llm.byte_bpe import encode_parts, load_encoding, shared_file
 
 GROUP = ["source", "lang", "tokenizer"]
 CHANGE = "doc_id long, source string, lang string, tokenizer string, n_tokens long"
@@ -37,7 +37,7 @@ def count_tokens(docs: DataFrame, rank_file: str, tokenizer: str) -> DataFrame:
         encoding = load_encoding(find())
         for batch in batches:
             counts = [
-                sum(len(encoding.encode_ordinary(part)) for part in pieces(text.as_py() or ""))
+                sum(map(len, encode_parts(text.as_py() or "", encoding)))
                 for text in batch.column("text")
             ]
             yield pa.RecordBatch.from_arrays(
@@ -63,7 +63,8 @@ class TokenTotals:
         rows = self.spark.read.schema("batch string, attempt string, number long").option(
             "recursiveFileLookup", "true"
         ).parquet(f"{self.folder}/commits").collect()
-        return sorted((tuple(row) for row in rows), key=lambda row: row[2])
+        once = {row.batch: tuple(row) for row in sorted(rows, key=lambda row: row.attempt, reverse=True)}
+        return sorted(once.values(), key=lambda row: row[2])
 
     def commit(self, batch: str, changes: DataFrame) -> bool:
         """Apply a batch of changes; False if it was committed before.
@@ -93,9 +94,10 @@ class TokenTotals:
         amounts.filter("n_tokens IS NOT NULL").groupBy(*GROUP).agg(
             F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("n_tokens")).alias("tokens")
         ).write.parquet(f"{self.folder}/amounts/{attempt}")
+        # Rows show once the write has ended, and a retry writes elsewhere.
         self.spark.createDataFrame([(batch, attempt, number)], "batch string, attempt string, number long").coalesce(
             1
-        ).write.mode("ignore").parquet(f"{self.folder}/commits/{uuid.uuid5(uuid.NAMESPACE_OID, batch).hex}")
+        ).write.parquet(f"{self.folder}/commits/{attempt}")
         return True
 
     def totals(self) -> DataFrame:

@@ -83,16 +83,13 @@ def statements(text: str, grammar: Grammar, tags: dict[str, str], triggers: re.P
         if hit.start() < done:
             continue
         low = done
-        for mark in _CLAUSE_END.finditer(text, max(done, hit.start() - 400), hit.start()):
+        for mark in _CLAUSE_END.finditer(text, done, hit.start()):
             low = mark.end()
-        low = max(low, hit.start() - 400)
         mark = _CLAUSE_END.search(text, hit.end())
         done = mark.end() if mark else len(text)
         clause = "".join(
-            "I" if word.startswith(grammar.insults) else tags.get(word, "o")
-            for word in _WORD.findall(text, low, min(done, hit.end() + 400))
+            "I" if word.startswith(grammar.insults) else tags.get(word, "o") for word in _WORD.findall(text, low, done)
         )
-        done = min(done, hit.end() + 400)
         for step, result in STEPS:
             clause = step.sub(result, clause)
         found.update(c for c in clause if c in PRIOR)

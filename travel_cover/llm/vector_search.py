@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from travel_cover.session import cut_lineage
@@ -21,8 +21,8 @@ from travel_cover.session import cut_lineage
 NEIGHBOURS = 20
 #: Width of the error bound in standard deviations.
 BOUND = 4.0
-#: Vectors and queries that meet in one step; fixes a task's memory.
-BLOCK, QUERY_BLOCK = 8192, 512
+#: Vectors of a task and queries that it compares at once; they fix its memory.
+BLOCK, QUERY_BLOCK = 2048, 512
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -71,14 +71,22 @@ def _matrix(cell: bytes, d: int) -> np.ndarray:
     return np.frombuffer(cell, np.float64).reshape(-1, d)
 
 
-def _blocks(table: DataFrame, size: int) -> DataFrame:
-    """Gather (d, vec_id, embedding) rows into rows of about `size` vectors of
-    equal length: block, ids and packed vectors."""
-    rows = table.groupBy("d").count().collect()  # one row per length of vectors
-    parts = F.create_map(*[F.lit(x) for row in rows for x in (row["d"], -(-row["count"] // size))]) if rows else F.lit(None)
-    return table.withColumn("block", F.pmod(F.xxhash64("vec_id"), parts[F.col("d")] if rows else F.lit(1))).groupBy(
-        "d", "block"
-    ).agg(F.collect_list(F.struct("vec_id", "embedding")).alias("members"))
+def _parts(table: DataFrame, size: int) -> dict[int, int]:
+    """How many blocks of about `size` vectors there are for each length."""
+    return {row["d"]: -(-row["count"] // size) for row in table.groupBy("d").count().collect()}
+
+
+def _of_length(parts: dict[int, int]) -> Column:
+    """The number of blocks for a row's length `d`."""
+    return F.coalesce(F.create_map(*[F.lit(x) for item in parts.items() for x in item])[F.col("d")] if parts else F.lit(1), F.lit(1))
+
+
+def _blocks(table: DataFrame, parts: dict[int, int]) -> DataFrame:
+    """Gather (d, vec_id, embedding) rows into rows of many vectors of equal
+    length: block, ids and packed vectors."""
+    return table.withColumn("block", F.pmod(F.xxhash64("vec_id"), _of_length(parts))).groupBy("d", "block").agg(
+        F.collect_list(F.struct("vec_id", "embedding")).alias("members")
+    ).mapInArrow(_pack, "d int, block long, ids binary, vectors binary")
 
 
 def _pack(batches: Batches) -> Batches:
@@ -109,10 +117,16 @@ def nearest_neighbours(table: DataFrame, query_every: int = 20, k: int = NEIGHBO
         & F.exists("embedding", lambda x: x != 0)
     )
     valid = cut_lineage(valid.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("d", F.size("embedding")))
-    schema = "d int, block long, ids binary, vectors binary"
-    vectors = _blocks(valid, BLOCK).mapInArrow(_pack, schema)
-    queries = cut_lineage(_blocks(valid.filter(F.col("vec_id") % query_every == 0), QUERY_BLOCK).mapInArrow(_pack, schema))
-    queries = queries.select("d", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    parts = _parts(valid, BLOCK)
+    vectors = _blocks(valid, parts)
+    asking = valid.filter(F.col("vec_id") % query_every == 0)
+    queries = _blocks(asking, _parts(asking, QUERY_BLOCK)).select(
+        "d", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")
+    )
+    # Every block of vectors gets the queries of its length and a place of its own.
+    places = max(1, sum(parts.values()))
+    queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), _of_length(parts) - F.lit(1).cast("long"))))
+    vectors, queries = (side.repartition(places, "d", "block") for side in (vectors, queries))
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
@@ -126,7 +140,7 @@ def nearest_neighbours(table: DataFrame, query_every: int = 20, k: int = NEIGHBO
                 ))
                 yield pa.RecordBatch.from_arrays([np.concatenate(x) for x in zip(*found)], ["query_id", "vec_id", "score"])
 
-    met = vectors.join(queries, "d").select("d", "ids", "vectors", "query_ids", "queries")
+    met = vectors.join(queries, ["d", "block"]).select("d", "ids", "vectors", "query_ids", "queries")
     best = met.mapInArrow(run, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
