@@ -162,16 +162,18 @@ def source_divergence(
     """
     empty = F.lit("")
     counted = docs.select(*[F.coalesce(F.col(c).cast("string"), empty).alias(c) for c in ("lang", "source", "text")])
-    counts = cut_lineage(
+    counts = (
         counted.mapInArrow(_count, "lang string, source string, term string, count long, docs long")
+        .repartition("lang", "term")
         .groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
     )
-    terms = counts.filter("term IS NOT NULL").groupBy("lang", "term").agg(
-        F.sum("count").alias("lang_count"), F.sum("docs").alias("docs")
-    ).filter(F.col("docs") >= least_documents).drop("docs")
+    of_term = Window.partitionBy("lang", "term")
+    counts = counts.withColumns({"lang_count": F.sum("count").over(of_term), "docs": F.sum("docs").over(of_term)})
+    counts = cut_lineage(counts.filter((F.col("docs") >= least_documents) | F.col("term").isNull()).drop("docs"))
+    terms = counts.filter("term IS NOT NULL").groupBy("lang", "term").agg(F.first("lang_count").alias("lang_count"))
     terms = cut_lineage(global_position(terms, ["lang", "term"], "id"))
     langs = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_count").alias("lang_total"))
-    kept = counts.join(terms, ["lang", "term"])
+    kept = counts.drop("lang_count").join(terms, ["lang", "term"])
     totals = kept.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     groups = counts.filter("term IS NULL").select("lang", "source").join(totals, ["lang", "source"], "left")
     groups = groups.join(langs, "lang", "left").fillna(0, ["total", "terms", "lang_total"])
