@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from travel_cover.llm.set_links import Batches, groups_of_documents, linked_sets, sets_of, shared_tokens
-from travel_cover.llm.shingles import mix, set_key, shingle_sets, smallest_alike
+from travel_cover.llm.shingles import in_slices, mix, set_key, shingle_sets, smallest_alike
 from travel_cover.session import cut_lineage, drop_intermediate, write_intermediate
 
 SHINGLE_WORDS = 5
@@ -64,7 +64,7 @@ def _bands(size: int, percent: int) -> Callable[[Batches], Batches]:
     factors = np.random.default_rng(20260501).integers(0, 1 << 31, bands * places // 2, np.uint32) * np.uint32(2) + np.uint32(1)
 
     def run(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_slices(batches):
             keys, sizes, signatures = [], [], []
             for s in shingle_sets(batch.column("text"), size):
                 keys.append(set_key(s) if len(s) else None)

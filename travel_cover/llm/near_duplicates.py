@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from travel_cover.llm.set_links import describe_sets, groups_of_documents, linked_sets, sets_of, shared_tokens
-from travel_cover.llm.shingles import mix, set_key, shingle_sets, smallest_alike
+from travel_cover.llm.shingles import in_slices, mix, set_key, shingle_sets, smallest_alike
 from travel_cover.session import cut_lineage, drop_intermediate, write_intermediate
 
 SHINGLE_WORDS = 5
@@ -39,6 +39,8 @@ FREQUENT = 4
 #: Frequent shingles sent to every task: fewer than 2^20 in each count, since
 #: the threshold rises to this fraction of all prefix entries (8 MB).
 FREQUENT_BITS = 20
+#: Index entries that a task hands over at once.
+PART_ROWS = 1 << 16
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -80,12 +82,18 @@ def _pairs_of_frequent(late: np.ndarray, n: int, spare: int, percent: int) -> li
     return out
 
 
+def _in_parts(**columns: np.ndarray) -> Batches:
+    """Batches of few rows, which Spark holds outside its heap."""
+    for low in range(0, len(columns["token"]), PART_ROWS):
+        yield pa.RecordBatch.from_pydict({name: values[low : low + PART_ROWS] for name, values in columns.items()})
+
+
 def _extended_prefixes(size: int, percent: int) -> Callable[[Batches], Batches]:
     """(token, set_key) of every set's extended prefix; a task names equal sets once."""
 
     def run(batches: Batches) -> Batches:
         done: set[int] = set()
-        for batch in batches:
+        for batch in in_slices(batches):
             tokens, keys = [], []
             for s in shingle_sets(batch.column("text"), size):
                 if len(s) < smallest_alike(percent) or (key := set_key(s)) in done:
@@ -94,10 +102,10 @@ def _extended_prefixes(size: int, percent: int) -> Callable[[Batches], Batches]:
                 tokens.append(s[: _missing(len(s), percent) + _extra(len(s), percent)])
                 keys.append(key)
             if keys:
-                yield pa.RecordBatch.from_pydict({
-                    "token": np.concatenate(tokens).view(np.int64),
-                    "set_key": np.repeat(np.array(keys, np.int64), [len(t) for t in tokens]),
-                })
+                yield from _in_parts(
+                    token=np.concatenate(tokens).view(np.int64),
+                    set_key=np.repeat(np.array(keys, np.int64), [len(t) for t in tokens]),
+                )
 
     return run
 
@@ -124,11 +132,11 @@ def _entries(percent: int, frequent: np.ndarray | None) -> Callable[[Batches], B
                 sizes.append(len(s))
                 lengths.append(sum(map(len, entries)))
             if sizes:
-                yield pa.RecordBatch.from_pydict({
-                    "token": np.concatenate(tokens).view(np.int64),
-                    "set_key": np.repeat(batch.column("set_key").to_numpy(), lengths),
-                    "n": np.repeat(np.array(sizes, np.int64), lengths),
-                })
+                yield from _in_parts(
+                    token=np.concatenate(tokens).view(np.int64),
+                    set_key=np.repeat(batch.column("set_key").to_numpy(), lengths),
+                    n=np.repeat(np.array(sizes, np.int64), lengths),
+                )
 
     return run
 
@@ -149,7 +157,10 @@ def _frequent_shingles(sets: DataFrame, percent: int) -> np.ndarray:
 def _with_possible_partner(texts: DataFrame, described: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The keys of sets whose extended prefix shares enough shingles with
     others. A smaller partner has a shorter extension, which sets the number."""
-    shared = shared_tokens(texts.mapInArrow(_extended_prefixes(shingle_words, percent), "token long, set_key long"))
+    missing = F.floor(F.col("n_shingles") * (100 - percent) / 100)
+    rows = described.agg(F.sum(missing + F.floor(missing / 2) + 1)).first()[0] or 0
+    tokens = texts.mapInArrow(_extended_prefixes(shingle_words, percent), "token long, set_key long")
+    shared = shared_tokens(tokens, int(rows))
     smaller = F.ceil(F.col("n") * percent / 100)
     least = F.floor((smaller - F.ceil(smaller * percent / 100)) / 2) + 1
     sizes = described.groupBy("set_key").agg(F.first("n_shingles").alias("n"))

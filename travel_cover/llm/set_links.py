@@ -26,20 +26,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from travel_cover.functions.components import connected_components
-from travel_cover.llm.shingles import differing_bits, parity_sketch, set_key, shingle_sets
+from travel_cover.llm.shingles import differing_bits, in_slices, parity_sketch, set_key, shingle_sets
 from travel_cover.session import cut_lineage, drop_intermediate, write_intermediate
 
 #: Members of an index entry that all others are first compared with.
 PIVOTS = 8
 #: Shingles in a block of sets that are compared together.
 BLOCK_SHINGLES = 1 << 14
+#: Index rows that a task sorts at once.
+SORTED_ROWS = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def _describe(size: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = list(shingle_sets(batch.column("text"), size))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"),
@@ -60,7 +62,7 @@ def _whole_sets(size: int) -> Callable[[Batches], Batches]:
     """(set_key, shingles) of each text."""
 
     def run(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = list(shingle_sets(batch.column("text"), size))
             for low in range(0, len(sets), 500):
                 part = sets[low : low + 500]
@@ -82,8 +84,11 @@ def sets_of(texts: DataFrame, described: DataFrame, keys: DataFrame, shingle_wor
     return found.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"])
 
 
-def shared_tokens(index: DataFrame) -> DataFrame:
-    """Rows of tokens that different sets have; no others lead anywhere."""
+def shared_tokens(index: DataFrame, rows: int | None = None) -> DataFrame:
+    """Rows of tokens that different sets have; no others lead anywhere. With
+    the expected number of `rows`, a task sorts about `SORTED_ROWS` of them."""
+    if rows is not None:
+        index = index.repartition(1 + rows // SORTED_ROWS, "token")
     same = Window.partitionBy("token")
     ends = {"low": F.min("set_key").over(same), "high": F.max("set_key").over(same)}
     return index.withColumns(ends).filter("low != high").drop("low", "high")

@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 PIECE = 1 << 20
+#: Texts whose sets a task holds at once.
+TEXTS = 1000
 _U = np.uint64
 _FACTOR = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(20260501)
@@ -25,6 +27,13 @@ _BLANK[[9, 10, 11, 12, 13, 32]] = True
 _BYTE[_BLANK] = 0
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of `TEXTS` at most."""
+    for batch in batches:
+        for low in range(0, len(batch), TEXTS):
+            yield batch.slice(low, TEXTS)
+
+
 def _powers(factor: int, n: int) -> np.ndarray:
     out = np.full(n, factor, np.uint64)
     out[0] = 1

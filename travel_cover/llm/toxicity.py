@@ -98,8 +98,8 @@ def statements(text: str, grammar: Grammar, tags: dict[str, str], triggers: re.P
 
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for low in range(0, batch.num_rows, 500):
-            part = batch.slice(low, 500)
+        for low in range(0, batch.num_rows, 200):
+            part = batch.slice(low, 200)
             toxic, clean = Counter(), Counter()
             for text, label in zip(part.column("text").to_pylist(), part.column("toxic").to_pylist()):
                 words = set(_WORD.findall((text or "").lower()))
