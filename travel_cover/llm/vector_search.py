@@ -1,15 +1,17 @@
 """Largest inner products through randomly rotated one-bit codes.
 
-Every vector is rotated by one random rotation and kept as the signs of its
-coordinates, its norm and the share of it that the signs capture. An inner
-product estimated from the signs is wrong by at most a bound that holds with
-near certainty, so a vector is compared exactly only where its upper bound
-reaches the k-th best lower bound.
+Every vector is rotated at random into a space of several times its dimensions
+and kept as the signs of its coordinates there, its norm and the share of it
+that the signs capture. An inner product estimated from the signs is wrong by at
+most a bound that holds with near certainty. The vectors that look best are
+compared exactly first; after that only those whose upper bound reaches the k-th
+best score so far.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,48 +23,61 @@ from travel_cover.session import cut_lineage
 NEIGHBOURS = 20
 #: Width of the error bound in standard deviations.
 BOUND = 4.0
+#: Signs kept for every dimension of a vector; more of them narrow the bound.
+SIGNS = 8
 #: Vectors of a task and queries that it compares at once; they fix its memory.
 BLOCK, QUERY_BLOCK = 8192, 512
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def rotation(dimensions: int, seed: int = 7) -> np.ndarray:
-    """A random rotation, the same in every task."""
-    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((dimensions, dimensions)))
-    return q * np.sign(np.diag(r))
+@lru_cache(maxsize=4)
+def rotation(dimensions: int, signs: int = SIGNS, seed: int = 7) -> np.ndarray:
+    """A random rotation into `signs` times as many dimensions, the same in
+    every task."""
+    size = dimensions * signs
+    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, dimensions)))
+    return (q * np.sign(np.diag(r))).T
+
+
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    """Norms of the rows, also where the squares of components leave the range
+    of doubles."""
+    largest = np.abs(vectors).max(axis=1)
+    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
 
 
 def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed signs, norms and captured shares of the rows of `vectors`."""
-    norms = np.linalg.norm(vectors, axis=1)
+    norms = lengths(vectors)
     turned = (vectors / norms[:, None]) @ rotation(vectors.shape[1])
-    return np.packbits(turned > 0, axis=1), norms, np.abs(turned).sum(axis=1) / np.sqrt(vectors.shape[1])
+    return np.packbits(turned > 0, axis=1), norms, np.abs(turned).sum(axis=1) / np.sqrt(turned.shape[1])
 
 
-def estimate(
-    codes: np.ndarray, norms: np.ndarray, shares: np.ndarray, queries: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated inner products of queries (rows) with coded vectors, and the
-    bounds of their errors."""
-    d = queries.shape[1]
-    signs = np.unpackbits(codes, axis=1, count=d).astype(np.float32) * 2 - 1
-    turned = (queries @ rotation(d)).astype(np.float32)
-    about = (turned @ signs.T) / np.sqrt(d) * (norms / shares).astype(np.float32)
-    error = BOUND * norms * np.sqrt(np.maximum(1 - shares**2, 0) / max(d - 1, 1)) / shares
-    return about, np.linalg.norm(queries, axis=1)[:, None] * (error + 1e-5 * norms)
+def highest_products(codes: np.ndarray, norms: np.ndarray, shares: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Upper bounds of the inner products of queries of length 1 (rows) with
+    coded vectors."""
+    turned = queries @ rotation(queries.shape[1])
+    size = turned.shape[1]
+    signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
+    signs *= (norms / shares / np.sqrt(size)).astype(np.float32)[:, None]
+    error = BOUND * np.sqrt(np.maximum(1 - shares**2, 0) / max(size - 1, 1)) / shares + 1e-5
+    highest = turned.astype(np.float32) @ signs.T
+    highest += (norms * error).astype(np.float32)
+    return highest
 
 
 def _nearest(vectors: np.ndarray, ids: np.ndarray, coded: tuple, queries: np.ndarray, query_ids: np.ndarray, k: int):
     """(query_id, vec_id, score) of each query's best k rows of a block."""
-    about, error = estimate(*coded, queries)
-    low, high = about - error, about + error
-    low[query_ids[:, None] == ids] = -np.inf  # a query is no candidate of its own
-    keep = min(k, low.shape[1])
-    least = np.partition(low, -keep, axis=1)[:, -keep]
-    for i in range(len(queries)):
-        near = np.flatnonzero((high[i] >= least[i]) & (ids != query_ids[i]))
-        scores = (vectors[near] * queries[i]).sum(axis=1)  # row by row, so equal vectors tie exactly
+    codes, norms, shares = coded
+    scale, units = norms.max(), queries / lengths(queries)[:, None]
+    highest = highest_products(codes, norms / scale, shares, units)
+    highest[query_ids[:, None] == ids] = -np.inf  # a query is no candidate of its own
+    first = np.argpartition(highest, -k, axis=1)[:, -k:] if len(ids) > k else None
+    for i, query in enumerate(queries):
+        least = -np.inf if first is None else np.float32(((vectors[first[i]] / scale) @ units[i]).min())
+        near = np.flatnonzero((highest[i] >= least) & (highest[i] > -np.inf))
+        scores = (vectors[near] * query).sum(axis=1)  # row by row, so equal vectors tie exactly
         best = np.lexsort((ids[near], -scores))[:k]
         yield np.full(len(best), query_ids[i]), ids[near][best], scores[best]
 
