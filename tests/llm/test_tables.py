@@ -31,6 +31,17 @@ def test_archives_give_back_every_page(spark):
     assert web_archive.archive_round_trip(pages.limit(0)).count() == 0
 
 
+def test_pages_are_restored_from_archives(spark, tmp_path):
+    pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
+    folder = f"file://{tmp_path}"
+    packages = spark.createDataFrame(web_archive.write_archives(pages, folder).collect())
+    records = web_archive.read_archives(packages, folder)
+    assert {(r.page_id, r.payload) for r in records.collect() if r.record_type == "revisit"} == {(3, None), (7, None)}
+    encoded = {"http://a.example/x y": "http://a.example/x%20y", "http://c.example\n": "http://c.example%0A"}
+    want = [(page_id, encoded.get(url, url), html or "") for page_id, url, html in PAGES]
+    assert sorted(map(tuple, web_archive.restore_pages(records).collect()), key=repr) == sorted(want, key=repr)
+
+
 def test_directory_of_large_packages(monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
     monkeypatch.setattr(zipfile, "ZIP_FILECOUNT_LIMIT", 1)

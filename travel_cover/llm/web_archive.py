@@ -32,6 +32,11 @@ from travel_cover.session import intermediate_folder, write_intermediate
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 PACKAGE_BYTES = 256 << 20
 CAPTURED_AT = "1970-01-01T00:00:00Z"
+#: Payload bytes that a reading task hands on at once.
+BATCH_BYTES = 16 << 20
+RECORD = (
+    "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
+)
 
 
 class Member(NamedTuple):
@@ -181,9 +186,13 @@ def _with_first(row: tuple, rest: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def read_archives(packages: DataFrame, folder: str) -> DataFrame:
-    """A row per record of the listed packages: page_id, payload_bytes,
-    payload_digest, record_type and refers_to. Sizes and digests are those of
-    the payloads read back; a revisit names those of the page it refers to."""
+    """A row per record of the listed packages: page_id, url, payload,
+    payload_bytes, payload_digest, record_type and refers_to.
+
+    The url is null where the page had none, and has blanks and control
+    characters percent-encoded. A revisit has a null payload, and the size and
+    digest of the page it refers to; `restore_pages` fills the payload in.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -193,12 +202,21 @@ def read_archives(packages: DataFrame, folder: str) -> DataFrame:
                     members = read_directory(package)
                     index = members[INDEX]
                     lines = read_range(package, content_offset(package, index), index.size).splitlines()
-                    start = content_offset(package, members[RECORDS])
-                    for low in range(0, len(lines), 1000):
-                        yield _described(package, start, [json.loads(x) for x in lines[low : low + 1000]])
+                    yield from _records(package, content_offset(package, members[RECORDS]), lines)
+
+    return packages.select("package").mapInArrow(run, RECORD)
 
-    columns = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return packages.select("package").mapInArrow(run, columns)
+
+def restore_pages(records: DataFrame) -> DataFrame:
+    """page_id, url and html of every record that `read_archives` gave, with
+    revisits filled from the page they refer to."""
+    stored = records.filter("record_type = 'response'").groupBy(
+        F.col("page_id").alias("refers_to"), "payload_digest"
+    ).agg(F.first("payload").alias("_stored"))
+    pages = records.select("page_id", "url", "payload", "payload_digest", "refers_to")
+    return pages.join(stored, ["refers_to", "payload_digest"], "left").select(
+        "page_id", "url", F.coalesce("payload", "_stored").cast("string").alias("html")
+    )
 
 
 def _page(uri: str | None) -> int | None:
@@ -206,28 +224,41 @@ def _page(uri: str | None) -> int | None:
     return int(number) if number else None
 
 
-def _described(package: BinaryIO, start: int, places: list[dict]) -> pa.RecordBatch:
-    rows = []
-    for place in places:
+def _records(package: BinaryIO, start: int, lines: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """The records that index lines name, in batches of bounded size."""
+    rows, size = [], 0
+    for line in lines:
+        place = json.loads(line)
         record = gzip.decompress(read_range(package, start + place["offset"], place["length"]))
         fields, http, payload = parse_record(record)
         revisit = fields["WARC-Type"] == "revisit"
         rows.append((
-            _page(fields["WARC-Record-ID"]), int(http["Content-Length"]) if revisit else len(payload),
+            _page(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), None if revisit else payload,
+            int(http["Content-Length"]) if revisit else len(payload),
             fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else digest(payload),
             fields["WARC-Type"], _page(fields.get("WARC-Refers-To")),
         ))
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-    names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        size += len(payload)
+        if size >= BATCH_BYTES or len(rows) == 1000:
+            yield _batch(rows)
+            rows, size = [], 0
+    if rows:
+        yield _batch(rows)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    names, types = zip(*(field.split() for field in RECORD.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(zip(*rows), types)], list(names))
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
     """Archive all pages in the shared folder and describe every record as it
-    is read back."""
+    is read back: page_id, payload_bytes, payload_digest, record_type and
+    refers_to."""
     folder = intermediate_folder(pages.sparkSession)
     if "://" not in folder:
         folder = f"file://{folder}"
     packages, _ = write_intermediate(write_archives(pages, folder))
     tasks = max(1, packages.count())
-    return read_archives(packages.repartition(tasks), folder)
+    return read_archives(packages.repartition(tasks), folder).drop("url", "payload")
