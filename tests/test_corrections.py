@@ -4,6 +4,7 @@ small portfolio are made up for the test."""
 import datetime as dt
 import os
 from collections import Counter
+from decimal import Decimal
 
 from tests.conftest import data_root
 from tests.test_seed import TODAY, _commands, seed
@@ -92,3 +93,34 @@ def test_status_at_any_day(spark, tmp_path):
         assert then.claims.filter("contract_id = 204").count() == day - 8
         assert then.contracts.filter("contract_id = 204").first().contract_status == status
         assert then.payouts.count() == 2 and then.trips.count() == 5
+
+
+def test_a_second_catch_up_changes_nothing(spark, tmp_path):
+    p = load_portfolio(spark, os.path.join(data_root(), "sf0.001"))
+    found = corrections.catch_up_portfolio(p, f"{tmp_path}/first")
+    after = request_jobs.stored_portfolio(p, f"{tmp_path}/first")
+    counts = {r.table_name: r["count"] for r in found.groupBy("table_name").count().collect()}
+    assert set(counts) == {"trips", "contracts", "claims", "payouts"}
+    assert after.audit_log.count() == p.audit_log.count() + counts["contracts"] + counts["claims"] + counts["payouts"]
+    assert after.payouts.count() == p.payouts.count() + counts["payouts"] and after.claims.count() == p.claims.count()
+    assert corrections.catch_up_portfolio(after, f"{tmp_path}/second").count() == 0
+
+
+def test_catch_up_settles_and_closes(spark, tmp_path):
+    p = seed(spark)
+    claims = [(310 + i, 204, 1, d(2026, 4, 20), None, status) for i, status in enumerate(["pending", "under_review", "pending", "approved", "approved"])]
+    assessed = [
+        (410, 310, d(2026, 4, 21), None, "approved", 70), (411, 310, d(2026, 4, 22), None, "rejected", 0),
+        (412, 311, d(2026, 4, 21), None, "rejected", 5), (413, 312, d(2026, 4, 21), None, "approved", 0),
+        (414, 313, d(2026, 4, 21), None, "approved", 90), (415, 314, d(2026, 4, 21), None, "rejected", 90),
+    ]
+    p = p.replace(
+        claims=p.claims.union(spark.createDataFrame(claims, SCHEMAS["claims"])),
+        assessments=p.assessments.union(spark.createDataFrame([(*row[:5], Decimal(row[5])) for row in assessed], SCHEMAS["assessments"])),
+    )
+    got = corrections.catch_up_portfolio(p, str(tmp_path), Context(as_of=d(2026, 6, 30)))
+    assert _rows(got.filter("table_name IN ('claims', 'payouts')")) == Counter([
+        ("claims", 310, "pending", "approved", None), ("claims", 311, "under_review", "rejected", None),
+        ("payouts", 503, None, "created", Decimal("70.00")), ("payouts", 504, None, "created", Decimal("90.00")),
+    ])
+    assert {r.record_id for r in got.filter("table_name = 'contracts' AND new_status = 'expired'").collect()} == {203, 204}

@@ -1,8 +1,10 @@
 """Identity clusters equal a brute-force union-find over the same links."""
 
+import datetime as dt
 import os
 import re
 import unicodedata
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -91,3 +93,24 @@ def test_terms_are_looked_up_by_their_rarest_piece(spark):
         return term == str(i) or name is not None and re.search(f"^.*{pattern}.*$", _fold(name)) is not None
 
     assert got == {t: ids for t in terms if t is not None and (ids := {i for i, n in enumerate(names) if matches(t, i, n)})}
+
+
+def test_double_claims(spark):
+    """Contract 201 holds many claims of one type and never matches itself; 205 is
+    held by the same person under a second enrollment, 206 by somebody else."""
+    p, d = seed(spark), dt.date
+    people = [(15, " NGO DINH  SON", d(1971, 5, 9), "911", "09-11", None, None)]
+    trips = [(110, "Here", 10, d(2026, 5, 1), d(2026, 5, 9), 1, "upcoming"), (111, "There", 10, d(2026, 5, 9), d(2026, 5, 12), 1, "upcoming"),
+             (112, "Later", 10, d(2026, 5, 10), d(2026, 5, 12), 1, "upcoming")]
+    held = [(901, 11, 110, 1), (902, 15, 111, 1), (903, 12, 110, 1), (904, 15, 112, 1)]
+    contracts = [(c, who, trip, plan, d(2026, 4, 1), Decimal(10), "active") for c, who, trip, plan in held]
+    filed = [(901, 1, 10), (901, 1, 10), (901, 1, 20), (902, 1, 17), (902, 1, 18), (902, 2, 17), (903, 1, 10), (904, 1, 24)]
+    claims = [(950 + i, c, kind, d(2026, 5, day), None, "pending") for i, (c, kind, day) in enumerate(filed)]
+    more = {"customers": people, "trips": trips, "contracts": contracts, "claims": claims,
+            "payouts": [(990, 950, Decimal(7), d(2026, 6, 1), "cash"), (991, 953, Decimal(5), d(2026, 6, 1), "cash")]}
+    p = p.replace(**{name: p.table(name).union(spark.createDataFrame(rows, SCHEMAS[name])) for name, rows in more.items()})
+    got = {r.claim_id: (r.person_id, r.matching_claims, r.matching_paid) for r in identity.double_claimed_incidents(p).collect()}
+    # 904 shares days with 902 only; 953 and 954 were filed within a week of it.
+    assert got == {
+        950: (11, 1, 5), 951: (11, 1, 5), 952: (11, 2, 5), 953: (11, 4, 7), 954: (11, 2, 0), 957: (11, 2, 5),
+    }

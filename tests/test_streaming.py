@@ -14,11 +14,12 @@ from tests.oracle import rows_of_spark
 from travel_cover.model import COMMAND_SCHEMA, SCHEMAS, Context
 from travel_cover.operators import lifecycle as L
 from travel_cover.operators import reports
+from travel_cover.operators.dashboard import FIGURES, dashboard_figures
 from travel_cover.operators.requests import usable_requests
-from travel_cover.plans.lifecycle_run import run_lifecycle
+from travel_cover.plans.lifecycle_run import run_lifecycle, write_lifecycle_version
 from travel_cover.sources.tables import load_portfolio, read_commands, read_table
 from travel_cover.streaming import jobs as S
-from travel_cover.streaming import claim_admission, lifecycle_stream
+from travel_cover.streaming import claim_admission, dashboard_stream, lifecycle_stream
 from travel_cover.streaming.batches import last_batch
 
 PARTS = 4
@@ -125,6 +126,25 @@ def test_stream_lifecycle_equals_batch(spark, path, monkeypatch, order, most):
     assert len(lifecycle_stream.stretches_after(spark, work["out"], last)) <= most
 
 
+@pytest.mark.parametrize("order", ["seq", "rand(5)"])
+def test_stream_dashboard_equals_reports(spark, path, order, tmp_path):
+    p = load_portfolio(spark, path)
+    stage = _staged(spark, path, "commands", COMMAND_SCHEMA, order)
+    got = _stream_in_two_runs(spark, stage, "commands", COMMAND_SCHEMA,
+                              lambda src, out, ck: dashboard_stream.stream_dashboard(spark, p, src, out, ck))
+    write_lifecycle_version(run_lifecycle(p, read_commands(spark, path)), str(tmp_path))
+    now = load_portfolio(spark, str(tmp_path))
+    figures = {(r.report, r.item, r.figure): r.value for r in got.collect()}
+    want = {("portfolio_kpis", "all", name): reports.portfolio_kpis(now).first()[name] for name in FIGURES["portfolio_kpis"]}
+    for row in reports.monthly_payout_summary(now).collect():
+        item = f"{row.payout_year}-{row.payout_month:02d}"
+        want |= {("monthly_payout_summary", item, name): row[name] for name in FIGURES["monthly_payout_summary"]}
+    for row in reports.claim_type_stats(now).collect():
+        want |= {("claim_type_stats", str(row.claim_type_id), name): row[name] for name in FIGURES["claim_type_stats"]}
+    assert figures == want
+    assert rows_of_spark(dashboard_figures(p)) != rows_of_spark(got)
+
+
 def test_stream_trip_closures_stores_what_an_older_update_changes(spark, path):
     """A completion closes two contracts; a cancellation of one of their trips
     with a smaller seq arrives later. The updates are made up for the test."""

@@ -18,7 +18,7 @@ from travel_cover.plans.maintenance import output_folder
 from travel_cover.session import cut_lineage
 from travel_cover.sources.tables import load_portfolio, read_commands
 from travel_cover.streaming import jobs as streams
-from travel_cover.streaming import claim_admission, lifecycle_stream
+from travel_cover.streaming import claim_admission, dashboard_stream, lifecycle_stream
 from travel_cover.streaming.batches import read_stream
 
 DEFAULT_CONTEXT = Context()
@@ -247,6 +247,12 @@ def restore_past_portfolio(spark: SparkSession, path: str) -> DataFrame:
     return corrections.restore_past_portfolio(load_portfolio(spark, path), dt.date(2025, 12, 31), folder)
 
 
+def rate_adequacy(spark: SparkSession, path: str) -> DataFrame:
+    """Expected claim costs against earned premium at today's rates, per plan
+    and region."""
+    return history.rate_adequacy(load_portfolio(spark, path))
+
+
 def reconcile_audit_log(spark: SparkSession, path: str) -> DataFrame:
     """Where the audit log and the stored rows contradict each other."""
     return history.reconcile_audit_log(load_portfolio(spark, path))
@@ -475,11 +481,23 @@ def find_customers(spark: SparkSession, path: str) -> DataFrame:
     return identity.find_customers(load_portfolio(spark, path), terms)
 
 
+def double_claimed_incidents(spark: SparkSession, path: str) -> DataFrame:
+    """Claims that one person seems to have filed on several contracts."""
+    return identity.double_claimed_incidents(load_portfolio(spark, path))
+
+
 def duplicate_customer_candidates(spark: SparkSession, path: str) -> DataFrame:
     """Pairs of customers that look like one person enrolled twice."""
     return identity.duplicate_customer_candidates(load_portfolio(spark, path))
 
 
+def catch_up_portfolio(spark: SparkSession, path: str) -> DataFrame:
+    """Brings trips, contracts and claims up to date and pays what is due;
+    returns every changed or new record."""
+    folder = output_folder(spark, "catch_up_portfolio")
+    return corrections.catch_up_portfolio(load_portfolio(spark, path), folder, DEFAULT_CONTEXT)
+
+
 def merge_duplicate_customers(spark: SparkSession, path: str) -> DataFrame:
     """Merges customers enrolled twice and moves their contracts."""
     folder = output_folder(spark, "merge_duplicate_customers")
@@ -546,6 +564,13 @@ def stream_lifecycle(spark: SparkSession, path: str) -> DataFrame:
     return lifecycle_stream.stream_lifecycle(spark, load_portfolio(spark, path), commands, out, checkpoint, DEFAULT_CONTEXT)
 
 
+def stream_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    """The dashboard's figures kept current from the request stream."""
+    out, checkpoint = _stream_folders(spark, "stream_dashboard")
+    commands = read_stream(spark, path, "commands", COMMAND_SCHEMA)
+    return dashboard_stream.stream_dashboard(spark, load_portfolio(spark, path), commands, out, checkpoint, DEFAULT_CONTEXT)
+
+
 # Models ----------------------------------------------------------------------
 
 def claim_approval_model(spark: SparkSession, path: str) -> DataFrame:

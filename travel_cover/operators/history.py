@@ -15,12 +15,20 @@ from pyspark.sql import functions as F
 
 from travel_cover.functions.money import cents, half_up_ratio
 from travel_cover.model import Portfolio
+from travel_cover.operators.pricing import calculate_premiums
 
 FIRST_LOGGED_DAY = dt.date(2025, 6, 1)
 FIRST_LOGGED_MONTH_END = dt.date(2025, 6, 30)
 LAST_MONTH_END = dt.date(2026, 4, 30)
 
 
+def _earned_before(day: Column, premium: Column) -> Column:
+    """What a contract has earned of its premium by the days covered before `day`."""
+    days = F.datediff("return_date", "departure_date")
+    passed = F.greatest(F.lit(0), F.least(F.datediff(day, "departure_date"), days))
+    return half_up_ratio(cents(premium) * passed, days * F.lit(100), 2, 20)
+
+
 def earned_premium_by_month(p: Portfolio) -> DataFrame:
     """Per calendar month: contracts with a covered day in it and the premium
     earned by these days. Rounding applies to what a contract has earned by a
@@ -34,8 +42,7 @@ def earned_premium_by_month(p: Portfolio) -> DataFrame:
     )))
 
     def earned_before(day: Column) -> Column:
-        passed = F.greatest(F.lit(0), F.least(F.datediff(day, "departure_date"), days))
-        return half_up_ratio(cents(F.col("total_premium")) * passed, days * F.lit(100), 2, 20)
+        return _earned_before(day, F.col("total_premium"))
 
     return covered.groupBy(
         F.year("month").alias("cover_year"), F.month("month").alias("cover_month")
@@ -139,6 +146,43 @@ def ultimate_claim_costs(p: Portfolio, last: dt.date = LAST_MONTH_END) -> DataFr
     )
 
 
+def rate_adequacy(p: Portfolio, last: dt.date = LAST_MONTH_END) -> DataFrame:
+    """Per plan and region: what its contracts would have earned by the month
+    end `last` at today's rates, what their claims are expected to cost, and the
+    ratio. Payouts are summed per filing month before they are scaled up by what
+    that month's claims still have ahead."""
+    prices = calculate_premiums(p).select("contract_id", "premium", "out_of_range")
+    price = F.when(F.col("out_of_range"), F.col("total_premium")).otherwise(F.col("premium"))
+    contracts = (
+        p.contracts.select("contract_id", "plan_id", "trip_id", "total_premium")
+        .join(p.trips.select("trip_id", "region_id", "departure_date", "return_date"), "trip_id")
+        .filter("return_date > departure_date")
+        .join(p.plans.select("plan_id"), "plan_id").join(p.regions.select("region_id"), "region_id")
+        .join(prices, "contract_id")
+        .select("contract_id", "plan_id", "region_id", _earned_before(F.date_add(F.lit(last), 1), price).alias("earned"))
+    )
+    key = ["plan_id", "region_id"]
+    earned = contracts.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("contracts"), F.sum("earned").cast("decimal(20,2)").alias("earned_premium")
+    )
+    month = [F.year("filing_date").alias("filing_year"), F.month("filing_date").alias("filing_month")]
+    claims = p.claims.filter(F.col("filing_date") <= F.lit(last)).select("claim_id", "contract_id", *month)
+    paid = p.payouts.filter(F.col("payout_date") <= F.lit(last)).join(claims, "claim_id").groupBy(
+        "contract_id", "filing_year", "filing_month"
+    ).agg(F.sum("amount").alias("paid"))
+    factors = ultimate_claim_costs(p, last).select("filing_year", "filing_month", "development_factor")
+    costs = paid.join(contracts, "contract_id").groupBy(*key, "filing_year", "filing_month").agg(
+        F.sum("paid").cast("double").alias("paid")
+    ).join(factors, ["filing_year", "filing_month"]).groupBy(*key).agg(
+        F.sum(F.col("paid") * F.col("development_factor")).alias("cost")
+    )
+    expected, premium = F.coalesce("cost", F.lit(0.0)), F.col("earned_premium").cast("double")
+    return earned.join(costs, key, "left").select(
+        *key, "contracts", "earned_premium", expected.alias("expected_cost"),
+        F.when(premium != 0, expected / premium).alias("cost_ratio"),
+    )
+
+
 def reconcile_audit_log(p: Portfolio) -> DataFrame:
     """Per broken rule and record: payouts not logged, logged again or with
     another note, logged records that are not stored, and logged statuses that

@@ -132,9 +132,8 @@ def active_contracts(p: Portfolio) -> DataFrame:
     )
 
 
-def pending_claims(p: Portfolio) -> DataFrame:
-    """The assessment queue: open claims, oldest first."""
-    rows = (
+def _open_claims(p: Portfolio) -> DataFrame:
+    return (
         p.claims.filter(F.col("claim_status").isin(*OPEN_CLAIM_STATUSES))
         .join(p.contracts.select("contract_id", "customer_id", "trip_id"), "contract_id")
         .join(p.customers.select("customer_id", F.col("full_name").alias("customer_name"), "phone"), "customer_id")
@@ -150,7 +149,11 @@ def pending_claims(p: Portfolio) -> DataFrame:
             "coverage_percentage", "max_coverage_amount", "incident_description", "claim_status",
         )
     )
-    return global_position(rows, ["filing_date", "claim_id"])
+
+
+def pending_claims(p: Portfolio) -> DataFrame:
+    """The assessment queue: open claims, oldest first."""
+    return global_position(_open_claims(p), ["filing_date", "claim_id"])
 
 
 def claim_details(p: Portfolio, claim_ids: DataFrame | None = None) -> DataFrame:
@@ -230,7 +233,7 @@ def upcoming_expiries(p: Portfolio, as_of: dt.date, days_ahead: int = 30) -> Dat
     return global_position(rows, ["return_date", "contract_id"])
 
 
-def _monthly_payouts(payouts: DataFrame) -> DataFrame:
+def monthly_payouts(payouts: DataFrame) -> DataFrame:
     return payouts.groupBy(
         F.year("payout_date").alias("payout_year"), F.month("payout_date").alias("payout_month")
     ).agg(F.count(F.lit(1)).alias("num_payouts"), _sum_money(F.col("amount")).alias("total_amount"))
@@ -244,7 +247,7 @@ def mean_whole(total: Column, count: Column) -> Column:
 def monthly_payout_summary(p: Portfolio) -> DataFrame:
     """Per payout month: payouts, total and mean in whole VND, newest first.
     Months are few (one per calendar month), so ranking them is cheap."""
-    monthly = _monthly_payouts(p.payouts).withColumn("avg_amount", mean_whole(F.col("total_amount"), F.col("num_payouts")))
+    monthly = monthly_payouts(p.payouts).withColumn("avg_amount", mean_whole(F.col("total_amount"), F.col("num_payouts")))
     return small_position(monthly, [F.col("payout_year").desc_nulls_last(), F.col("payout_month").desc_nulls_last()]).select(
         F.col("payout_year").cast("int"), F.col("payout_month").cast("int"), "num_payouts", "total_amount",
         "avg_amount", "position",
@@ -253,7 +256,7 @@ def monthly_payout_summary(p: Portfolio) -> DataFrame:
 
 def monthly_payout_series(p: Portfolio) -> DataFrame:
     """Monthly payout totals and means labelled YYYY-MM, for charting."""
-    monthly = _monthly_payouts(p.payouts)
+    monthly = monthly_payouts(p.payouts)
     return monthly.select(
         F.format_string("%04d-%02d", "payout_year", "payout_month").alias("month_label"),
         "total_amount",
@@ -270,7 +273,7 @@ def _type_counts(p: Portfolio) -> DataFrame:
     )
 
 
-def _type_rows(p: Portfolio) -> DataFrame:
+def claim_type_rows(p: Portfolio) -> DataFrame:
     counts = _type_counts(p)
     out = p.claim_types.select("claim_type_id", "type_name").join(counts, "claim_type_id", "left")
     total = F.coalesce("total_claims", F.lit(0)).cast("long")
@@ -289,18 +292,18 @@ def _type_rows(p: Portfolio) -> DataFrame:
 def claim_type_stats(p: Portfolio) -> DataFrame:
     """Per claim type, unused ones too: claims, approvals, rejections,
     approval rate to 1 place, paid out; most claims first."""
-    return small_position(_type_rows(p), [F.col("total_claims").desc_nulls_last(), F.col("claim_type_id").asc_nulls_last()])
+    return small_position(claim_type_rows(p), [F.col("total_claims").desc_nulls_last(), F.col("claim_type_id").asc_nulls_last()])
 
 
 def claim_type_costs(p: Portfolio) -> DataFrame:
     """Per claim type: claims, approvals and paid out, costliest first."""
-    rows = _type_rows(p).select("claim_type_id", "type_name", "total_claims", "approved", "total_paid_out")
+    rows = claim_type_rows(p).select("claim_type_id", "type_name", "total_claims", "approved", "total_paid_out")
     return small_position(rows, [F.col("total_paid_out").desc_nulls_last(), F.col("claim_type_id").asc_nulls_last()])
 
 
 def claim_type_share(p: Portfolio) -> DataFrame:
     """Each claimed type's share of all claims, to 2 places."""
-    rows = _type_rows(p).filter(F.col("total_claims") > 0)
+    rows = claim_type_rows(p).filter(F.col("total_claims") > 0)
     # One row per claim type, so a window over all rows is tiny.
     grand = F.sum("total_claims").over(Window.partitionBy())
     return rows.select(
@@ -313,7 +316,7 @@ def claim_type_share(p: Portfolio) -> DataFrame:
 
 def decisions_by_type(p: Portfolio) -> DataFrame:
     """Approved and rejected counts per claim type, one row per decision."""
-    rows = _type_rows(p).select("claim_type_id", "type_name", "approved", "rejected")
+    rows = claim_type_rows(p).select("claim_type_id", "type_name", "approved", "rejected")
     return rows.unpivot(["claim_type_id", "type_name"], ["approved", "rejected"], "decision", "claims")
 
 
@@ -371,7 +374,7 @@ def portfolio_kpis(p: Portfolio) -> DataFrame:
     zero = F.lit(0).cast("long")
     none = F.lit(None).cast("decimal(10,2)")
     active = active_contracts(p).select(F.lit(1).cast("long").alias("a"), zero.alias("q"), none.alias("prem"), none.alias("paid"))
-    pending = pending_claims(p).select(zero.alias("a"), F.lit(1).cast("long").alias("q"), none.alias("prem"), none.alias("paid"))
+    pending = _open_claims(p).select(zero.alias("a"), F.lit(1).cast("long").alias("q"), none.alias("prem"), none.alias("paid"))
     money = _summary_rows(p).select(
         zero.alias("a"), zero.alias("q"), F.col("total_premium").alias("prem"),
         F.col("total_paid_out").cast("decimal(20,2)").alias("paid"),

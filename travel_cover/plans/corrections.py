@@ -11,8 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from travel_cover.model import SCHEMAS, TABLE_ORDER, Context, Portfolio
-from travel_cover.operators import history, identity
+from travel_cover.model import OPEN_CLAIM_STATUSES, SCHEMAS, TABLE_ORDER, Context, Portfolio
+from travel_cover.operators import analytics, history, identity
 from travel_cover.operators import lifecycle as L
 from travel_cover.operators.requests import usable_requests
 from travel_cover.operators.versions import compare_portfolios
@@ -79,3 +79,78 @@ def restore_past_portfolio(p: Portfolio, day: dt.date, folder: str) -> DataFrame
             write_table(rows.filter(F.to_date(dated) <= F.lit(day)) if dated else rows, folder, name)
     mark_complete(p.customers.sparkSession, folder)
     return parts[0].unionByName(parts[1])
+
+
+def catch_up_portfolio(p: Portfolio, folder: str, ctx: Context = Context()) -> DataFrame:
+    """Brings statuses up to `ctx.as_of`: trips follow their dates, active
+    contracts of ended trips close, open claims take the decision of their first
+    assessment (an approval of nothing decides nothing), and approved claims
+    without a payout are paid. Stores changed and new rows with their audit
+    rows; returns one row per record with its old and new status. A second run
+    finds nothing to do."""
+    trips = analytics.stale_trip_statuses(p, ctx.as_of).select(
+        "trip_id", F.col("trip_status").alias("old_status"), F.col("expected_status").alias("new_status")
+    )
+    ended = p.trips.select("trip_id", "trip_status").join(trips, "trip_id", "left").select(
+        "trip_id", L.closed_contract_status(F.coalesce("new_status", "trip_status")).alias("new_status")
+    ).filter("new_status IS NOT NULL")
+    contracts = p.contracts.filter("contract_status = 'active'").join(ended, "trip_id").select(
+        "contract_id", F.col("contract_status").alias("old_status"), "new_status"
+    )
+    decisions = p.assessments.groupBy("claim_id").agg(
+        F.min_by(F.struct("result", "approved_amount"), "assessment_id").alias("first")
+    ).select("claim_id", "first.*").filter("result != 'approved' OR approved_amount > 0")
+    paid = p.payouts.select("claim_id").distinct().withColumn("is_paid", F.lit(True))
+    settles = F.col("claim_status").isin(*OPEN_CLAIM_STATUSES)
+    claims = p.claims.select("claim_id", "claim_status").join(decisions, "claim_id").join(paid, "claim_id", "left").select(
+        "claim_id", F.col("claim_status").alias("old_status"),
+        F.when(settles, F.col("result")).otherwise(F.col("claim_status")).alias("new_status"),
+        F.when((F.col("result") == "approved") & F.col("is_paid").isNull(), F.col("approved_amount")).alias("due"),
+    )
+    due = F.when(F.col("new_status") == "approved", F.col("due"))
+    claims = cut_lineage(claims.withColumn("due", due).filter("old_status != new_status OR due IS NOT NULL"))
+    top = L.highest_ids(p, "payouts", "audit_log")
+    payouts = L.with_new_ids(
+        claims.filter("due IS NOT NULL").select(F.col("claim_id").alias("seq"), "claim_id", "due"), "payout_id", top["payouts"]
+    ).select(
+        "seq", "payout_id", "claim_id", F.col("due").alias("amount"), F.lit(ctx.as_of).alias("payout_date"),
+        F.lit("bank_transfer").alias("payment_method"),
+    )
+    payouts = write_and_read(payouts, folder, "settlements")
+
+    def changes(table: str, rows: DataFrame, key: str) -> DataFrame:
+        return rows.select(
+            F.lit(table).alias("table_name"), F.col(key).alias("record_id"), "old_status", "new_status",
+            F.lit(None).cast("decimal(10,2)").alias("amount"),
+        )
+
+    new = payouts.select(
+        F.lit("payouts").alias("table_name"), F.col("payout_id").alias("record_id"), F.lit(None).cast("string").alias("old_status"),
+        F.lit("created").alias("new_status"), "amount",
+    )
+    result = write_and_read(
+        changes("trips", trips, "trip_id").unionByName(changes("contracts", contracts, "contract_id"))
+        .unionByName(changes("claims", claims.filter("old_status != new_status"), "claim_id")).unionByName(new),
+        folder, "decisions",
+    )
+
+    def changed(table: str, key: str) -> DataFrame:
+        return result.filter(F.col("table_name") == table).select(F.col("record_id").alias(key), "old_status", "new_status")
+
+    def updated(table: str, key: str, status: str) -> DataFrame:
+        news = changed(table, key).select(key, F.col("new_status").alias(status))
+        return p.table(table).drop(status).join(news, key)
+
+    request_jobs.write_changes(
+        folder,
+        trips=updated("trips", "trip_id", "trip_status"),
+        contracts=updated("contracts", "contract_id", "contract_status"),
+        claims=updated("claims", "claim_id", "claim_status"),
+        payouts=payouts,
+        audit_log=L.numbered_audit(
+            L.audit_contract_status(changed("contracts", "contract_id").withColumn("seq", F.col("contract_id")), ctx),
+            L.audit_claim_status(changed("claims", "claim_id").withColumn("seq", F.col("claim_id")), ctx),
+            L.audit_payouts(payouts, ctx), after=top["audit_log"],
+        ),
+    )
+    return result

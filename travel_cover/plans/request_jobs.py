@@ -27,7 +27,7 @@ def _write_decisions(result: DataFrame, folder: str) -> DataFrame:
     return decisions
 
 
-def _write_changes(folder: str, **tables: DataFrame) -> None:
+def write_changes(folder: str, **tables: DataFrame) -> None:
     """Write added and changed rows per table, then the completion marker."""
     for name, rows in tables.items():
         write_table(rows.select(*SCHEMAS[name].fieldNames()), folder, f"changes_{name}")
@@ -64,7 +64,7 @@ def enroll_customers(p: Portfolio, requests: DataFrame, folder: str) -> DataFram
     """Stores accepted customers and refusals; returns the decisions."""
     outcome = L.enroll_customers(p, requests)
     decisions = _write_decisions(outcome.result, folder)
-    _write_changes(folder, customers=outcome.created)
+    write_changes(folder, customers=outcome.created)
     return decisions
 
 
@@ -72,7 +72,7 @@ def register_trips(p: Portfolio, requests: DataFrame, folder: str) -> DataFrame:
     """Stores accepted trips and refusals; returns the decisions."""
     outcome = L.register_trips(p, requests)
     decisions = _write_decisions(outcome.result, folder)
-    _write_changes(folder, trips=outcome.created)
+    write_changes(folder, trips=outcome.created)
     return decisions
 
 
@@ -80,7 +80,7 @@ def issue_contracts(p: Portfolio, requests: DataFrame, folder: str) -> DataFrame
     """Stores issued contracts and refusals; returns the decisions."""
     outcome = L.issue_contracts(p, requests)
     decisions = _write_decisions(outcome.result, folder)
-    _write_changes(folder, contracts=outcome.created)
+    write_changes(folder, contracts=outcome.created)
     return decisions
 
 
@@ -89,14 +89,14 @@ def book_trips(p: Portfolio, requests: DataFrame, folder: str) -> DataFrame:
     decisions."""
     booking, contracts = L.book_trips(p, requests)
     decisions = _write_decisions(booking.result, folder)
-    _write_changes(folder, trips=booking.created, contracts=contracts.created)
+    write_changes(folder, trips=booking.created, contracts=contracts.created)
     return decisions
 
 
 def file_claims(p: Portfolio, requests: DataFrame, folder: str) -> DataFrame:
     """Stores the claims of admitted requests and returns them."""
     claims = write_and_read(L.file_claims(p, requests).created, folder, "filed")
-    _write_changes(folder, claims=claims)
+    write_changes(folder, claims=claims)
     return claims
 
 
@@ -111,7 +111,7 @@ def assess_and_settle(
     settled = write_and_read(L.settle_claims(outcome.created, top["payouts"]), folder, "settlements")
     payouts = L.new_payouts(settled)
     statuses = settled.select("claim_id", F.col("new_status").alias("claim_status"))
-    _write_changes(
+    write_changes(
         folder,
         assessments=outcome.created,
         claims=p.claims.drop("claim_status").join(statuses, "claim_id"),
@@ -133,7 +133,7 @@ def apply_trip_status(p: Portfolio, requests: DataFrame, folder: str, ctx: Conte
     closed = result.filter("new_contract_status != old_contract_status").select(
         "contract_id", F.col("new_contract_status").alias("contract_status")
     ).distinct()
-    _write_changes(
+    write_changes(
         folder,
         trips=p.trips.drop("trip_status").join(trips, "trip_id"),
         contracts=p.contracts.drop("contract_status").join(closed, "contract_id"),

@@ -84,9 +84,22 @@ def _portfolio(spark: SparkSession, p: Portfolio, out: str, stretches: list[Stre
     return overlay(p, {name: _table(spark, out, stretches, f"changes_{name}") for name in CHANGED_TABLES})
 
 
+def portfolio_after(spark: SparkSession, p: Portfolio, out: str, batch_id: int | None) -> Portfolio:
+    """The portfolio `p` after all requests up to a batch; `p` itself before the
+    first."""
+    return _portfolio(spark, p, out, stretches_after(spark, out, batch_id))
+
+
 def current_portfolio(spark: SparkSession, p: Portfolio, out: str) -> Portfolio:
     """The portfolio `p` after every request applied so far."""
-    return _portfolio(spark, p, out, stretches_after(spark, out, last_batch(spark, out)))
+    return portfolio_after(spark, p, out, last_batch(spark, out))
+
+
+def rows_changed_by(spark: SparkSession, out: str, batch_id: int) -> dict[str, DataFrame]:
+    """Per table: every row that a batch may have added, changed or undone, as
+    it was before and as it is after."""
+    before, after = (set(stretches_after(spark, out, i)) for i in (batch_id - 1, batch_id))
+    return {name: _table(spark, out, list(before ^ after), f"changes_{name}").drop("version") for name in CHANGED_TABLES}
 
 
 def current_outcomes(spark: SparkSession, out: str) -> DataFrame:
@@ -106,8 +119,11 @@ def _merged(spark: SparkSession, out: str, folder: str, pair: list[Stretch]) ->
     return Stretch(folder, pair[0].first, pair[1].last, pair[0].requests + pair[1].requests)
 
 
-def _apply(spark: SparkSession, p: Portfolio, out: str, batch: DataFrame, batch_id: int, ctx: Context) -> None:
+def apply_batch(spark: SparkSession, p: Portfolio, out: str, batch: DataFrame, batch_id: int, ctx: Context) -> None:
+    """Applies the requests of one micro-batch, unless that was done before."""
     folder = batch_folder(out, batch_id)
+    if is_complete(spark, folder):
+        return
     place = folder.removeprefix(f"{out}/")
     stretches = stretches_after(spark, out, batch_id - 1)
     arrived = cut_lineage(batch.select(*COMMAND_SCHEMA.fieldNames()).dropDuplicates(["seq"]))
@@ -148,8 +164,7 @@ def stream_lifecycle(spark: SparkSession, p: Portfolio, commands: DataFrame, out
     out = out.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not is_complete(spark, batch_folder(out, batch_id)):
-            _apply(spark, p, out, batch, batch_id, ctx)
+        apply_batch(spark, p, out, batch, batch_id, ctx)
 
     run_until_caught_up(commands, handle, checkpoint)
     return current_outcomes(spark, out)
