@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.test_seed import seed
@@ -95,6 +96,17 @@ def test_terms_are_looked_up_by_their_rarest_piece(spark):
     assert got == {t: ids for t in terms if t is not None and (ids := {i for i, n in enumerate(names) if matches(t, i, n)})}
 
 
+def test_terms_meet_only_names_that_contain_them(spark):
+    """Names are made up for the test; all share every short piece of the terms."""
+    names = [f"nguyen van an {i} nguyen anh" for i in range(200)] + ["nguyen anh van"]
+    terms = [("nguyen anh van", "nguyen anh van"), ("van%nguyen anh v", "van%nguyen anh v"), ("123", "123")]
+    terms = spark.createDataFrame(terms, "term string, folded string").withColumn("pattern", F.col("folded"))
+    found = identity.candidate_names(terms, spark.createDataFrame([(n,) for n in names], "name string"))
+    assert sorted((r.term, r.name) for r in found.collect()) == [
+        ("123", names[123]), ("nguyen anh van", names[-1]), ("van%nguyen anh v", names[-1]),
+    ]
+
+
 def test_double_claims(spark):
     """Contract 201 holds many claims of one type and never matches itself; 205 is
     held by the same person under a second enrollment, 206 by somebody else."""
