@@ -6,6 +6,8 @@ scores only open claims."""
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from travel_cover.model import SCHEMAS, Portfolio
 from travel_cover.operators import approval_model as M
 
@@ -41,3 +43,17 @@ def test_model_learns_visible_rule_and_scores_queue(spark):
     approve_type = [v for k, v in scored.items() if k % 2 == 1]
     reject_type = [v for k, v in scored.items() if k % 2 == 0]
     assert min(approve_type or [1.0]) > max(reject_type)
+
+
+def test_training_computes_features_once(spark):
+    """The fit passes over its rows many times, over the portfolio once."""
+    p = _portfolio(spark)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        seen.add(1)
+        return text
+
+    counted = F.udf(count, "string").asNondeterministic()
+    M.train_approval_model(p.replace(claims=p.claims.withColumn("incident_description", counted("incident_description"))))
+    assert 0 < seen.value <= 2 * p.claims.count()

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from travel_cover.model import OPEN_CLAIM_STATUSES, Portfolio
+from travel_cover.session import cut_lineage
 
 CATEGORICAL = ["claim_type_id", "plan_id", "region_id"]
 NUMERIC = [
@@ -47,8 +48,10 @@ def claim_features(p: Portfolio) -> DataFrame:
     contracts = p.contracts.select("contract_id", "trip_id", "plan_id", "sign_date", "total_premium")
     trips = p.trips.select("trip_id", "region_id", "departure_date", "return_date", "num_travelers")
     claims = p.claims.select(
-        "claim_id", "contract_id", "claim_type_id", "filing_date", "incident_description", "claim_status"
-    ).withColumn("_year", F.year("filing_date"))
+        "claim_id", "contract_id", "claim_type_id", "filing_date", "claim_status",
+        F.coalesce(F.char_length("incident_description"), F.lit(0)).cast("double").alias("description_length"),
+        F.year("filing_date").alias("_year"),
+    )
     per_year = claims.groupBy("contract_id", "_year").agg(F.count(F.lit(1)).alias("claims_that_year"))
     rows = claims.join(per_year, ["contract_id", "_year"]).join(contracts, "contract_id").join(trips, "trip_id")
     return rows.select(
@@ -58,7 +61,7 @@ def claim_features(p: Portfolio) -> DataFrame:
         F.log1p(F.col("total_premium").cast("double")).alias("log_premium"),
         F.datediff("filing_date", "sign_date").cast("double").alias("days_after_signing"),
         F.datediff("filing_date", "departure_date").cast("double").alias("days_after_departure"),
-        F.coalesce(F.char_length("incident_description"), F.lit(0)).cast("double").alias("description_length"),
+        "description_length",
         F.col("claims_that_year").cast("double").alias("claims_that_year"),
     ).fillna(0.0, subset=NUMERIC)
 
@@ -87,7 +90,8 @@ def _held_out() -> F.Column:
 def train_approval_model(p: Portfolio) -> ApprovalModel:
     """Fits on four fifths of the assessed claims and reports the area under
     the ROC curve on the held-out fifth."""
-    data = _labelled(p).fillna(0, subset=CATEGORICAL)
+    # Written once: every step of the fit reads the rows again.
+    data = cut_lineage(_labelled(p).fillna(0, subset=CATEGORICAL))
     train = data.filter(~_held_out())
     test = data.filter(_held_out())
     model = _pipeline().fit(train)
