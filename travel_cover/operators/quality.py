@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from travel_cover.functions.joins import dealt, look_up
 from travel_cover.functions.text import code_points, key_fold
 from travel_cover.model import DOMAINS, FIRST_COLUMN, FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, UNIQUE_KEYS, Portfolio
 
@@ -154,61 +155,65 @@ def check_foreign_keys(p: Portfolio) -> DataFrame:
 
 def lifecycle_consistency_check(p: Portfolio) -> DataFrame:
     """Stored rows whose lifecycle state contradicts related rows."""
+    sizes = {name: p.table(name).count() for name in ("trips", "contracts", "claims", "assessments", "payouts")}
+    largest = max(sizes["claims"], sizes["assessments"], sizes["payouts"])
+
+    def by_claim(df: DataFrame) -> DataFrame:
+        return dealt(df, largest, "claim_id")
+
     claims = p.claims.select("claim_id", "contract_id", "filing_date", "claim_status")
-    decided = F.col("claim_status").isin("approved", "rejected")
-    opened = F.col("claim_status").isin("pending", "under_review")
-    per_claim = p.assessments.groupBy("claim_id").agg(
+    result, approved = F.col("result"), F.col("result") == "approved"
+    per_claim = by_claim(p.assessments.select("claim_id", "result", "approved_amount")).groupBy("claim_id").agg(
         F.count(F.lit(1)).alias("n_assessments"),
-        F.collect_set("result").alias("results"),
-        F.collect_set(F.when(F.col("result") == "approved", F.col("approved_amount"))).alias("approved_amounts"),
-    )
-    claim_view = claims.join(per_claim, "claim_id", "left")
-
-    def rule(df: DataFrame, name: str, table: str, ident: str) -> DataFrame:
-        return df.select(F.lit(name).alias("rule"), F.lit(table).alias("table_name"), F.col(ident).alias("record_id"))
-
-    no_assessment = rule(claim_view.filter(decided & F.col("n_assessments").isNull()),
-                         "CLAIM_DECIDED_NO_ASSESSMENT", "claims", "claim_id")
-    open_assessed = rule(claim_view.filter(opened & F.col("n_assessments").isNotNull()),
-                         "CLAIM_OPEN_ASSESSED", "claims", "claim_id")
-    mismatch = rule(
-        claim_view.filter(
-            decided & F.col("n_assessments").isNotNull()
-            & F.exists("results", lambda r: r != F.col("claim_status"))
-        ),
-        "RESULT_MISMATCH", "claims", "claim_id",
+        F.count(result).alias("n_results"),
+        F.count_if(approved).alias("n_approved"),
+        F.count_if(result == "rejected").alias("n_rejected"),
+        F.min(F.when(approved, F.col("approved_amount"))).alias("least_approved"),
+        F.max(F.when(approved, F.col("approved_amount"))).alias("most_approved"),
     )
-    before_signing = rule(
-        claims.join(p.contracts.select("contract_id", "sign_date"), "contract_id").filter(
-            F.col("filing_date") < F.col("sign_date")
-        ),
-        "CLAIM_BEFORE_SIGNING", "claims", "claim_id",
-    )
-    paid_claims = p.payouts.select("claim_id").distinct()
-    approval_no_payout = rule(
-        p.assessments.filter((F.col("result") == "approved") & (F.col("approved_amount") > 0)).join(
-            paid_claims, "claim_id", "left_anti"
-        ),
-        "APPROVAL_WITHOUT_PAYOUT", "assessments", "assessment_id",
+    claim_view = by_claim(claims.select("claim_id", "claim_status")).join(per_claim.hint("shuffle_hash"), "claim_id", "left")
+
+    def rules(df: DataFrame, table: str, ident: str, broken: dict[str, Column]) -> DataFrame:
+        names = F.array_compact(F.array(*[F.when(condition, F.lit(name)) for name, condition in broken.items()]))
+        return df.select(F.explode(names).alias("rule"), F.lit(table).alias("table_name"), F.col(ident).alias("record_id"))
+
+    decided = F.col("claim_status").isin("approved", "rejected")
+    agreeing = F.when(F.col("claim_status") == "approved", F.col("n_approved")).otherwise(F.col("n_rejected"))
+    of_claims = rules(claim_view, "claims", "claim_id", {
+        "CLAIM_DECIDED_NO_ASSESSMENT": decided & F.col("n_assessments").isNull(),
+        "CLAIM_OPEN_ASSESSED": F.col("claim_status").isin("pending", "under_review") & F.col("n_assessments").isNotNull(),
+        "RESULT_MISMATCH": decided & (F.col("n_results") > agreeing),
+    })
+    signed = p.contracts.select("contract_id", "sign_date")
+    before_signing = rules(
+        look_up(claims.select("claim_id", "contract_id", "filing_date"), signed, "contract_id", "inner",
+                sizes["claims"], sizes["contracts"]),
+        "claims", "claim_id", {"CLAIM_BEFORE_SIGNING": F.col("filing_date") < F.col("sign_date")},
     )
-    payouts = p.payouts.select("payout_id", "claim_id", "amount").join(
-        claim_view.select("claim_id", "results", "approved_amounts"), "claim_id"
+    approvals = p.assessments.filter(approved & (F.col("approved_amount") > 0)).select("assessment_id", "claim_id")
+    approval_no_payout = rules(
+        by_claim(approvals).join(by_claim(p.payouts.select("claim_id")).hint("shuffle_hash"), "claim_id", "left_anti"),
+        "assessments", "assessment_id", {"APPROVAL_WITHOUT_PAYOUT": F.lit(True)},
     )
-    has_approval = F.coalesce(F.array_contains("results", "approved"), F.lit(False))
-    payout_no_approval = rule(payouts.filter(~has_approval), "PAYOUT_WITHOUT_APPROVAL", "payouts", "payout_id")
-    amount_differs = rule(
-        payouts.filter(has_approval & F.exists("approved_amounts", lambda a: a != F.col("amount"))),
-        "PAYOUT_AMOUNT_DIFFERS", "payouts", "payout_id",
+    has_approval = F.coalesce(F.col("n_approved") > 0, F.lit(False))
+    of_payouts = rules(
+        by_claim(p.payouts.select("payout_id", "claim_id", "amount")).join(claim_view.hint("shuffle_hash"), "claim_id"),
+        "payouts", "payout_id", {
+            "PAYOUT_WITHOUT_APPROVAL": ~has_approval,
+            "PAYOUT_AMOUNT_DIFFERS": has_approval & (
+                (F.col("least_approved") != F.col("amount")) | (F.col("most_approved") != F.col("amount"))
+            ),
+        },
     )
-    open_on_closed = rule(
-        p.contracts.filter(F.col("contract_status") == "active")
-        .join(p.trips.select("trip_id", "trip_status"), "trip_id")
-        .filter(F.col("trip_status").isin("completed", "cancelled")),
-        "CONTRACT_OPEN_ON_CLOSED_TRIP", "contracts", "contract_id",
+    closed = p.trips.filter(F.col("trip_status").isin("completed", "cancelled")).select("trip_id")
+    active = p.contracts.filter(F.col("contract_status") == "active").select("contract_id", "trip_id")
+    open_on_closed = rules(
+        look_up(active, closed, "trip_id", "left_semi", sizes["contracts"], sizes["trips"]),
+        "contracts", "contract_id", {"CONTRACT_OPEN_ON_CLOSED_TRIP": F.lit(True)},
     )
-    parts = [no_assessment, open_assessed, mismatch, before_signing, approval_no_payout, payout_no_approval,
-             amount_differs, open_on_closed]
-    return reduce(DataFrame.unionByName, parts).distinct()
+    parts = [of_claims, before_signing, approval_no_payout, of_payouts, open_on_closed]
+    found = reduce(DataFrame.unionByName, parts)
+    return dealt(found, largest, "record_id").distinct()
 
 
 def integrity_summary(rows: DataFrame, unique: DataFrame, refs: DataFrame) -> DataFrame:
