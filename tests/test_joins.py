@@ -2,6 +2,7 @@
 every violation, also where many rows share a key."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -10,6 +11,7 @@ from tests.test_seed import seed
 from travel_cover.functions import joins
 from travel_cover.model import SCHEMAS
 from travel_cover.operators import quality
+from travel_cover.plans import maintenance
 
 DAY = dt.date(2026, 4, 1)
 
@@ -31,3 +33,11 @@ def _contracts(spark):
 def test_more_rows_are_dealt_to_more_tasks(spark, few_rows, capsys, check):
     check(seed(spark).replace(contracts=_contracts(spark))).explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_rows_without_copies_are_not_grouped(spark, capsys):
+    kept, losers = maintenance._dedupe(_contracts(spark), "contracts")
+    assert sorted(r.contract_id for r in kept.collect()) == [0, *range(40, 80)]
+    assert Counter(r.contract_id for r in losers.collect()) == Counter([0, 3, 3, *range(1, 40)])
+    kept.explain()
+    assert "LeftAnti" in capsys.readouterr().out
