@@ -29,12 +29,21 @@ def _contracts(spark):
     return spark.createDataFrame(rows + rows[3:4] * 2 + rows[:1], SCHEMAS["contracts"])
 
 
-@pytest.mark.parametrize("check", [quality.lifecycle_consistency_check])
+@pytest.mark.parametrize("check", [quality.lifecycle_consistency_check, quality.check_unique])
 def test_more_rows_are_dealt_to_more_tasks(spark, few_rows, capsys, check):
     check(seed(spark).replace(contracts=_contracts(spark))).explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
+def test_every_row_but_the_kept_one_breaks_a_key(spark, few_rows):
+    people = [(1, "A", DAY, "Ân ", "1", None, None), (2, "B", DAY, "an", "2", None, None), (3, "C", DAY, "bn", "3", None, None)]
+    p = seed(spark).replace(contracts=_contracts(spark), customers=spark.createDataFrame(people, SCHEMAS["customers"]))
+    found = Counter(map(tuple, quality.check_unique(p).filter("table_name IN ('contracts', 'customers')").collect()))
+    want = Counter({("contracts", "trip_id", i, 0): 1 for i in range(40)})
+    want += Counter({("contracts", "trip_id", 3, 0): 2, ("contracts", "contract_id", 3, 3): 2, ("contracts", "contract_id", 0, 0): 1})
+    assert found == want + Counter({("customers", "national_id", 2, 1): 1})
+
+
 def test_rows_without_copies_are_not_grouped(spark, capsys):
     kept, losers = maintenance._dedupe(_contracts(spark), "contracts")
     assert sorted(r.contract_id for r in kept.collect()) == [0, *range(40, 80)]

@@ -86,13 +86,12 @@ def unique_keys(table: str) -> list[str]:
     return [FIRST_COLUMN[table], *UNIQUE_KEYS.get(table, [])]
 
 
-def _id_violations(df: DataFrame, table: str) -> DataFrame:
+def _id_violations(df: DataFrame, table: str, rows: int) -> DataFrame:
     """Repeated first-column values: every copy beyond one is reported, with
     the value itself as the kept row (one aggregate, no join)."""
     ident = FIRST_COLUMN[table]
-    counts = df.groupBy(F.col(ident).cast("long").alias("_id")).agg(F.count(F.lit(1)).alias("_m")).filter(
-        F.col("_id").isNotNull() & (F.col("_m") > 1)
-    )
+    ids = dealt(df.select(F.col(ident).cast("long").alias("_id")).filter("_id IS NOT NULL"), rows, "_id")
+    counts = ids.groupBy("_id").agg(F.count(F.lit(1)).alias("_m")).filter(F.col("_m") > 1)
     return counts.select(
         F.lit(table).alias("table_name"),
         F.lit(ident).alias("key_name"),
@@ -102,37 +101,32 @@ def _id_violations(df: DataFrame, table: str) -> DataFrame:
     ).drop("_one")
 
 
-def _key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
+def _key_violations(df: DataFrame, table: str, key: str, rows: int) -> DataFrame:
+    """Every row but the kept one of each group of equal keys. Only groups are
+    held in memory, and only the kept row's own copies are counted."""
     if key == FIRST_COLUMN[table]:
-        return _id_violations(df, table)
-    ident = FIRST_COLUMN[table]
-    rows = df.select(key_expr(table, key).alias("_k"), F.col(ident).cast("long").alias("_id")).filter(
+        return _id_violations(df, table, rows)
+    keyed = dealt(df.select(key_expr(table, key).alias("_k"), F.col(FIRST_COLUMN[table]).cast("long").alias("_id")).filter(
         F.col("_k").isNotNull()
+    ), rows, "_k")
+    groups = keyed.groupBy("_k").agg(F.min("_id").alias("kept_id"), F.count(F.lit(1)).alias("_size")).filter("_size > 1")
+    joined = keyed.join(groups.drop("_size").hint("shuffle_hash"), "_k")
+    copies = joined.filter("_id = kept_id").groupBy("_k", "_id", "kept_id").agg(F.count(F.lit(1)).alias("_m")).select(
+        "_id", "kept_id", F.explode(F.array_repeat(F.lit(1), (F.col("_m") - 1).cast("int"))).alias("_one")
     )
-    per_id = rows.groupBy("_k", "_id").agg(F.count(F.lit(1)).alias("_m"))
-    groups = (
-        per_id.groupBy("_k")
-        .agg(F.min("_id").alias("kept_id"), F.sum("_m").alias("_size"))
-        .filter(F.col("_size") > 1)
-        .drop("_size")
+    others = joined.filter("NOT coalesce(_id = kept_id, false)")
+    return others.select("_id", "kept_id").unionByName(copies.drop("_one")).select(
+        F.lit(table).alias("table_name"), F.lit(key).alias("key_name"), F.col("_id").alias("row_id"), "kept_id"
     )
-    joined = per_id.join(groups, "_k")
-    copies = F.when(F.col("_id") == F.col("kept_id"), F.col("_m") - 1).otherwise(F.col("_m"))
-    return joined.filter(copies > 0).select(
-        F.lit(table).alias("table_name"),
-        F.lit(key).alias("key_name"),
-        F.col("_id").alias("row_id"),
-        "kept_id",
-        F.explode(F.array_repeat(F.lit(1), copies.cast("int"))).alias("_one"),
-    ).drop("_one")
 
 
 def check_unique(p: Portfolio) -> DataFrame:
     """Rows breaking a primary or unique key; the smallest id in each group of
     equal keys is kept and every other row is reported."""
-    parts = [
-        _key_violations(df, name, key) for name, df in p.tables().items() for key in unique_keys(name)
-    ]
+    parts = []
+    for name, df in p.tables().items():
+        rows = df.count()
+        parts += [_key_violations(df, name, key, rows) for key in unique_keys(name)]
     return reduce(DataFrame.unionByName, parts)
 
 
