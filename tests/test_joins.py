@@ -29,7 +29,7 @@ def _contracts(spark):
     return spark.createDataFrame(rows + rows[3:4] * 2 + rows[:1], SCHEMAS["contracts"])
 
 
-@pytest.mark.parametrize("check", [quality.lifecycle_consistency_check, quality.check_unique])
+@pytest.mark.parametrize("check", [quality.lifecycle_consistency_check, quality.check_unique, quality.check_foreign_keys])
 def test_more_rows_are_dealt_to_more_tasks(spark, few_rows, capsys, check):
     check(seed(spark).replace(contracts=_contracts(spark))).explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out

@@ -133,13 +133,17 @@ def check_unique(p: Portfolio) -> DataFrame:
 def check_foreign_keys(p: Portfolio) -> DataFrame:
     """Rows whose non-null reference matches no parent row."""
     parts = []
+    sizes = {name: df.count() for name, df in p.tables().items()}
     for child, column, parent in FOREIGN_KEYS:
         parent_ids = p.table(parent).select(F.col(FIRST_COLUMN[parent]).alias(column))
-        orphans = p.table(child).filter(F.col(column).isNotNull()).join(parent_ids, column, "left_anti")
+        references = p.table(child).filter(F.col(column).isNotNull()).select(
+            F.col(FIRST_COLUMN[child]).cast("long").alias("row_id"), column
+        )
+        orphans = look_up(references, parent_ids, column, "left_anti", sizes[child], sizes[parent])
         parts.append(
             orphans.select(
                 F.lit(child).alias("table_name"),
-                F.col(FIRST_COLUMN[child]).cast("long").alias("row_id"),
+                "row_id",
                 F.lit(column).alias("fk_column"),
                 F.col(column).cast("long").alias("missing_id"),
             )
