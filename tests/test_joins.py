@@ -50,3 +50,10 @@ def test_rows_without_copies_are_not_grouped(spark, capsys):
     assert Counter(r.contract_id for r in losers.collect()) == Counter([0, 3, 3, *range(1, 40)])
     kept.explain()
     assert "LeftAnti" in capsys.readouterr().out
+
+
+def test_integrity_report_counts_every_violation(spark, few_rows, tmp_path):
+    p = seed(spark).replace(contracts=_contracts(spark))
+    report = maintenance.check_portfolio_integrity(spark, p, str(tmp_path / "report")).filter("table_name = 'contracts'")
+    found = {r.rule: r.violations for r in report.collect()}
+    assert (found["UNIQUE:trip_id"], found["UNIQUE:contract_id"], found["FK:trip_id"]) == (42, 3, 83)

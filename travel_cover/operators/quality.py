@@ -5,7 +5,9 @@ that contradict related rows.
 Each check is one scan per table that emits violation rows, so the cost grows
 with the table and never with the number of rules. Key groups are found by
 aggregation (min id and count per key), never by windows, so one key shared
-by a third of a table costs no more than any other.
+by a third of a table costs no more than any other. Tables are dealt into as
+many partitions as their rows ask for, so a task's memory does not grow with
+them.
 """
 
 from __future__ import annotations
