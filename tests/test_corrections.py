@@ -124,3 +124,17 @@ def test_catch_up_settles_and_closes(spark, tmp_path):
         ("payouts", 503, None, "created", Decimal("70.00")), ("payouts", 504, None, "created", Decimal("90.00")),
     ])
     assert {r.record_id for r in got.filter("table_name = 'contracts' AND new_status = 'expired'").collect()} == {203, 204}
+
+
+def test_replay_reads_the_requests_once(spark, tmp_path):
+    path = os.path.join(data_root(), "sf0.001")
+    commands = read_commands(spark, path)
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    corrections.replay_requests(load_portfolio(spark, path), commands.mapInArrow(count, commands.schema), str(tmp_path))
+    assert passed.value == commands.count()

@@ -651,18 +651,20 @@ def purge_customers(p: Portfolio, national_ids: DataFrame) -> tuple[DataFrame, P
     stripping surrounding white space) with their contracts, claims,
     assessments and payouts; trips and audit rows stay, and ids of removed
     rows stay taken. Returns per-table counts and the reduced portfolio."""
-    ids = (
-        national_ids.select(strip_ws(F.col("national_id")).alias("_nid"))
-        .filter(F.col("_nid").isNotNull())
-        .distinct()
-        .withColumn("_hit", F.lit(True))
-    )
+    ids = cut_lineage(
+        national_ids.select(strip_ws(F.col("national_id")).alias("_nid")).filter(F.col("_nid").isNotNull()).distinct()
+    ).withColumn("_hit", F.lit(True))
     customers = p.customers.withColumn("_nid", strip_ws(F.col("national_id"))).join(ids, "_nid", "left").drop("_nid")
-    gone_customers = customers.filter(_flag(F.col("_hit"))).select("customer_id").distinct().withColumn("_hit", F.lit(True))
+
+    def gone(rows: DataFrame, key: str) -> DataFrame:
+        # Written once: the counts and every table further down read these keys.
+        return cut_lineage(rows.filter(_flag(F.col("_hit"))).select(key).distinct()).withColumn("_hit", F.lit(True))
+
+    gone_customers = gone(customers, "customer_id")
     contracts = p.contracts.join(gone_customers, "customer_id", "left")
-    gone_contracts = contracts.filter(_flag(F.col("_hit"))).select("contract_id").distinct().withColumn("_hit", F.lit(True))
+    gone_contracts = gone(contracts, "contract_id")
     claims = p.claims.join(gone_contracts, "contract_id", "left")
-    gone_claims = claims.filter(_flag(F.col("_hit"))).select("claim_id").distinct().withColumn("_hit", F.lit(True))
+    gone_claims = gone(claims, "claim_id")
     assessments = p.assessments.join(gone_claims, "claim_id", "left")
     payouts = p.payouts.join(gone_claims, "claim_id", "left")
     flagged = {

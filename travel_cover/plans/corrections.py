@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from travel_cover.model import OPEN_CLAIM_STATUSES, SCHEMAS, TABLE_ORDER, Context, Portfolio
 from travel_cover.operators import analytics, history, identity
 from travel_cover.operators import lifecycle as L
-from travel_cover.operators.requests import usable_requests
+from travel_cover.operators.requests import intake, normalize_requests
 from travel_cover.operators.versions import compare_portfolios
 from travel_cover.plans import request_jobs
-from travel_cover.plans.lifecycle_run import run_lifecycle, write_lifecycle_version
+from travel_cover.plans.lifecycle_run import apply_requests, write_lifecycle_version
 from travel_cover.session import cut_lineage
 from travel_cover.sources.tables import HIGHEST_IDS, load_portfolio, mark_complete, write_and_read, write_table
 
@@ -52,8 +52,10 @@ def replay_requests(p: Portfolio, commands: DataFrame, folder: str, ctx: Context
     are not issued again. Returns what changed in each table, counted in the
     stored version."""
     cleared = f"{folder}/cleared"
-    request_jobs.purge_customers(p, usable_requests(commands, "enroll").select("national_id"), cleared)
-    run = run_lifecycle(request_jobs.stored_portfolio(p, cleared), commands, ctx)
+    checked = cut_lineage(intake(normalize_requests(commands)))
+    enrolled = checked.filter("status = 'usable' AND kind = 'enroll'")
+    request_jobs.purge_customers(p, enrolled.select("national_id"), cleared)
+    run = apply_requests(request_jobs.stored_portfolio(p, cleared), checked, ctx)
     write_lifecycle_version(run, folder)
     return compare_portfolios(p, load_portfolio(commands.sparkSession, folder), *CHANGING_TABLES)
 

@@ -62,7 +62,11 @@ def _known_before(created: str, inclusive: bool = False) -> Column:
 
 
 def run_lifecycle(p: Portfolio, commands: DataFrame, ctx: Context = Context()) -> LifecycleRun:
-    checked = cut_lineage(intake(normalize_requests(commands)))
+    return apply_requests(p, cut_lineage(intake(normalize_requests(commands))), ctx)
+
+
+def apply_requests(p: Portfolio, checked: DataFrame, ctx: Context = Context()) -> LifecycleRun:
+    """`run_lifecycle` for requests that went through intake and are written."""
     usable = checked.filter(F.col("status") == "usable").drop("status", "reason")
 
     def kind(k: str) -> DataFrame:
