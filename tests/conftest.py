@@ -9,6 +9,18 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def counted(rows):
+    """`rows`, and how many of them have been computed so far."""
+    passed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), passed
+
+
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="travel_cover-test-ckpt-")

@@ -6,7 +6,7 @@ import os
 from collections import Counter
 from decimal import Decimal
 
-from tests.conftest import data_root
+from tests.conftest import counted, data_root
 from tests.test_seed import TODAY, _commands, seed
 from travel_cover.model import FIRST_COLUMN, SCHEMAS, Context
 from travel_cover.operators import history
@@ -128,13 +128,6 @@ def test_catch_up_settles_and_closes(spark, tmp_path):
 
 def test_replay_reads_the_requests_once(spark, tmp_path):
     path = os.path.join(data_root(), "sf0.001")
-    commands = read_commands(spark, path)
-    passed = spark.sparkContext.accumulator(0)
-
-    def count(batches):
-        for batch in batches:
-            passed.add(batch.num_rows)
-            yield batch
-
-    corrections.replay_requests(load_portfolio(spark, path), commands.mapInArrow(count, commands.schema), str(tmp_path))
-    assert passed.value == commands.count()
+    commands, passed = counted(read_commands(spark, path))
+    corrections.replay_requests(load_portfolio(spark, path), commands, str(tmp_path))
+    assert passed.value == read_commands(spark, path).count()
