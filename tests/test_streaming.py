@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.conftest import data_root
+from tests.conftest import counted, data_root
 from tests.oracle import rows_of_spark
 from travel_cover.model import COMMAND_SCHEMA, SCHEMAS, Context
 from travel_cover.operators import lifecycle as L
@@ -174,3 +174,9 @@ def test_stream_trip_closures_stores_what_an_older_update_changes(spark, path):
     changed = now.trips.exceptAll(p.trips).select("trip_id", "trip_status").collect()
     assert {tuple(r) for r in changed} == {(one.trip_id, "completed"), (two.trip_id, "completed")}
     assert now.audit_log.count() == p.audit_log.count() + 2
+
+
+def test_claim_requests_are_parsed_once_per_batch(spark, path):
+    commands, passed = counted(read_commands(spark, path))
+    claim_admission._look_up(load_portfolio(spark, path), commands).collect()
+    assert passed.value == read_commands(spark, path).count()

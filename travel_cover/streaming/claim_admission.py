@@ -79,7 +79,8 @@ def _admit(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
 def _look_up(p: Portfolio, batch: DataFrame) -> DataFrame:
     """Usable claim requests with what the stored tables say about them."""
-    rows = L.resolve_claims(p, usable_requests(batch, "claim"))
+    # Written once: each lookup reads the requests, and parsing them is the larger part of the work.
+    rows = L.resolve_claims(p, cut_lineage(usable_requests(batch, "claim")))
     found, active = (F.coalesce(c, F.lit(False)) for c in ("_contract_found", "_contract_active"))
     return rows.select(
         "seq", "contract_id", "claim_type_id", "filing_date", "incident_description",
