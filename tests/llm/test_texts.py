@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -112,6 +113,36 @@ def test_long_white_space_is_one_match(spark, monkeypatch):
     assert ids[-1] == encoding.encode_ordinary(" b")[0]
 
 
+def test_texts_encoded_together_have_the_same_ids(monkeypatch):
+    encoding = byte_bpe.load_encoding(path("byte_bpe_50k.tiktoken"))
+    rng = random.Random(8)
+    parts = ["a", "word", "é", "ж", "語", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "'s", "1", ".", "\U0001f600", "À"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(2000)), " " * 50 + "b", ""]
+    monkeypatch.setattr(byte_bpe, "LONG_BLANKS", 30)
+    for size in (1, 300, 1 << 22):
+        monkeypatch.setattr(byte_bpe, "SLICE_BYTES", size)
+        got = byte_bpe.encode_all(pa.array(["cut off", *texts])[1:], encoding)
+        assert [ids.tolist() for ids in got] == [encoding.encode_ordinary(text or "") for text in texts]
+    assert list(byte_bpe.encode_all(pa.array([], pa.string()), encoding)) == []
+
+
+def test_packing_encodes_a_repeated_word_once(monkeypatch):
+    """Encoding takes most of the time of packing, and most words are common."""
+    encoding, seen = byte_bpe.load_encoding(path("byte_bpe_50k.tiktoken")), []
+
+    class Watched:
+        n_vocab, decode_single_token_bytes = encoding.n_vocab, encoding.decode_single_token_bytes
+
+        def encode_ordinary(self, text):
+            seen.append(len(text))
+            return encoding.encode_ordinary(text)
+
+    texts = [" ".join(prose(i % 5, 200)) for i in range(300)]
+    got = byte_bpe.encode_all(pa.array(texts), Watched())
+    assert [ids.tolist() for ids in got] == [encoding.encode_ordinary(text) for text in texts]
+    assert sum(seen) < sum(map(len, texts)) / 20
+
+
 def test_clauses_are_read_whole():
     """Insults and reports of any distance in a clause without punctuation."""
     grammar = toxicity.Grammar(("grumbo",), dict(toxicity.PRIOR), 0.01)

@@ -3,7 +3,8 @@
 Long texts are encoded piece by piece. Pieces end between a letter, digit or
 underscore and a following blank or newline: no match of the split pattern
 spans such a place or looks across it from the left, so the ids are those of
-the whole text.
+the whole text. For the same reason many texts can be cut into words, each with
+the white space before it, and every different word encoded once.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ _SAFE = re.compile(r"(?<=\w)[ \n]")
 #: White space from this length on is found here, as the library's pattern gives
 #: up on a run of a million.
 LONG_BLANKS = 1 << 16
+#: Texts whose words are compared to encode each once.
+SLICE_BYTES = 1 << 22
 #: White space as the split pattern's \s has it.
 _BLANKS = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
@@ -71,6 +74,73 @@ def encode(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
     return np.concatenate([np.array(part, "<u4") for part in encode_parts(text, encoding)])
 
 
+@lru_cache(maxsize=4)
+def _token_sizes(encoding: tiktoken.Encoding) -> np.ndarray:
+    """How many bytes every token stands for."""
+    return np.array([len(encoding.decode_single_token_bytes(i)) for i in range(encoding.n_vocab)])
+
+
+def _blank_and_solid(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes of UTF-8 text are ASCII white space, and which end a
+    character that surely is none: visible ASCII or one of two bytes from
+    U+00C0 on."""
+    solid = (data > 32) & (data < 127)
+    solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+    return (data == 32) | ((data >= 9) & (data <= 13)), solid
+
+
+def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of an array of large strings and where each begins, and the last ends."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return data, offsets - offsets[0]
+
+
+def _encode_words(words: pa.Array, encoding: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, one after the other, and how many each has. Words
+    between white space are encoded as one text, whose tokens end where they do."""
+    data, offsets = _buffers(words)
+    blank, solid = _blank_and_solid(data)
+    between = blank[offsets[:-1]] & solid[offsets[1:] - 1] & (np.diff(offsets) < LONG_BLANKS)
+    joined, ends = _buffers(words.filter(pa.array(between)))
+    ids = np.array(encoding.encode_ordinary(joined.tobytes().decode()), "<u4")
+    counts = np.zeros(len(words), np.int64)
+    counts[between] = np.diff(np.searchsorted(np.cumsum(_token_sizes(encoding)[ids]), ends, "right"))
+    others = [encode(word, encoding) for word in words.filter(pa.array(~between)).to_pylist()]
+    counts[~between] = [len(x) for x in others]
+    out = np.empty(counts.sum(), "<u4")
+    of_between = np.repeat(between, counts)
+    out[of_between] = ids
+    out[~of_between] = np.concatenate([np.empty(0, "<u4"), *others])
+    return out, counts
+
+
+def encode_all(texts: pa.Array, encoding: tiktoken.Encoding) -> Iterator[np.ndarray]:
+    """The ids of each text, as `encode` gives them; null counts as empty."""
+    data, offsets = _buffers(texts.cast(pa.large_string()).fill_null(""))
+    low = 0
+    while low < len(texts):
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, "right")) - 1)
+        part, places = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
+        low = high
+        blank, solid = _blank_and_solid(part)
+        first = np.zeros(len(part) + 1, bool)
+        first[1:-1] = blank[1:] & solid[:-1]
+        first[places] = True  # the last place ends the last word
+        starts = np.flatnonzero(first)
+        words = pa.Array.from_buffers(
+            pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(part)]
+        ).dictionary_encode()
+        ids, counts = _encode_words(words.dictionary, encoding)
+        which = words.indices.to_numpy()
+        lengths = counts[which]
+        ends = np.append(0, np.cumsum(lengths))
+        # Each word's place among `ids`, less its place in the texts.
+        shift = (np.cumsum(counts) - counts)[which] - ends[:-1]
+        ids = ids[np.repeat(shift, lengths) + np.arange(ends[-1])]
+        yield from np.split(ids, ends[np.searchsorted(starts, places[1:-1])])
+
+
 def decode(ids: np.ndarray, encoding: tiktoken.Encoding) -> Iterator[bytes]:
     """The bytes behind the ids, in parts; ids may end inside a character."""
     for low in range(0, len(ids), PIECE_CHARS):

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from travel_cover.llm.byte_bpe import encode, load_encoding, shared_file
+from travel_cover.llm.byte_bpe import encode_all, load_encoding, shared_file
 
 LENGTH = 2048
 END_OF_DOCUMENT = 1
@@ -50,17 +50,17 @@ def best_cuts(places: list[int], penalties: list[int], length: int) -> list[int]
     """The ends of the cheapest windows over a stream from 0 to the last
     place. Places ascend, with gaps of at most `length`; the last must be an
     end."""
-    cost, before = [0], [0]
-    at = [0, *places]
-    queue: deque[int] = deque([0])  # indexes into `at`, with rising f(i) + i
+    at, before = [0, *places], [0]
+    sums = [0]  # f(i) + i
+    queue: deque[int] = deque([0])  # indexes into `at`, with rising sums
     for j, (place, penalty) in enumerate(zip(places, penalties), 1):
         while at[queue[0]] < place - length:
             queue.popleft()
         i = queue[0]
-        cost.append(cost[i] + at[i] + length - place + penalty)
         before.append(i)
-        value = cost[j] + place
-        while queue and cost[queue[-1]] + at[queue[-1]] >= value:
+        value = sums[i] + length + penalty
+        sums.append(value)
+        while sums[queue[-1]] >= value:  # ends at i, whose sum is smaller
             queue.pop()
         queue.append(j)
     ends, j = [], len(places)
@@ -142,8 +142,8 @@ def pack_documents(docs: DataFrame, rank_file: str, length: int = LENGTH) -> Dat
         stream = _Stream(length, _sentence_ends(encoding), TaskContext.get().partitionId() << 33)
         end = np.array([END_OF_DOCUMENT], "<u4")
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                stream.add(doc_id, np.concatenate([encode(text.as_py() or "", encoding), end]))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode_all(batch.column("text"), encoding)):
+                stream.add(doc_id, np.concatenate([ids, end]))
                 if stream.size >= STREAM:
                     yield _batch(stream.pack(last=False))
         yield _batch(stream.pack(last=True))
